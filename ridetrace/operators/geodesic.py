@@ -1,0 +1,63 @@
+"""Distance on the WGS-84 ellipsoid by Vincenty's inverse method (1975), as native projections."""
+
+from pyspark.sql import DataFrame
+
+# The WGS-84 ellipsoid.
+EQUATOR_RADIUS_KM = 6378.137
+FLATTENING = 1 / 298.257223563
+POLAR_RADIUS_KM = EQUATOR_RADIUS_KM * (1 - FLATTENING)
+
+# Each refinement shrinks the error about 300 times, so four leave micrometres across an ocean.
+# Only nearly antipodal points converge more slowly; they come out within half a percent.
+_REFINEMENTS = 4
+
+_F = f"{FLATTENING}D"
+
+# The great circle between both reduced latitudes, _lambda apart on the auxiliary sphere.
+_ARC = [
+    "_cos2 * sin(_lambda) AS _east",
+    "hypot(_east, _cos1 * _sin2 - _sin1 * _cos2 * cos(_lambda)) AS _sin_arc",
+    "_sin1 * _sin2 + _cos1 * _cos2 * cos(_lambda) AS _cos_arc",
+    "atan2(_sin_arc, _cos_arc) AS _arc",
+    "coalesce(try_divide(_cos1 * _east, _sin_arc), 0) AS _sin_azimuth",
+    "1 - _sin_azimuth * _sin_azimuth AS _tilt",
+    "coalesce(_cos_arc - try_divide(2 * _sin1 * _sin2, _tilt), 0) AS _mid",
+]
+
+_BETTER_LAMBDA = [
+    f"{_F} / 16 * _tilt * (4 + {_F} * (4 - 3 * _tilt)) AS _c",
+    f"""_apart + (1 - _c) * {_F} * _sin_azimuth
+        * (_arc + _c * _sin_arc * (_mid + _c * _cos_arc * (2 * _mid * _mid - 1))) AS _lambda""",
+]
+
+_LENGTH = [
+    f"_tilt * {(EQUATOR_RADIUS_KM / POLAR_RADIUS_KM) ** 2 - 1}D AS _u",
+    "1 + _u / 16384 * (4096 + _u * (_u * (320 - 175 * _u) - 768)) AS _a",
+    "_u / 1024 * (256 + _u * (_u * (74 - 47 * _u) - 128)) AS _b",
+    """_b * _sin_arc * (_mid + _b / 4 * (_cos_arc * (2 * _mid * _mid - 1)
+        - _b / 6 * _mid * (4 * _sin_arc * _sin_arc - 3) * (4 * _mid * _mid - 3))) AS _excess""",
+    f"{POLAR_RADIUS_KM}D * _a * (_arc - _excess) AS _km",
+]
+
+
+def with_geodesic_km(
+    rows: DataFrame, name: str, lat1: str, lon1: str, lat2: str, lon2: str
+) -> DataFrame:
+    """Add the ellipsoidal distance in kilometres, to five decimals; null without both points."""
+    kept = rows.columns
+    rows = rows.selectExpr(
+        *kept,
+        f"radians({lon2} - {lon1}) AS _apart",
+        "_apart AS _lambda",
+        *(
+            f"{part}(atan((1 - {_F}) * tan(radians({lat})))) AS _{part}{end}"
+            for end, lat in ((1, lat1), (2, lat2))
+            for part in ("sin", "cos")
+        ),
+    )
+    fixed = [*kept, "_apart", "_sin1", "_cos1", "_sin2", "_cos2"]
+    for _ in range(_REFINEMENTS):
+        rows = rows.selectExpr(*fixed, *_ARC).selectExpr(*fixed, *_BETTER_LAMBDA)
+    return rows.selectExpr(*kept, *_ARC, *_LENGTH).selectExpr(
+        *kept, f"rint(_km * 1e5) / 1e5 AS {name}"
+    )

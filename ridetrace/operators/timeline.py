@@ -1,0 +1,105 @@
+"""Joins on time: the entry before or after an instant, and all entries within a band around it.
+
+Both are equi-joins on the caller's key plus a time bucket, so a busy key is spread over the day
+and a row is only compared with entries that are close to it in time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ridetrace.functions import ColumnOrName, as_column
+from ridetrace.functions.times import period_number, seconds_between, shift
+from ridetrace.session import checkpointed
+
+_SLOT_S = 3600
+
+# Service runs past midnight. Earlier and later times fall into the first and last slot.
+_LAST_SLOT = 27
+
+
+def _slot_of(time: str) -> str:
+    since_midnight = f"CAST({time} - CAST(service_date AS timestamp_ntz) AS bigint)"
+    return f"greatest(0, least({_LAST_SLOT}, coalesce({since_midnight} DIV {_SLOT_S}, 0)))"
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """An as-of index: each entry answers for the stretch of time since the entry before it."""
+
+    stretches: DataFrame
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, entries: DataFrame, by: Sequence[str], time: str) -> "Timeline":
+        """Index ``entries``, which hold one row per key and time; ``by`` includes the day.
+
+        One row per second bounds every key's window by the length of a day, however busy it is.
+        """
+        in_order = Window.partitionBy(*by).orderBy(time)
+        entry = F.struct(*(name for name in entries.columns if name not in by))
+        stretches = entries.select(
+            *by,
+            entry.alias("_entry"),
+            F.lag(entry).over(in_order).alias("_entry_before"),
+            F.lag(time).over(in_order).alias("_since"),
+            F.col(time).alias("_until"),
+            F.isnull(F.lead(time).over(in_order)).alias("_is_last"),
+        )
+        slots = f"sequence({_slot_of('_since')}, IF(_is_last, {_LAST_SLOT}, {_slot_of('_until')}))"
+        filed = stretches.withColumn("_slot", F.explode(F.expr(slots)))
+        return cls(filed.withColumnsRenamed({key: f"_key_{key}" for key in by}), by)
+
+    def stored(self) -> "Timeline":
+        """The same index, computed once for many lookups."""
+        return replace(self, stretches=checkpointed(self.stretches))
+
+    def around(self, probes: DataFrame, time: ColumnOrName, how: str = "left") -> DataFrame:
+        """Add the structs ``earlier`` (the last entry at or before ``time``) and ``later``.
+
+        Each probe gives one row. With ``how="inner"``, probes whose key has no entry give none.
+        """
+        conditions = [
+            *(f"{key} = _key_{key}" for key in self.by),
+            f"{_slot_of('_at')} = _slot",
+            "(_since IS NULL OR _at >= _since)",
+            "(_is_last OR _at < _until)",
+        ]
+        return (
+            probes.withColumn("_at", as_column(time))
+            .join(self.stretches, F.expr(" AND ".join(conditions)), how)
+            .selectExpr(
+                *probes.columns,
+                "IF(_at < _until, _entry_before, _entry) AS earlier",
+                "IF(_at < _until, _entry, NULL) AS later",
+            )
+        )
+
+
+def band_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    times: tuple[str, str],
+    band_s: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows of equal key whose ``times`` (left, right) are less than ``band_s`` apart.
+
+    Each right row is filed under the two buckets that its band can touch. Left rows aren't copied,
+    so outer, semi and anti joins keep their meaning.
+    """
+    left_time, right_time = times
+    first_bucket = period_number(shift(right_time, -band_s), 2 * band_s)
+    keys = {key: f"_key_{key}" for key in by}
+    filed = right.withColumnsRenamed(keys).withColumn(
+        "_bucket", F.explode(F.array(first_bucket, first_bucket + 1))
+    )
+    condition = [
+        F.expr(" AND ".join(f"{key} = {other}" for key, other in keys.items())),
+        period_number(left_time, 2 * band_s) == F.col("_bucket"),
+        F.abs(seconds_between(left_time, right_time)) < band_s,
+    ]
+    return left.join(filed, condition, how).drop("_bucket", *keys.values())

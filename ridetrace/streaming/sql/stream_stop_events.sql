@@ -1,0 +1,2 @@
+-- uses: estimate_stop_events
+SELECT * FROM estimate_stop_events
