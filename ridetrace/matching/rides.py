@@ -1,16 +1,18 @@
 """Rides: a real bus going from one stop to a later one on the same trip.
 
 Legs are never joined to stop events directly, because on a busy line both grow together. The legs
-only name the links (day, route and two stops) that are wanted; each link's rides are found once and
-put on a timeline, where a leg finds its bus with one lookup.
+only name the links (day, route and two stops) that are wanted; each link's rides are found once, and
+a leg then finds its bus among them with an as-of join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
 from ridetrace.functions.times import shift
-from ridetrace.operators.timeline import Timeline
+from ridetrace.operators.time_joins import AsOfJoin
 from ridetrace.service.runs import run_events
 
 # A bus can serve a leg if it leaves less than this long before or after the planned time.
@@ -19,6 +21,7 @@ BAND_S = 5400
 BOARDING_POINT = ["from_stop_id", "route", "service_date"]
 LINK = [*BOARDING_POINT, "to_stop_id"]
 ARRIVAL = ["to_stop_id", "bus_code", "trip_num", "route", "service_date"]
+RIDE = ["obs_start", "obs_end", "bus_code", "trip_num"]
 
 
 def sightings(stop_events: DataFrame) -> DataFrame:
@@ -44,34 +47,43 @@ def as_arrivals(passed: DataFrame) -> DataFrame:
     return passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
 
 
-def rides_for(legs: DataFrame, passed: DataFrame, band_s: int | None = None) -> DataFrame:
-    """All rides on the links of ``legs``; with a band, only around the hours they are wanted."""
-    wanted = legs.groupBy(*LINK).agg(
+def rides_for(
+    legs: DataFrame, stop_events: DataFrame, band_s: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """All rides on the links of ``legs``; with a band, only around the hours they are wanted.
+
+    Rides are listed once for each value that a link's legs have in the columns ``keep``.
+    """
+    passed = passages(stop_events)
+    wanted = legs.groupBy(*LINK, *keep).agg(
         F.min("sch_start").alias("first_wanted"), F.max("sch_start").alias("last_wanted")
     )
-    departures = as_departures(passed).join(wanted, BOARDING_POINT)
+    departures = as_departures(passed).join(wanted.hint("shuffle_hash"), BOARDING_POINT)
     if band_s is not None:
         hours = shift("first_wanted", -band_s), shift("last_wanted", band_s)
         departures = departures.where(F.col("obs_start").between(*hours))
     return (
         departures.join(as_arrivals(passed), ARRIVAL)
         .where("obs_end > obs_start")
-        .select(*LINK, "obs_start", "obs_end", "bus_code", "trip_num")
+        .select(*LINK, *RIDE, *keep)
     )
 
 
-def quickest_departures(rides: DataFrame) -> Timeline:
-    """Per link and departure time, the ride that arrives first."""
-    quickest = F.min(F.struct("obs_end", "bus_code", "trip_num")).alias("ride")
-    entries = rides.groupBy(*LINK, "obs_start").agg(quickest)
-    return Timeline.of(entries.select(*LINK, "obs_start", "ride.*"), LINK, "obs_start")
+def lookup_by(key: Sequence[str], legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:
+    """An as-of join on ``key`` that splits the stops where ``legs`` or buses crowd."""
+    stop_day = ["from_stop_id", "service_date"]
+    return AsOfJoin(key, legs.select(*stop_day).union(as_departures(stop_events).select(*stop_day)))
+
 
+def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
+    """Add each leg's ``ride``: the one closest to its planned start, then to its planned end.
 
-def with_nearest_ride(legs: DataFrame, rides: DataFrame) -> DataFrame:
-    """Add each leg's ``ride``: the one closest to its planned start, then to its planned end."""
+    Rides that leave in the same second form one entry, with one ride per second of arrival.
+    """
     entries = (
-        rides.groupBy(*LINK, "obs_start", "obs_end")
-        .agg(F.min(F.struct("obs_start", "obs_end", "bus_code", "trip_num")).alias("ride"))
+        rides_for(legs, stop_events)
+        .groupBy(*LINK, "obs_start", "obs_end")
+        .agg(F.min(F.struct(*RIDE)).alias("ride"))
         .groupBy(*LINK, "obs_start")
         .agg(F.collect_list("ride").alias("rides"))
     )
@@ -81,5 +93,5 @@ def with_nearest_ride(legs: DataFrame, rides: DataFrame) -> DataFrame:
             ride -> struct(
                 abs(ride.obs_start - sch_start), abs(ride.obs_end - sch_end),
                 ride.obs_end, ride.bus_code, ride.trip_num, ride AS ride))).ride AS ride"""
-    around = Timeline.of(entries, LINK, "obs_start").around(legs, "sch_start")
+    around = lookup_by(LINK, legs, stop_events).around(legs, "sch_start", entries, "obs_start")
     return around.selectExpr(*legs.columns, nearest)

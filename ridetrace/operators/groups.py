@@ -23,9 +23,6 @@ DEFAULT_CROWD_ROWS = 200_000
 MAX_CROWDS = 2_000
 
 _SLICE = "_slice"
-_CARRY = "_carry"
-
-Aggregate = Callable[[ColumnOrName], Column]
 
 
 @dataclass(frozen=True)
@@ -52,6 +49,17 @@ def find_crowds(rows: DataFrame, by: Sequence[str], weight: Column | None = None
     return Crowds(holds_row, math.ceil(largest[0].size / limit))
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A window result, and how to extend it over the earlier (or later) slices of its group."""
+
+    within_slice: Column
+    aggregate: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
+    combine: Callable[[Column, Column], Column] = F.coalesce
+    backwards: bool = False
+
+
 @dataclass(frozen=True)
 class Groups:
     """Groups by the non-null columns ``by``, of which those matching ``crowded`` are sliced.
@@ -65,8 +73,11 @@ class Groups:
 
     @classmethod
     def measured(cls, rows: DataFrame, by: Sequence[str], cut: Column) -> "Groups":
-        """Slice the groups that are crowded in ``rows``. This runs one counting job."""
-        crowds = find_crowds(rows, by)
+        """Slice the groups that are crowded in ``rows``. This runs one counting job.
+
+        ``rows`` may be a cheaper table that has only some of ``by``; those columns then decide.
+        """
+        crowds = find_crowds(rows, [key for key in by if key in rows.columns])
         return cls(by, cut, crowds.holds_row) if crowds else cls(by)
 
     @classmethod
@@ -82,42 +93,50 @@ class Groups:
     def with_row_number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
         number = F.row_number().over(self._window(order)).cast("bigint")
-        return self._stitched(rows, name, number, F.sum, F.lit(1), _plus)
+        return self._scanned(rows, {name: _Scan(number, F.sum, F.lit(1), _plus)})
 
     def with_running_sum(
         self, rows: DataFrame, order: Sequence[str], value: str, name: str
     ) -> DataFrame:
         """Add the sum of ``value`` up to and including each row."""
         so_far = self._window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._stitched(rows, name, F.sum(value).over(so_far), F.sum, value, _plus)
+        return self._scanned(rows, {name: _Scan(F.sum(value).over(so_far), F.sum, value, _plus)})
 
     def with_least_later(
         self, rows: DataFrame, order: Sequence[str], value: str, name: str
     ) -> DataFrame:
         """Add the smallest ``value`` among the rows that follow each row."""
         later = self._window(order, backwards=True).rowsBetween(Window.unboundedPreceding, -1)
-        least = F.min(value).over(later)
-        return self._stitched(rows, name, least, F.min, value, F.least, backwards=True)
+        scan = _Scan(F.min(value).over(later), F.min, value, F.least, backwards=True)
+        return self._scanned(rows, {name: scan})
 
     def with_next(
-        self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = (), name: str = "next"
+        self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
     ) -> DataFrame:
-        """Add the following row's ``order`` and ``carry`` columns as a struct, null at the end."""
+        """Add ``next``: the following row's ``order`` and ``carry`` columns, null at the end."""
         row = F.struct(*order, *carry)
         following = F.lead(row).over(self._window(order))
-        return self._stitched(rows, name, following, F.min, row, F.coalesce, backwards=True)
+        return self._scanned(rows, {"next": _Scan(following, F.min, row, backwards=True)})
 
     def with_previous(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        carry: Sequence[str] = (),
-        name: str = "previous",
+        self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
     ) -> DataFrame:
-        """Add the preceding row's ``order`` and ``carry`` columns as a struct, null at first."""
+        """Add ``previous``: the preceding row's ``order`` and ``carry`` columns, null at first."""
         row = F.struct(*order, *carry)
         preceding = F.lag(row).over(self._window(order))
-        return self._stitched(rows, name, preceding, F.max, row, F.coalesce)
+        return self._scanned(rows, {"previous": _Scan(preceding, F.max, row)})
+
+    def with_known_neighbours(self, rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+        """Add ``earlier`` and ``later``: the closest non-null ``value`` on either side of each row.
+
+        ``value`` must rise along ``order``.
+        """
+        before, after = (
+            F.expr(f"{side}({value}) IGNORE NULLS").over(self._window(order))
+            for side in ("lag", "lead")
+        )
+        later = _Scan(after, F.min, value, backwards=True)
+        return self._scanned(rows, {"earlier": _Scan(before, F.max, value), "later": later})
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
@@ -130,7 +149,10 @@ class Groups:
     def join(
         self, rows: DataFrame, facts: DataFrame, where: Column | None = None, how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows`` with a few ``facts`` per group, copying those to every slice."""
+        """Join ``rows`` with a few ``facts`` per group, copying those to every slice.
+
+        This is a merge join, so rows that have been through a window stay where they are.
+        """
         columns = [*rows.columns, *(name for name in facts.columns if name not in self.by)]
         if self.is_sliced:
             rows = self._with_slice(rows)
@@ -139,63 +161,47 @@ class Groups:
         facts = facts.withColumnsRenamed({key: f"_other{key}" for key in self._keys})
         same_group = F.expr(" AND ".join(f"{key} = _other{key}" for key in self._keys))
         condition = same_group if where is None else same_group & where
-        return rows.join(facts, condition, how).select(*columns)
+        return rows.join(facts.hint("merge"), condition, how).select(*columns)
 
     @property
     def _keys(self) -> list[str]:
         return [*self.by, _SLICE] if self.is_sliced else list(self.by)
 
     def _window(self, order: Sequence[str], backwards: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(*map(F.desc if backwards else F.asc, order))
+        return Window.partitionBy(*self._keys).orderBy(*map(F.desc, order) if backwards else order)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         if _SLICE in rows.columns:
             return rows
         return rows.withColumn(_SLICE, F.coalesce(F.when(self.crowded, self.cut), F.lit(0)))
 
-    def _stitched(
-        self,
-        rows: DataFrame,
-        name: str,
-        within_slice: Column,
-        aggregate: Aggregate,
-        value: ColumnOrName,
-        combine: Callable[[Column, Column], Column],
-        backwards: bool = False,
-    ) -> DataFrame:
-        """Combine a window result with ``aggregate(value)`` of the earlier (or later) slices.
-
-        The slice column stays on the rows, so that further steps reuse their partitioning.
-        """
+    def _scanned(self, rows: DataFrame, scans: dict[str, _Scan]) -> DataFrame:
+        """Add a column per scan. The slice column stays, so further steps reuse the shuffle."""
+        within_slices = {name: scan.within_slice for name, scan in scans.items()}
         if not self.is_sliced:
-            return rows.withColumn(name, within_slice)
+            return rows.withColumns(within_slices)
         rows = self._with_slice(rows)
-        other_slices = (
-            Window.partitionBy(*self.by)
-            .orderBy(F.desc(_SLICE) if backwards else _SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (
-            rows.where(self.crowded)
-            .groupBy(*self._keys)
-            .agg(aggregate(value).alias(_CARRY))
-            .withColumn(_CARRY, aggregate(_CARRY).over(other_slices))
-        )
-        return (
-            rows.withColumn(name, within_slice)
-            .join(carried, self._keys, "left")
-            .withColumn(name, combine(F.col(name), F.col(_CARRY)))
-            .drop(_CARRY)
-        )
+        summaries, carried, combined = [], {}, {}
+        for name, scan in scans.items():
+            carry = f"_carried_{name}"
+            other_slices = (
+                Window.partitionBy(*self.by)
+                .orderBy(F.desc(_SLICE) if scan.backwards else _SLICE)
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            summaries.append(scan.aggregate(scan.value).alias(carry))
+            carried[carry] = scan.aggregate(carry).over(other_slices)
+            combined[name] = scan.combine(F.col(name), F.col(carry))
+        slices = rows.where(self.crowded).groupBy(*self._keys).agg(*summaries).withColumns(carried)
+        stitched = rows.withColumns(within_slices).join(slices, self._keys, "left")
+        return stitched.withColumns(combined).drop(*carried)
 
 
 def _plus(within_slice: Column, carried: Column) -> Column:
     return within_slice + F.coalesce(carried, F.lit(0))
 
 
-def first_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row of each group. Spark drops the losers before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

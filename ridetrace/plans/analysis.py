@@ -116,16 +116,7 @@ def report_transfers(
     outliers = stored.read(matched.days).where("category = 'outlier'").groupBy(*ITINERARY)
     longest = outliers.agg(F.max("transfer_s").alias("longest_s"))
     write_days(longest, f"{output_dir}/outliers", matched.days)
-    return write_summary(stored.read(), output_dir)
-
-
-def write_summary(transfers: DataFrame, output_dir: str) -> DataFrame:
-    """Store the fare-window report on ``transfers``, in place of the one from the run before."""
-    summary = checkpointed(fare_window.report(transfers))
-    labelled = summary.withColumn("window_mins", F.lit(connections.FARE_WINDOW_S // 60))
-    writer = labelled.write.partitionBy("window_mins").option("partitionOverwriteMode", "dynamic")
-    writer.csv(f"{output_dir}/summary", "overwrite", header=True)
-    return summary
+    return fare_window.write_report(stored.read(), f"{output_dir}/summary")
 
 
 def map_isochrones(

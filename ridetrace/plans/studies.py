@@ -8,7 +8,6 @@ from ridetrace import schemas
 from ridetrace.matching import strategies
 from ridetrace.planning.legs import fully_described
 from ridetrace.planning.responses import flatten_responses
-from ridetrace.plans.analysis import write_summary
 from ridetrace.plans.progress import RestartableRun
 from ridetrace.ridership.inference import DestinationInference
 from ridetrace.sources import daily
@@ -16,6 +15,7 @@ from ridetrace.sources.daily import DailyInput, read_daily
 from ridetrace.sources.network_files import Network
 from ridetrace.tracking.map_matching import MapMatching
 from ridetrace.transfers.connections import transfer_times
+from ridetrace.transfers.fare_window import write_report
 
 
 def study_transfers(
@@ -45,7 +45,7 @@ def study_transfers(
         lambda legs: [transfer_times(legs)],
     )
     run.finish()
-    return write_summary(transfers.rows, output_dir)
+    return write_report(transfers.rows, f"{output_dir}/summary")
 
 
 def study_destinations(

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import is_turnstile
+from ridetrace.functions.geodesic import geodesic_km
 from ridetrace.functions.times import minutes_between, seconds_between
 from ridetrace.matching import journeys
 from ridetrace.matching.rides import passages
 from ridetrace.network.stops import LOCATION, with_feed, with_stop_details
-from ridetrace.operators.geodesic import with_geodesic_km
 from ridetrace.operators.groups import first_per_group
 from ridetrace.planning.legs import first_bus_legs, local_legs
 from ridetrace.ridership.taps import first_rides, keyed_taps
@@ -141,26 +141,24 @@ class DestinationInference:
             "array(struct(obs_start, obs_end, bus_code, trip_num)) AS rides",
         )
         started = journeys.in_time(journeys.journeys(legs).drop("rides").join(tapped, ITINERARY))
-        return journeys.take_earliest_rides(started, passed, band_s=None)
+        return journeys.take_earliest_rides(started, self.stop_events, band_s=None)
 
     @cached_property
     def _measured(self) -> DataFrame:
-        summaries = journeys.with_summary(self._journeys).withColumns(
-            {
-                "boarding_id": F.col("request_id"),
-                "num_transfers": F.expr("num_bus_legs - 1"),
-                "sch_duration_mins": minutes_between("sch_start", "sch_end"),
-                "obs_duration_mins": minutes_between("obs_start", "obs_end"),
-                "start_diff_s": F.abs(seconds_between("obs_start", F.expr("rides[0].obs_start"))),
-                "next_start_diff_s": F.abs(seconds_between("obs_end", "next_o_boarding_time")),
-            }
-        )
-        rows = with_stop_details(with_feed(summaries, self.feed_versions), self.bus_stops, LOCATION)
-        rows = with_geodesic_km(rows, "origin_km", "from_stop_lat", "from_stop_lon", *_TAP_PLACE)
-        rows = with_geodesic_km(
-            rows, "next_origin_km", "to_stop_lat", "to_stop_lon", *_NEXT_TAP_PLACE
-        )
-        return rows.withColumn("is_valid", self.limits.holds())
+        summaries = with_feed(journeys.with_summary(self._journeys), self.feed_versions)
+        tapped_at = F.expr("rides[0].obs_start")
+        features = {
+            "boarding_id": F.col("request_id"),
+            "num_transfers": F.expr("num_bus_legs - 1"),
+            "sch_duration_mins": minutes_between("sch_start", "sch_end"),
+            "obs_duration_mins": minutes_between("obs_start", "obs_end"),
+            "start_diff_s": F.abs(seconds_between("obs_start", tapped_at)),
+            "next_start_diff_s": F.abs(seconds_between("obs_end", "next_o_boarding_time")),
+            "origin_km": geodesic_km("from_stop_lat", "from_stop_lon", *_TAP_PLACE),
+            "next_origin_km": geodesic_km("to_stop_lat", "to_stop_lon", *_NEXT_TAP_PLACE),
+        }
+        located = with_stop_details(summaries, self.bus_stops, LOCATION)
+        return located.withColumns(features).withColumn("is_valid", self.limits.holds())
 
     @cached_property
     def _chosen(self) -> DataFrame:

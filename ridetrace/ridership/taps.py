@@ -10,7 +10,7 @@ from ridetrace.functions.times import seconds_between
 from ridetrace.matching.rides import ARRIVAL, BOARDING_POINT, as_arrivals
 from ridetrace.network.stops import with_feed
 from ridetrace.operators.frames import select_prefix
-from ridetrace.operators.timeline import Timeline
+from ridetrace.operators.time_joins import AsOfJoin
 from ridetrace.planning.legs import first_bus_legs
 from ridetrace.schemas import REQUEST
 
@@ -140,8 +140,8 @@ def match_taps_by_stop(boardings: DataFrame, legs: DataFrame) -> DataFrame:
         for side in ("earlier", "later")
     )
     return (
-        Timeline.of(starts, BOARDING_POINT, "sch_start")
-        .around(keyed_taps(boardings), "obs_start")
+        AsOfJoin(BOARDING_POINT, traffic=boardings.withColumnRenamed("o_stop_id", "from_stop_id"))
+        .around(keyed_taps(boardings), "obs_start", starts, "sch_start")
         .withColumn("closest", F.least(*map(F.expr, neighbours)))
         .selectExpr(
             "service_date",

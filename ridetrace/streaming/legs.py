@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridetrace.functions.times import seconds_between
 from ridetrace.matching.rides import BAND_S, BOARDING_POINT, as_departures, sightings
 from ridetrace.operators.frames import service_days, union_all
-from ridetrace.operators.timeline import band_join
+from ridetrace.operators.time_joins import band_join
 from ridetrace.planning.legs import LEG_KEY, bus_legs, local_legs
 from ridetrace.schemas import ITINERARY, MATCHED_LEGS, Schema
 from ridetrace.sources.day_tables import DayTable

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.geo import haversine_m, planar_distance
-from ridetrace.operators.geodesic import with_geodesic_km
+from ridetrace.functions.geodesic import geodesic_km
 
 # A shape's threshold is its mean vertex spacing over this factor: about eleven spacings.
 THRESHOLD_FACTOR = 0.09
@@ -74,12 +74,12 @@ def stop_spacing(shape_points: DataFrame, shape_stops: DataFrame) -> DataFrame:
         {f"next_{name}": F.lead(name).over(along) for name in ("stop_id", "dist_m", "lat", "lon")}
     )
     ends = ("lat", "lon", "next_lat", "next_lon")
-    return with_geodesic_km(steps, "geodesic_km", *ends).select(
+    return steps.select(
         "shape_id",
         "seq",
         "stop_id",
         "next_stop_id",
         F.expr("next_dist_m - dist_m").alias("along_m"),
-        "geodesic_km",
+        geodesic_km(*ends).alias("geodesic_km"),
         planar_distance(*ends).alias("planar_deg"),
     )
