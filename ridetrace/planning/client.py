@@ -91,12 +91,13 @@ def fetch_plans(requests: DataFrame, responses: DayTable, planner: Planner) -> i
     """
     spark = requests.sparkSession
     answered = responses.read().where("latency_s IS NOT NULL")
-    pending = requests.where("url IS NOT NULL").join(answered, REQUEST, "left_anti")
+    wanted = requests.select(*PLAN_REQUESTS).where("url IS NOT NULL").distinct()
+    pending = wanted.join(answered, REQUEST, "left_anti")
     waves = math.ceil(pending.count() / planner.requests_per_wave)
     if not waves:
         return 0
     folder = new_work_folder(spark, "pending-requests")
-    numbered = pending.select(*PLAN_REQUESTS, F.pmod(F.hash("url", *REQUEST), waves).alias("wave"))
+    numbered = pending.withColumn("wave", F.pmod(F.hash("url", *REQUEST), waves))
     numbered.repartition("wave").write.parquet(folder, partitionBy="wave")
     queue = spark.read.schema(numbered.schema).parquet(folder)
 

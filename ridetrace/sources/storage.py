@@ -6,8 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -68,7 +71,7 @@ class Location:
             codec = codecs.getCodec(path)
             plain = codec.createInputStream(stream) if codec else stream
             text = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8"))
-            return (text.readLine() or "").removeprefix("﻿")
+            return (text.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
         finally:
             stream.close()
 
@@ -78,6 +81,10 @@ class Location:
             return json.loads(self.first_line()) if self.exists() else {}
         except json.JSONDecodeError:
             return {}
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+                return {}
+            raise
 
     def write_note(self, note: dict) -> None:
         """Store a small JSON record here."""

@@ -6,6 +6,7 @@ With ``-- uses: estimate_stop_events as stop_events``, a statement stands in for
 """
 
 import re
+from collections.abc import Collection
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -30,11 +31,11 @@ def names() -> list[str]:
     return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
 
 
-def statement(name: str) -> str:
-    """The statement called ``name`` as one query over the input tables."""
-    parts: dict[str, str] = {}
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """The statement called ``name`` as one query over the input tables and those in ``given``."""
+    parts = dict.fromkeys(given, "")
     _collect(name, parts)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in parts.items())
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in parts.items() if text)
     call = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)")
     return call.sub(_expand, f"WITH {steps}\nSELECT * FROM {name}")
 

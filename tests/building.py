@@ -48,6 +48,13 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    """Write text files by their paths within ``folder``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+
+
 def values(rows, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order with nulls first."""
     columns = columns or rows.columns

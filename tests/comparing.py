@@ -23,6 +23,14 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def run_sql_on(tables: dict[str, pa.Table], sql: str) -> pa.Table:
+    """The result of ``sql`` over tables in memory."""
+    with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table)
+        return pa.table(database.sql(sql))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order; doubles may differ in their last digits."""
     assert [(field.name, field.type) for field in actual.schema] == [
@@ -46,5 +54,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_spec(rows: DataFrame, name: str, data_dir: str) -> None:
-    """``rows`` are what the SQL statement called ``name`` gives."""
-    assert_same_rows(rows.toArrow(), run_sql(data_dir, specs.statement(name)))
+    """``rows`` are what the SQL statement called ``name`` gives, which mustn't be nothing."""
+    expected = run_sql(data_dir, specs.statement(name))
+    assert expected.num_rows
+    assert_same_rows(rows.toArrow(), expected)

@@ -7,8 +7,10 @@ Buses jump about at random, which reaches branches that a bus on its route never
 import json
 import random
 from datetime import UTC, date, timedelta
+from itertools import product
 from pathlib import Path
 
+from ridetrace.schemas import STOP_EVENTS
 from tests.building import MONDAY, at, write_tables
 
 # The first day has no feed, the second has two, and the third is a Sunday.
@@ -33,7 +35,7 @@ _ORIGIN = (-5.1, -38.2)
 def write(folder: Path, seed: int = 1) -> str:
     """Write all input tables into ``folder``."""
     town = _Town(seed)
-    planned = town.planned_legs()
+    planned, events = town.planned_legs(), town.stop_events()
     tables = {
         "feed_versions": [("b", DAYS[1], MONDAY), ("a", date(2019, 5, 10), DAYS[1])],
         "places": [(1, "Praça", -5.1, -38.2), (2, "Cais", -5.103, -38.12), (3, "Longe", 5.1, 10.0)],
@@ -42,10 +44,10 @@ def write(folder: Path, seed: int = 1) -> str:
         "bus_stops": town.bus_stops(),
         "gps_pings": town.pings(),
         "gps_feed_lines": town.repeated(town.feed_lines()),
-        "stop_events": town.repeated(town.stop_events()),
+        "stop_events": town.repeated(events),
         "planned_legs": town.repeated(planned),
         "plan_responses": town.repeated(town.responses()),
-        "boardings": town.repeated(town.boardings(planned)),
+        "boardings": town.repeated(town.boardings(events)),
         "matched_legs": town.repeated(town.matched_legs()),
     }
     for rows in tables.values():
@@ -57,6 +59,11 @@ def _place(stop: int) -> tuple[float, float]:
     return _ORIGIN[0], round(_ORIGIN[1] + 0.006 * (stop - 1), 6)
 
 
+def _first_ride(request: int) -> tuple[str, int]:
+    """The route and stop at which the tap and the plans with this number begin."""
+    return list(SPELLINGS)[request % len(SPELLINGS)], STOPS[request % len(STOPS)]
+
+
 class _Town(random.Random):
     def maybe(self, value, missing: float = 0.05):
         return None if self.random() < missing else value
@@ -159,11 +166,11 @@ class _Town(random.Random):
     def stop_events(self) -> list:
         rows = []
         for day in DAYS:
-            for _ in range(45):
+            for _ in range(70):
                 route, bus = self.choice(list(SPELLINGS)), self.choice(BUSES)
                 trip, time = self.randint(1, 4), self.moment(day)
                 shape_id = self.choice(list(SHAPES[route]))
-                for seq, stop in enumerate(self.choices(STOPS, k=self.randint(1, 7))):
+                for seq, stop in enumerate(self.choices(STOPS, k=self.randint(1, 10))):
                     time += timedelta(seconds=self.choice([-60, 0, 60, 300, 300, 600]))
                     ping = self.choice([(None,) * 4, (seq, -5.1, -38.2, self.choice([0.0, 12.5]))])
                     rows.append(
@@ -194,7 +201,7 @@ class _Town(random.Random):
         rows, legs = [], []
         for day in DAYS:
             for request in range(requests):
-                first_ride = self.choice(list(SPELLINGS)), self.choice(STOPS)
+                first_ride = _first_ride(request)
                 for itinerary in range(1, self.randint(2, 5)):
                     if not legs or self.random() > 0.15:
                         legs = [observe(leg) for leg in self.itinerary(day, first_ride)]
@@ -202,7 +209,7 @@ class _Town(random.Random):
                     rows += [{**key, **leg} for leg in legs]
         return rows
 
-    def planned_legs(self, requests: int = 30) -> list[dict]:
+    def planned_legs(self, requests: int = 60) -> list[dict]:
         rows = self.itineraries(requests)
         for leg in rows:
             leg["start_utc"] = leg["sch_start"] + timedelta(hours=3)
@@ -222,7 +229,7 @@ class _Town(random.Random):
 
     def responses(self) -> list:
         rows = []
-        for retry, requests in enumerate([25, 8, 4]):
+        for retry, requests in enumerate([60, 12, 6]):
             plans = {}
             for leg in self.planned_legs(requests):
                 request = plans.setdefault((leg["request_id"], leg["service_date"]), {})
@@ -245,24 +252,25 @@ class _Town(random.Random):
             fields[end] = {"stopId": self.choice([f"1:{stop}"] * 20 + [f"1:{stop}:x", "4", "1:t4"])}
         return {name: value for name, value in fields.items() if self.random() > 0.01}
 
-    def boardings(self, planned: list[dict]) -> list:
-        first_rides = {
-            (leg["service_date"], leg["request_id"]): (leg["route"], leg["from_stop_id"])
-            for leg in reversed(planned)
-            if leg["leg_mode"] == "BUS"
-        }
+    def boardings(self, events: list) -> list:
+        passages = [dict(zip(STOP_EVENTS, event)) for event in events]
         rows = []
-        for day in DAYS:
-            for tap in range(36):
-                route, stop = first_rides.get((day, tap**3), ("021", 1))
-                bus, time = self.choice([*BUSES, *BUSES, "0042", "42 "]), self.moment(day, 600)
-                if bus == "0042":
-                    route, stop = self.choice(["000", "21", None]), self.choice([50, 6])
-                later = time + timedelta(hours=2)
-                origin = (self.choice(["001", "001", "1"]), route, bus, self.randint(1, 4), stop)
-                rest = (time, tap + 1, *_place(self.choice(STOPS)), later, later)
-                rows.append(
-                    (tap**3, day, *(self.maybe(field, 0.03) for field in origin + _place(stop or 1)))
-                    + (time, *map(self.maybe, rest))
-                )
+        for day, tap in product(DAYS, range(66)):
+            route, stop = _first_ride(tap)
+            archived = [
+                (seen["bus_code"], seen["trip_num"], seen["event_time"] or self.moment(day))
+                for seen in passages
+                if (seen["service_date"], seen["stop_id"]) == (day, stop)
+                and seen["route"] in SPELLINGS[route]
+            ]
+            tracked = f"B{list(SHAPES).index(route)}", self.randint(1, 4), at("10:00", day=day)
+            odd_code = self.choice(["0042", "0042", "42 "]), 1, self.moment(day, 600)
+            bus, trip, time = self.choice([self.choice(archived)] * 3 + [tracked] * 2 + [odd_code])
+            origin = self.spelled(route), bus, trip, stop
+            if bus == "0042":
+                origin = self.choice(["000", "21", None]), bus, trip, 50 if stop < 4 else 6
+            card, later = self.choice(["001", "001", "1"]), time + timedelta(hours=2)
+            rest = (time, tap + 1, *_place(self.choice(STOPS)), later, later)
+            known = (self.maybe(field, 0.02) for field in (card, *origin, *_place(stop)))
+            rows.append((tap**3, day, *known, time, *map(self.maybe, rest)))
         return rows
