@@ -45,8 +45,8 @@ def day_start(time: ColumnOrName) -> Column:
 
 
 def from_epoch_ms(millis: ColumnOrName) -> Column:
-    """The UTC clock time of an epoch-millisecond count."""
-    return F.expr(_EPOCH) + as_column(millis) * F.expr("INTERVAL '0.001' SECOND")
+    """The UTC clock time of an epoch-millisecond count; null if no timestamp can hold it."""
+    return F.try_add(F.expr(_EPOCH), F.try_multiply(F.expr("INTERVAL '0.001' SECOND"), millis))
 
 
 def parse_time(text: ColumnOrName, pattern: str = ISO_TIME) -> Column:

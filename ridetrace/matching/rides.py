@@ -1,13 +1,13 @@
 """Rides: a real bus going from one stop to a later one on the same trip.
 
 Legs are never joined to stop events directly, because on a busy line both grow together. The legs
-only name the links (day, route and two stops) that are wanted; each link's rides are found once, and
+only name the links (day, route and two stops) that are wanted. Each link's rides are found once;
 a leg then finds its bus among them with an as-of join.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
@@ -42,15 +42,31 @@ def as_departures(passed: DataFrame) -> DataFrame:
     return passed.withColumnsRenamed({"stop_id": "from_stop_id", "event_time": "obs_start"})
 
 
-def as_arrivals(passed: DataFrame) -> DataFrame:
-    """Passages seen as the end of a ride."""
-    return passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
+def with_arrivals(departures: DataFrame, passed: DataFrame, first_only: bool) -> DataFrame:
+    """Add ``obs_end``: each later passage of a departure's bus and trip at its ``to_stop_id``.
+
+    With ``first_only``, an arrival only answers for the departures since the one before it, so a
+    bus that keeps passing the stop gives one row per departure and not one per pair.
+    """
+    arrivals = passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
+    if not first_only:
+        return departures.join(arrivals, ARRIVAL).where("obs_end > obs_start")
+    before = F.lag("obs_end").over(Window.partitionBy(*ARRIVAL).orderBy("obs_end"))
+    return (
+        departures.join(arrivals.withColumn("before", before).hint("merge"), ARRIVAL)
+        .where("obs_end > obs_start AND (before IS NULL OR before <= obs_start)")
+        .drop("before")
+    )
 
 
 def rides_for(
-    legs: DataFrame, stop_events: DataFrame, band_s: int | None = None, keep: Sequence[str] = ()
+    legs: DataFrame,
+    stop_events: DataFrame,
+    band_s: int | None = None,
+    first_only: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """All rides on the links of ``legs``; with a band, only around the hours they are wanted.
+    """The rides on the links of ``legs``; with a band, only around the hours they are wanted.
 
     Rides are listed once for each value that a link's legs have in the columns ``keep``.
     """
@@ -62,11 +78,7 @@ def rides_for(
     if band_s is not None:
         hours = shift("first_wanted", -band_s), shift("last_wanted", band_s)
         departures = departures.where(F.col("obs_start").between(*hours))
-    return (
-        departures.join(as_arrivals(passed), ARRIVAL)
-        .where("obs_end > obs_start")
-        .select(*LINK, *RIDE, *keep)
-    )
+    return with_arrivals(departures, passed, first_only).select(*LINK, *RIDE, *keep)
 
 
 def lookup_by(key: Sequence[str], legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:
@@ -82,6 +94,7 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
     """
     entries = (
         rides_for(legs, stop_events)
+        .repartition(*LINK, "obs_start")
         .groupBy(*LINK, "obs_start", "obs_end")
         .agg(F.min(F.struct(*RIDE)).alias("ride"))
         .groupBy(*LINK, "obs_start")

@@ -11,6 +11,7 @@ GROUPS = 4
 HOURS = range(24)
 
 _SEEDS = range(1, 6)
+_ROUTES_PER_TASK = 50_000
 
 
 def route_profiles(boardings: DataFrame) -> DataFrame:
@@ -34,14 +35,11 @@ def route_profiles(boardings: DataFrame) -> DataFrame:
 def cluster_routes(boardings: DataFrame, means_dir: str, groups: int = GROUPS) -> DataFrame:
     """Each route's k-means group and its distance from the group's mean profile.
 
-    The mean profiles are written to the new folder ``means_dir``. Routes are put in a fixed order
-    first, so that the seeded start, and with it the grouping, is the same in every run.
+    The mean profiles are written to the new folder ``means_dir``.
     """
     spark = boardings.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = route_profiles(boardings).repartition(tasks, "route").sortWithinPartitions("route")
-    profiles = checkpointed(ordered).withColumn("features", array_to_vector(F.col("profile")))
-
+    profiles = checkpointed(route_profiles(boardings))
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     possible = profiles.select("profile").distinct().limit(groups).count()
     if possible > 1:
         assigned = _fit(profiles, possible).transform(profiles)
@@ -54,7 +52,8 @@ def cluster_routes(boardings: DataFrame, means_dir: str, groups: int = GROUPS) -
     )
     means.write.parquet(means_dir)
     squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
-    return assigned.join(spark.read.schema(means.schema).parquet(means_dir), "cluster_id").selectExpr(
+    stored_means = spark.read.schema(means.schema).parquet(means_dir)
+    return assigned.join(stored_means, "cluster_id").selectExpr(
         "route",
         "taps",
         "peak_hour",
@@ -64,7 +63,12 @@ def cluster_routes(boardings: DataFrame, means_dir: str, groups: int = GROUPS) -
 
 
 def _fit(profiles: DataFrame, groups: int) -> KMeansModel:
-    """Fit with one seed after another until no group is left empty."""
+    """Fit with one seed after another until no group is left empty.
+
+    Routes are put in a fixed order first, so that a seed gives the same start in every run.
+    """
+    tasks = profiles.count() // _ROUTES_PER_TASK + 1
+    profiles = checkpointed(profiles.repartition(tasks, "route").sortWithinPartitions("route"))
     for seed in _SEEDS:
         estimator = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id")
         model = estimator.setInitSteps(2 * seed).fit(profiles)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.geo import EARTH_RADIUS_M
 from ridetrace.network.reachability import Travel
+from ridetrace.session import checkpointed
 
 # Executors get these few functions with the task and needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,14 +59,15 @@ def travel_areas(
         .where("radius >= 0")
     )
     outlines = (
-        _border_sides(_covered_runs(circles))
+        _border_sides(checkpointed(_covered_runs(circles)))
         .groupBy(*_AREA)
         .agg(
             F.expr(f"sum(x * dy) * {cell_m**2 / 1e6}D AS area_km2"),
             F.expr("collect_list(array(x, y, dx, dy)) AS sides"),
         )
     )
-    geometry = F.udf(_geometry_json, "string")("sides", "lon", "lat", "cell_lon", "cell_lat")
+    trace = F.udf(_geometry_json, "string", useArrow=True)
+    geometry = trace("sides", "lon", "lat", "cell_lon", "cell_lat")
     properties = F.to_json(F.struct("place_id", "place_name", "cutoff_mins"))
     feature = F.format_string(
         '{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry
@@ -84,7 +86,7 @@ def _covered_runs(circles: DataFrame) -> DataFrame:
     covered_to = F.max("east").over(in_row.rowsBetween(Window.unboundedPreceding, -1))
     return (
         circles.withColumn("radius", F.expr("greatest(radius, 0.71D)"))
-        .selectExpr("*", "explode(sequence(floor(centre_y - radius), ceil(centre_y + radius))) AS y")
+        .selectExpr("*", "explode(sequence(floor(centre_y - radius), ceil(centre_y + radius))) y")
         .where("abs(y + 0.5D - centre_y) <= radius")
         .selectExpr("*", "sqrt(pow(radius, 2) - pow(y + 0.5D - centre_y, 2)) AS half")
         .groupBy(*_AREA, "y", F.expr("ceil(centre_x - half - 0.5D) AS west"))
@@ -100,25 +102,20 @@ def _covered_runs(circles: DataFrame) -> DataFrame:
 def _border_sides(runs: DataFrame) -> DataFrame:
     """Unit steps (``x``, ``y``, ``dx``, ``dy``) that keep the area on their left.
 
-    The side between two covered cells is walked once each way, and cancels.
+    A grid line is swept from west to east. It is a border wherever just one of the two rows beside
+    it is covered, so the inside of an area is never listed cell by cell.
     """
-    sides = """
-        stack(4,
-            x, y, false, 1,
-            x, y + 1, false, -1,
-            x, y, true, IF(x = west, -1, 0),
-            x + 1, y, true, IF(x + 1 = east, 1, 0)
-        ) AS (x, y, is_upright, way)"""
-    return (
-        runs.selectExpr("*", "explode(sequence(west, east - 1)) AS x")
-        .selectExpr(*_AREA, sides)
-        .where("way != 0")
-        .groupBy(*_AREA, "x", "y", "is_upright")
-        .agg(F.sum("way").alias("way"))
-        .where("way != 0")
-        .selectExpr("*", "IF(is_upright, 0, way) AS dx", "IF(is_upright, way, 0) AS dy")
-        .selectExpr(*_AREA, "x - least(dx, 0) AS x", "y - least(dy, 0) AS y", "dx", "dy")
+    ends = "stack(4, y, west, 1, y, east, -1, y + 1, west, -1, y + 1, east, 1) AS (y, x, change)"
+    eastwards = Window.partitionBy(*_AREA, "y").orderBy("x")
+    level = (
+        runs.selectExpr(*_AREA, ends)
+        .withColumns({"dx": F.sum("change").over(eastwards), "until": F.lead("x").over(eastwards)})
+        .where("dx != 0 AND x < until")
+        .selectExpr(*_AREA, "explode(sequence(x, until - 1)) AS x", "y", "dx")
+        .selectExpr(*_AREA, "x - least(dx, 0) AS x", "y", "dx", "0L AS dy")
     )
+    upright = "stack(2, east, y, 0L, 1L, west, y + 1, 0L, -1L) AS (x, y, dx, dy)"
+    return level.unionByName(runs.selectExpr(*_AREA, upright))
 
 
 def _geometry_json(sides: list, lon: float, lat: float, cell_lon: float, cell_lat: float) -> str:

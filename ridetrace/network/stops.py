@@ -77,7 +77,7 @@ def walking_links(bus_stops: DataFrame, limit_m: float = WALK_LIMIT_M) -> DataFr
 def check_network(
     shape_points: DataFrame, shape_stops: DataFrame, bus_stops: DataFrame, feed_versions: DataFrame
 ) -> DataFrame:
-    """For each feed and timetabled stop position: does its vertex exist, and is the stop near it?"""
+    """Per feed and timetabled stop position: does its vertex exist, and is the stop near it?"""
     feeds = feed_versions.agg(F.collect_set("feed_id")).scalar()
     status = """
         CASE

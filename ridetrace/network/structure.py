@@ -52,7 +52,7 @@ def _star(stops: DataFrame, group: list[str]) -> DataFrame:
 
 
 def stop_centrality(stop_events: DataFrame, passes: int = 20) -> DataFrame:
-    """Each stop's PageRank, where every observed hop between two stops adds weight to their edge."""
+    """Each stop's PageRank, where every observed hop adds weight to the edge between its stops."""
     edges = hops(stop_events).groupBy("from_stop_id", "to_stop_id").count()
     ranked = page_rank(edges.toDF("source", "target", "weight"), passes)
     return ranked.selectExpr("node AS stop_id", "outflow AS departures", "score")

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each pass is checkpointed, so a lost executor costs one."""
+"""Graph algorithms as repeated joins, with checkpoints so that a lost executor costs little."""
 
 from collections.abc import Sequence
 from itertools import count
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from ridetrace.operators.frames import union_all
 from ridetrace.session import checkpointed
 
+_PASSES_PER_CHECKPOINT = 5
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each ``node`` its ``component`` (the smallest node linked to it) and that one's ``size``.
+    """Give each ``node`` its ``component``, named by the smallest node in it, and its ``size``.
 
     ``edges`` join ``node`` and ``other`` both ways, within equal ``by``. This is randomised
     contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the
@@ -27,8 +29,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str])
         if edges.isEmpty():
             break
         luckiest = f"min_by(other, xxhash64({attempt}, other))"
-        target = f"IF(xxhash64({attempt}, {luckiest}) < xxhash64({attempt}, node), {luckiest}, node)"
-        moves = checkpointed(edges.groupBy("node", *by).agg(F.expr(target).alias("target")))
+        gives_way = f"xxhash64({attempt}, {luckiest}) < xxhash64({attempt}, node)"
+        target = f"IF({gives_way}, {luckiest}, node)"
+        moves = edges.groupBy("node", *by).agg(F.expr(target).alias("target"))
         labels = _moved(labels, moves, "node", by)
         edges = _moved(_moved(edges, moves, "node", by), moves, "other", by)
     components = labels.groupBy("node", *by).agg(
@@ -66,28 +69,43 @@ def hop_counts(memberships: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank over (``source``, ``target``, ``weight``): ``node``, ``outflow``, ``score``.
+    """Each ``node``'s ``outflow`` and PageRank ``score`` over (``source``, ``target``, ``weight``).
 
-    Scores sum to 1, so whatever doesn't flow along an edge, from teleporting and from dead ends
-    alike, is one number that every node gets an equal part of.
+    In each pass, what doesn't flow along an edge is dealt out evenly, and how much that is depends
+    on a total over all nodes. To avoid waiting for it every time, one unit per node is followed
+    through all passes. A score is a weighted sum of that ``history``, and the weights follow from
+    its totals at the end.
     """
     edges = checkpointed(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
     nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    scores = nodes.withColumn("inflow", F.lit(0.0))
-    keep_all = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "outflow AS own")
-    links = checkpointed(union_all([edges, keep_all]))
-    for _ in range(passes):
-        flows = _settled(scores).join(links, F.expr("node = source"))
-        scores = checkpointed(
-            flows.groupBy(F.col("target").alias("node")).agg(
-                F.max("own").alias("outflow"),
-                F.expr(f"{damping}D * sum(score * weight / greatest(outflow, 1)) AS inflow"),
+    # A weightless loop at each node carries its own row from one pass to the next.
+    links = edges.unionByName(nodes.selectExpr("node AS source", "node AS target", "0L AS weight"))
+    own = "FILTER (WHERE source = target)"
+    inflow = f"{damping}D * sum(element_at(history, -1) * weight / greatest(outflow, 1))"
+    nodes = nodes.withColumn("history", F.lit([1.0]))
+    for done in range(1, passes + 1):
+        nodes = (
+            nodes.join(links.hint("merge"), F.expr("node = source"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr(f"first(outflow) {own} AS outflow"),
+                F.expr(f"array_append(first(history) {own}, {inflow}) AS history"),
             )
         )
-    return _settled(scores)
-
-
-def _settled(scores: DataFrame) -> DataFrame:
-    even_part = scores.selectExpr("try_divide(1 - sum(inflow), count(*))").first()[0]
-    return scores.select("node", "outflow", (F.col("inflow") + even_part).alias("score"))
+        if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
+            nodes = checkpointed(nodes)
+    totals = nodes.selectExpr(*(f"coalesce(sum(history[{age}]), 1)" for age in range(passes + 1)))
+    weights = _even_shares(totals.first())
+    score = " + ".join(f"{weight!r}D * history[{age}]" for age, weight in enumerate(weights))
+    return nodes.selectExpr("node", "outflow", f"{score} AS score")
+
+
+def _even_shares(totals: Sequence[float]) -> list[float]:
+    """What each pass deals to every node, the latest first: whatever makes the scores sum to 1."""
+    nodes, *remaining = totals
+    shares: list[float] = []
+    for _ in totals:
+        still_flowing = sum(share * total for share, total in zip(shares, remaining))
+        shares.insert(0, (1 - still_flowing) / nodes)
+    return shares

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ridetrace.operators.groups import Groups
+from ridetrace.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FIGURES = ["mean", "stddev", "min", *QUARTILES, "max"]
@@ -48,8 +49,9 @@ def describe(
 
     groups = Groups(["key"])
     if not isinstance(counts.schema["value"].dataType, IntegralType):
-        # Measured values needn't repeat, so their ranks are found in slices of a log-like scale.
-        groups = Groups.all_sliced(["key"], F.expr("floor(asinh(value * 1000) * 256)"))
+        # Measured values needn't repeat. Where they are many, they are ranked on a sliced scale.
+        counts = checkpointed(counts)
+        groups = Groups.measured(counts, ["key"], F.expr("floor(asinh(value * 1000) * 256)"))
     ranked = groups.with_running_sum(counts, ["value"], "weight", "up_to")
     return (
         groups.with_totals(ranked, n=F.sum("weight"), total=F.expr("sum(weight * double(value))"))

@@ -26,7 +26,7 @@ _LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
 
 
 class PlannerUnavailableError(RuntimeError):
-    """The planner stopped answering. What it did answer is stored, and a rerun goes on from there."""
+    """The planner stopped answering. Its answers so far are stored, and a rerun asks the rest."""
 
 
 def http_get(url: str, timeout_s: float = 60) -> str:

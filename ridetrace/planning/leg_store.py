@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetrace.operators.frames import service_days, union_all
+from ridetrace.operators.frames import union_all
 from ridetrace.planning.responses import latest_answers, legs_of, parse_responses
 from ridetrace.schemas import PLAN_RESPONSES, PLANNED_LEGS, REQUEST
 from ridetrace.session import checkpointed
 from ridetrace.sources.day_tables import DayTable
+from ridetrace.sources.keyed_tables import KeyedTable
 from ridetrace.sources.storage import Location
 
 
@@ -23,12 +24,13 @@ class LegStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
-        self._table = DayTable(self._folder / "legs", {**PLANNED_LEGS, "fetched_at": "timestamp_ntz"})
-        self.quarantine = DayTable(self._folder / "quarantine", {**PLAN_RESPONSES, "status": "string"})
+        stamped = {**PLANNED_LEGS, "fetched_at": "timestamp_ntz"}
+        self._table = KeyedTable(self._folder / "legs", stamped, shard_by="request_id")
+        rejected = {**PLAN_RESPONSES, "status": "string"}
+        self.quarantine = DayTable(self._folder / "quarantine", rejected)
 
     def legs(self) -> DataFrame:
         """The current legs."""
-        self._table.recover()
         return self._table.read().where("leg_id IS NOT NULL").select(*PLANNED_LEGS)
 
     def create(self, archive: DataFrame) -> None:
@@ -36,8 +38,8 @@ class LegStore:
         created = self._folder / "_created.json"
         if not created.read_note():
             undated = F.lit(None).cast("timestamp_ntz")
-            self._table.replace_days(archive.distinct().withColumn("fetched_at", undated))
-            created.write_note({"days": self._table.days()})
+            self._table.load(archive.distinct().withColumn("fetched_at", undated))
+            created.write_note({"status": "finished"})
 
     def merge(self, responses: DataFrame) -> None:
         """Merge ``responses`` in one batch per day of fetching; bad ones are quarantined."""
@@ -51,15 +53,13 @@ class LegStore:
     def _merge_batch(self, answers: DataFrame, days: list[date]) -> None:
         self._table.recover()
         receipts = self._table.read(days).where("leg_id IS NULL")
-        newer = (
+        newer = checkpointed(
             latest_answers(answers)
             .join(receipts.selectExpr(*REQUEST, "fetched_at AS stored_at"), REQUEST, "left")
             .where("stored_at IS NULL OR fetched_at > stored_at")
         )
-        newer = checkpointed(newer)
         rows = union_all([legs_of(newer), newer.select(*REQUEST, "fetched_at")])
-        if changed := service_days(newer):
-            self._table.upsert(rows, newer.select(*REQUEST), changed)
+        self._table.upsert(rows, newer.select(*REQUEST))
 
     def _quarantine(self, bad: DataFrame) -> None:
         attempt = [*REQUEST, "fetched_at"]

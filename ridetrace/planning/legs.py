@@ -31,9 +31,13 @@ SAME_LEG = [
 ]
 
 
-def local_legs(planned: DataFrame, utc_offset_s: int = UTC_OFFSET_S) -> DataFrame:
-    """Planned legs with local ``sch_start`` and ``sch_end``, and one spelling per bus route."""
-    route = F.when(F.col("leg_mode") == "BUS", normalize_route("route")).otherwise(F.col("route"))
+def local_legs(
+    planned: DataFrame, utc_offset_s: int = UTC_OFFSET_S, only_bus_routes: bool = False
+) -> DataFrame:
+    """Planned legs with local ``sch_start`` and ``sch_end``, and one spelling per route."""
+    route = normalize_route("route")
+    if only_bus_routes:
+        route = F.when(F.col("leg_mode") == "BUS", route).otherwise(F.col("route"))
     return planned.select(
         *LEG_KEY,
         "leg_mode",
@@ -69,7 +73,8 @@ def in_travel_order(legs: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def prepare_legs(planned: DataFrame, bus_stops: DataFrame, feed_versions: DataFrame) -> DataFrame:
     """Distinct local legs with the station and coordinates at both ends, from their day's feed."""
-    legs = with_feed(local_legs(planned).drop("duration_mins").distinct(), feed_versions)
+    local = local_legs(planned, only_bus_routes=True).drop("duration_mins")
+    legs = with_feed(local.distinct(), feed_versions)
     return with_stop_details(legs, bus_stops, ["parent_station", *LOCATION]).select(
         *LEG_KEY,
         "leg_mode",

@@ -23,6 +23,11 @@ def plan_requests_to_places(
     return requests.place_requests(events, places, origin_stops or requests.busiest_stops(events))
 
 
+def plan_requests_to_bus_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests from every observed passage's stop to the position that the bus reported there."""
+    return requests.position_requests(read_table(spark, data_dir, "stop_events"))
+
+
 def flatten_plan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned legs in the latest answer to each request."""
     return responses.flatten_responses(read_table(spark, data_dir, "plan_responses"))

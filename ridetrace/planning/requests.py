@@ -20,6 +20,8 @@ URL_PATTERN = (
     "&date=%s&time=%s&numItineraries=%d&maxWalkingDistance=%d"
 )
 
+DEFAULT_ROUTER = "default"
+
 # Places travel with each origin row in blocks of about this many.
 _PLACES_PER_BLOCK = 256
 
@@ -115,16 +117,32 @@ def place_requests(
         origin,
         ("lat", "lon"),
         "event_time",
-        F.lit("default"),
+        F.lit(DEFAULT_ROUTER),
         itineraries,
     )
-    by_hour = Groups.all_sliced([], period_number("depart_time", 3600))
+    by_time = Groups.all_sliced([], period_number("depart_time", 600))
     order = ["depart_time", "service_date", *origin, "place_id"]
-    return by_hour.with_row_number(requests, order, "request_id").select(
+    return by_time.with_row_number(requests, order, "request_id").select(
         "service_date", "place_id", "url", "stop_id", "depart_time", "request_id"
     )
 
 
+def position_requests(stop_events: DataFrame, itineraries: int = 500) -> DataFrame:
+    """One request per observed passage, from its stop to where the bus reported itself.
+
+    The answers show how far on foot the estimated stop lies from the real position. Requests are
+    numbered from 1 within their day.
+    """
+    origin, destination = ("shape_lat", "shape_lon"), ("gps_lat", "gps_lon")
+    passage = ["event_time", "stop_id", *origin, *destination]
+    observed = skip_weekdays(stop_events).select("service_date", *passage).dropna().distinct()
+    days = Groups.all_sliced(["service_date"], period_number("event_time", 60))
+    numbered = days.with_row_number(observed, passage, "request_id")
+    return with_request(
+        numbered, origin, destination, "event_time", F.lit(DEFAULT_ROUTER), itineraries
+    ).select("service_date", "request_id", "stop_id", "depart_time", "url")
+
+
 def _to_each_place(origins: DataFrame, places: DataFrame) -> DataFrame:
     """Repeat each origin per place. A short list is inlined; a long one is joined in blocks."""
     blocks = places.count() // _PLACES_PER_BLOCK + 1

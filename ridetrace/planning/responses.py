@@ -44,7 +44,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         END AS status"""
     return (
         computed_once(responses, parsed=parsed)
-        .selectExpr(*responses.columns, "IF(parsed.is_whole, parsed.body.plan, NULL) AS plan", status)
+        .withColumn("plan", F.expr("IF(parsed.is_whole, parsed.body.plan, NULL)"))
+        .selectExpr(*responses.columns, "plan", status)
         .withColumn("response_json", F.expr("IF(status = 'good', NULL, response_json)"))
     )
 
@@ -54,13 +55,13 @@ def latest_answers(parsed: DataFrame) -> DataFrame:
     return first_per_group(parsed.drop("response_json"), REQUEST, [F.desc("fetched_at")])
 
 
-def legs_of(parsed: DataFrame, *keep: str) -> DataFrame:
+def legs_of(parsed: DataFrame) -> DataFrame:
     """One row per leg of each plan, numbered by position; only bus legs keep their stops."""
     start_ms, end_ms = whole_number("leg.startTime"), whole_number("leg.endTime")
     is_bus = F.expr("leg.mode = 'BUS'")
     return (
         parsed.selectExpr(
-            *REQUEST, *keep, "plan.date", "posexplode(plan.itineraries) AS (position, itinerary)"
+            *REQUEST, "plan.date", "posexplode(plan.itineraries) AS (position, itinerary)"
         )
         .selectExpr("*", "posexplode(itinerary.legs) AS (step, leg)")
         .select(
@@ -76,7 +77,6 @@ def legs_of(parsed: DataFrame, *keep: str) -> DataFrame:
             F.when(is_bus, stop_id_of("leg.from.stopId")).alias("from_stop_id"),
             F.when(is_bus, stop_id_of("leg.to.stopId")).alias("to_stop_id"),
             ((end_ms - start_ms) / 60_000).alias("duration_mins"),
-            *keep,
         )
     )
 

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridetrace.matching import strategies
 from ridetrace.models import demand_clusters, late_transfer, ride_time
@@ -13,8 +12,9 @@ from ridetrace.network import areas, reachability
 from ridetrace.network.stops import LOCATION, stops_on
 from ridetrace.operators.frames import service_days
 from ridetrace.plans.planner import check_plan_dates
+from ridetrace.ridership import demand
 from ridetrace.ridership.inference import DestinationInference, match_rates
-from ridetrace.schemas import ITINERARY
+from ridetrace.service import runs
 from ridetrace.session import checkpointed
 from ridetrace.sources import daily
 from ridetrace.sources.csv_files import Dialect
@@ -85,7 +85,8 @@ def infer_destinations(
 
     Writes ``itineraries``, their ``legs``, the ``match_rates`` and any ``date_mismatches``.
     """
-    dates = check_plan_dates(spark, plans_dir, taps_dir, f"{output_dir}/date_mismatches", start, end)
+    mismatches_dir = f"{output_dir}/date_mismatches"
+    dates = check_plan_dates(spark, plans_dir, taps_dir, mismatches_dir, start, end)
     for day in service_days(dates.where("NOT is_compatible")):
         log.warning("Some plans of %s are dated differently from their taps", day)
 
@@ -113,9 +114,8 @@ def report_transfers(
     matched = read_daily(spark, matched_dir, daily.MATCHED_LEGS, start, end)
     transfers = connections.transfer_times(matched.rows)
     stored = write_days(transfers, f"{output_dir}/transfers", matched.days)
-    outliers = stored.read(matched.days).where("category = 'outlier'").groupBy(*ITINERARY)
-    longest = outliers.agg(F.max("transfer_s").alias("longest_s"))
-    write_days(longest, f"{output_dir}/outliers", matched.days)
+    outliers = connections.outlier_itineraries(stored.read(matched.days))
+    write_days(outliers, f"{output_dir}/outliers", matched.days)
     return fare_window.write_report(stored.read(), f"{output_dir}/summary")
 
 
@@ -130,7 +130,8 @@ def map_isochrones(
     max_rides: int = 2,
 ) -> DataFrame:
     """Write the ``stops`` reachable from each place, and the ``areas`` as GeoJSON lines."""
-    network, places, day = Network(spark, network_dir), read_places(spark, places_file), depart.date()
+    network, places = Network(spark, network_dir), read_places(spark, places_file)
+    day = depart.date()
     events = read_daily(spark, events_dir, daily.STOP_EVENTS, day, day).rows
     travel = reachability.Travel(cutoffs_mins) if cutoffs_mins else reachability.Travel()
     editions = network.bus_stops, network.feed_versions
@@ -142,6 +143,32 @@ def map_isochrones(
     return located.groupBy("place_id", "band_mins").count()
 
 
+def sketch_travel_times(
+    spark: SparkSession,
+    events_dir: str,
+    sketches_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Add days to the stored sketches of stop-to-stop times. Returns quantiles over all of them."""
+    events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
+    stored = write_days(runs.daily_hop_sketches(events.rows), sketches_dir, events.days)
+    return runs.hop_quantiles(stored.read())
+
+
+def sketch_riders(
+    spark: SparkSession,
+    taps_dir: str,
+    sketches_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Add days to the stored sketches of cards. Returns distinct riders over all of them."""
+    taps = read_daily(spark, taps_dir, daily.BOARDINGS, start, end)
+    stored = write_days(demand.daily_rider_sketches(taps.rows), sketches_dir, taps.days)
+    return demand.rider_estimates(stored.read())
+
+
 def backtest_model(
     spark: SparkSession,
     model: Literal["ride-time", "late-transfer"],
@@ -149,7 +176,7 @@ def backtest_model(
     output_dir: str,
     first_scored_day: date,
 ) -> DataFrame:
-    """Train a model on earlier days and score the later ones. Returns its error and a baseline's."""
+    """Train a model on earlier days and score the rest. Returns its error beside a baseline's."""
     matched = read_daily(spark, matched_dir, daily.MATCHED_LEGS).rows
     backtest = {"ride-time": ride_time.backtest, "late-transfer": late_transfer.backtest}[model]
     backtest(matched, first_scored_day, output_dir)

@@ -5,7 +5,6 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridetrace.network.stops import check_network
 from ridetrace.operators.frames import service_days
@@ -31,18 +30,18 @@ def ingest_gps(
     """Turn a carrier's raw daily GPS files into canonical pings, and quarantine bad lines.
 
     ``width`` and ``positions`` (of bus, latitude, longitude, time and line) override the layout's.
-    Writes ``pings`` and ``quarantine``; returns the number of lines per day and outcome.
+    Writes ``pings`` and ``quarantine``; returns the rejected lines' number per day and reason.
     """
     base = {**gps_feeds.LAYOUTS, "canonical": gps_feeds.CANONICAL}[layout]
     fields = {"width": width or base.width, "positions": tuple(positions or base.positions)}
     layouts = {layout: replace(base, separator=separator, **fields)}
     lines = checkpointed(gps_feeds.read_lines(spark, input_dir, layout))
     days = service_days(gps_feeds.dated_lines(lines.where("line_no = 1"), layouts))
-    parsed = checkpointed(gps_feeds.parse_lines(lines, layouts))
-    pings = gps_feeds.canonical_pings(parsed)
+    pings = gps_feeds.canonical_pings(lines, layouts)
     write_days(pings, f"{output_dir}/pings", days, dialect=daily.GPS_PINGS.dialect)
-    write_days(gps_feeds.rejected_lines(parsed), f"{output_dir}/quarantine", days)
-    return parsed.groupBy("service_date", F.expr("coalesce(reason, 'kept') AS outcome")).count()
+    bad_lines = gps_feeds.rejected_lines(lines, layouts)
+    rejected = write_days(bad_lines, f"{output_dir}/quarantine", days)
+    return rejected.read(days).groupBy("service_date", "reason").count()
 
 
 def load_network(
@@ -78,7 +77,7 @@ def load_taps(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Load daily tap-pair files and store the origin taps, classed as on a bus or at a turnstile."""
+    """Load daily tap-pair files and store the origin taps, classed as on-bus or turnstile taps."""
     pairs = read_daily(spark, taps_dir, daily.BOARDINGS, start, end)
     stored = write_days(origin_taps(pairs.rows), output_dir, pairs.days)
     return stored.read(pairs.days).groupBy("service_date", "tap_kind").count()

@@ -83,7 +83,7 @@ class RestartableRun:
         tables: Sequence[DayTable],
         build: Build,
     ) -> None:
-        """Process ``days`` in one Spark job. If that fails, halve them to single out the bad ones."""
+        """Process ``days`` together. If that fails, halve them to single out the bad ones."""
         try:
             results = build(*(on_days(source.rows, days) for source in inputs.values()))
             for table, rows in zip(tables, results, strict=True):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ridetrace.transfers.connections import FARE_WINDOW_S
 
-_CHAIN = "struct<boarding_id: bigint, start_time: timestamp_ntz, end_time: timestamp_ntz, n: bigint>"
+_CHAIN = """struct<
+    boarding_id: bigint, start_time: timestamp_ntz, end_time: timestamp_ntz, n: bigint>"""
 
 
 def fare_chains(boardings: DataFrame, window_s: int = FARE_WINDOW_S) -> DataFrame:

@@ -17,6 +17,7 @@ from ridetrace.matching import journeys
 from ridetrace.matching.rides import passages
 from ridetrace.network.stops import LOCATION, with_feed, with_stop_details
 from ridetrace.operators.groups import first_per_group
+from ridetrace.operators.statistics import describe
 from ridetrace.planning.legs import first_bus_legs, local_legs
 from ridetrace.ridership.taps import first_rides, keyed_taps
 from ridetrace.schemas import DESTINATION_LEGS, DESTINATIONS, ITINERARY, REQUEST
@@ -24,6 +25,15 @@ from ridetrace.session import checkpointed
 
 TAP = ["boarding_id", "service_date"]
 
+MEASURES = [
+    "sch_duration_mins",
+    "obs_duration_mins",
+    "start_diff_s",
+    "next_start_diff_s",
+    "origin_km",
+    "next_origin_km",
+]
+
 FEATURE_COLUMNS = [
     "service_date",
     "boarding_id",
@@ -39,12 +49,7 @@ FEATURE_COLUMNS = [
     "sch_end",
     "obs_start",
     "obs_end",
-    "sch_duration_mins",
-    "obs_duration_mins",
-    "start_diff_s",
-    "next_start_diff_s",
-    "origin_km",
-    "next_origin_km",
+    *MEASURES,
     "is_valid",
 ]
 
@@ -175,6 +180,12 @@ def _least_valid(*order: Column | str) -> Column:
     return F.min(F.when(F.col("is_valid"), F.struct(*order)))
 
 
+def feature_summary(features: DataFrame) -> DataFrame:
+    """One row per measure of ``DestinationInference.features``, describing its known values."""
+    long_form = features.unpivot([], MEASURES, "feature", "measured")
+    return describe(long_form, "measured", ["feature"]).drop("is_total")
+
+
 def match_rates(boardings: DataFrame, planned: DataFrame, destinations: DataFrame) -> DataFrame:
     """Per day, how many taps survive each stage. Shares are of the on-bus taps that have a plan."""
     first_stop = [*REQUEST, "route", "from_stop_id"]

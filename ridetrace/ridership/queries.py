@@ -51,6 +51,16 @@ def infer_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inference(spark, data_dir).destinations()
 
 
+def inferred_itinerary_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole journey behind each inferred destination, leg by leg, with stop coordinates."""
+    return _inference(spark, data_dir).destinations_and_legs()[1]
+
+
+def itinerary_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each plausibility measure, as a basis for setting its limit."""
+    return inference.feature_summary(itinerary_features(spark, data_dir))
+
+
 def infer_destinations_by_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations chosen by a penalty on start gap, duration and transfers instead."""
     return _inference(spark, data_dir).destinations_by_penalty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import is_turnstile, normalize_route, tap_kind
 from ridetrace.functions.times import seconds_between
-from ridetrace.matching.rides import ARRIVAL, BOARDING_POINT, as_arrivals
+from ridetrace.matching.rides import BOARDING_POINT, with_arrivals
 from ridetrace.network.stops import with_feed
 from ridetrace.operators.frames import select_prefix
 from ridetrace.operators.time_joins import AsOfJoin
@@ -63,12 +63,7 @@ def first_rides(boardings: DataFrame, legs: DataFrame, passed: DataFrame, *keep:
     """
     taps = keyed_taps(boardings.where(~is_turnstile("o_bus_code")), *keep)
     boarded = taps.join(first_bus_legs(legs), ["request_id", *BOARDING_POINT])
-    return (
-        boarded.join(as_arrivals(passed), ARRIVAL)
-        .where("obs_end > obs_start")
-        .groupBy(*boarded.columns)
-        .agg(F.min("obs_end").alias("obs_end"))
-    )
+    return with_arrivals(boarded, passed, first_only=True)
 
 
 def match_vehicle_taps(boardings: DataFrame, legs: DataFrame, passed: DataFrame) -> DataFrame:

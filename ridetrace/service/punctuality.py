@@ -1,13 +1,15 @@
 """Punctuality of departures, and what goes with it: the hour, the fleet and the crew's rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import period_start, seconds_between
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.groups import first_per_group
+from ridetrace.operators.time_joins import AsOfJoin
 from ridetrace.planning.legs import bus_legs
 from ridetrace.schemas import TRACK
+from ridetrace.session import checkpointed
 
 REST_STEP_MINS = 5
 REST_CAP_MINS = 40
@@ -64,15 +66,30 @@ def fleet_and_delay(stop_events: DataFrame, boardings: DataFrame, matched: DataF
 
 
 def delay_by_rest(layovers: DataFrame, matched: DataFrame) -> DataFrame:
-    """The delay of departures, by how long the bus rested before the run they belong to."""
-    within_run = (
-        departures(matched)
-        .join(layovers, [*TRACK, "trip_num"])
+    """The delay of departures, by how long the bus rested before the run they belong to.
+
+    A departure belongs to the run that started last among those holding it. That is nearly always
+    the one that started last of all, which an as-of join finds even for a code shared by a whole
+    fleet. Only the remaining departures are compared with every run of their trip.
+    """
+    trip = [*TRACK, "trip_num"]
+    same_start = Window.partitionBy(*trip, "start_time").orderBy(F.desc("shape_id"))
+    precedence = F.row_number().over(same_start).alias("precedence")
+    runs = checkpointed(layovers.select(*trip, "start_time", precedence, "end_time", "layover_s"))
+    looked_up = AsOfJoin(trip, traffic=bus_legs(matched)).around(
+        departures(matched), "obs_start", runs, "start_time"
+    )
+    held = looked_up.where("obs_start <= earlier.end_time")
+    settled = held.select("delay_s", "earlier.layover_s")
+    overlapped = (
+        looked_up.where("obs_start > earlier.end_time")
+        .join(runs, trip)
         .where("obs_start BETWEEN start_time AND end_time")
     )
+    searched = first_per_group(overlapped, _DEPARTURE, [F.desc("start_time"), F.desc("precedence")])
     rest_mins = f"least(layover_s DIV {REST_STEP_MINS * 60} * {REST_STEP_MINS}, {REST_CAP_MINS})"
     return (
-        first_per_group(within_run, _DEPARTURE, [F.desc("start_time"), "shape_id"])
+        settled.union(searched.select(*settled.columns))
         .where("layover_s >= 0")
         .groupBy(F.expr(f"int({rest_mins}) AS rest_mins"))
         .agg(

@@ -108,7 +108,7 @@ def interpolation_error(stop_events: DataFrame) -> DataFrame:
 
 
 def layovers(stop_events: DataFrame) -> DataFrame:
-    """Each run with the rest before it; the longest rest of a bus's day is the crew's main break."""
+    """Each run with the rest before it; a bus's longest rest of the day is its main break."""
     events = run_events(stop_events)
     runs = events.groupBy(*RUN).agg(
         F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time")
@@ -118,7 +118,7 @@ def layovers(stop_events: DataFrame) -> DataFrame:
     rested = (
         buses.with_previous(runs, order, ["end_time"])
         .withColumn("layover_s", seconds_between("previous.end_time", "start_time"))
-        .withColumn("rank", F.when(F.isnotnull("layover_s"), F.struct(F.expr("-layover_s"), *order)))
+        .withColumn("rank", F.struct(F.expr("layover_s IS NULL"), F.expr("-layover_s"), *order))
     )
     return buses.with_totals(rested, best=F.min("rank")).selectExpr(
         "service_date",
@@ -128,5 +128,5 @@ def layovers(stop_events: DataFrame) -> DataFrame:
         "start_time",
         "end_time",
         "layover_s",
-        "coalesce(rank = best, false) AS is_longest",
+        "layover_s IS NOT NULL AND rank = best AS is_longest",
     )

@@ -13,6 +13,7 @@ from ridetrace.functions.times import ISO_TIME
 from ridetrace.operators.frames import union_all
 from ridetrace.schemas import Schema, ddl
 from ridetrace.sources.storage import Location
+from ridetrace.sources.tables import empty_table
 
 _WHOLE_KINDS = ("int", "bigint")
 
@@ -110,12 +111,6 @@ MATCHED_LEG_CSV = Dialect(
 )
 
 
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A table with no rows, which the optimiser knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
-
-
 def header_of(source: Location, dialect: Dialect) -> tuple[str, ...]:
     """The column names of a CSV file, or of the parts in a folder; none if it holds nothing."""
     sample = source.first_file()
@@ -172,5 +167,6 @@ def _typed(position: int | None, name: str, kind: str) -> Column:
     source = f"field_{position}"
     if kind not in _WHOLE_KINDS:
         return F.col(source).alias(name)
-    complaint = F.expr(f"IF({source} != '', raise_error('{name} is not whole: ' || {source}), NULL)")
+    message = f"'{name} is not whole: ' || {source}"
+    complaint = F.expr(f"IF({source} != '', raise_error({message}), NULL)")
     return F.coalesce(whole_number(source, kind), complaint).alias(name)

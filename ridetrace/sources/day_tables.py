@@ -6,30 +6,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from ridetrace.operators.frames import without_keys
 from ridetrace.schemas import Schema, ddl
-from ridetrace.sources.csv_files import Dialect, empty_table
+from ridetrace.sources.csv_files import Dialect
 from ridetrace.sources.storage import Location
+from ridetrace.sources.tables import empty_table
 
 _DAY_PREFIX = "service_date="
 
 
+def partition_name(day: date, **below: int) -> str:
+    """The folder of a day, or of a part of it, relative to its table."""
+    return "/".join([f"{_DAY_PREFIX}{day}", *(f"{name}={value}" for name, value in below.items())])
+
+
 @dataclass(frozen=True)
 class DayTable:
-    """A plain Spark table in ``folder``: Parquet, or CSV in ``dialect``.
+    """A plain partitioned Spark table in ``folder``: Parquet, or CSV in ``dialect``.
 
     With ``order``, each day's rows are written in that order, within and across its files.
+    The columns in ``split_by`` partition the days further.
     """
 
     folder: Location
     schema: Schema
     order: Sequence[str] = ()
     dialect: Dialect | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, folder: str | Location, **layout) -> "DayTable":
-        """The table in ``folder`` that holds rows like these."""
-        return cls(Location(rows.sparkSession, str(folder)), dict(rows.dtypes), **layout)
+    split_by: Sequence[str] = ()
 
     def days(self) -> list[date]:
         """The stored days, in order."""
@@ -38,14 +40,22 @@ class DayTable:
         return [date.fromisoformat(day) for day in stored]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of ``days``, or of all days. Other days' folders aren't even listed."""
-        wanted = set(self.days()) if days is None else set(self.days()) & set(days)
-        if not wanted:
+        """The stored rows of ``days``, or of all days. Other days' files aren't even listed."""
+        return self.read_partitions(map(partition_name, self.days() if days is None else days))
+
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """The stored rows of the named partitions."""
+        paths = [str(partition) for partition in self.existing(names)]
+        if not paths:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(ddl(self.schema))
-        paths = [str(self.day_folder(day)) for day in sorted(wanted)]
         return reader.load(paths, basePath=str(self.folder), **self._format).select(*self.schema)
 
+    def existing(self, names: Iterable[str]) -> list[Location]:
+        """The folders of those named partitions that are stored."""
+        partitions = (self.folder / name for name in sorted(set(names)))
+        return [partition for partition in partitions if partition.exists()]
+
     def counts(self, days: Iterable[date] | None = None) -> DataFrame:
         """The number of stored rows per day."""
         return self.read(days).groupBy("service_date").count()
@@ -59,62 +69,34 @@ class DayTable:
 
         ``days`` names the days that were worked on; those that now have no rows become empty.
         """
-        before = {day: self.day_folder(day).first_file() for day in set(days) & set(self.days())}
+        self.replace_partitions(rows, map(partition_name, days))
+
+    def replace_partitions(self, rows: DataFrame, names: Iterable[str] = ()) -> None:
+        """Replace the partitions that ``rows`` cover, and empty the other named ones."""
+        old_files = {partition: partition.first_file() for partition in self.existing(names)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(str(self.folder), mode="overwrite", **self._format)
-        for day, old_file in before.items():
+        for partition, old_file in old_files.items():
             if old_file and old_file.exists():
-                nothing = empty_table(self.folder.spark, self.schema).drop("service_date")
-                nothing.write.save(str(self.day_folder(day)), mode="overwrite", **self._format)
-
-    def upsert(self, rows: DataFrame, replaced: DataFrame, days: Sequence[date]) -> None:
-        """Within ``days``, swap the stored rows that have a key in ``replaced`` for ``rows``.
-
-        Repeating the call changes nothing. The merged days are staged and noted before any stored
-        day is touched, so ``recover`` can finish the work after a stop at any point.
-        """
-        self.recover()
-        if not set(days) & set(self.days()):
-            self.replace_days(rows)
-            return
-        merged = without_keys(self.read(days), replaced).unionByName(rows.select(*self.schema))
-        with self.folder.staging_folder() as staging:
-            merged.write.parquet(str(staging / "rows"))
-            self._pending.write_note({"staging": staging.name, "days": list(days)})
-            self.recover()
-
-    def recover(self) -> None:
-        """Publish the staged days of an upsert that hasn't finished, if there is one."""
-        if note := self._pending.read_note():
-            reader = self.folder.spark.read.schema(ddl(self.schema))
-            staged = reader.parquet(str(self.folder / note["staging"] / "rows"))
-            self.replace_days(staged, map(date.fromisoformat, note["days"]))
-            self._pending.write_note({})
-
-    def day_folder(self, day: date) -> Location:
-        """Where the rows of ``day`` are kept."""
-        return self.folder / f"{_DAY_PREFIX}{day}"
-
-    @property
-    def _pending(self) -> Location:
-        return self.folder / "_pending.json"
+                nothing = self.read(days=()).drop("service_date", *self.split_by)
+                nothing.write.save(str(partition), mode="overwrite", **self._format)
 
     @property
     def _format(self) -> dict:
         return {"format": "csv", **self.dialect.options} if self.dialect else {"format": "parquet"}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema)
+        rows, partitions = rows.select(*self.schema), ["service_date", *self.split_by]
         if self.order:
-            order = ["service_date", *self.order]
+            order = [*partitions, *self.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.write.partitionBy("service_date")
+        return rows.write.partitionBy(*partitions)
 
 
 def write_days(
     rows: DataFrame, folder: str | Location, days: Iterable[date] = (), **layout
 ) -> DayTable:
     """Store ``rows`` by service day, replacing only the days worked on, and return the table."""
-    table = DayTable.of(rows, folder, **layout)
+    table = DayTable(Location(rows.sparkSession, str(folder)), dict(rows.dtypes), **layout)
     table.replace_days(rows, days)
     return table

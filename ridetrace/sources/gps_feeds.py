@@ -88,19 +88,24 @@ def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
         position = _by_layout(layouts, lambda layout: F.lit(position_of(layout)).cast("int"))
         return F.nullif(F.trim(F.get("fields", position)), F.lit(""))
 
-    bus, lat, lon, time, line = (
-        text(lambda layout, field=field: layout.positions[field]) for field in range(5)
-    )
-    data = dated_lines(lines.where("line_no != 1"), layouts)
-    typed = computed_once(
-        data.withColumn("fields", _by_layout(layouts, split)),
-        fits=_by_layout(layouts, lambda layout: F.size("fields") == layout.width),
-        bus_code=bus,
-        latitude=decimal_number(lat),
-        longitude=decimal_number(lon),
-        ping_time=_by_layout(layouts, lambda layout: parse_time(time, layout.time_pattern)),
-        line_code=line,
-        given_id=whole_number(text(lambda layout: layout.id_position)),
+    texts = {
+        name: text(lambda layout, field=field: layout.positions[field])
+        for field, name in enumerate(PING_FIELDS)
+    }
+    values = {
+        "fits": _by_layout(layouts, lambda layout: F.size("fields") == layout.width),
+        "latitude": decimal_number("latitude"),
+        "longitude": decimal_number("longitude"),
+        "ping_time": _by_layout(
+            layouts, lambda layout: parse_time("ping_time", layout.time_pattern)
+        ),
+        "given_id": whole_number("given_id"),
+    }
+    typed = (
+        dated_lines(lines.where("line_no != 1"), layouts)
+        .withColumn("fields", _by_layout(layouts, split))
+        .withColumns({**texts, "given_id": text(lambda layout: layout.id_position)})
+        .withColumns(values)
     )
     reason = """
         CASE
@@ -110,7 +115,7 @@ def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
             WHEN ping_time IS NULL THEN 'bad_time'
             WHEN (abs(latitude) <= 90 AND abs(longitude) <= 180) IS NOT TRUE THEN 'bad_coordinates'
         END"""
-    return typed.withColumn("reason", F.expr(reason)).drop("fields", "fits")
+    return computed_once(typed, reason=F.expr(reason)).drop("fields", "fits")
 
 
 def _by_layout(layouts: Mapping[str, Layout], value: Callable[[Layout], Column]) -> Column:
@@ -118,17 +123,18 @@ def _by_layout(layouts: Mapping[str, Layout], value: Callable[[Layout], Column])
     return F.coalesce(*choices)
 
 
-def canonical_pings(parsed: DataFrame) -> DataFrame:
+def canonical_pings(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The accepted lines as pings, numbered from 1 within their file."""
+    parsed = parse_lines(lines.where("file_path IS NOT NULL"), layouts)
     accepted = parsed.where("reason IS NULL").drop("line_text", "layout", "reason").distinct()
-    files = Groups.all_sliced(["file_path"], F.expr(f"line_no DIV {_LINES_PER_SLICE}"))
+    files = Groups.measured(lines, ["file_path"], F.expr(f"line_no DIV {_LINES_PER_SLICE}"))
     numbered = files.with_row_number(accepted, ["line_no"], "gps_id")
     return numbered.withColumn("gps_id", F.coalesce("given_id", "gps_id")).select(
         "file_path", *GPS_PINGS
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The lines that aren't pings, with where they stand and why."""
     columns = ["service_date", "file_path", "line_no", "reason", "line_text"]
-    return parsed.where("reason IS NOT NULL").select(*columns).distinct()
+    return parse_lines(lines, layouts).where("reason IS NOT NULL").select(*columns).distinct()

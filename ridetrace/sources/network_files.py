@@ -147,4 +147,5 @@ class Network:
         columns = {name: kind for name, kind in BUS_STOPS.items() if name != "feed_id"}
         folder = F.regexp_extract("source_path", f".*/([^/]+)/{STOP_LIST_NAME}", 1)
         feed_id = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-        return read_by_name(self.spark, lists, columns, STOP_LIST_CSV).withColumn("feed_id", feed_id)
+        stops = read_by_name(self.spark, lists, columns, STOP_LIST_CSV)
+        return stops.withColumn("feed_id", feed_id)

@@ -12,8 +12,7 @@ from ridetrace.sources.tables import read_table
 
 def ingest_gps_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered canonical pings from the lines of carriers' raw files."""
-    lines = read_table(spark, data_dir, "gps_feed_lines")
-    return gps_feeds.canonical_pings(gps_feeds.parse_lines(lines))
+    return gps_feeds.canonical_pings(read_table(spark, data_dir, "gps_feed_lines"))
 
 
 def load_stop_event_files(

@@ -76,7 +76,7 @@ class Location:
             stream.close()
 
     def read_note(self) -> dict:
-        """The small JSON record stored here; empty if there is none or its writing was cut short."""
+        """The small JSON record stored here; empty if there is none or it was cut short."""
         try:
             return json.loads(self.first_line()) if self.exists() else {}
         except json.JSONDecodeError:
@@ -103,7 +103,7 @@ class Location:
 
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
-        """A new hidden folder in here. It is removed on success, and kept for recovery otherwise."""
+        """A new hidden folder in here, removed on success and kept for recovery otherwise."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
         yield staging
         system, path = staging._resolve()

@@ -9,7 +9,7 @@ from ridetrace.streaming.runtime import arriving
 
 
 def _streamed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    # A file stream can't start from a single file's path, but it can from a pattern that matches it.
+    # A file stream can't start from a single file's path, but it can from a pattern for it.
     return arriving(spark, table_path(data_dir, f"{{{table}}}"), table)
 
 

@@ -113,6 +113,7 @@ def likely_routes(
     )
     spots = (
         working.join(untagged, TRACK, "left_semi")
+        .repartition(*TRACK, "latitude", "longitude")
         .groupBy(*TRACK, "latitude", "longitude")
         .agg(F.count("*").alias("pings_here"))
     )

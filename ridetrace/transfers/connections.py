@@ -28,7 +28,7 @@ _REQUESTS_PER_SLICE = 4096
 def connections(
     matched: DataFrame, fields: Sequence[str] = (), walk_s: Column | None = None
 ) -> DataFrame:
-    """One row per two successive bus legs, as structs ``first`` and ``second``, with ``transfer_s``.
+    """One row per two successive bus legs: structs ``first`` and ``second``, and ``transfer_s``.
 
     The structs hold ``leg_id``, ``obs_start`` and ``fields``. If ``walk_s`` is given, it is summed
     over the walks between the two legs.
@@ -91,6 +91,15 @@ def transfer_times(matched: DataFrame) -> DataFrame:
     )
 
 
+def outlier_itineraries(transfers: DataFrame) -> DataFrame:
+    """The itineraries with a transfer so long that the match deserves a second look."""
+    return (
+        transfers.where(f"transfer_s > {OUTLIER_S}")
+        .groupBy(*TRANSFER_KEY[:-1])
+        .agg(F.count("*").alias("outliers"), F.max("transfer_s").alias("longest_s"))
+    )
+
+
 def systematic_sample(matched: DataFrame, n: int = 2) -> DataFrame:
     """Every ``n``-th transfer of each day, in the order of their ids."""
     transfers = transfer_times(matched)
@@ -123,7 +132,7 @@ def missed_connections(matched: DataFrame) -> DataFrame:
 def breakdown_by_station(
     matched: DataFrame, bus_stops: DataFrame, feed_versions: DataFrame
 ) -> DataFrame:
-    """Mean seconds of riding, walking and waiting per interchange, for late and timely transfers."""
+    """Mean seconds of riding, walking and waiting per interchange, late and timely apart."""
     walk_s = seconds_between("obs_start", "obs_end")
     transfers = (
         counted(connections(matched, ["obs_end", "from_stop_id"], walk_s))

@@ -20,6 +20,11 @@ def transfer_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.transfer_times(_matched(spark, data_dir))
 
 
+def outlier_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The itineraries with a transfer of over 100 minutes, which are likely to be mismatched."""
+    return connections.outlier_itineraries(connections.connections(_matched(spark, data_dir)))
+
+
 def every_second_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A systematic half of each day's transfers, to check by hand."""
     return connections.systematic_sample(_matched(spark, data_dir))

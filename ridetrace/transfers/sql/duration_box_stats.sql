@@ -1,6 +1,8 @@
 -- uses: measured_seconds
 WITH boxes AS (
-    SELECT measure, quantile_cont(seconds, [0.25, 0.5, 0.75]) AS q FROM measured_seconds GROUP BY ALL
+    SELECT measure, quantile_cont(seconds, [0.25, 0.5, 0.75]) AS q
+    FROM measured_seconds
+    GROUP BY measure
 ), fenced AS (
     SELECT *, seconds BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
     FROM measured_seconds JOIN boxes USING (measure)

@@ -95,7 +95,7 @@ class _Town(random.Random):
         return [
             (self.choice([*STOPS, 99]), shape_id, self.maybe(self.randrange(-4, 60)))
             for shape_id in shape_ids
-            for _ in range(20)
+            for _ in range(45)
         ]
 
     def bus_stops(self) -> list:
@@ -120,17 +120,19 @@ class _Town(random.Random):
         for day in DAYS[1::2]:
             ids = iter(self.sample(range(10_000), 10_000))
             for number, line in enumerate([*SHAPES, "005", "005", "903A", "777", None, "REC"]):
-                time = at(self.choice(["10:00", "10:00", "23:00"]), day=day)
-                for _ in range(self.choice([1, 20, 70, 70, 70])):
+                time = at("23:00" if number % 4 == 3 else "10:00", day=day)
+                for _ in range(70 if number < 3 else self.choice([1, 20, 70, 70])):
                     time += timedelta(seconds=self.choice([0, 45, 45, 45, 600, 601, 900]))
-                    east = self.choice([0, 0.09, 0.072, self.uniform(0, 0.09), self.uniform(0, 0.09)])
+                    on_the_way = self.uniform(0, 0.09), self.uniform(0, 0.09)
+                    east = self.choice([0, 0.09, 0.072, *on_the_way])
                     north = self.choice([0, 0, 0.0004, 0.0031, 0.03])
                     spot = round(_ORIGIN[0] + north, 5), round(_ORIGIN[1] + east, 4) + 0.00003
                     for _ in range(self.choice([1, 1, 1, 1, 2])):
                         fix = (0.0, 0.0) if self.random() < 0.02 else spot
                         shown = self.choice([line] * 12 + ["REC", "021"])
                         fields = (f"B{number}", *fix, time, shown)
-                        rows.append((next(ids), day, *(self.maybe(field, 0.02) for field in fields)))
+                        known = (self.maybe(field, 0.02) for field in fields)
+                        rows.append((next(ids), day, *known))
         return rows
 
     def feed_lines(self) -> list:
@@ -209,7 +211,7 @@ class _Town(random.Random):
                     rows += [{**key, **leg} for leg in legs]
         return rows
 
-    def planned_legs(self, requests: int = 60) -> list[dict]:
+    def planned_legs(self, requests: int = 120) -> list[dict]:
         rows = self.itineraries(requests)
         for leg in rows:
             leg["start_utc"] = leg["sch_start"] + timedelta(hours=3)
@@ -219,7 +221,8 @@ class _Town(random.Random):
 
     def matched_legs(self) -> list[dict]:
         def observe(leg: dict) -> dict:
-            start = leg["sch_start"] + timedelta(seconds=self.choice([-900, 0, 0, 5, 6, 1800, 3900]))
+            delay_s = self.choice([-900, 0, 0, 5, 6, 1800, 3900])
+            start = leg["sch_start"] + timedelta(seconds=delay_s)
             end = start + timedelta(seconds=self.choice([-30, 0, 300, 450, 600, 2400]))
             seen = {"bus_code": self.choice(BUSES), "trip_num": self.randint(1, 4)}
             seen |= {"obs_start": start, "obs_end": end}
@@ -229,7 +232,7 @@ class _Town(random.Random):
 
     def responses(self) -> list:
         rows = []
-        for retry, requests in enumerate([60, 12, 6]):
+        for retry, requests in enumerate([120, 20, 10]):
             plans = {}
             for leg in self.planned_legs(requests):
                 request = plans.setdefault((leg["request_id"], leg["service_date"]), {})
@@ -255,7 +258,7 @@ class _Town(random.Random):
     def boardings(self, events: list) -> list:
         passages = [dict(zip(STOP_EVENTS, event)) for event in events]
         rows = []
-        for day, tap in product(DAYS, range(66)):
+        for day, tap in product(DAYS, range(130)):
             route, stop = _first_ride(tap)
             archived = [
                 (seen["bus_code"], seen["trip_num"], seen["event_time"] or self.moment(day))

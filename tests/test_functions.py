@@ -79,7 +79,8 @@ def test_grid_key(spark):
 
 
 def test_walks_last_the_nearest_even_minute(spark):
-    assert evaluate(spark, times.whole_minutes_s, "double", 2.5, 3.5, 4.5, 0.4) == [120, 240, 240, 0]
+    seconds = evaluate(spark, times.whole_minutes_s, "double", 2.5, 3.5, 4.5, 0.4)
+    assert seconds == [120, 240, 240, 0]
 
 
 def test_minutes_between(spark):
@@ -94,7 +95,8 @@ def test_minutes_between(spark):
 
 def test_ten_minute_slot(spark):
     moments = at("06:13:04"), at("00:09:59"), at("23:50")
-    assert evaluate(spark, times.ten_minute_slot, "timestamp_ntz", *moments) == ["061", "000", "235"]
+    slots = evaluate(spark, times.ten_minute_slot, "timestamp_ntz", *moments)
+    assert slots == ["061", "000", "235"]
 
 
 @pytest.mark.usefixtures("as_at_scale")

@@ -85,7 +85,9 @@ def test_stop_events_are_written_as_ordered_csv_day_by_day(run, assert_stored, t
 
 
 def test_planner_requests(run, assert_stored):
-    skipped = run("request-tap-plans --taps-dir IN/boardings.parquet --network-dir IN --output-dir OUT")
+    skipped = run(
+        "request-tap-plans --taps-dir IN/boardings.parquet --network-dir IN --output-dir OUT"
+    )
     assert "sunday" in skipped and "no_coordinates" in skipped
     assert_stored("requests", "plan_requests_from_taps")
     empty_days = run(
@@ -99,8 +101,9 @@ def test_planner_answers(run, assert_stored, spark, tmp_path):
     statuses = run("flatten-plans --responses-dir IN/plan_responses.parquet --output-dir OUT")
     assert "no_plan" in statuses and spark.read.parquet(f"{tmp_path}/quarantine").count()
     assert_stored("planned_legs", "flatten_plan_responses")
-    run("combine-plans --plans-dirs IN/planned_legs.parquet IN/planned_legs.parquet --output-dir OUT/c")
-    assert_stored("c", "dedupe_planned_legs")
+    archive = "IN/planned_legs.parquet"
+    run(f"combine-plans --plans-dirs {archive} {archive} --output-dir OUT/combined")
+    assert_stored("combined", "dedupe_planned_legs")
 
 
 def test_answers_may_be_json_lines(run, spark, tmp_path):
@@ -133,7 +136,8 @@ def test_inference_job(run, assert_stored, spark, tmp_path, caplog):
     assert_stored("itineraries", "infer_destinations")
     assert_stored("match_rates", "inference_match_rates")
     key = "service_date", "boarding_id", "itinerary_id", "card_num"
-    legs, itineraries = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("legs", "itineraries"))
+    legs = spark.read.parquet(f"{tmp_path}/legs")
+    itineraries = spark.read.parquet(f"{tmp_path}/itineraries")
     assert values(legs.select(*key).distinct()) == values(itineraries, *key)
     assert legs.where("from_stop_lat IS NOT NULL").count()
     assert spark.read.parquet(f"{tmp_path}/date_mismatches").where("plan_date != tap_date").count()
@@ -159,6 +163,20 @@ def test_isochrone_job(run, spark, tmp_path):
     assert values(spark.read.json(f"{tmp_path}/areas"), "geometry.type") == [("MultiPolygon",)] * 6
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "sketch-riders --taps-dir IN/boardings.parquet",
+        "sketch-travel-times --events-dir IN/stop_events.parquet",
+    ],
+)
+def test_sketches_added_day_by_day_equal_those_made_at_once(run, job):
+    run(f"{job} --sketches-dir OUT/daily --end 2019-05-11")
+    merged = run(f"{job} --sketches-dir OUT/daily --start 2019-05-11")
+    at_once = run(f"{job} --sketches-dir OUT/whole")
+    assert sorted(merged.splitlines()) == sorted(at_once.splitlines())
+
+
 def test_a_stream_is_followed_from_the_command_line(run, assert_stored, spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "gps_pings").write.parquet(f"{tmp_path}/inbox")
     run("follow-pings --table fleet-activity --pings-dir OUT/inbox --output-dir OUT/live")
@@ -178,7 +196,8 @@ def test_a_study_goes_on_where_it_stopped(run, assert_stored, tmp_path):
     (tmp_path / "_progress/list_transfers/2019-05-13.json").write_text('{"status": "fini')
     assert sorted(run(f"study-transfers {inputs}").split("\n")) == sorted(report.split("\n"))
     run(f"study-destinations {inputs} --taps-dir IN/boardings.parquet")
-    assert events | matched == files_in(tmp_path / "stop_events") | files_in(tmp_path / "matched_legs")
+    assert files_in(tmp_path / "stop_events") == events
+    assert files_in(tmp_path / "matched_legs") == matched
     assert_stored("stop_events", "estimate_stop_events")
     assert_stored("itineraries", "destinations_end_to_end")
 
@@ -204,7 +223,8 @@ def test_a_failed_day_fails_the_run_and_is_the_only_one_repeated(spark, tmp_path
         run_stage(["ok", "ok", "bad", "ok"])
     assert [note(day)["status"] for day in WEEK] == ["finished", "finished", "failed", "finished"]
 
-    write_days(frame(spark, READINGS, [(WEEK[2], "left by a broken run")] * 2), tmp_path / "checked")
+    leftovers = frame(spark, READINGS, [(WEEK[2], "left by a broken run")] * 2)
+    write_days(leftovers, tmp_path / "checked")
     built.clear()
     assert values(run_stage(["ok"] * 4).rows) == [(day, None) for day in WEEK]
     assert built == [1] and note(WEEK[2]) == {"status": "finished", "rows": {"checked": 1}}

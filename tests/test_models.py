@@ -110,7 +110,7 @@ def test_clustering_recovers_planted_groups_the_same_way_twice(spark, tmp_path):
 
     profiles = {route: np.bincount(own, minlength=24) / 60 for route, own in hours.items()}
     for route, count, peak_hour, _, distance in grouped:
-        mean = np.mean([shares for other, shares in profiles.items() if other[0] == route[0]], axis=0)
+        mean = np.mean([profiles[other] for other in profiles if other[0] == route[0]], axis=0)
         assert (count, peak_hour) == (60, profiles[route].argmax())
         assert distance == pytest.approx(np.linalg.norm(profiles[route] - mean))
     assert values(spark.read.parquet(f"{tmp_path}/means"), "routes") == [(9,)] * 4
@@ -163,7 +163,8 @@ def assert_within_rank_error(summary, seconds):
 def test_hop_quantiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     hops = run_sql(data_dir, specs.statement("hops")).to_pandas()
-    summaries = {row.shape_id: row for row in approx_travel_time_quantiles(spark, data_dir).collect()}
+    estimated = approx_travel_time_quantiles(spark, data_dir).collect()
+    summaries = {row.shape_id: row for row in estimated}
     assert summaries.keys() == {None, *hops.shape_id}
     for shape_id, own in [(None, hops), *hops.groupby("shape_id")]:
         assert_within_rank_error(summaries[shape_id], own.hop_s)

@@ -165,14 +165,16 @@ def test_nearest_vertex(spark, dice):
 def test_describe(spark, dice, kind):
     numbers = [dice.randrange(-50, 50) * (1 if kind == "bigint" else 0.37) for _ in range(102)]
     rows = [*((None, number) for number in numbers), ("lone", 7), ("lone", None)]
-    described = statistics.describe(frame(spark, {"g": "string", "x": kind}, rows), "x", ["g"], True)
+    measured = frame(spark, {"g": "string", "x": kind}, rows)
+    described = statistics.describe(measured, "x", ["g"], total=True)
 
     def figures(sample):
         spread = np.std(sample, ddof=1) if len(sample) > 1 else None
         quantiles = np.quantile(sample, [0, 0.25, 0.5, 0.75, 1])
         return pytest.approx((len(sample), np.mean(sample), spread, *quantiles))
 
-    assert [row[2:] for row in values(described)] == list(map(figures, [numbers, [*numbers, 7], [7]]))
+    samples = numbers, [*numbers, 7], [7]
+    assert [row[2:] for row in values(described)] == list(map(figures, samples))
 
 
 def counts_of(spark, numbers):
@@ -190,7 +192,8 @@ def test_histogram(spark, numbers):
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
     box = statistics.box_stats(counts_of(spark, [-6, 9, 10, 12, 15, 17, 20, 21, 35]), ["g"])
-    assert values(box, "q1", "q3", "low_whisker", "high_whisker", "outliers") == [(10, 20, 9, 35, 1)]
+    figures = values(box, "q1", "q3", "low_whisker", "high_whisker", "outliers")
+    assert figures == [(10, 20, 9, 35, 1)]
 
 
 def test_density_integrates_to_one(spark, dice):

@@ -12,7 +12,9 @@ from ridetrace.sources import daily, gps_feeds, network_files
 from ridetrace.sources.csv_files import Dialect, MissingColumnError
 from ridetrace.sources.daily import read_daily
 from ridetrace.sources.day_tables import DayTable, write_days
+from ridetrace.sources.keyed_tables import SHARDS_SETTING, KeyedTable
 from ridetrace.sources.network_files import Network
+from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import read_table, table_path
 from tests.building import MONDAY, at, frame, settings, values, write_files
 from tests.comparing import assert_matches_spec, assert_same_rows
@@ -37,7 +39,8 @@ def test_line_numbers_survive_splitting_a_file(spark, tmp_path):
 
 def test_ingest_quarantines_bad_lines_and_replaces_only_the_days_it_reads(spark, tmp_path):
     header, good = "bus,lat,lon,time,line\n", '" 007 ",-5.1, -38.2,13/05/2019 06:13:04,"022"\n'
-    bad = ["", "A,-5,1,-38,13/05/2019 06:00:00,1", ",1,1,,", "A,1,1,06:00,", good.replace("-5.", "9")]
+    beyond_the_pole = good.replace("-5.1", "91")
+    bad = ["", "A,-5,1,-38,13/05/2019 06:00:00,1", ",1,1,,", "A,1,1,06:00,", beyond_the_pole]
     write_files(
         tmp_path,
         {
@@ -137,7 +140,8 @@ def test_tap_files(spark, tmp_path, odd_dir):
     daily.export_daily(read_table(spark, odd_dir, "boardings"), f"{tmp_path}/in", daily.BOARDINGS)
     loading.load_taps(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     stored = spark.read.parquet(f"{tmp_path}/out")
-    assert_matches_spec(stored.select("service_date", *stored.columns[:-1]), "load_tap_files", odd_dir)
+    day_first = stored.select("service_date", *stored.columns[:-1])
+    assert_matches_spec(day_first, "load_tap_files", odd_dir)
 
 
 def test_network_files(spark, tmp_path, odd_dir):
@@ -187,17 +191,32 @@ def test_a_stored_table_is_read_by_day(spark, tmp_path, tiny_dir):
 
 def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     old = [(MONDAY, "kept", "old"), (MONDAY, None, "old"), (TUESDAY, "gone", "old")]
-    table = write_days(frame(spark, NOTES, old), tmp_path)
+    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
+    table.load(frame(spark, NOTES, old))
     new = frame(spark, NOTES, [(MONDAY, None, "new")])
-    keys = frame(spark, {"key": "string"}, [(None,), ("gone",)])
-    publish = DayTable.replace_days
+    keys = frame(spark, NOTES, old[1:]).drop("text")
+    publish = DayTable.replace_partitions
 
-    def stop_halfway(self, rows, days):
-        publish(self, rows.limit(0), [MONDAY])
+    def stop_halfway(self, rows, names):
+        publish(self, rows.limit(0), names)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DayTable, "replace_days", stop_halfway)
-        table.upsert(new, keys, [MONDAY, TUESDAY])
-    table.upsert(new, keys, [MONDAY, TUESDAY])
+        patch.setattr(DayTable, "replace_partitions", stop_halfway)
+        table.upsert(new, keys)
+    table.upsert(new, keys)
     assert values(table.read()) == [(MONDAY, None, "new"), (MONDAY, "kept", "old")]
+
+
+def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
+
+    old = [(MONDAY, letter, "old") for letter in "abcdefghijklmnop"]
+    with settings(spark, {SHARDS_SETTING: "4"}):
+        opened().load(frame(spark, NOTES, old))
+    before = set(tmp_path.rglob("part-*"))
+    new = frame(spark, NOTES, [(MONDAY, "a", "new")])
+    opened().upsert(new, new.drop("text"))
+    assert (len(before), len(before & set(tmp_path.rglob("part-*")))) == (4, 3)
+    assert values(opened().read()) == [(MONDAY, "a", "new"), *old[1:]]

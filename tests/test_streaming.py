@@ -58,7 +58,12 @@ def stream_with_a_crash(spark, data_dir: str, folder: Path, open_table, inputs:
         ("stream_fleet_activity", pings.FleetActivity, ["gps_pings"], []),
         ("stream_vehicle_positions", pings.VehiclePositions, ["gps_pings"], []),
         ("stream_terminal_dwells", pings.TerminalDwells, ["gps_pings"], ["shape_points"]),
-        ("stream_stop_events", pings.LiveStopEvents, ["gps_pings"], ["shape_points", "shape_stops"]),
+        (
+            "stream_stop_events",
+            pings.LiveStopEvents,
+            ["gps_pings"],
+            ["shape_points", "shape_stops"],
+        ),
         ("stream_leg_departures", legs.LegDepartures, ["planned_legs", "stop_events"], []),
         ("stream_fare_window", legs.LateTransferCounts, ["matched_legs"], []),
     ],
@@ -80,7 +85,8 @@ def test_each_fix_is_stored_once_and_the_rest_is_quarantined(spark, odd_dir, tmp
     assert table.read().select(*GPS_PINGS).subtract(given).isEmpty()
     incomplete = given.subtract(given.dropna(subset=list(GPS_PINGS)[:-1]))
     assert values(table.quarantine.read(), *GPS_PINGS) == values(incomplete)
-    assert values(table.quarantine.read().where("bus_code IS NULL"), "reason")[0] == ("no_bus_code",)
+    unnamed = table.quarantine.read().where("bus_code IS NULL")
+    assert set(values(unnamed, "reason")) == {("no_bus_code",)}
 
 
 def test_ping_ingest_on_sample_data(spark, small_dir):
@@ -90,7 +96,7 @@ def test_ping_ingest_on_sample_data(spark, small_dir):
 
 def test_a_leg_between_two_known_ones_takes_back_their_transfer(spark, tmp_path):
     def batch(*rides):
-        rows = [{"leg_id": leg, "route": route, "obs_start": at(time)} for leg, route, time in rides]
+        rows = [{"leg_id": leg, "route": line, "obs_start": at(time)} for leg, line, time in rides]
         return frame(spark, MATCHED_LEGS, rows, request_id=1, itinerary_id=1, leg_mode="BUS")
 
     table = legs.LateTransferCounts(spark, str(tmp_path))

@@ -102,7 +102,8 @@ def test_trip_bounds_equal_step_by_step_pairing_for_every_sequence_of_visits(spa
 
 
 def test_both_directions_share_a_trip_number(spark):
-    segments = values(shuttle(spark).trip_segments(), "trip_num", "first_idx", "last_idx", "shape_id")
+    found = shuttle(spark).trip_segments()
+    segments = values(found, "trip_num", "first_idx", "last_idx", "shape_id")
     assert segments == [
         (1, 0, 25, "out"),
         (1, 26, 50, "return"),
