@@ -88,7 +88,7 @@ def lookup_by(key: Sequence[str], legs: DataFrame, stop_events: DataFrame) -> As
 
 
 def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
-    """Add each leg's ``ride``: the one closest to its planned start, then to its planned end.
+    """Each distinct leg with the ``ride`` closest to its planned start, then to its planned end.
 
     Rides that leave in the same second form one entry, with one ride per second of arrival.
     """
@@ -106,5 +106,6 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
             ride -> struct(
                 abs(ride.obs_start - sch_start), abs(ride.obs_end - sch_end),
                 ride.obs_end, ride.bus_code, ride.trip_num, ride AS ride))).ride AS ride"""
-    around = lookup_by(LINK, legs, stop_events).around(legs, "sch_start", entries, "obs_start")
+    by_link = lookup_by(LINK, legs, stop_events)
+    around = by_link.around(legs.distinct(), "sch_start", entries, "obs_start")
     return around.selectExpr(*legs.columns, nearest)

@@ -1,5 +1,8 @@
 """Routes grouped by the daily shape of their demand, such as morning-peak or all-day lines."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +13,7 @@ from ridetrace.session import checkpointed
 GROUPS = 4
 HOURS = range(24)
 
-_SEEDS = range(1, 6)
+_SEEDS = range(1, 5)
 _ROUTES_PER_TASK = 50_000
 
 
@@ -63,15 +66,21 @@ def cluster_routes(boardings: DataFrame, means_dir: str, groups: int = GROUPS) -
 
 
 def _fit(profiles: DataFrame, groups: int) -> KMeansModel:
-    """Fit with one seed after another until no group is left empty.
+    """The best of several seeded fits, since k-means only finds a local optimum.
 
     Routes are put in a fixed order first, so that a seed gives the same start in every run.
     """
     tasks = profiles.count() // _ROUTES_PER_TASK + 1
     profiles = checkpointed(profiles.repartition(tasks, "route").sortWithinPartitions("route"))
-    for seed in _SEEDS:
-        estimator = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id")
-        model = estimator.setInitSteps(2 * seed).fit(profiles)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    estimator = KMeans(k=groups, maxIter=100, initSteps=groups, predictionCol="cluster_id")
+    fit_from = inheritable_thread_target(profiles.sparkSession)(
+        lambda seed: estimator.fit(profiles, {estimator.seed: seed})
+    )
+    with ThreadPoolExecutor(len(_SEEDS)) as pool:
+        return min(pool.map(fit_from, _SEEDS), key=_shortcomings)
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Rank by groups used, then by cost, ignoring the last digits that depend on task order."""
+    summary = model.summary
+    return -sum(map(bool, summary.clusterSizes)), float(f"{summary.trainingCost:.9g}")

@@ -50,9 +50,16 @@ def local_legs(
     )
 
 
+def select_legs(legs: DataFrame, mode: str | None = None, leg_id: int | None = None) -> DataFrame:
+    """The legs of one mode, at one position in their itinerary, or both."""
+    if mode is not None:
+        legs = legs.where(F.col("leg_mode") == mode)
+    return legs if leg_id is None else legs.where(F.col("leg_id") == leg_id)
+
+
 def bus_legs(legs: DataFrame) -> DataFrame:
     """The legs that are bus rides."""
-    return legs.where("leg_mode = 'BUS'")
+    return select_legs(legs, "BUS")
 
 
 def first_bus_legs(legs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ridetrace.operators.frames import between_dates, service_days
 from ridetrace.schemas import Schema, ddl
 from ridetrace.sources import csv_files
 from ridetrace.sources.csv_files import Dialect, MissingColumnError, read_by_name
-from ridetrace.sources.day_tables import DayTable, write_days
+from ridetrace.sources.day_tables import DayTable, partition_name, write_days
 from ridetrace.sources.storage import Location
 
 # The last date in a name or path, written 2019-05-13 or 2019_05_13.
@@ -128,7 +128,7 @@ def export_daily(rows: DataFrame, path: str, dataset: Dataset) -> list[date]:
         taken = [target.name for target in targets.values() if target.exists()]
         if not taken:
             for day, target in targets.items():
-                staged.day_folder(day).move_to(target)
+                (staging / partition_name(day)).move_to(target)
     if taken:
         raise FileExistsError(f"{path} already holds {', '.join(taken)}")
     return list(targets)

@@ -86,6 +86,7 @@ class DayTable:
         return {"format": "csv", **self.dialect.options} if self.dialect else {"format": "parquet"}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.folder.claim()
         rows, partitions = rows.select(*self.schema), ["service_date", *self.split_by]
         if self.order:
             order = [*partitions, *self.order]

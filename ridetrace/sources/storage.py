@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_OWN_OUTPUT_MARK = "_ridetrace.json"
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
@@ -95,6 +96,17 @@ class Location:
         finally:
             stream.close()
 
+    def claim(self) -> None:
+        """Mark this folder as the library's own output, or fail if it holds anything else.
+
+        Only claimed folders have partitions replaced, so a mistyped path can't cost any data.
+        """
+        mark = self / _OWN_OUTPUT_MARK
+        if not mark.exists():
+            if self.first_file():
+                raise FileExistsError(f"{self} holds files that ridetrace didn't write")
+            mark.write_note({"written_by": "ridetrace"})
+
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name that nothing has yet."""
         system, path = self._resolve()

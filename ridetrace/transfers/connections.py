@@ -59,10 +59,14 @@ def connections(
     )
 
 
+def longer_than(transfers: DataFrame, seconds: int) -> DataFrame:
+    """The transfers that took strictly more than ``seconds``."""
+    return transfers.where(f"transfer_s > {seconds}")
+
+
 def counted(transfers: DataFrame, window_s: int = FARE_WINDOW_S) -> DataFrame:
     """The transfers above the noise floor, with ``is_late``; exactly the window is in time."""
-    real = transfers.where(f"transfer_s > {NOISE_S}")
-    return real.selectExpr("*", f"transfer_s > {window_s} AS is_late")
+    return longer_than(transfers, NOISE_S).selectExpr("*", f"transfer_s > {window_s} AS is_late")
 
 
 def observed_rides(matched: DataFrame, *keep: str) -> DataFrame:
@@ -94,7 +98,7 @@ def transfer_times(matched: DataFrame) -> DataFrame:
 def outlier_itineraries(transfers: DataFrame) -> DataFrame:
     """The itineraries with a transfer so long that the match deserves a second look."""
     return (
-        transfers.where(f"transfer_s > {OUTLIER_S}")
+        longer_than(transfers, OUTLIER_S)
         .groupBy(*TRANSFER_KEY[:-1])
         .agg(F.count("*").alias("outliers"), F.max("transfer_s").alias("longest_s"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridetrace.functions.times import seconds_between
 from ridetrace.operators.statistics import FIGURES, describe, in_unit
 from ridetrace.session import checkpointed
+from ridetrace.sources.storage import Location
 from ridetrace.transfers.connections import FARE_WINDOW_S, OUTLIER_S, connections, counted
 
 LATE_PCT = "try_divide(100 * late, transfers) AS late_pct"
@@ -41,6 +42,7 @@ def report(transfers: DataFrame, window_s: int = FARE_WINDOW_S) -> DataFrame:
 
 def write_report(transfers: DataFrame, path: str, window_s: int = FARE_WINDOW_S) -> DataFrame:
     """Store and return the ``report``; it replaces an earlier one for the same window."""
+    Location(transfers.sparkSession, path).claim()
     summary = checkpointed(report(transfers, window_s))
     writer = summary.withColumn("window_s", F.lit(window_s)).write.partitionBy("window_s")
     writer.option("partitionOverwriteMode", "dynamic").csv(path, "overwrite", header=True)

@@ -189,6 +189,13 @@ def test_a_stored_table_is_read_by_day(spark, tmp_path, tiny_dir):
     assert values(found.rows, *GPS_PINGS) == values(pings.where(pings.service_date == TUESDAY))
 
 
+def test_files_that_someone_else_wrote_are_never_replaced(spark, tmp_path):
+    write_files(tmp_path, {f"service_date={MONDAY}/theirs.csv": "precious"})
+    with pytest.raises(FileExistsError):
+        write_days(frame(spark, NOTES, [(MONDAY, "a", "ours")]), tmp_path, [MONDAY])
+    assert [path.read_text() for path in tmp_path.rglob("*.*")] == ["precious"]
+
+
 def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     old = [(MONDAY, "kept", "old"), (MONDAY, None, "old"), (TUESDAY, "gone", "old")]
     table = KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
