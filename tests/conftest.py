@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from ridetrace.operators.groups import CROWD_SETTING
 from ridetrace.session import build_session
 from tests import odd_town
-from tests.building import settings
+from tests.building import AS_AT_SCALE, settings
 
 # On a few hundred rows, generating code takes longer than running without it.
 INTERPRETED = {
@@ -50,12 +49,5 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Makes small tables take the paths of large ones, in a zone that isn't UTC."""
-    changes = {
-        CROWD_SETTING: "25",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        "spark.sql.session.timeZone": "America/Sao_Paulo",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_AT_SCALE):
         yield

@@ -1,8 +1,11 @@
 """Every query that SQL can state, compared with its statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ridetrace import catalog, specs
+from tests.building import AS_AT_SCALE, settings
 from tests.comparing import assert_matches_spec
 
 QUERIES = catalog.queries()
@@ -12,16 +15,38 @@ STATED = [name for name in QUERIES if name in specs.names()]
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Compare the queries that this test run selected, several at a time as each is so small."""
+
+    def compare(name: str):
+        rows = QUERIES[name](spark, data_dir)
+        assert_matches_spec(rows, name, data_dir)
+        return rows
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_dir):
+    return compare_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with settings(spark, AS_AT_SCALE):
+        return compare_selected(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_dir, name, capsys):
-    rows = QUERIES[name](spark, small_dir)
-    assert_matches_spec(rows, name, small_dir)
-    rows.explain()
+def test_on_sample_data(on_sample_data, name, capsys):
+    on_sample_data[name].result().explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
-@pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_crowded_groups(spark, odd_dir, name):
-    assert_matches_spec(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_on_odd_rows_with_crowded_groups(on_odd_rows, name):
+    on_odd_rows[name].result()
