@@ -1,11 +1,14 @@
 """Distances and map cells for WGS-84 coordinates in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridetrace.functions import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000.0
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
 def haversine_m(

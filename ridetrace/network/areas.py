@@ -6,7 +6,6 @@ grows with an area's perimeter and not with the number of stops or buses.
 """
 
 import json
-import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetrace.functions.geo import EARTH_RADIUS_M
+from ridetrace.functions.geo import METRES_PER_DEGREE
 from ridetrace.network.reachability import Travel
 from ridetrace.session import checkpointed
 
@@ -26,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_M = 100
 
 _AREA = ["place_id", "cutoff_mins"]
-_METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 Corner = tuple[int, int]
 Ring = list[Corner]
@@ -41,7 +39,7 @@ def travel_areas(
     """
     grids = places.selectExpr(
         "*",
-        f"{cell_m / _METRES_PER_DEGREE}D AS cell_lat",
+        f"{cell_m / METRES_PER_DEGREE}D AS cell_lat",
         "cell_lat / cos(radians(lat)) AS cell_lon",
     )
     starts = places.selectExpr("place_id", "0L AS travel_s", "lat AS stop_lat", "lon AS stop_lon")
