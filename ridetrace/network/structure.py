@@ -1,6 +1,6 @@
 """How the network hangs together: changes between routes, separate parts and central stops."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.network.stops import with_feed
@@ -38,7 +38,7 @@ def daily_components(
     platforms = with_feed(served, feed_versions).join(
         bus_stops.where("parent_station IS NOT NULL"), ["stop_id", "feed_id"]
     )
-    edges = _star(calls.dropna().distinct(), trip).union(_star(platforms, ["parent_station"]))
+    edges = _star(calls, trip).union(_star(platforms, ["parent_station"]))
     nodes = served.withColumnRenamed("stop_id", "node")
     return connected_components(nodes, edges, ["service_date"]).selectExpr(
         "service_date", "node AS stop_id", "component AS component_id", "size AS component_stops"
@@ -46,9 +46,10 @@ def daily_components(
 
 
 def _star(stops: DataFrame, group: list[str]) -> DataFrame:
-    """Link each of a group's distinct stops to its smallest, which connects as all pairs would."""
-    smallest = F.min("stop_id").over(Window.partitionBy(*group, "service_date"))
-    return stops.select("service_date", F.col("stop_id").alias("node"), smallest.alias("other"))
+    """Link each stop of a group to the group's smallest, which connects as all pairs would."""
+    key = [*group, "service_date"]
+    smallest = stops.groupBy(*key).agg(F.min("stop_id").alias("other"))
+    return stops.join(smallest, key).selectExpr("service_date", "stop_id AS node", "other")
 
 
 def stop_centrality(stop_events: DataFrame, passes: int = 20) -> DataFrame:

@@ -19,6 +19,8 @@ from ridetrace.sources.storage import Location
 # The last date in a name or path, written 2019-05-13 or 2019_05_13.
 _DATED = r".*(\d{4}[-_]\d{2}[-_]\d{2})"
 
+_ALSO_READ_AS = {"timestamp": "timestamp_ntz", "int": "bigint", "float": "double"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -112,7 +114,12 @@ def read_parquet(table: Location, schema: Schema) -> DataFrame:
 def check_parquet(table: Location, schema: Schema) -> None:
     """Fail unless the file has every column with its declared type. Spark would read nulls."""
     stored = dict(table.spark.read.parquet(str(table)).dtypes)
-    if wrong := [f"{name} {kind}" for name, kind in schema.items() if stored.get(name) != kind]:
+    wrong = [
+        f"{name} {kind}"
+        for name, kind in schema.items()
+        if kind not in (stored.get(name), _ALSO_READ_AS.get(stored.get(name)))
+    ]
+    if wrong:
         raise MissingColumnError(f"{table} has no column {', '.join(wrong)}")
 
 

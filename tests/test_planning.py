@@ -35,10 +35,10 @@ def test_a_long_list_of_places_is_covered_in_full(spark):
 
 def test_a_request_just_after_midnight_departs_the_day_before(spark):
     events = frame(spark, schemas.STOP_EVENTS, [{"gps_lat": -7.2, "gps_lon": -35.0}])
-    campus, time = (F.lit(-7.217167), F.lit(-35.9)), F.expr("TIMESTAMP_NTZ '2019-05-13 00:01:00'")
+    campus, time = (F.lit(-7.123456), F.lit(-35.9)), F.expr("TIMESTAMP_NTZ '2019-05-13 00:01:00'")
     asked = requests.with_request(events, campus, ("gps_lat", "gps_lon"), time, F.lit("town"), 100)
     assert asked.first().url == (
-        "routers/town/plan?fromPlace=-7.217167,-35.900000&toPlace=-7.200000,-35.000000"
+        "routers/town/plan?fromPlace=-7.123456,-35.900000&toPlace=-7.200000,-35.000000"
         "&mode=TRANSIT,WALK&date=2019-05-12&time=23:59:00&numItineraries=100"
         "&maxWalkingDistance=1000"
     )

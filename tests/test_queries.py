@@ -11,6 +11,11 @@ from tests.comparing import assert_matches_spec
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if name in specs.names()]
 
+GENERATED_CODE = {
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+
 # Operators that compare all pairs of rows, or call Python once per row.
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -31,7 +36,8 @@ def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
 
 @pytest.fixture(scope="module")
 def on_sample_data(request, spark, small_dir):
-    return compare_selected(request, spark, small_dir)
+    with settings(spark, GENERATED_CODE):
+        return compare_selected(request, spark, small_dir)
 
 
 @pytest.fixture(scope="module")

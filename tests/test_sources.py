@@ -141,7 +141,7 @@ def test_tap_files(spark, tmp_path, odd_dir):
     loading.load_taps(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     stored = spark.read.parquet(f"{tmp_path}/out")
     day_first = stored.select("service_date", *stored.columns[:-1])
-    assert_matches_spec(day_first, "load_tap_files", odd_dir)
+    assert_matches_spec(day_first, "origin_taps", odd_dir)
 
 
 def test_network_files(spark, tmp_path, odd_dir):
@@ -157,7 +157,7 @@ def test_network_files(spark, tmp_path, odd_dir):
         rows.write.options(**Dialect().options).csv(f"{tmp_path}/in/{name}")
     loading.load_network(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
-    assert_matches_spec(spark.read.parquet(f"{tmp_path}/out/checks"), "load_network_files", odd_dir)
+    assert_matches_spec(spark.read.parquet(f"{tmp_path}/out/checks"), "network_checks", odd_dir)
     stored = Network(spark, f"{tmp_path}/out")
     assert_same_rows(stored.shape_points.toArrow(), given.shape_points.toArrow())
     assert check_network(**stored.tables()).where("status = 'no_vertex'").isEmpty()
