@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetrace.functions import ColumnOrName
+from ridetrace.functions.times import period_number
 
 CROWD_SETTING = "spark.ridetrace.crowdedGroupRows"
 DEFAULT_CROWD_ROWS = 200_000
@@ -22,8 +23,6 @@ DEFAULT_CROWD_ROWS = 200_000
 # Only the largest groups are split. Any other holds less than 1/2000 of the rows.
 MAX_CROWDS = 2_000
 
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Crowds:
@@ -49,6 +48,11 @@ def find_crowds(rows: DataFrame, by: Sequence[str], weight: Column | None = None
     return Crowds(holds_row, math.ceil(largest[0].size / limit))
 
 
+def time_cuts(time: str) -> list[Column]:
+    """Ever finer cuts along a timestamp: ten minutes, half a minute, one second."""
+    return [period_number(time, length_s) for length_s in (600, 30, 1)]
+
+
 @dataclass(frozen=True)
 class _Scan:
     """A window result, and how to extend it over the earlier (or later) slices of its group."""
@@ -62,33 +66,38 @@ class _Scan:
 
 @dataclass(frozen=True)
 class Groups:
-    """Groups by the non-null columns ``by``, of which those matching ``crowded`` are sliced.
+    """Groups by the non-null columns ``by``, and the ``levels`` at which they are sliced.
 
-    ``cut`` numbers the slices. It must never decrease along the order that the methods are given.
+    A level is a condition for the rows that it slices, and a cut that numbers their slices. Taken
+    in turn, the cuts must never decrease along the order that the methods are given.
     """
 
     by: Sequence[str]
-    cut: Column | None = None
-    crowded: Column | None = None
+    levels: Sequence[tuple[Column, Column]] = ()
 
     @classmethod
-    def measured(cls, rows: DataFrame, by: Sequence[str], cut: Column) -> "Groups":
-        """Slice the groups that are crowded in ``rows``. This runs one counting job.
+    def measured(cls, rows: DataFrame, by: Sequence[str], *cuts: Column) -> "Groups":
+        """Slice the groups that are crowded in ``rows``, by ever finer ``cuts`` until they fit.
 
-        ``rows`` may be a cheaper table that has only some of ``by``; those columns then decide.
+        Each cut that is considered costs one counting job. Usually that is only the first.
         """
-        crowds = find_crowds(rows, [key for key in by if key in rows.columns])
-        return cls(by, cut, crowds.holds_row) if crowds else cls(by)
+        groups = cls(by)
+        for cut in cuts:
+            crowds = find_crowds(groups._with_slices(rows), groups._keys)
+            if not crowds:
+                break
+            groups = cls(by, [*groups.levels, (crowds.holds_row, cut)])
+        return groups
 
     @classmethod
     def all_sliced(cls, by: Sequence[str], cut: Column) -> "Groups":
         """Slice every group: for files and days, which are large by nature."""
-        return cls(by, cut, F.lit(True))
+        return cls(by, [(F.lit(True), cut)])
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group is cut into slices."""
-        return self.crowded is not None
+        return bool(self.levels)
 
     def with_row_number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -102,13 +111,14 @@ class Groups:
         so_far = self._window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._scanned(rows, {name: _Scan(F.sum(value).over(so_far), F.sum, value, _plus)})
 
-    def with_least_later(
-        self, rows: DataFrame, order: Sequence[str], value: str, name: str
-    ) -> DataFrame:
-        """Add the smallest ``value`` among the rows that follow each row."""
+    def with_least_later(self, rows: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
+        """Add, for each of ``values``, the smallest among the rows that follow each row."""
         later = self._window(order, backwards=True).rowsBetween(Window.unboundedPreceding, -1)
-        scan = _Scan(F.min(value).over(later), F.min, value, F.least, backwards=True)
-        return self._scanned(rows, {name: scan})
+        scans = {
+            name: _Scan(F.min(value).over(later), F.min, value, F.least, backwards=True)
+            for name, value in values.items()
+        }
+        return self._scanned(rows, scans)
 
     def with_next(
         self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
@@ -155,44 +165,53 @@ class Groups:
         """
         columns = [*rows.columns, *(name for name in facts.columns if name not in self.by)]
         if self.is_sliced:
-            rows = self._with_slice(rows)
-            slices = rows.where(self.crowded).select(*self._keys).distinct()
-            facts = facts.join(slices, list(self.by), "left").fillna(0, [_SLICE])
+            rows = self._with_slices(rows)
+            slices = self._only_crowded(rows).select(*self._keys).distinct()
+            facts = facts.join(slices, list(self.by), "left").fillna(0, self._slice_names)
         facts = facts.withColumnsRenamed({key: f"_other{key}" for key in self._keys})
         same_group = F.expr(" AND ".join(f"{key} = _other{key}" for key in self._keys))
         condition = same_group if where is None else same_group & where
         return rows.join(facts.hint("merge"), condition, how).select(*columns)
 
+    @property
+    def _slice_names(self) -> list[str]:
+        return [f"_slice{level}" for level in range(len(self.levels))]
+
     @property
     def _keys(self) -> list[str]:
-        return [*self.by, _SLICE] if self.is_sliced else list(self.by)
+        return [*self.by, *self._slice_names]
 
     def _window(self, order: Sequence[str], backwards: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(*map(F.desc, order) if backwards else order)
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        if _SLICE in rows.columns:
-            return rows
-        return rows.withColumn(_SLICE, F.coalesce(F.when(self.crowded, self.cut), F.lit(0)))
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        for name, (is_crowded, cut) in zip(self._slice_names, self.levels):
+            if name not in rows.columns:
+                rows = rows.withColumn(name, F.coalesce(F.when(is_crowded, cut), F.lit(0)))
+        return rows
+
+    def _only_crowded(self, rows: DataFrame) -> DataFrame:
+        is_crowded, _ = self.levels[0]
+        return rows.where(is_crowded)
 
     def _scanned(self, rows: DataFrame, scans: dict[str, _Scan]) -> DataFrame:
-        """Add a column per scan. The slice column stays, so further steps reuse the shuffle."""
+        """Add a column per scan. The slice columns stay, so further steps reuse the shuffle."""
         within_slices = {name: scan.within_slice for name, scan in scans.items()}
         if not self.is_sliced:
             return rows.withColumns(within_slices)
-        rows = self._with_slice(rows)
+        rows = self._with_slices(rows)
         summaries, carried, combined = [], {}, {}
         for name, scan in scans.items():
             carry = f"_carried_{name}"
             other_slices = (
                 Window.partitionBy(*self.by)
-                .orderBy(F.desc(_SLICE) if scan.backwards else _SLICE)
+                .orderBy(*map(F.desc if scan.backwards else F.asc, self._slice_names))
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
             summaries.append(scan.aggregate(scan.value).alias(carry))
             carried[carry] = scan.aggregate(carry).over(other_slices)
             combined[name] = scan.combine(F.col(name), F.col(carry))
-        slices = rows.where(self.crowded).groupBy(*self._keys).agg(*summaries).withColumns(carried)
+        slices = self._only_crowded(rows).groupBy(*self._keys).agg(*summaries).withColumns(carried)
         stitched = rows.withColumns(within_slices).join(slices, self._keys, "left")
         return stitched.withColumns(combined).drop(*carried)
 

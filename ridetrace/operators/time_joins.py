@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from ridetrace.functions import ColumnOrName, as_column
 from ridetrace.functions.times import period_number, seconds_between, shift
 from ridetrace.operators.frames import union_all
-from ridetrace.operators.groups import Groups
+from ridetrace.operators.groups import Groups, find_crowds, time_cuts
+from ridetrace.session import checkpointed
 
-_SLICE_S = 60
+_PROBE_TURNS = 1024
 
 
 class AsOfJoin:
     """Finds each probe's neighbours in time among the entries with the same ``by``.
 
     Probes and entries are sorted into one sequence per key, so the cost is one shuffle however many
-    of both a key has. Keys that are crowded in ``traffic``, any cheap table with some of the
-    columns ``by``, are split by time.
+    of both a key has. ``traffic`` is any cheap table with some of the columns ``by``. If those are
+    crowded in it, sequences are measured and split: by time, and probes of one instant by hash.
     """
 
     def __init__(self, by: Sequence[str], traffic: DataFrame):
         self._by = by
-        self._groups = Groups.measured(traffic, by, period_number("_at", _SLICE_S))
+        self._has_crowds = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
 
     def around(
         self, probes: DataFrame, probe_time: ColumnOrName, entries: DataFrame, entry_time: str
@@ -36,13 +37,19 @@ class AsOfJoin:
         keyed = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in self._by)).select(
             *self._by, F.col(entry_time).alias("_at"), F.struct(entry_time, *others).alias("_entry")
         )
-        sequence = union_all([probes.withColumn("_at", as_column(probe_time)), keyed])
-        neighboured = self._groups.with_known_neighbours(
-            sequence.withColumn("_is_probe", F.isnull("_entry")),
-            ["_at", "_is_probe", "_entry"],
-            "_entry",
+        asking = probes.withColumns(
+            {
+                "_at": as_column(probe_time),
+                "_turn": F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1,
+            }
         )
-        return neighboured.where("_is_probe").select(*probes.columns, "earlier", "later")
+        sequence = union_all([asking, keyed.withColumn("_turn", F.lit(0))])
+        groups = Groups(self._by)
+        if self._has_crowds:
+            sequence = checkpointed(sequence)
+            groups = Groups.measured(sequence, self._by, *time_cuts("_at"), F.col("_turn"))
+        neighboured = groups.with_known_neighbours(sequence, ["_at", "_turn", "_entry"], "_entry")
+        return neighboured.where("_turn > 0").select(*probes.columns, "earlier", "later")
 
 
 def band_join(

@@ -11,7 +11,7 @@ from ridetrace.matching.rides import BOARDING_POINT, with_arrivals
 from ridetrace.network.stops import with_feed
 from ridetrace.operators.frames import select_prefix
 from ridetrace.operators.time_joins import AsOfJoin
-from ridetrace.planning.legs import first_bus_legs
+from ridetrace.planning.legs import bus_legs, first_bus_legs
 from ridetrace.schemas import REQUEST
 
 # A bus seen less than this far from the planned start ran near its schedule.
@@ -134,8 +134,10 @@ def match_taps_by_stop(boardings: DataFrame, legs: DataFrame) -> DataFrame:
         f"IF({side} IS NULL, NULL, struct(abs({side}.sch_start - obs_start) AS gap, {side}.ids))"
         for side in ("earlier", "later")
     )
+    planned_stops = bus_legs(legs).select("from_stop_id", "service_date")
+    traffic = planned_stops.union(boardings.select("o_stop_id", "service_date"))
     return (
-        AsOfJoin(BOARDING_POINT, traffic=boardings.withColumnRenamed("o_stop_id", "from_stop_id"))
+        AsOfJoin(BOARDING_POINT, traffic)
         .around(keyed_taps(boardings), "obs_start", starts, "sch_start")
         .withColumn("closest", F.least(*map(F.expr, neighbours)))
         .selectExpr(

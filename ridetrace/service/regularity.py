@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
-from ridetrace.functions.times import period_number, seconds_between
-from ridetrace.operators.groups import Groups
+from ridetrace.functions.times import seconds_between
+from ridetrace.operators.groups import Groups, time_cuts
 
 # Two buses are bunched if they are less than this share of the usual headway apart.
 BUNCHING_SHARE = 0.25
@@ -15,7 +15,7 @@ def headways(stop_events: DataFrame, bunching_share: float = BUNCHING_SHARE) ->
     """Each passage at a shape's stop with the time to the next bus, flagged if they are bunched."""
     stop, order = ["shape_id", "shape_seq", "service_date"], ["event_time", "bus_code"]
     known = stop_events.where("event_time IS NOT NULL AND bus_code IS NOT NULL")
-    stops = Groups.measured(stop_events, stop, period_number("event_time", 300))
+    stops = Groups.measured(stop_events, stop, *time_cuts("event_time"))
     followed = stops.with_next(known.select(*stop, *order).distinct(), order).withColumn(
         "headway_s", seconds_between("event_time", "next.event_time")
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import Problem
-from ridetrace.functions.times import period_number, seconds_between
-from ridetrace.operators.groups import Groups
+from ridetrace.functions.times import seconds_between
+from ridetrace.operators.groups import Groups, time_cuts
 from ridetrace.schemas import RUN, TRACK
 
 # A KLL sketch of this size keeps the rank error near 0.2%.
@@ -114,7 +114,9 @@ def layovers(stop_events: DataFrame) -> DataFrame:
         F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time")
     )
     order = ["start_time", "trip_num", "shape_id"]
-    buses = Groups.measured(events, TRACK, period_number("start_time", 600))
+    buses = Groups.measured(
+        events.withColumnRenamed("event_time", "start_time"), TRACK, *time_cuts("start_time")
+    )
     rested = (
         buses.with_previous(runs, order, ["end_time"])
         .withColumn("layover_s", seconds_between("previous.end_time", "start_time"))

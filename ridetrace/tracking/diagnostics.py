@@ -12,7 +12,7 @@ from ridetrace.operators.proximity import within_radius
 from ridetrace.schemas import TRACK
 from ridetrace.session import checkpointed
 from ridetrace.tracking.shapes import with_threshold
-from ridetrace.tracking.tracks import track_groups, track_route, usable_pings
+from ridetrace.tracking.tracks import PING_ORDER, track_groups, track_route, usable_pings
 
 OUTAGE_S = 600
 NEAR_ROUTE_M = 100
@@ -24,18 +24,16 @@ def gps_quality(pings: DataFrame, outage_s: int = OUTAGE_S) -> DataFrame:
     Ids count arrivals, so a ping is late if a fix taken after it has a smaller id. Seen that way,
     one pass in time order answers every question. Pings without a bus form one group per day.
     """
-    tracks = track_groups(pings)
-    complete = usable_pings(pings)
-    complete = tracks.with_least_later(complete, ["ping_time", "gps_id"], "gps_id", "later_id")
-    complete = tracks.with_next(complete, ["ping_time", "latitude", "longitude"])
-    gap_s = seconds_between("ping_time", "next.ping_time")
+    complete = track_groups(pings).with_least_later(
+        usable_pings(pings), PING_ORDER, later_id="gps_id", next_time="ping_time"
+    )
     findings = (
-        complete.withColumn("gap_s", gap_s)
+        complete.withColumn("gap_s", seconds_between("ping_time", "next_time"))
         .groupBy(*TRACK)
         .agg(
             F.count("*").alias("complete"),
             F.expr("count_if(latitude = 0 AND longitude = 0) AS zero_fixes"),
-            F.expr("count_if(next = struct(ping_time, latitude, longitude)) AS resent"),
+            F.expr("count(*) - count(DISTINCT ping_time, latitude, longitude) AS resent"),
             F.expr("count_if(later_id < gps_id) AS late"),
             F.expr(f"count_if(gap_s > {outage_s}) AS outages"),
             F.max("gap_s").alias("longest_gap_s"),
@@ -113,7 +111,7 @@ def likely_routes(
     )
     spots = (
         working.join(untagged, TRACK, "left_semi")
-        .repartition(*TRACK, "latitude", "longitude")
+        .repartition("gps_id")
         .groupBy(*TRACK, "latitude", "longitude")
         .agg(F.count("*").alias("pings_here"))
     )

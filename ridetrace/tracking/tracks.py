@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import IDLE_LINE, is_idle
 from ridetrace.functions.geo import haversine_m
-from ridetrace.functions.times import period_number, seconds_between
-from ridetrace.operators.groups import Groups
+from ridetrace.functions.times import seconds_between
+from ridetrace.operators.groups import DEFAULT_CROWD_ROWS, Groups, time_cuts
 from ridetrace.schemas import TRACK
 
 PING_ORDER = ["ping_time", "gps_id"]
 REQUIRED_FIELDS = ["bus_code", "ping_time", "latitude", "longitude"]
 
-# A crowded track, such as a placeholder code that many buses share, is cut into slices this long.
-_SLICE_S = 30
-
 
 def usable_pings(pings: DataFrame) -> DataFrame:
     """The pings that name a bus, a time and a place."""
@@ -22,9 +19,16 @@ def usable_pings(pings: DataFrame) -> DataFrame:
 
 
 def track_groups(pings: DataFrame) -> Groups:
-    """The tracks of ``pings``, with the crowded ones sliced by time."""
-    named = pings.where("bus_code IS NOT NULL")
-    return Groups.measured(named, TRACK, period_number("ping_time", _SLICE_S))
+    """The tracks of ``pings``, with the crowded ones sliced.
+
+    Time splits a placeholder code that many buses share; ids split a unit whose clock is stuck.
+    """
+    return Groups.measured(
+        pings.where("bus_code IS NOT NULL"),
+        TRACK,
+        *time_cuts("ping_time"),
+        F.expr(f"gps_id DIV {DEFAULT_CROWD_ROWS}"),
+    )
 
 
 def track_route(idle_line: str = IDLE_LINE) -> Column:

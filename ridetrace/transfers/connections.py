@@ -22,7 +22,7 @@ OUTLIER_S = 100 * 60
 
 TRANSFER_KEY = ["service_date", "request_id", "itinerary_id", "first_leg_id"]
 
-_REQUESTS_PER_SLICE = 4096
+_IDS_PER_SLICE = 4096
 
 
 def connections(
@@ -107,9 +107,8 @@ def outlier_itineraries(transfers: DataFrame) -> DataFrame:
 def systematic_sample(matched: DataFrame, n: int = 2) -> DataFrame:
     """Every ``n``-th transfer of each day, in the order of their ids."""
     transfers = transfer_times(matched)
-    days = Groups.measured(
-        matched, ["service_date"], F.expr(f"request_id DIV {_REQUESTS_PER_SLICE}")
-    )
+    cuts = f"request_id DIV {_IDS_PER_SLICE}", "request_id", f"itinerary_id DIV {_IDS_PER_SLICE}"
+    days = Groups.measured(matched, ["service_date"], *map(F.expr, cuts))
     return every_nth(transfers, days, TRANSFER_KEY[1:], n).select(
         *TRANSFER_KEY, "row_num", "first_boarding", "second_boarding", "transfer_s"
     )

@@ -51,11 +51,11 @@ def test_only_crowded_groups_are_found(spark, skewed):
 
 def test_sliced_windows_equal_whole_ones(spark, skewed):
     rows, order = frame(spark, KEYED, skewed), ["id"]
-    groups = Groups.measured(rows, ["key"], F.expr("id DIV 10"))
-    assert groups.is_sliced
+    groups = Groups.measured(rows, ["key"], *(F.expr(f"id DIV {size}") for size in (300, 10, 1)))
+    assert len(groups.levels) == 2
     rows = groups.with_row_number(rows, order, "number")
     rows = groups.with_running_sum(rows, order, "value", "so_far")
-    rows = groups.with_least_later(rows.checkpoint(), order, "value", "least")
+    rows = groups.with_least_later(rows.checkpoint(), order, least="value")
     rows = groups.with_previous(groups.with_next(rows, order).checkpoint(), order)
     rows = groups.with_totals(rows, most=F.max("value"))
 
@@ -96,6 +96,7 @@ def timed_rows(dice, how_many):
 
 def test_as_of_join(spark, dice):
     probes, entries = [*timed_rows(dice, 60), ("alone", 60, at("08:00"))], timed_rows(dice, 90)
+    probes += [("hot", number, at("08:10")) for number in range(61, 100)]
     offered = frame(spark, TIMED, entries)
     found = AsOfJoin(["key"], offered).around(frame(spark, TIMED, probes), "time", offered, "time")
 

@@ -6,7 +6,7 @@ import pytest
 
 from ridetrace import specs
 from ridetrace.schemas import GPS_PINGS, SHAPE_POINTS, SHAPE_STOPS
-from ridetrace.tracking import trips
+from ridetrace.tracking import tracks, trips
 from ridetrace.tracking.map_matching import MapMatching
 from ridetrace.tracking.shapes import shape_profiles
 from tests.building import arrow_table, at, frame, values
@@ -123,6 +123,16 @@ def test_stop_times_are_observed_interpolated_or_unknown(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_stuck_clock_is_split_by_ping_id(spark):
+    ids = [number * 50_000 for number in range(-20, 20)]
+    fix = {"bus_code": "B1", "ping_time": at("08:00"), "latitude": 1.0, "longitude": 1.0}
+    pings = frame(spark, GPS_PINGS, [{"gps_id": gps_id} for gps_id in ids], **fix)
+    assert len(tracks.track_groups(pings).levels) == 4
+    steps = values(tracks.ping_steps(pings), "gps_id", "next_gps_id")
+    assert steps == list(zip(ids, [*ids[1:], None]))
+
+
 @pytest.mark.parametrize("line", ["001", "999", "REC"])
 def test_a_bus_without_trips_keeps_its_pings(spark, line):
     matching = MapMatching(pings_at(spark, [(0, 0), (60, 30)], line), straight_route(spark, "out"))
