@@ -215,6 +215,22 @@ def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, tmp_path, mo
     assert values(table.read()) == [(MONDAY, None, "new"), (MONDAY, "kept", "old")]
 
 
+def test_a_first_upsert_that_stops_leaves_no_partial_rows(spark, tmp_path, monkeypatch):
+    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
+    new = frame(spark, NOTES, [(MONDAY, "a", "one"), (MONDAY, "a", "two")])
+    publish = DayTable.replace_partitions
+
+    def stop_halfway(self, rows, names):
+        publish(self, rows.limit(1), names)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "replace_partitions", stop_halfway)
+        table.upsert(new, new.drop("text"))
+    table.recover()
+    assert table.read().isEmpty()
+
+
 def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, tmp_path):
     def opened() -> KeyedTable:
         return KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
