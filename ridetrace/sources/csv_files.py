@@ -135,7 +135,7 @@ def read_by_name(
         if absent := [name for name in schema if name not in names]:
             raise MissingColumnError(f"{paths[0]} has no column {', '.join(absent)}")
         positions = {name: names.index(name) for name in schema}
-        scans.append(read_by_position(spark, paths, schema, positions, dialect, len(header)))
+        scans.append(read_by_position(spark, paths, schema, positions, dialect, header))
     return union_all(scans)
 
 
@@ -145,28 +145,30 @@ def read_by_position(
     schema: Schema,
     positions: Mapping[str, int],
     dialect: Dialect,
-    width: int,
+    header: Sequence[str],
 ) -> DataFrame:
-    """The columns of ``schema`` at zero-based ``positions`` among ``width``, plus ``source_path``.
+    """The columns of ``schema`` at zero-based ``positions`` under ``header``, plus ``source_path``.
 
-    Columns without a position are null. A value that doesn't fit its type fails the read.
+    Columns without a position are null. A value that doesn't fit its type fails the read, and so
+    does a file whose header names other columns at those positions.
     """
-    fields = {f"field_{place}": "string" for place in range(width)}
+    is_named = {name: bool(name) and header.count(name) == 1 for name in header}
+    labels = [name if is_named[name] else f"_c{place}" for place, name in enumerate(header)]
+    fields = dict.fromkeys(labels, "string")
     for name, place in positions.items():
         if schema[name] not in _WHOLE_KINDS:
-            fields[f"field_{place}"] = schema[name]
-    reader = spark.read.options(**dialect.options)
-    rows = reader.csv(list(map(str, sources)), ddl(fields), mode="FAILFAST")
-    columns = (_typed(positions.get(name), name, kind) for name, kind in schema.items())
+            fields[labels[place]] = schema[name]
+    can_check = all(is_named[header[place]] for place in positions.values())
+    reader = spark.read.options(**dialect.options, enforceSchema=not can_check, mode="FAILFAST")
+    rows = reader.csv(list(map(str, sources)), ddl(fields))
+    found = {name: _typed(f"`{labels[place]}`", schema[name]) for name, place in positions.items()}
+    columns = (found.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in schema.items())
     return rows.select(*columns, F.col("_metadata.file_path").alias("source_path"))
 
 
-def _typed(position: int | None, name: str, kind: str) -> Column:
-    if position is None:
-        return F.lit(None).cast(kind).alias(name)
-    source = f"field_{position}"
+def _typed(source: str, kind: str) -> Column:
+    """Whole numbers are read as text, because they may end in ``.0``."""
     if kind not in _WHOLE_KINDS:
-        return F.col(source).alias(name)
-    message = f"'{name} is not whole: ' || {source}"
-    complaint = F.expr(f"IF({source} != '', raise_error({message}), NULL)")
-    return F.coalesce(whole_number(source, kind), complaint).alias(name)
+        return F.col(source)
+    complaint = F.expr(f"IF({source} != '', raise_error({source} || ' is not whole'), NULL)")
+    return F.coalesce(whole_number(source, kind), complaint)

@@ -134,11 +134,11 @@ class Network:
 
     def _positional(self, names: list[str], schema: Schema, layouts: list[Positions]) -> DataFrame:
         source, dialect = self._first_present(names), Dialect(separator=self.separator)
-        width = len(header_of(source, dialect))
+        header = header_of(source, dialect)
         for positions in layouts:
-            if max(positions.values()) < width:
-                return read_by_position(self.spark, [source], schema, positions, dialect, width)
-        raise MissingColumnError(f"{source} has only {width} columns")
+            if max(positions.values()) < len(header):
+                return read_by_position(self.spark, [source], schema, positions, dialect, header)
+        raise MissingColumnError(f"{source} has only {len(header)} columns")
 
     def _stop_lists(self) -> DataFrame:
         lists = [feed / STOP_LIST_NAME for feed in self._folder.children()]

@@ -107,6 +107,33 @@ def test_daily_files_are_read_by_name_and_only_within_the_range(spark, tmp_path)
     ]
 
 
+def test_a_part_with_another_column_order_is_not_misread(spark, tmp_path):
+    swapped = OLD_EVENT_HEADER.replace("shapeLat,shapeLon", "shapeLon,shapeLat")
+    parts = {"a.csv": OLD_EVENT_HEADER + OLD_EVENT, "b.csv": swapped + OLD_EVENT}
+    write_files(tmp_path / "2019_05_01", parts)
+    with pytest.raises(Exception, match="header does not conform"):
+        read_daily(spark, str(tmp_path), daily.STOP_EVENTS).rows.collect()
+
+
+def test_legs_with_an_index_column_and_older_headers(spark, tmp_path):
+    text = (
+        ",date,user_trip_id,itinerary_id,leg_id,otp_start_time,otp_end_time,mode,route,"
+        "from_stop_id,to_stop_id,otp_duration_mins\n"
+        "0,2019-05-13,7.0,1,2,2019-05-13 11:00:00,2019-05-13 11:02:30,BUS,22.0,5.0,,2.5\n"
+    )
+    write_files(tmp_path, {"2019_05_13_itineraries.csv": text})
+    assert values(read_daily(spark, str(tmp_path), daily.PLANNED_LEGS).rows) == [
+        (MONDAY, 7, 1, 2, MONDAY, at("11:00"), at("11:02:30"), "BUS", "22.0", 5, None, 2.5)
+    ]
+
+
+def test_a_stop_list_may_start_with_a_byte_order_mark(spark, tmp_path):
+    text = "stop_id,stop_code,stop_name,stop_lat,stop_lon,parent_station\r\n5,x,Sé,-5.1,-38.2,\r\n"
+    write_files(tmp_path, {"feed 2019+/stops.txt": "\N{BYTE ORDER MARK}" + text})
+    stops = Network(spark, str(tmp_path)).bus_stops
+    assert values(stops) == [(5, "feed 2019+", "Sé", -5.1, -38.2, None)]
+
+
 def test_missing_columns_fail_before_any_work(spark, tmp_path, tiny_dir):
     write_files(tmp_path, {"2019_05_13_user_trips.csv": "cardNum,o_route\n1,2\n"})
     with pytest.raises(MissingColumnError, match="o_boarding_id"):
