@@ -25,6 +25,8 @@ DEFAULT_ROUTER = "default"
 # Places travel with each origin row in blocks of about this many.
 _PLACES_PER_BLOCK = 256
 
+_IDS_PER_DAY = 10**11
+
 Point = tuple[ColumnOrName, ColumnOrName]
 
 
@@ -105,7 +107,10 @@ def busiest_stops(stop_events: DataFrame, how_many: int = 1) -> list[int]:
 def place_requests(
     stop_events: DataFrame, places: DataFrame, origin_stops: Sequence[int], itineraries: int = 500
 ) -> DataFrame:
-    """One request from each bus passage at ``origin_stops`` to each place, numbered from 1."""
+    """One request from each bus passage at ``origin_stops`` to each place.
+
+    Ids are unique across days, and a day gets the same ones whichever days are run with it.
+    """
     origin = ("shape_lat", "shape_lon")
     passages = (
         skip_weekdays(passages_at(stop_events, origin_stops))
@@ -120,10 +125,13 @@ def place_requests(
         F.lit(DEFAULT_ROUTER),
         itineraries,
     )
-    by_time = Groups.all_sliced([], period_number("depart_time", 600))
-    order = ["depart_time", "service_date", *origin, "place_id"]
-    return by_time.with_row_number(requests, order, "request_id").select(
-        "service_date", "place_id", "url", "stop_id", "depart_time", "request_id"
+    return _numbered(requests, [*origin, "place_id"]).selectExpr(
+        "service_date",
+        "place_id",
+        "url",
+        "stop_id",
+        "depart_time",
+        f"unix_date(service_date) * {_IDS_PER_DAY} + request_id AS request_id",
     )
 
 
@@ -136,13 +144,18 @@ def position_requests(stop_events: DataFrame, itineraries: int = 500) -> DataFra
     origin, destination = ("shape_lat", "shape_lon"), ("gps_lat", "gps_lon")
     passage = ["event_time", "stop_id", *origin, *destination]
     observed = skip_weekdays(stop_events).select("service_date", *passage).dropna().distinct()
-    days = Groups.all_sliced(["service_date"], period_number("event_time", 60))
-    numbered = days.with_row_number(observed, passage, "request_id")
+    numbered = _numbered(observed, passage[1:])
     return with_request(
         numbered, origin, destination, "event_time", F.lit(DEFAULT_ROUTER), itineraries
     ).select("service_date", "request_id", "stop_id", "depart_time", "url")
 
 
+def _numbered(passages: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Add ``request_id``, counting from 1 within each day in order of time."""
+    days = Groups.all_sliced(["service_date"], period_number("event_time", 60))
+    return days.with_row_number(passages, ["event_time", *ties], "request_id")
+
+
 def _to_each_place(origins: DataFrame, places: DataFrame) -> DataFrame:
     """Repeat each origin per place. A short list is inlined; a long one is joined in blocks."""
     blocks = places.count() // _PLACES_PER_BLOCK + 1

@@ -10,7 +10,6 @@ from ridetrace.network.stops import check_network
 from ridetrace.operators.frames import service_days
 from ridetrace.ridership.taps import origin_taps
 from ridetrace.service.completeness import distinct_events
-from ridetrace.session import checkpointed
 from ridetrace.sources import daily, gps_feeds
 from ridetrace.sources.daily import read_daily
 from ridetrace.sources.day_tables import write_days
@@ -35,7 +34,7 @@ def ingest_gps(
     base = {**gps_feeds.LAYOUTS, "canonical": gps_feeds.CANONICAL}[layout]
     fields = {"width": width or base.width, "positions": tuple(positions or base.positions)}
     layouts = {layout: replace(base, separator=separator, **fields)}
-    lines = checkpointed(gps_feeds.read_lines(spark, input_dir, layout))
+    lines = gps_feeds.read_lines(spark, input_dir, layout)
     days = service_days(gps_feeds.dated_lines(lines.where("line_no = 1"), layouts))
     pings = gps_feeds.canonical_pings(lines, layouts)
     write_days(pings, f"{output_dir}/pings", days, dialect=daily.GPS_PINGS.dialect)

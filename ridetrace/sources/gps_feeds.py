@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import decimal_number, whole_number
@@ -12,6 +12,7 @@ from ridetrace.functions.times import ISO_TIME, parse_time
 from ridetrace.operators.frames import computed_once
 from ridetrace.operators.groups import Groups
 from ridetrace.schemas import GPS_FEED_LINES, GPS_PINGS
+from ridetrace.session import checkpointed
 
 PING_FIELDS = ("bus_code", "latitude", "longitude", "ping_time", "line_code")
 
@@ -19,6 +20,7 @@ PING_FIELDS = ("bus_code", "latitude", "longitude", "ping_time", "line_code")
 LEFTOVER_MARK = "preprocessed_"
 
 _LINES_PER_SLICE = 100_000
+_MAX_BROADCAST_BLOCKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,28 @@ CANONICAL = Layout(6, (0, 1, 2, 3, 4), id_position=5)
 def read_lines(spark: SparkSession, path: str, layout_name: str) -> DataFrame:
     """Every line of every file under ``path``, numbered from 1 within its file.
 
-    Large files are still read in parallel blocks; the blocks' sizes turn positions into numbers.
+    Large files are read in parallel blocks. A line's number is its place in its block plus the
+    sizes of the blocks before, so the text itself needn't be shuffled.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        F.lit(layout_name).alias("layout"),
-        F.col("value").alias("line_text"),
+    block = ["file_path", "file_block_start"]
+    lines = checkpointed(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            *(f"_metadata.{name}" for name in block),
+            F.monotonically_increasing_id().alias("position"),
+            F.lit(layout_name).alias("layout"),
+            F.col("value").alias("line_text"),
+        )
     )
-    blocks = Groups.all_sliced(["file_path"], F.col("file_block_start"))
-    return blocks.with_row_number(lines, ["position"], "line_no").select(*GPS_FEED_LINES)
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    offsets = checkpointed(
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select(*block, (lines_so_far - F.col("last")).alias("offset"))
+    )
+    if offsets.count() <= _MAX_BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
+    numbered = lines.join(offsets, block).withColumn("line_no", F.expr("position + offset"))
+    return numbered.select(*GPS_FEED_LINES)
 
 
 def dated_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:

@@ -162,6 +162,21 @@ def test_nearest_vertex(spark, dice):
     assert values(snapped, "id", "vertex.id") == expected
 
 
+def test_nearest_vertex_of_a_long_line_that_doubles_back(spark, dice):
+    schema = {"key": "int", "id": "int", "lat": "double", "lon": "double"}
+    way_out = [(math.sin(step / 40) / 50, step / 5000) for step in range(700)]
+    line = [(1, seq, *spot) for seq, spot in enumerate(way_out + way_out[::-1])]
+    spots = [(dice.gauss(0, 0.02), dice.uniform(-0.05, 0.2)) for _ in range(150)] + [(60, 170)]
+    probes = frame(spark, schema, [(1, number, *spot) for number, spot in enumerate(spots)])
+    snapped = with_nearest_vertex(
+        probes, ("lat", "lon"), frame(spark, schema, line), "key", ["id"], ["id"], crowds=None
+    )
+    assert values(snapped, "id", "vertex.id") == [
+        (number, min(line, key=lambda vertex: metres(*spot, *vertex[2:]))[1])
+        for number, spot in enumerate(spots)
+    ]
+
+
 @pytest.mark.parametrize("kind", ["bigint", "double"])
 def test_describe(spark, dice, kind):
     numbers = [dice.randrange(-50, 50) * (1 if kind == "bigint" else 0.37) for _ in range(102)]
