@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins, with checkpoints so that a lost executor costs little."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ridetrace.operators.frames import union_all
 from ridetrace.session import checkpointed
 
+_PASSES_BY_ID = 4
 _PASSES_PER_CHECKPOINT = 5
 
 
@@ -20,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str])
     smallest hash. The graph shrinks by a constant share per pass even along a chain, and a hub's
     neighbours are only ever aggregated, never listed.
     """
-    labels = nodes.select(*by, F.col("node").alias("member"), "node")
+    history = []
     for attempt in count():
         both_ways = edges.where("node != other").selectExpr(
             *by, "stack(2, node, other, other, node) AS (node, other)"
@@ -28,12 +30,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str])
         edges = checkpointed(both_ways.distinct())
         if edges.isEmpty():
             break
-        luckiest = f"min_by(other, xxhash64({attempt}, other))"
-        gives_way = f"xxhash64({attempt}, {luckiest}) < xxhash64({attempt}, node)"
-        target = f"IF({gives_way}, {luckiest}, node)"
-        moves = edges.groupBy("node", *by).agg(F.expr(target).alias("target"))
-        labels = _moved(labels, moves, "node", by)
+        moves = edges.groupBy("node", *by).agg(F.expr(_merge_target(attempt)).alias("target"))
         edges = _moved(_moved(edges, moves, "node", by), moves, "other", by)
+        history.append(moves)
+
+    # Moves are chained from the last and smallest, so that all nodes are only joined once.
+    labels = nodes.select(*by, F.col("node").alias("member"), "node")
+    if history:
+        chained = reduce(lambda later, moves: _moved(moves, later, "target", by), history[::-1])
+        labels = checkpointed(_moved(labels, chained, "node", by))
     components = labels.groupBy("node", *by).agg(
         F.min("member").alias("component"), F.count("*").alias("size")
     )
@@ -42,6 +47,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str])
     )
 
 
+def _merge_target(attempt: int) -> str:
+    """The least of a node and its neighbours: first by id, which collapses stars, then by hash."""
+    if attempt < _PASSES_BY_ID:
+        return "least(node, min(other))"
+    luckiest = f"min_by(other, xxhash64({attempt}, other))"
+    return f"IF(xxhash64({attempt}, {luckiest}) < xxhash64({attempt}, node), {luckiest}, node)"
+
+
 def _moved(rows: DataFrame, moves: DataFrame, end: str, by: Sequence[str]) -> DataFrame:
     joined = rows.join(moves.withColumnRenamed("node", end), [end, *by], "left")
     return joined.withColumn(end, F.coalesce("target", end)).drop("target")
