@@ -59,18 +59,13 @@ def with_arrivals(departures: DataFrame, passed: DataFrame, first_only: bool) ->
     )
 
 
-def rides_for(
-    legs: DataFrame,
-    stop_events: DataFrame,
-    band_s: int | None = None,
-    first_only: bool = False,
-    keep: Sequence[str] = (),
+def departures_for(
+    legs: DataFrame, passed: DataFrame, band_s: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The rides on the links of ``legs``; with a band, only around the hours they are wanted.
+    """The departures on the links of ``legs``; with a band, only around the hours they are wanted.
 
-    Rides are listed once for each value that a link's legs have in the columns ``keep``.
+    A departure is listed once for each value that its link's legs have in the columns ``keep``.
     """
-    passed = passages(stop_events)
     wanted = legs.groupBy(*LINK, *keep).agg(
         F.min("sch_start").alias("first_wanted"), F.max("sch_start").alias("last_wanted")
     )
@@ -78,7 +73,19 @@ def rides_for(
     if band_s is not None:
         hours = shift("first_wanted", -band_s), shift("last_wanted", band_s)
         departures = departures.where(F.col("obs_start").between(*hours))
-    return with_arrivals(departures, passed, first_only).select(*LINK, *RIDE, *keep)
+    return departures.drop("first_wanted", "last_wanted")
+
+
+def rides_for(
+    legs: DataFrame,
+    stop_events: DataFrame,
+    band_s: int | None = None,
+    first_only: bool = False,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The rides that ``legs`` could take: ``departures_for`` them, ``with_arrivals``."""
+    passed = passages(stop_events)
+    return with_arrivals(departures_for(legs, passed, band_s, keep), passed, first_only)
 
 
 def lookup_by(key: Sequence[str], legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:

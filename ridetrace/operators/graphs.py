@@ -56,8 +56,9 @@ def _merge_target(attempt: int) -> str:
 
 
 def _moved(rows: DataFrame, moves: DataFrame, end: str, by: Sequence[str]) -> DataFrame:
-    joined = rows.join(moves.withColumnRenamed("node", end), [end, *by], "left")
-    return joined.withColumn(end, F.coalesce("target", end)).drop("target")
+    renamed = moves.selectExpr(*by, f"node AS {end}", "target AS moved_to")
+    joined = rows.join(renamed, [end, *by], "left")
+    return joined.withColumn(end, F.coalesce("moved_to", end)).drop("moved_to")
 
 
 def hop_counts(memberships: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from ridetrace.functions.codes import is_turnstile
 from ridetrace.functions.geodesic import geodesic_km
 from ridetrace.functions.times import minutes_between, seconds_between
 from ridetrace.matching import journeys
-from ridetrace.matching.rides import passages
+from ridetrace.matching.rides import ARRIVAL, RIDE, departures_for, passages, with_arrivals
 from ridetrace.network.stops import LOCATION, with_feed, with_stop_details
+from ridetrace.operators.frames import union_all
 from ridetrace.operators.groups import first_per_group
 from ridetrace.operators.statistics import describe
 from ridetrace.planning.legs import first_bus_legs, local_legs
-from ridetrace.ridership.taps import first_rides, keyed_taps
+from ridetrace.ridership.taps import keyed_taps, tapped_departures
 from ridetrace.schemas import DESTINATION_LEGS, DESTINATIONS, ITINERARY, REQUEST
 from ridetrace.session import checkpointed
 
@@ -139,14 +140,26 @@ class DestinationInference:
 
     @cached_property
     def _journeys(self) -> DataFrame:
+        """Tapped itineraries on real buses. All their rides are timed by one join with events."""
         legs, passed = local_legs(self.planned_legs), passages(self.stop_events)
-        tapped = first_rides(self.boardings, legs, passed, *_TAP_DETAILS).selectExpr(
-            *ITINERARY,
-            *_TAP_DETAILS,
-            "array(struct(obs_start, obs_end, bus_code, trip_num)) AS rides",
+        tapped = checkpointed(
+            tapped_departures(self.boardings, legs, *_TAP_DETAILS).join(
+                journeys.journeys(legs), ITINERARY
+            )
+        )
+        first = tapped.selectExpr(
+            "request_id", "itinerary_id", *ARRIVAL, "obs_start", "0 AS rides_before"
+        )
+        onward_legs = journeys.wanted_rides(tapped).where("rides_before > 0")
+        onward = departures_for(onward_legs, passed, keep=["rides_before"])
+        offered = checkpointed(with_arrivals(union_all([first, onward]), passed, first_only=True))
+
+        first_rides = offered.where("rides_before = 0").select(
+            *ITINERARY, F.array(F.struct(*RIDE)).alias("rides")
         )
-        started = journeys.in_time(journeys.journeys(legs).drop("rides").join(tapped, ITINERARY))
-        return journeys.take_earliest_rides(started, self.stop_events, band_s=None)
+        planned = tapped.select(*ITINERARY, *_TAP_DETAILS, "steps", "num_bus_legs")
+        started = checkpointed(journeys.in_time(planned.join(first_rides, ITINERARY)))
+        return journeys.take_earliest_rides(started, offered, band_s=None)
 
     @cached_property
     def _measured(self) -> DataFrame:

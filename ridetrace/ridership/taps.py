@@ -56,20 +56,17 @@ def keyed_taps(boardings: DataFrame, *keep: str) -> DataFrame:
     ).distinct()
 
 
-def first_rides(boardings: DataFrame, legs: DataFrame, passed: DataFrame, *keep: str) -> DataFrame:
-    """The itineraries that begin where an on-bus tap was made, with that first ride timed.
-
-    The ride starts at the tap and ends when the tapped bus next reaches the planned stop.
-    """
+def tapped_departures(boardings: DataFrame, legs: DataFrame, *keep: str) -> DataFrame:
+    """Each on-bus tap as the start of the first bus leg of its plans from that route and stop."""
     taps = keyed_taps(boardings.where(~is_turnstile("o_bus_code")), *keep)
-    boarded = taps.join(first_bus_legs(legs), ["request_id", *BOARDING_POINT])
-    return with_arrivals(boarded, passed, first_only=True)
+    return taps.join(first_bus_legs(legs), ["request_id", *BOARDING_POINT])
 
 
 def match_vehicle_taps(boardings: DataFrame, legs: DataFrame, passed: DataFrame) -> DataFrame:
-    """``first_rides`` as a report, which also says whether the bus ran near its schedule."""
+    """Each tapped itinerary's first ride: from the tap until that bus is at the planned stop."""
+    departures = tapped_departures(boardings, legs, "o_gps_time")
     off_schedule_s = F.abs(seconds_between("sch_start", "o_gps_time"))
-    return first_rides(boardings, legs, passed, "o_gps_time").select(
+    return with_arrivals(departures, passed, first_only=True).select(
         "service_date",
         F.col("request_id").alias("boarding_id"),
         "itinerary_id",

@@ -53,8 +53,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_matches_spec(rows: DataFrame, name: str, data_dir: str) -> None:
-    """``rows`` are what the SQL statement called ``name`` gives, which mustn't be nothing."""
+def assert_matches_spec(
+    rows: DataFrame, name: str, data_dir: str, may_be_empty: bool = False
+) -> None:
+    """``rows`` are what the SQL statement called ``name`` gives."""
     expected = run_sql(data_dir, specs.statement(name))
-    assert expected.num_rows
+    assert expected.num_rows or may_be_empty
     assert_same_rows(rows.toArrow(), expected)

@@ -1,4 +1,7 @@
-"""The jobs as users run them: from the command line, one folder to the next."""
+"""The jobs as users run them: from the command line, one folder to the next.
+
+Planner answers and other file contents are made up for the test.
+"""
 
 import csv
 import json
@@ -8,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from ridetrace import catalog, cli, specs
+from ridetrace.planning.leg_store import LegStore
 from ridetrace.plans.progress import FailedDaysError, RestartableRun
 from ridetrace.sources import daily
 from ridetrace.sources.daily import DailyInput, read_daily
@@ -183,6 +187,55 @@ def test_a_stream_is_followed_from_the_command_line(run, assert_stored, spark, o
     assert_stored("live/windows", "stream_fleet_activity")
 
 
+@pytest.mark.parametrize(
+    ("job", "shown", "written"),
+    [
+        ("load-stop-events --events-dir IN/stop_events.parquet", "2019-05-13", ["."]),
+        (
+            "cluster-demand --taps-dir IN/boardings.parquet",
+            "cluster_id",
+            ["routes", "mean_profiles"],
+        ),
+        (
+            "backtest-model --model ride-time --matched-dir IN/matched_legs.parquet"
+            " --first-scored-day 2019-05-12",
+            "timetable_error",
+            ["model", "predictions", "errors"],
+        ),
+        (
+            "follow-terminal-dwells --pings-dir IN/gps_pings.* --network-dir IN",
+            "closest_m",
+            ["stays"],
+        ),
+        ("follow-fare-window --matched-dir IN/matched_legs.*", "late_pct", ["counts"]),
+        (
+            "follow-leg-departures --plans-dir IN/planned_legs.* --events-dir IN/stop_events.*",
+            "delay_s",
+            ["pairs"],
+        ),
+    ],
+)
+def test_jobs_write_their_tables(run, tmp_path, job, shown, written):
+    assert shown in run(f"{job} --output-dir OUT")
+    assert all(files_in(tmp_path / table) for table in written)
+
+
+def test_requests_are_fetched_and_merged_into_the_leg_store(run, spark, tmp_path):
+    answer = {"plan": {"itineraries": [{"legs": [{"mode": "FERRY"}]}]}}
+    requests = "request_id,url\n-1,answer\n"
+    write_files(tmp_path, {"answer": json.dumps(answer), "requests/2019-05-13.csv": requests})
+    run(
+        "fetch-plans --requests-dir OUT/requests --responses-dir OUT/responses"
+        f" --planner-url {tmp_path.as_uri()}"
+    )
+    run(
+        "update-plans --archive-dir IN/planned_legs.parquet --responses-dir OUT/responses"
+        " --store-dir OUT/store"
+    )
+    fetched = LegStore(spark, f"{tmp_path}/store").legs().where("request_id = -1")
+    assert values(fetched, "service_date", "leg_mode") == [(MONDAY, "FERRY")]
+
+
 def test_a_study_goes_on_where_it_stopped(run, assert_stored, tmp_path):
     inputs = (
         "--pings-dir IN/gps_pings.parquet --responses-dir IN/plan_responses.parquet"

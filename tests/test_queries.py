@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from ridetrace import catalog, specs
-from tests.building import AS_AT_SCALE, settings
+from tests.building import AS_AT_SCALE, settings, write_tables
 from tests.comparing import assert_matches_spec
 
 QUERIES = catalog.queries()
@@ -20,12 +20,12 @@ GENERATED_CODE = {
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+def compare_selected(request, spark, data_dir: str, **options) -> dict[str, Future]:
     """Compare the queries that this test run selected, several at a time as each is so small."""
 
     def compare(name: str):
         rows = QUERIES[name](spark, data_dir)
-        assert_matches_spec(rows, name, data_dir)
+        assert_matches_spec(rows, name, data_dir, **options)
         return rows
 
     tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
@@ -46,6 +46,12 @@ def on_odd_rows(request, spark, odd_dir):
         return compare_selected(request, spark, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return compare_selected(request, spark, data_dir, may_be_empty=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(on_sample_data, name, capsys):
     on_sample_data[name].result().explain()
@@ -56,3 +62,8 @@ def test_on_sample_data(on_sample_data, name, capsys):
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_with_crowded_groups(on_odd_rows, name):
     on_odd_rows[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(on_no_rows, name):
+    on_no_rows[name].result()
