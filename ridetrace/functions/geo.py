@@ -37,8 +37,8 @@ def grid_key(lat: ColumnOrName, lon: ColumnOrName, width: int = 6) -> Column:
     """
 
     def leading(coordinate: Column) -> Column:
-        digits = F.rtrim(F.abs(coordinate).cast("decimal(18, 6)").cast("string"), F.lit("0"))
-        text = F.concat(digits, F.when(F.endswith(digits, F.lit(".")), "0").otherwise(""))
+        digits = F.abs(coordinate).cast("decimal(18, 6)").cast("string")
+        text = F.regexp_replace(digits, "0{1,5}$", "")
         return F.concat(F.when(coordinate < 0, "-").otherwise(""), F.rpad(text, width - 1, "*"))
 
     return F.concat(leading(as_column(lat)), leading(as_column(lon)))

@@ -4,18 +4,15 @@ The method iterates until it converges, which no native expression does, so it r
 batches. It is only applied to stops and itineraries, never to pings.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridetrace.functions import ColumnOrName
+from ridetrace.session import ship_with_tasks
 
-# Executors get these few functions with the task and needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The WGS-84 ellipsoid.
 EQUATOR_RADIUS_KM = 6378.137

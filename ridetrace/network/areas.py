@@ -6,21 +6,18 @@ grows with an area's perimeter and not with the number of stops or buses.
 """
 
 import json
-import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.geo import METRES_PER_DEGREE
 from ridetrace.network.reachability import Travel
-from ridetrace.session import checkpointed
+from ridetrace.session import checkpointed, ship_with_tasks
 
-# Executors get these few functions with the task and needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 CELL_M = 100
 

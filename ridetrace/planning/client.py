@@ -1,7 +1,6 @@
 """Sending requests to a trip-planner service from Spark tasks, and storing what it answers."""
 
 import math
-import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -10,17 +9,15 @@ from datetime import datetime, timedelta, timezone
 from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridetrace.planning.legs import UTC_OFFSET_S
 from ridetrace.schemas import PLAN_REQUESTS, PLAN_RESPONSES, REQUEST, ddl
-from ridetrace.session import new_work_folder
+from ridetrace.session import new_work_folder, ship_with_tasks
 from ridetrace.sources.day_tables import DayTable
 
-# Executors get these few functions with the task and needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
 
@@ -39,14 +36,15 @@ def http_get(url: str, timeout_s: float = 60) -> str:
 class Planner:
     """A planner service, and how hard it may be pressed.
 
-    At most ``connections`` requests are open at a time, whatever the size of the cluster. A
-    connection gives up once ``patience`` requests in a row have failed all their ``attempts``.
+    At most ``connections`` requests are open at a time, whatever the size of the cluster. Each
+    connection's answers are stored after about ``requests_per_commit``. It gives up once
+    ``patience`` requests in a row have failed all their ``attempts``.
     """
 
     base_url: str
     get: Callable[[str], str] = http_get
     connections: int = 8
-    requests_per_wave: int = 20_000
+    requests_per_commit: int = 250
     attempts: int = 3
     backoff_s: float = 1.0
     patience: int = 5
@@ -93,7 +91,7 @@ def fetch_plans(requests: DataFrame, responses: DayTable, planner: Planner) -> i
     answered = responses.read().where("latency_s IS NOT NULL")
     wanted = requests.select(*PLAN_REQUESTS).where("url IS NOT NULL").distinct()
     pending = wanted.join(answered, REQUEST, "left_anti")
-    waves = math.ceil(pending.count() / planner.requests_per_wave)
+    waves = math.ceil(pending.count() / (planner.connections * planner.requests_per_commit))
     if not waves:
         return 0
     folder = new_work_folder(spark, "pending-requests")

@@ -15,7 +15,7 @@ from ridetrace.operators.groups import Groups, every_nth, find_crowds, first_per
 from ridetrace.operators.nearest import with_nearest_vertex
 from ridetrace.operators.proximity import within_radius
 from ridetrace.operators.time_joins import AsOfJoin, band_join
-from tests.building import MONDAY, at, frame, values
+from tests.building import MONDAY, at, frame, settings, values
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -75,7 +75,8 @@ def test_sliced_windows_equal_whole_ones(spark, skewed):
 def test_a_crowded_group_is_spread_over_tasks(spark):
     rows = spark.range(400_000).selectExpr("'hot' AS key", "id", "sha1(string(id)) AS padding")
     groups = Groups.measured(rows, ["key"], F.expr("id DIV 1000"))
-    numbered = groups.with_row_number(rows, ["id"], "number").checkpoint()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = groups.with_row_number(rows, ["id"], "number").checkpoint()
     assert numbered.where("number != id + 1").isEmpty()
     assert max(size for _, size in values(numbered.groupBy(F.spark_partition_id()).count())) < 1e5
 

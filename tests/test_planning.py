@@ -100,7 +100,7 @@ def test_fetching_resumes_after_an_outage_without_asking_twice(spark, tmp_path):
             (served / uuid.uuid4().hex).write_text(url)
             return json.dumps({"asked": url})
 
-        return client.Planner("base/", get, connections=2, requests_per_wave=25, backoff_s=0)
+        return client.Planner("base/", get, connections=2, requests_per_commit=12, backoff_s=0)
 
     rows = [(MONDAY, number, f"plan/{number}") for number in range(60)] + [(MONDAY, 60, None)]
     wanted = frame(spark, schemas.PLAN_REQUESTS, rows + rows[:5])
