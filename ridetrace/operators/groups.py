@@ -81,12 +81,13 @@ class Groups:
 
         Each cut that is considered costs one counting job. Usually that is only the first.
         """
-        groups = cls(by)
+        groups, still_crowded = cls(by), F.lit(True)
         for cut in cuts:
             crowds = find_crowds(groups._with_slices(rows), groups._keys)
             if not crowds:
                 break
-            groups = cls(by, [*groups.levels, (crowds.holds_row, cut)])
+            still_crowded = still_crowded & crowds.holds_row
+            groups = cls(by, [*groups.levels, (still_crowded, cut)])
         return groups
 
     @classmethod
