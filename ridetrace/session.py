@@ -1,13 +1,14 @@
 """The Spark session, and the shared folder that holds checkpoints and intermediate tables."""
 
+import os
 import sys
-import tempfile
 import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "RIDETRACE_LOCAL_DIR"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,14 +28,19 @@ def build_session(app_name: str = "ridetrace", settings: dict | None = None) ->
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. That one uses the folder named by the environment
+    variable RIDETRACE_LOCAL_DIR, or else a hidden one in its warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridetrace-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/_checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

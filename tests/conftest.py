@@ -15,8 +15,9 @@ INTERPRETED = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     local = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
