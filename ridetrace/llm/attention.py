@@ -16,8 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from ridetrace.llm.training import named_views, random_vector
 from ridetrace.llm.words import bounds_of, ranges
 
-_SCORE_LIMIT = 30.0
-_TOKENS_PER_BATCH = 2048
+_EXPONENT_LIMIT = 50.0
+_TOKENS_PER_BATCH = 2000
 _PRIOR_COUNT = 0.1
 
 
@@ -43,16 +43,13 @@ class Architecture:
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The shape of each part of the weights."""
+        """The shape of each part of the weights. A layer's last column is its bias."""
         return {
             "embedding": (self.embeddings, self.width),
             "query": (self.width, self.width),
             "distance_bias": (self.context,),
-            "from_token": (self.hidden, self.width),
-            "from_context": (self.hidden, self.width),
-            "hidden_bias": (self.hidden, 1),
-            "output": (self.classes, self.hidden),
-            "output_bias": (self.classes, 1),
+            "hidden": (self.hidden, 2 * self.width + 1),
+            "output": (self.classes, self.hidden + 1),
         }
 
 
@@ -72,9 +69,8 @@ class _Activations(NamedTuple):
     rows: np.ndarray
     seen: np.ndarray
     last: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    inputs: np.ndarray
     hidden: np.ndarray
     logits: np.ndarray
 
@@ -95,112 +91,122 @@ class AttentionModel:
         self._class_of = np.empty(len(counts), np.intp)
         self._class_of[alphabetical] = _even_runs(shares[alphabetical], architecture.classes)
         class_shares = np.bincount(self._class_of, shares, architecture.classes)
-        self._log_share = np.log(shares / class_shares[self._class_of])
+        self._log_share = np.log2(shares / class_shares[self._class_of])
 
         rank, shared = np.argsort(np.argsort(-counts, kind="stable")), architecture.embeddings // 8
         own = architecture.embeddings - shared
         self._row_of = np.where(rank < own, rank, own + rank % shared)
 
         positions = np.arange(architecture.context)
-        self._distance = positions[-architecture.stride :, None] - positions
-        deviation = architecture.width**-0.5
+        self._distance = positions[-architecture.stride :] - positions[:, None]
+        cells = np.arange(architecture.embeddings * architecture.width)
+        self._embedding_cells = cells.reshape(architecture.shapes["embedding"])
         deviations = {"embedding": 0.5, "query": 0.02, "output": 0.05}
-        deviations |= {"from_token": deviation, "from_context": deviation}
+        deviations["hidden"] = architecture.width**-0.5
         self.weights = random_vector(architecture.shapes, deviations, seed).astype(np.float32)
-        self._layers()["output_bias"][:, 0] = np.log(class_shares + 1e-12)
+        self._layers()["output"][:, -1] = np.log2(class_shares + 1e-12)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Windows, np.ndarray]:
         """Windows that predict each token of some texts, and each end, once; and their bounds."""
         context, stride = self.architecture.context, self.architecture.stride
-        lengths = np.diff(bounds)
+        lengths, lead_in = np.diff(bounds), context - stride + 1
         counts = lengths // stride + 1
-        slots = bounds_of(context + counts * stride)
+        slots = bounds_of(lead_in + counts * stride)
         stream = np.full(slots[-1], self.end_id, np.int32)
-        stream[ranges(slots[:-1] + context, lengths)] = ids
+        stream[ranges(slots[:-1] + lead_in, lengths)] = ids
         done = ranges(np.zeros_like(counts), counts) * stride
         spans = sliding_window_view(stream, context + 1)[np.repeat(slots[:-1], counts) + done]
         real = np.arange(stride) <= (np.repeat(lengths, counts) - done)[:, None]
         return Windows(spans[:, :-1], spans[:, -stride:], real), bounds_of(counts)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
-        """The natural log of the probability of each target, and zero where it isn't real."""
-        logits = self._forward(windows, self._layers()).logits
-        targets = windows.targets.ravel()
-        chosen = logits.take(self._class_of.take(targets) * len(targets) + np.arange(len(targets)))
-        in_class = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        """The log2 of the probability of each target, and zero where it isn't real."""
+        logits, targets = self._forward(windows, self._layers()).logits, windows.targets.ravel()
+        chosen = logits.take(self._cells_of(targets))
+        in_class = chosen - np.log2(np.exp2(logits, out=logits).sum(axis=0))
         return (in_class + self._log_share.take(targets)).reshape(windows.real.shape) * windows.real
 
     def gradient(self, windows: Windows) -> np.ndarray:
-        """The gradient by the weights of the mean negative log probability of the real targets."""
-        layers = self._layers()
-        state = self._forward(windows, layers)
-        count, context, width = state.seen.shape
-        targets, real = windows.targets.ravel(), windows.real.ravel().astype(np.float32)
+        """The gradient by the weights of the mean bits that the real targets cost."""
+        layers, width, stride = self._layers(), self.architecture.width, self.architecture.stride
+        state, real = self._forward(windows, layers), windows.real.ravel().astype(np.float32)
         real /= real.sum()
-        ones = np.ones((len(targets), 1), np.float32)
-
-        by_logit = np.exp(state.logits, out=state.logits)
+        by_logit = np.exp2(state.logits, out=state.logits)
         by_logit *= real / by_logit.sum(axis=0)
-        by_logit.ravel()[self._class_of.take(targets) * len(real) + np.arange(len(real))] -= real
-        by_hidden = layers["output"].T @ by_logit
-        by_hidden *= state.hidden > 0
-        by_context = (by_hidden.T @ layers["from_context"]).reshape(count, -1, width)
+        by_logit.ravel()[self._cells_of(windows.targets.ravel())] -= real
+        by_hidden = layers["output"][:, :-1].T @ by_logit
+        by_hidden *= state.hidden[:-1] > 0
+        by_last, by_context = np.split(layers["hidden"][:, :-1].T @ by_hidden, 2)
 
-        by_score = by_context @ state.seen.transpose(0, 2, 1)
+        by_score = self._per_window(state.seen, by_context)
+        by_score -= np.einsum("ij,ij->j", by_score, state.attention)
         by_score *= state.attention
-        by_score -= state.attention * _row_totals(by_score)
-        by_query = (by_score @ state.seen).reshape(-1, width)
-        by_last = by_hidden.T @ layers["from_token"] + by_query @ layers["query"].T
-        by_seen = state.attention.transpose(0, 2, 1) @ by_context
-        by_seen += by_score.transpose(0, 2, 1) @ state.queries
-        by_seen[:, -self.architecture.stride :] += by_last.reshape(count, -1, width)
-
-        cells = np.arange(layers["embedding"].size).reshape(-1, width)
-        by_embedding = np.zeros(cells.size, np.float32)
-        np.add.at(by_embedding, cells.take(state.rows, axis=0).ravel(), by_seen.ravel())
-        distances = np.maximum(self._distance, 0).ravel()
+        # Attention is a softmax in base 2, whose derivative has this factor.
+        by_score *= np.float32(np.log(2))
+        by_query = self._per_window(state.seen.transpose(0, 2, 1), by_score)
+        by_last += layers["query"].T @ by_query
+        by_seen = self._split(state.attention) @ by_context.T.copy().reshape(-1, stride, width)
+        queries = state.last @ layers["query"].T
+        by_seen += self._split(by_score) @ queries.reshape(-1, stride, width)
+        by_seen[:, -stride:] += by_last.T.copy().reshape(-1, stride, width)
+
+        by_embedding = np.zeros(self._embedding_cells.size, np.float32)
+        np.add.at(by_embedding, self._embedding_cells.take(state.rows, 0).ravel(), by_seen.ravel())
+        by_place = np.einsum("cws->cs", by_score.reshape(len(by_score), -1, stride))
         parts = {
             "embedding": by_embedding,
-            "query": state.last.T @ by_query,
-            "distance_bias": np.bincount(distances, by_score.sum(axis=0).ravel(), context),
-            "from_token": by_hidden @ state.last,
-            "from_context": by_hidden @ state.context,
-            "hidden_bias": by_hidden @ ones,
+            "query": by_query @ state.last,
+            "distance_bias": np.bincount(np.maximum(self._distance, 0).ravel(), by_place.ravel()),
+            "hidden": by_hidden @ state.inputs.T,
             "output": by_logit @ state.hidden.T,
-            "output_bias": by_logit @ ones,
         }
         return np.concatenate([parts[name].ravel() for name in layers], dtype=np.float32)
 
     def _layers(self) -> dict[str, np.ndarray]:
         return named_views(self.weights, self.architecture.shapes)
 
+    def _cells_of(self, targets: np.ndarray) -> np.ndarray:
+        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
+
     def _forward(self, windows: Windows, layers: dict[str, np.ndarray]) -> _Activations:
-        # With one head, the key and value matrices fold into the query matrix and the hidden layer.
-        rows, stride = self._row_of.take(windows.inputs), self.architecture.stride
+        """Each scored token is a column of the activations, which gives numpy long rows to work on.
+
+        With one head, the key and value matrices fold into the query matrix and the hidden layer.
+        """
+        rows, width = self._row_of.take(windows.inputs), self.architecture.width
         seen = layers["embedding"].take(rows, axis=0)
-        last = seen[:, -stride:].reshape(-1, self.architecture.width)
-        queries = (last @ layers["query"]).reshape(len(seen), stride, -1)
-        attention = queries @ seen.transpose(0, 2, 1)
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.exp(layers["distance_bias"])[self._distance] * (self._distance >= 0)
-        attention /= _row_totals(attention)
-        context = (attention @ seen).reshape(last.shape)
-
-        # From here on a token is a column, which gives numpy long rows to work along.
-        hidden = layers["from_token"] @ last.T
-        hidden += layers["from_context"] @ context.T
-        hidden += layers["hidden_bias"]
-        hidden *= hidden > 0
-        logits = layers["output"] @ hidden
-        logits += layers["output_bias"]
-        logits.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=logits)
-        return _Activations(rows, seen, last, queries, attention, context, hidden, logits)
-
-
-def _row_totals(values: np.ndarray) -> np.ndarray:
-    """The sum along the last axis, repeated along it. For short rows a product is the quickest."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones((size, size), values.dtype)).reshape(values.shape)
+        last = seen[:, -self.architecture.stride :].reshape(-1, width)
+        attention = _bounded(self._per_window(seen, layers["query"] @ last.T))
+        np.exp2(attention, out=attention)
+        causal_bias = np.exp2(layers["distance_bias"])[self._distance] * (self._distance >= 0)
+        attention *= np.tile(causal_bias, len(seen))
+        attention *= 1 / attention.sum(axis=0)
+
+        inputs = np.empty((2 * width + 1, len(last)), last.dtype)
+        hidden = np.empty((self.architecture.hidden + 1, len(last)), last.dtype)
+        inputs[:width], inputs[-1], hidden[-1] = last.T, 1, 1
+        inputs[width:-1] = self._per_window(seen.transpose(0, 2, 1), attention)
+        np.matmul(layers["hidden"], inputs, out=hidden[:-1])
+        np.maximum(hidden, np.zeros(len(last), last.dtype), out=hidden)
+        logits = _bounded(layers["output"] @ hidden)
+        return _Activations(rows, seen, last, attention, inputs, hidden, logits)
+
+    def _split(self, columns: np.ndarray) -> np.ndarray:
+        """A view of the columns of each window."""
+        return columns.reshape(len(columns), -1, self.architecture.stride).transpose(1, 0, 2)
+
+    def _per_window(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Each window's matrix times its own columns."""
+        product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(matrices, self._split(columns), out=self._split(product))
+        return product
+
+
+def _bounded(exponents: np.ndarray) -> np.ndarray:
+    """Keep powers of two finite and positive. Looking costs less than clipping, which is rare."""
+    if max(exponents.max(), -exponents.min()) > _EXPONENT_LIMIT:
+        exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
+    return exponents
 
 
 def _even_runs(shares: np.ndarray, runs: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from copy import copy
 from functools import partial
-from math import ceil, log
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from ridetrace.llm.tasks import batched_column, slices, sum_over_partitions
 from ridetrace.llm.training import Adam
 from ridetrace.llm.words import byte_strings, flat_bytes
 
-# Per round, the part of the training texts that has been seen by its end, and the learning rate.
-_ROUNDS = ((1 / 32, 0.02), (1 / 4, 0.015), (1.0, 0.008))
+# Per phase, the part of the training texts that has been seen by its end, and the learning rate.
+_PHASES = ((1 / 32, 0.02), (1 / 4, 0.015), (1.0, 0.008))
 _HELD_OUT = -1
 _TOKENS_PER_REPLICA = 2_000_000
 
@@ -34,7 +34,7 @@ def score_texts(
     """Replace ``text`` by ``n_subwords`` and ``score``, the log10 probability of the whole text.
 
     The model learns in one pass over every token of the rows for which ``learn_from`` is true, by
-    default all. It does so in rounds of growing size: each task trains a copy on its own texts, and
+    default all. It does so in phases of growing size: each task trains a copy on its own texts, and
     the copies are averaged. Scores therefore depend a little on how the input is partitioned.
 
     Overlapping windows then score each subword once, and the end of the text as one more. A null or
@@ -49,16 +49,16 @@ def score_texts(
         return byte_strings(ids.astype(id_type), bounds * id_type.itemsize).cast(pa.binary())
 
     luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**20)) / 2**20
-    round_number = sum((luck >= seen).cast("int") for seen, _ in _ROUNDS)
+    phase = sum((luck >= seen).cast("int") for seen, _ in _PHASES)
     if learn_from is not None:
-        round_number = F.when(learn_from, round_number).otherwise(_HELD_OUT)
+        phase = F.when(learn_from, phase).otherwise(_HELD_OUT)
     encoded = docs.select(
         F.struct("*").dropFields("text").alias("row"),
         batched_column(pack_ids, "binary", valid_text()).alias("ids"),
-        round_number.alias("round"),
+        phase.alias("phase"),
     )
     subwords = (F.length("ids") / id_type.itemsize).cast("bigint") + 1
-    encoded = stored(encoded.withColumn("subwords", subwords), "subwords", ["round"])
+    encoded = stored(encoded.withColumn("subwords", subwords), "subwords", ["phase"])
     model = _train(encoded, tokenizer, id_type, architecture, seed)
 
     def score_ids(packed: pa.Array) -> pa.Array:
@@ -75,7 +75,7 @@ def text_scores(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray) -> n
     for start in range(0, len(sums), model.batch_windows):
         batch = slice(start, start + model.batch_windows)
         sums[batch] = model.log_probabilities(windows.take(batch)).sum(axis=1)
-    return np.add.reduceat(sums, window_bounds[:-1]) / log(10)
+    return np.add.reduceat(sums, window_bounds[:-1]) * log10(2)
 
 
 def _unpack(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -96,20 +96,22 @@ def _train(
     architecture: Architecture,
     seed: int,
 ) -> AttentionModel:
-    training, size = encoded.where(F.col("round") != _HELD_OUT), tokenizer.size
+    training, size = encoded.where(F.col("phase") != _HELD_OUT), tokenizer.size
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        texts = _texts(batches, id_type)
-        return sum(np.append(np.bincount(ids, minlength=size), len(ends) - 1) for ids, ends in texts)
+        return sum(
+            np.append(np.bincount(ids, minlength=size), len(bounds) - 1)
+            for ids, bounds in _texts(batches, id_type)
+        )
 
     counts = sum_over_partitions(training.select("ids"), count_ids, size + 1)
     alphabetical = np.append(size, pc.sort_indices(tokenizer.tokens[:size]).cast(pa.int64()))
     model = AttentionModel(architecture, counts, alphabetical, seed)
-    for number, tokens in sorted(training.groupBy("round").sum("subwords").collect()):
+    for number, tokens in sorted(training.groupBy("phase").sum("subwords").collect()):
         # An average of copies that have each seen little would learn little.
         replicas = ceil(tokens / _TOKENS_PER_REPLICA)
-        texts = encoded.where(F.col("round") == number).select("ids").coalesce(replicas)
-        improve = partial(_weighted_change, model, id_type, _ROUNDS[number][1], seed)
+        texts = encoded.where(F.col("phase") == number).select("ids").coalesce(replicas)
+        improve = partial(_weighted_change, model, id_type, _PHASES[number][1], seed)
         change = sum_over_partitions(texts, improve, len(model.weights)) / tokens
         model.weights = model.weights + change.astype(np.float32)
     return model

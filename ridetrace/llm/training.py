@@ -27,15 +27,22 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, momentum: float = 0.9, memory: float = 0.99):
         self._weights, self._momentum, self._memory = weights, momentum, memory
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
         self._steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Move the weights against ``gradient``."""
         self._steps += 1
-        # Without this, the averages of unused weights decay into subnormal numbers, which are slow.
-        gradient = gradient + 1e-15
-        self._mean += (1 - self._momentum) * (gradient - self._mean)
-        self._square += (1 - self._memory) * (gradient * gradient - self._square)
-        rate *= (1 - self._memory**self._steps) ** 0.5 / (1 - self._momentum**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        # Without this, the sums of unused weights decay into subnormal numbers, which are slow.
+        work = gradient + 1e-15
+        self._sum *= self._momentum
+        self._sum += work
+        self._squares *= self._memory
+        self._squares += np.square(work, out=work)
+        np.sqrt(self._squares, out=work)
+        work += 1e-7
+        work *= self._total_weight(self._momentum) / self._total_weight(self._memory) ** 0.5 / rate
+        self._weights -= np.divide(self._sum, work, out=work)
+
+    def _total_weight(self, decay: float) -> float:
+        return (1 - decay**self._steps) / (1 - decay)
