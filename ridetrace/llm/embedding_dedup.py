@@ -4,6 +4,9 @@ On unit vectors, a least cosine is a greatest distance. Each vector lives in the
 pivot. By the triangle inequality it can only have a partner in another cell if it lies within that
 distance of their boundary, and only then is it copied there. Cells then join independently. A cell
 hands on counts and a spanning forest, never its pairs.
+
+The vectors within half the distance of a pivot are its *core*. By the same inequality they are all
+linked, so a crowd of near copies is counted without being compared.
 """
 
 from collections.abc import Iterator
@@ -22,6 +25,7 @@ from ridetrace.llm.vectors import as_matrix, by_length, usable_vectors
 
 _BLOCK_ROWS = 256
 _ROUNDING = 1e-6
+_SAMPLE_PER_PIVOT = 8
 
 
 def link_near_duplicates(
@@ -36,8 +40,9 @@ def link_near_duplicates(
     Two vectors are linked if their cosine in double precision is at least ``min_cosine`` and they
     agree in the column ``within``, if given. A component is named by, and keeps, its smallest id.
 
-    Equal vectors are joined as one. Pivots are a sample of at most ``max_pivots`` vectors, and a
-    cell above ``cell_rows`` is split into shards that visit each other. Neither changes a result.
+    Equal vectors are joined as one. Up to ``max_pivots`` pivots come from a sample of eight vectors
+    apiece, and a cell above ``cell_rows`` is split into shards that visit each other. Neither
+    changes a result.
 
     A row that ``usable_vectors`` leaves out links with nothing and is kept, and vectors of
     different length never link. Rows that repeat an id share its result. Other columns are ignored.
@@ -53,9 +58,7 @@ def link_near_duplicates(
     )
     points = stored(points, "distinct-vectors")
 
-    placed = _placed_in_cells(points, sqrt(2 - 2 * min_cosine), cell_rows, max_pivots)
-    joined = visit_cells(placed, partial(_join_cell, min_cosine), "id bigint, to bigint, links bigint")
-    joined = stored(joined, "forest")
+    joined = stored(_joined(points, min_cosine, cell_rows, max_pivots), "forest")
     forest = joined.where("id != to").selectExpr("struct(id) AS node", "struct(to AS id) AS other")
     roots = components(forest).selectExpr("node.id", "root.id AS root")
     links = joined.groupBy("id").agg(F.sum("links").alias("links"))
@@ -63,7 +66,8 @@ def link_near_duplicates(
     results = points.join(links.join(roots, "id"), "id", "left").selectExpr(
         "content", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, id) AS root"
     )
-    linked = look_up(vectors.select("vec_id", "content"), results.where("n_links > 0"), "content", "vec_id")
+    members = vectors.select("vec_id", "content")
+    linked = look_up(members, results.where("n_links > 0"), "content", spread_by="vec_id")
     rows = embeddings.select(F.col("vec_id").cast("bigint")).join(linked, "vec_id", "left")
     return rows.selectExpr(
         "vec_id",
@@ -73,32 +77,42 @@ def link_near_duplicates(
     )
 
 
-def _placed_in_cells(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Each point as a resident of its own shard, and as a visitor of the earlier ones in reach."""
+def _joined(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """Rows of a point's ``id``, one that it is connected ``to``, and a part of its ``links``."""
+    radius = sqrt(2 - 2 * min_cosine)
     wanted = F.least(F.ceil(F.count("*") * 2 / cell_rows), F.lit(max_pivots))
     spaces = points.groupBy("space").agg(wanted.alias("pivots"))
     most = spaces.agg(F.max("pivots")).first()[0] or 0
-    pivots = points.orderBy("content").limit(most).select("vector").toArrow()[0].combine_chunks()
+    sample = points.orderBy("content").limit(_SAMPLE_PER_PIVOT * most).select("vector").toArrow()
+    reach = partial(_cells_in_reach, _pivots(sample[0].combine_chunks(), most, radius), radius)
 
-    reach = partial(_cells_in_reach, pivots, radius)
     reaching = look_up(points.drop("content"), spaces, "space", spread_by="id")
     reaching = reaching.withColumn("cells", batched_column(reach, "array<int>", "vector", "pivots"))
-    visits = stored(reaching, "cells").select("*", F.explode("cells").alias("pivot"))
-    at_home = F.col("pivot") == F.element_at("cells", -1)
-    visits = visits.withColumns({"cell": F.struct("space.*", "pivot"), "at_home": at_home})
-    visits = visits.select("cell", "at_home", "id", "copies", "vector")
-
-    shards = F.ceil(F.count("*") / cell_rows).alias("shards")
-    visits = look_up(visits, visits.where("at_home").groupBy("cell").agg(shards), "cell", "id")
-    last = F.when(F.col("at_home"), F.pmod(F.xxhash64("id"), F.col("shards")))
-    shard = F.explode(F.sequence(F.lit(0), last.otherwise(F.col("shards") - 1)))
-    return visits.withColumn("shard", shard).select(
+    visits = stored(reaching, "cells").withColumn("number", F.explode("cells")).select(
+        F.struct("space.*", "number").alias("cell"),
+        F.expr("number = element_at(cells, -1) AS at_home"),
+        F.expr("number % 2 = 0 AS is_core"),
+        *("id", "copies", "vector"),
+    )
+    cells = visits.where("at_home").groupBy("cell").agg(
+        F.ceil(F.count("*") / cell_rows).alias("shards"),
+        F.min("id").alias("first_id"),
+        F.sum("copies").alias("all_copies"),
+    )
+    visits = look_up(visits, cells, "cell", spread_by="id")
+    in_cores = visits.where("at_home AND is_core AND all_copies > copies")
+    in_cores = in_cores.selectExpr("id", "first_id AS to", "all_copies - copies AS links")
+
+    own = F.when(F.col("at_home"), F.pmod(F.xxhash64("id"), F.col("shards")))
+    first = F.coalesce(F.when(F.col("is_core"), own), F.lit(0))
+    shard = F.explode(F.sequence(first, F.coalesce(own, F.col("shards") - 1)))
+    sharded = visits.withColumn("shard", shard).select(
         F.struct("cell.*", "shard").alias("cell"),
-        (~F.col("shard").eqNullSafe(last)).alias("visitor"),
-        "id",
-        "copies",
-        "vector",
+        (~F.col("shard").eqNullSafe(own)).alias("visitor"),
+        *("is_core", "id", "copies", "vector"),
     )
+    ddl = "id bigint, to bigint, links bigint"
+    return visit_cells(sharded, partial(_join_cell, min_cosine), ddl).union(in_cores)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -106,26 +120,43 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _cells_in_reach(pivots: pa.Array, radius: float, vectors: pa.Array, used: pa.Array) -> pa.Array:
-    """Per vector, the earlier cells that may hold a partner, then its own, among ``used`` pivots."""
+def _pivots(sample: pa.Array, most: int, radius: float) -> list[np.ndarray]:
+    """The means of neighbourhoods in ``sample``, the fullest first, so a crowd gets one pivot."""
+    found = []
+    for _, matrix in by_length(sample):
+        units, left = _unit(matrix), np.ones(len(matrix), bool)
+        while left.any() and len(found) < most:
+            near = left & (_squared_distances(units, units[[left.argmax()]])[:, 0] <= radius**2)
+            near[left.argmax()] = True
+            found.append((near.sum(), units[near].mean(axis=0)))
+            left &= ~near
+    return [centre for _, centre in sorted(found, key=lambda pivot: -pivot[0])]
+
+
+def _cells_in_reach(
+    pivots: list[np.ndarray], radius: float, vectors: pa.Array, used: pa.Array
+) -> pa.Array:
+    """Per vector, the earlier cells that may hold a partner, and then its own.
+
+    Only the first ``used`` pivots count. Pivot p has the core 2p and, around it, the cell 2p + 1.
+    """
     cells: list = [None] * len(vectors)
     for numbers, matrix in by_length(vectors):
-        # Any point will do as a pivot, so one of another length is cut or padded.
-        centres = np.zeros((len(pivots), matrix.shape[1]))
-        for rows, own in by_length(pivots):
-            centres[rows, : own.shape[1]] = _unit(own)[:, : matrix.shape[1]]
-        order = np.arange(len(centres))
+        # Any point will do as a pivot, so one of another length is cut or repeated.
+        centres = np.array([np.resize(pivot, matrix.shape[1]) for pivot in pivots])
         for start in range(0, len(numbers), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
             squares = _squared_distances(_unit(matrix[block]), centres)
-            squares[order >= used.to_numpy()[numbers[block], None]] = np.inf
+            squares[np.arange(len(centres)) >= used.to_numpy()[numbers[block], None]] = np.inf
             homes, to_home = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
             near = np.sqrt(squares) - np.sqrt(to_home) <= 2 * radius + _ROUNDING
             # In Euclidean space the boundary is a plane, and its distance is known exactly.
             apart = np.sqrt(_squared_distances(centres[homes], centres))
             near &= squares - to_home <= 2 * radius * apart + _ROUNDING
-            for number, reached in zip(numbers[block], near & (order <= homes[:, None])):
-                cells[number] = np.flatnonzero(reached).astype(np.int32)
+            near = np.stack([near & (np.sqrt(squares) <= 1.5 * radius + _ROUNDING), near], axis=2)
+            own = 2 * homes + (np.sqrt(to_home[:, 0]) > radius / 2 - _ROUNDING)
+            for number, reached, home in zip(numbers[block], near, own.tolist()):
+                cells[number] = [*np.flatnonzero(reached.ravel()[:home]).tolist(), home]
     return pa.array(cells, pa.list_(pa.int32()))
 
 
@@ -141,7 +172,8 @@ def _join_cell(
     ids, copies = residents["id"].to_numpy(), residents["copies"].to_numpy()
     units = _unit(as_matrix(residents["vector"]))
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for start in range(0, len(ids), _BLOCK_ROWS):
+    to_compare = 0 if residents["is_core"][0].as_py() else len(ids)
+    for start in range(0, to_compare, _BLOCK_ROWS):
         end = start + _BLOCK_ROWS
         linked = np.tril(units[start:end] @ units[:end].T >= min_cosine, start - 1)
         links[start:end] += linked @ copies[:end]
