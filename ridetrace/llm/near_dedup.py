@@ -127,18 +127,23 @@ def _align(similarity: Similarity, nodes: pa.Array, others: pa.Array, *texts: pa
 def _screened_pairs(
     members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share a bucket but no class yet, and that the bound doesn't rule out."""
+    """The pairs that share a bucket but no class yet, and that the bound doesn't rule out.
+
+    A bucket's largest class only visits the tiles of the others, so its own size is never squared.
+    """
     group = F.xxhash64(F.coalesce("root", "node")).alias("group")
     members = stored(members.join(roots, "node", "left").select("bucket", "node", group), "groups")
-    buckets = members.groupBy("bucket").agg(
-        (F.min("group") < F.max("group")).alias("divided"),
-        F.ceil(F.count("*") / similarity.tile_rows).alias("tiles"),
+    sizes = members.groupBy("bucket", "group").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / similarity.tile_rows).alias("tiles"),
     )
-    members = look_up(members, buckets.where("divided"), "bucket", spread_by="node")
+    members = look_up(members, buckets.where("tiles > 0"), "bucket", spread_by="node")
     ddl = f"node {KEY}, length bigint, parity binary"
     members = members.join(map_slices(texts, partial(_outline, similarity), ddl), "node")
-    own_tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    tiled = members.withColumn("tile", F.explode(F.sequence(F.lit(0), own_tile))).select(
+    own_tile = F.expr("IF(group = largest, tiles, pmod(xxhash64(node), tiles))")
+    tile = F.explode(F.sequence(F.lit(0), F.least(own_tile, F.col("tiles") - 1)))
+    tiled = members.withColumn("tile", tile).select(
         F.struct("bucket", "tile").alias("cell"),
         (F.col("tile") != own_tile).alias("visitor"),
         *("node", "group", "length", "parity"),
