@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.llm.components import components, least_connected
-from ridetrace.llm.frames import look_up, stored
+from ridetrace.llm.frames import look_up, stored, stores_only_its_result
 from ridetrace.llm.tasks import Columns, batched_column, visit_cells
 from ridetrace.llm.vectors import as_matrix, by_length, usable_vectors
 
@@ -28,6 +28,7 @@ _ROUNDING = 1e-6
 _SAMPLE_PER_PIVOT = 8
 
 
+@stores_only_its_result
 def link_near_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.98,

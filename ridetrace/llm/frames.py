@@ -1,22 +1,32 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on executors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetrace.session import new_work_folder
+from ridetrace.session import new_work_folder, shared_folder
+from ridetrace.sources.storage import Location
 
 NO_ID = 2**63 - 1
 
 _HOT_KEYS_PER_PARTITION = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_interim_folders: ContextVar[ExitStack | None] = ContextVar("interim_folders", default=None)
+
 
 def stored(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and free the shuffles behind it."""
     spark = rows.sparkSession
-    folder = new_work_folder(spark, purpose)
+    if interim := _interim_folders.get():
+        staging = Location(spark, shared_folder(spark)).staging_folder()
+        folder = str(interim.enter_context(staging) / purpose)
+    else:
+        folder = new_work_folder(spark, purpose)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -26,6 +36,22 @@ def stored(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: store what ``step`` returns, then remove the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        with ExitStack() as interim:
+            outer = _interim_folders.set(interim)
+            try:
+                result = step(*arguments, **options)
+            finally:
+                _interim_folders.reset(outer)
+            return stored(result, step.__name__.strip("_"))
+
+    return run
+
+
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart, even if ids repeat or are null. Keys sort by ``id``."""
     number, text = docs["doc_id"].cast("bigint"), docs["text"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.llm.attention import Architecture, AttentionModel
 from ridetrace.llm.bpe import Tokenizer, valid_text
-from ridetrace.llm.frames import stored, unpacked
+from ridetrace.llm.frames import stored, stores_only_its_result, unpacked
 from ridetrace.llm.tasks import batched_column, slices, sum_over_partitions
 from ridetrace.llm.training import Adam
 from ridetrace.llm.words import byte_strings, flat_bytes
@@ -24,6 +24,7 @@ _HELD_OUT = -1
 _TOKENS_PER_REPLICA = 2_000_000
 
 
+@stores_only_its_result
 def score_texts(
     docs: DataFrame,
     tokenizer: Tokenizer,

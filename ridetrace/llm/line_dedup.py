@@ -1,6 +1,6 @@
 """Removes blocks of lines that repeat anywhere in a corpus, by content-defined chunking."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import join_findings, keyed_texts, stored, unpacked, with_repeated_key
+from ridetrace.llm.frames import (
+    join_findings,
+    keyed_texts,
+    stored,
+    stores_only_its_result,
+    unpacked,
+    with_repeated_key,
+)
 from ridetrace.llm.tasks import DOC, Columns, batched_column, map_slices
 from ridetrace.llm.words import RollingHash, Words, flat_bytes, span_hashes
 
@@ -36,8 +43,20 @@ def remove_repeated_chunks(
     """
     if window < 1 or radius < 1 or max_lines < _MIN_CHUNK_LINES:
         raise ValueError("window and radius must be positive, and max_lines at least 2")
-    texts = keyed_texts(docs)
     cut = partial(_chunks, window, radius, max_lines)
+    rows = join_findings(docs, _later_copies(keyed_texts(docs), cut))
+    text = F.col("row.text")
+    touched = F.when(F.col("spans").isNotNull(), text.cast("binary"))
+    shortened = batched_column(_without_spans, "binary", touched, "spans").cast("string")
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["lines"])
+    return unpacked(
+        rows, text=F.coalesce(shortened, text), n_removed_lines=F.coalesce(removed, F.lit(0))
+    )
+
+
+@stores_only_its_result
+def _later_copies(texts: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
+    """Per ``doc`` that has any, the ``spans`` of the chunks that an earlier place has too."""
     chunks = stored(map_slices(texts, cut, f"{_PLACE}, hash bigint"), "chunks")
     spans = F.collect_set(F.struct("first", "lines")).alias("spans")
     suspects = with_repeated_key(chunks, "hash").groupBy("doc").agg(spans)
@@ -47,15 +66,7 @@ def remove_repeated_chunks(
     place = F.struct("doc", "first", "lines")
     originals = quotes.groupBy("bytes").agg(F.min(place).alias("place")).select("place.*")
     copies = quotes.drop("bytes").join(originals, originals.columns, "left_anti")
-
-    rows = join_findings(docs, stored(copies.groupBy("doc").agg(spans), "removals"))
-    text = F.col("row.text")
-    touched = F.when(F.col("spans").isNotNull(), text.cast("binary"))
-    shortened = batched_column(_without_spans, "binary", touched, "spans").cast("string")
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["lines"])
-    return unpacked(
-        rows, text=F.coalesce(shortened, text), n_removed_lines=F.coalesce(removed, F.lit(0))
-    )
+    return copies.groupBy("doc").agg(spans)
 
 
 def chunk_starts(

@@ -5,7 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import join_findings, look_up, stored, unpacked, with_running_total
+from ridetrace.llm.frames import (
+    join_findings,
+    look_up,
+    stored,
+    stores_only_its_result,
+    unpacked,
+    with_running_total,
+)
 from ridetrace.llm.words import WORD_PATTERN
 
 # Takes one row per ``source`` and adds its ``weight``.
@@ -87,6 +94,7 @@ def _identity() -> Column:
     return F.struct("doc_id", "source", F.hash("text").alias("version"))
 
 
+@stores_only_its_result
 def _draws(
     docs: DataFrame, weighting: Weighting, budget: float, max_repeats: float, seed: int
 ) -> DataFrame:
@@ -116,7 +124,8 @@ def _draws(
     summed = with_running_total(lined_up, "expected", ["origin"], ["words", "luck", "doc"], "draws")
     reached = F.col("running_total").cast("decimal(32, 12)") + F.col("offset")
     crossed = F.floor(reached) - F.floor(reached - F.col("expected"))
-    return summed.withColumn("copies", crossed.cast("int"))
+    copies = crossed.cast("int").alias("copies")
+    return summed.select("doc", "rows", "size", "source_size", "target", copies)
 
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:

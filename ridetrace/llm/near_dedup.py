@@ -23,6 +23,7 @@ from ridetrace.llm.frames import (
     keyed_texts,
     look_up,
     stored,
+    stores_only_its_result,
     unpacked,
     with_repeated_key,
 )
@@ -73,10 +74,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, unchanged, for each of its ``near_duplicate_classes``."""
-    losers = stored(_roots(docs, similarity).where("doc != root").distinct(), "near-duplicates")
+    losers = _roots(docs, similarity).where("doc != root").distinct()
     return unpacked(join_findings(docs, losers).where("root IS NULL").dropDuplicates(["doc"]))
 
 
+@stores_only_its_result
 def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts, ddl = keyed_texts(docs), f"{DOC}, wording binary, buckets array<bigint>"
     sketches = stored(map_slices(texts, partial(_sketch, similarity), ddl), "sketches")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import look_up, stored
+from ridetrace.llm.frames import look_up, stored, stores_only_its_result
 from ridetrace.llm.kd_tree import KDTree, depth_for
 from ridetrace.llm.tasks import Columns, batched_column, rows_as_lists, visit_cells
 from ridetrace.llm.vectors import as_matrix, by_length, usable_vectors
@@ -31,6 +31,7 @@ _ROUNDING = 1e-9
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
+@stores_only_its_result
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,

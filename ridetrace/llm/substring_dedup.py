@@ -22,6 +22,7 @@ from ridetrace.llm.frames import (
     keyed_texts,
     look_up,
     stored,
+    stores_only_its_result,
     unpacked,
     with_repeated_key,
 )
@@ -72,6 +73,7 @@ def remove_repeated_passages(
     )
 
 
+@stores_only_its_result
 def _repeated_spans(texts: DataFrame, window: int, crowded_passages: int) -> DataFrame:
     """Per ``doc`` that has any, the ``spans`` of words that repeat. They may overlap."""
     ddl = f"{DOC}, start int, windows int, anchor bigint, variant tinyint"
@@ -96,7 +98,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowded_passages: int) -> Dat
     found = look_up(passages.select("doc", "start", "passage"), matches, "passage", spread_by="doc")
     found = found.select("doc", F.col("start").alias("offset"), F.inline("matches"))
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
-    return stored(found.groupBy("doc").agg(F.collect_list(span).alias("spans")), "spans")
+    return found.groupBy("doc").agg(F.collect_list(span).alias("spans"))
 
 
 def _passage_places(window: int, docs: pa.Array, texts: pa.Array) -> Columns:

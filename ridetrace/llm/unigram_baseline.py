@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import keyed_texts, stored
+from ridetrace.llm.frames import keyed_texts, stored, stores_only_its_result
 from ridetrace.llm.tasks import DOC, Columns, lists, map_partitions, slices
 from ridetrace.llm.words import Words, lower_case
 
 
+@stores_only_its_result
 def unigram_scores(
     docs: DataFrame, learn_from: Column | None = None, common_words: int = 1 << 19
 ) -> DataFrame:
