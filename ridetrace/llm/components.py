@@ -1,9 +1,9 @@
-"""Connected components by union-find within partitions (after Kim, Han and Park, 2022).
+"""Connected components by union-find within partitions.
 
 Nodes are dealt to parts by hash, and a part sees the links that touch its nodes. It rewires each
 group that it finds into a two-level star: a node points to the least node of its own part, and that
 one to the least of all. No node so gathers more links than one part holds, however large its
-component, and long chains take a number of rounds that grows with their logarithm.
+component. Passes are repeated until one changes nothing.
 """
 
 from collections.abc import Iterator

@@ -28,7 +28,6 @@ _LEAF_SIZE = 128
 _QUERY_BLOCK = 128
 _SAMPLE_PER_REGION = 64
 _ROUNDING = 1e-9
-_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @stores_only_its_result
@@ -90,7 +89,8 @@ def nearest_neighbours(
             visitors.withColumn("visitor", F.lit(True)), allowMissingColumns=True
         )
         cell = F.struct("region.*", "shard").alias("cell")
-        return visit_cells(rows.select(cell, "visitor", "vec_id", "vector", "radius"), search, _FOUND)
+        rows = rows.select(cell, "visitor", "vec_id", "vector", "radius")
+        return visit_cells(rows, search, "query_id bigint, vec_id bigint, score double")
 
     asked = stored(asked.select("vec_id", "vector", home), "queries")
     at_home = look_up(asked, shards, "region", spread_by="vec_id").withColumn("shard", own_shard)
@@ -100,8 +100,9 @@ def nearest_neighbours(
         F.when(F.count("*") == k, F.max("score")).alias("radius")
     )
     onward = asked.withColumnRenamed("region", "home").join(radii, "vec_id", "left")
-    onward = onward.withColumn("open", batched_column(open_regions, "array<int>", "vector", "radius"))
-    onward = stored(onward, "open-regions").withColumn("open", F.explode("open"))
+    leaves = batched_column(open_regions, "array<int>", "vector", "radius")
+    onward = stored(onward.withColumn("open", leaves), "visits")
+    onward = onward.withColumn("open", F.explode("open"))
     onward = look_up(onward.select("*", _region(F.col("open"))), shards, "region", "vec_id")
     onward = onward.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     onward = onward.where((F.col("region") != F.col("home")) | (F.col("shard") != own_shard))
@@ -121,13 +122,19 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
         return float(np.finfo(np.float32).max)
     low, high = 0.0, 4.0 * degrees + 200
     for _ in range(60):
-        middle = (low + high) / 2
+        half = (low + high) / 4
         powers = (degrees / 2 + term for term in range(int(high) + 50))
-        below = sum(exp(power * log(middle / 2) - middle / 2 - lgamma(power + 1)) for power in powers)
-        low, high = (middle, high) if below < probability else (low, middle)
+        below = sum(exp(power * log(half) - half - lgamma(power + 1)) for power in powers)
+        low, high = (2 * half, high) if below < probability else (low, 2 * half)
     return high
 
 
+class _Points(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    projected: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Search:
     """Searches the residents of one shard for a stream of queries."""
@@ -159,12 +166,12 @@ class _Search:
                 radii = block["radius"].fill_null(np.inf).to_numpy().copy()
                 yield self._walk(tree, points, self._points(block), radii)
 
-    def _points(self, rows: pa.RecordBatch) -> "_Points":
+    def _points(self, rows: pa.RecordBatch) -> _Points:
         vectors = rows["vector"]
         return _Points(rows["vec_id"].to_numpy(), as_matrix(vectors), self.project(vectors))
 
-    def _walk(self, tree: KDTree, points: "_Points", asked: "_Points", radii: np.ndarray) -> Columns:
-        """All queries take their next nearest leaf in step, until each has met its stopping test."""
+    def _walk(self, tree: KDTree, points: _Points, asked: _Points, radii: np.ndarray) -> Columns:
+        """All queries take their next nearest leaf in step, until their stopping tests hold."""
         to_leaves = tree.distances_to_leaves(asked.projected)
         queries, finds, scores = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
         for leaves in np.argsort(to_leaves, axis=1).T:
@@ -190,12 +197,6 @@ class _Search:
         return asked.ids[queries], points.ids[finds], scores
 
 
-class _Points(NamedTuple):
-    ids: np.ndarray
-    vectors: np.ndarray
-    projected: np.ndarray
-
-
 def _distances(
     matrix: np.ndarray, rows: np.ndarray, other_matrix: np.ndarray, other_rows: np.ndarray
 ) -> np.ndarray:

@@ -29,7 +29,8 @@ def with_occurrences(shingles: np.ndarray) -> np.ndarray:
     if (ordered[1:] != ordered[:-1]).all():
         return shingles
     earlier = np.empty(len(shingles), np.uint64)
-    earlier[np.argsort(shingles, kind="stable")] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    order = np.argsort(shingles, kind="stable")
+    earlier[order] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
     return shingles ^ mixed(earlier * (shingles | 1))
 
 
@@ -37,12 +38,12 @@ class OrderMinHash:
     """The sketch of Marcais, DeBlasio, Pandey and Kingsford (2019).
 
     Each of ``bands`` hash functions picks the ``picks`` least occurrence-labelled shingles of a
-    text. Two texts meet in a band only if they pick the same ones *and* have them in the same order.
+    text. Two texts meet in a band only if they pick the same ones *and* have them in one order.
     """
 
     def __init__(self, bands: int, picks: int, seed: int):
-        self._picks = picks
-        self._multipliers = np.random.default_rng(seed).integers(1 << 64, size=(bands, 1), dtype=np.uint64) | 1
+        draws = np.random.default_rng(seed).integers(1 << 64, size=(bands, 1), dtype=np.uint64)
+        self._picks, self._multipliers = picks, draws | 1
 
     def buckets(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Per sequence and band, a hash of its picks in text order."""
@@ -132,7 +133,8 @@ def _slide(
     while len(going):
         step = max(1, min(4 * step, _SLIDE_CELLS // len(going)))
         ahead = rows[going, None] + np.arange(step)
-        agree = one.take(ahead, mode="clip") == other.take(ahead + diagonals[going, None], mode="clip")
+        across = ahead + diagonals[going, None]
+        agree = one.take(ahead, mode="clip") == other.take(across, mode="clip")
         run = np.logical_and.accumulate(agree & (ahead < ends[going, None]), axis=1).sum(axis=1)
         rows[going] += run
         going = going[run == step]

@@ -38,7 +38,7 @@ def multilingual_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log probability by self-attention and by word counts; a seventh is unseen."""
+    """Every document's log probability by self-attention and word counts; a seventh is unseen."""
     docs = read(spark, data_dir, "documents")
     docs = docs.select(document_key(docs).alias("doc"), "doc_id", _held_out(7, 2), "text")
     learn_from = ~F.col("held_out")
@@ -108,7 +108,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    """Each document's class of near duplicates, at five-word shingles and similarity 0.8."""
     return near_duplicate_classes(read(spark, data_dir, "documents"))
 
 

@@ -23,7 +23,9 @@ from ridetrace.sources.storage import Location
 
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _PAGE_ID_FIELD = "X-Page-ID"
 
