@@ -63,9 +63,18 @@ def test_geodesic_matches_known_lengths(spark):
     assert evaluate(spark, geodesic_km, "double", *known_km) == list(known_km.values())
 
 
-def test_geodesic_stays_close_between_antipodes(spark):
-    distances = evaluate(spark, geodesic_km, "double", (0, 0, 0, 180), (-5, -38, 5, 142))
-    assert distances == pytest.approx([20003.93, 20003.93], rel=0.01)
+def test_geodesic_holds_near_the_antipode(spark):
+    known_km = {
+        (0, 0, 0, 180): 20003.93146,
+        (-5, -38, 5, 142): 20003.93146,
+        (90, 0, -90, 77): 20003.93146,
+        (0, 0, 0, 179): 19926.18885,
+        (0, 0, 0.5, 179.7): 19944.12742,
+        (0.5, -179.7, 0, 0): 19944.12742,
+        (-30, 0, 29.9, 179.8): 19989.83283,
+    }
+    distances = evaluate(spark, geodesic_km, "double", *known_km)
+    assert distances == pytest.approx(list(known_km.values()), abs=1e-5, rel=0)
 
 
 def test_planar_distance(spark):
