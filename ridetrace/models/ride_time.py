@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import is_weekend, minutes_between
+from ridetrace.operators.frames import broadcast_if_small
 from ridetrace.planning.legs import LEG_KEY, bus_legs
 from ridetrace.session import checkpointed
 from ridetrace.sources.day_tables import write_days
@@ -96,7 +97,7 @@ def score(examples: DataFrame, model_dir: str) -> DataFrame:
 def _with_effect(rows: DataFrame, effect: Effect, model_dir: str) -> DataFrame:
     schema = rows.select(*effect.keys, F.lit(0.0).alias(effect.name)).schema
     saved = rows.sparkSession.read.schema(schema).parquet(f"{model_dir}/{effect.name}")
-    return rows.join(saved, effect.keys, "left").fillna(0, [effect.name])
+    return rows.join(broadcast_if_small(saved), effect.keys, "left").fillna(0, [effect.name])
 
 
 def errors(scored: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(with_prefix(keys, "_key_"), same, how)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark narrow ``rows`` for broadcasting, unless counting them shows too many."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` so that later filters read them instead of repeating their work.
 

@@ -7,9 +7,10 @@ slice carries row numbers, running totals and neighbours across the cuts. Result
 either way.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,32 +21,61 @@ from ridetrace.functions.times import period_number
 CROWD_SETTING = "spark.ridetrace.crowdedGroupRows"
 DEFAULT_CROWD_ROWS = 200_000
 
-# Only the largest groups are split. Any other holds less than 1/2000 of the rows.
-MAX_CROWDS = 2_000
+_CROWD_CLASSES = 1 << 16
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """The groups that are too large for one task."""
+    """The groups that are too large for one task, and how many ``tasks`` a row's group needs."""
 
     holds_row: Column
-    tasks_for_largest: int
+    tasks: Column
+
+
+def crowd_limit(rows: DataFrame) -> int:
+    """The most rows of a group that one task should get."""
+    return int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
 
 
 def find_crowds(rows: DataFrame, by: Sequence[str], weight: Column | None = None) -> Crowds | None:
     """Count the groups of ``rows``, or sum their ``weight``, and describe any crowded ones.
 
-    Groups are told apart by a hash. A collision only splits a group that didn't need it.
+    Groups are known by one of a fixed number of hash classes. That bounds what is collected however
+    many are crowded, and needs no join on the very keys that are hot. Sharing a class with a crowd
+    only splits a group that didn't need it.
     """
-    limit = int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
     group = f"xxhash64({', '.join(by)})"
     size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(F.expr(f"{group} AS group")).agg(size.alias("size"))
-    largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_CROWDS).collect()
-    if not largest:
+    needs = F.ceil(size / crowd_limit(rows)).alias("tasks")
+    crowded = rows.groupBy(F.expr(f"{group} AS group")).agg(needs).where("tasks > 1")
+    classes = defaultdict(list)
+    for number, tasks in crowded.groupBy(F.pmod("group", _CROWD_CLASSES)).max("tasks").collect():
+        classes[tasks].append(number)
+    if not classes:
         return None
-    holds_row = F.expr(f"{group} IN ({', '.join(f'{row.group}L' for row in largest)})")
-    return Crowds(holds_row, math.ceil(largest[0].size / limit))
+
+    def among(numbers: Iterable[int]) -> str:
+        return f"pmod({group}, {_CROWD_CLASSES}) IN ({', '.join(map(str, numbers))})"
+
+    cases = " ".join(f"WHEN {among(numbers)} THEN {tasks}" for tasks, numbers in classes.items())
+    holds_row = among(chain.from_iterable(classes.values()))
+    return Crowds(F.expr(holds_row), F.expr(f"CASE WHEN NOT {holds_row} THEN 1 {cases} END"))
+
+
+def join_spread(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    crowds: Crowds | None,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` with ``facts``. The rows of ``crowds`` are salted, and their facts copied."""
+    if not crowds:
+        return rows.join(facts, list(on), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), crowds.tasks))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), crowds.tasks - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def time_cuts(time: str) -> list[Column]:

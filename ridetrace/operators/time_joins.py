@@ -1,6 +1,7 @@
 """Joins on time: the entries just before and after an instant, or all within a band around it."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ class AsOfJoin:
         self._by = by
         self._has_crowds = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
 
+    def on(self, by: Sequence[str]) -> "AsOfJoin":
+        """A join by other columns, whose crowds the same traffic would show."""
+        other = copy(self)
+        other._by = by
+        return other
+
     def around(
         self, probes: DataFrame, probe_time: ColumnOrName, entries: DataFrame, entry_time: str
     ) -> DataFrame:
@@ -37,12 +44,8 @@ class AsOfJoin:
         keyed = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in self._by)).select(
             *self._by, F.col(entry_time).alias("_at"), F.struct(entry_time, *others).alias("_entry")
         )
-        asking = probes.withColumns(
-            {
-                "_at": as_column(probe_time),
-                "_turn": F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1,
-            }
-        )
+        turn = F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1 if self._has_crowds else F.lit(1)
+        asking = probes.withColumns({"_at": as_column(probe_time), "_turn": turn})
         sequence = union_all([asking, keyed.withColumn("_turn", F.lit(0))])
         groups = Groups(self._by)
         if self._has_crowds:

@@ -45,10 +45,19 @@ def test_only_crowded_groups_are_found(spark, skewed):
     rows = frame(spark, KEYED, skewed)
     crowds = find_crowds(rows, ["key"])
     assert values(rows.where(crowds.holds_row).select("key").distinct()) == [("hot",)]
-    assert crowds.tasks_for_largest == math.ceil(sum(row[0] == "hot" for row in skewed) / 25)
+    tasks = dict(values(rows.select("key", crowds.tasks.alias("tasks")).distinct()))
+    assert tasks.pop("hot") == math.ceil(sum(row[0] == "hot" for row in skewed) / 25)
+    assert set(tasks.values()) == {1}
     assert find_crowds(rows, ["id"]) is None
 
 
+def test_any_number_of_crowds_is_found_and_each_gets_its_own_tasks(spark):
+    groups = spark.range(2500).selectExpr("id", "IF(id = 0, 1000, 26) AS size")
+    crowds = find_crowds(groups, ["id"], weight=F.col("size"))
+    by_need = groups.where(crowds.holds_row).groupBy(crowds.tasks.alias("tasks")).count()
+    assert values(by_need) == [(2, 2499), (40, 1)]
+
+
 def test_sliced_windows_equal_whole_ones(spark, skewed):
     rows, order = frame(spark, KEYED, skewed), ["id"]
     groups = Groups.measured(rows, ["key"], *(F.expr(f"id DIV {size}") for size in (300, 10, 1)))
