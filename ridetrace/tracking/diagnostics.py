@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridetrace.functions.codes import IDLE_LINE, is_idle
 from ridetrace.functions.geo import grid_key
 from ridetrace.functions.times import seconds_between, ten_minute_slot
+from ridetrace.operators.frames import broadcast_if_small
 from ridetrace.operators.groups import find_crowds, first_per_group
 from ridetrace.operators.nearest import with_nearest_vertex
 from ridetrace.operators.proximity import within_radius
@@ -73,9 +74,10 @@ def snap_to_route(pings: DataFrame, shape_points: DataFrame) -> DataFrame:
     """
     located = pings.selectExpr(
         "service_date", "gps_id", "latitude", "longitude", "line_code AS route"
-    ).where("latitude IS NOT NULL AND longitude IS NOT NULL AND route IS NOT NULL")
+    ).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    known_routes = broadcast_if_small(shape_points.select("route").distinct())
     snapped = with_nearest_vertex(
-        located,
+        located.join(known_routes, "route", "left_semi"),
         ("latitude", "longitude"),
         with_threshold(shape_points).drop("route_frequency"),
         by="route",
@@ -83,7 +85,7 @@ def snap_to_route(pings: DataFrame, shape_points: DataFrame) -> DataFrame:
         point_id=["gps_id"],
         crowds=find_crowds(pings.selectExpr("line_code AS route"), ["route"]),
     )
-    return snapped.where("vertex IS NOT NULL").selectExpr(
+    return snapped.selectExpr(
         "service_date",
         "gps_id",
         "vertex.shape_id",
@@ -111,13 +113,12 @@ def likely_routes(
     )
     spots = (
         working.join(untagged, TRACK, "left_semi")
-        .repartition("gps_id")
         .groupBy(*TRACK, "latitude", "longitude")
         .agg(F.count("*").alias("pings_here"))
     )
     vertices = shape_points.select("route", "lat", "lon")
     votes = (
-        within_radius(vertices, ("lat", "lon"), spots, ("latitude", "longitude"), radius_m)
+        within_radius(spots, ("latitude", "longitude"), vertices, ("lat", "lon"), radius_m)
         .select(*spots.columns, "route")
         .distinct()
         .groupBy(*TRACK, "route")

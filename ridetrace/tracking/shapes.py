@@ -67,6 +67,17 @@ def stop_vertices(shape_points: DataFrame, shape_stops: DataFrame) -> DataFrame:
     return shape_points.join(stops, ["shape_id", "seq"])
 
 
+def with_stop_numbers(shape_points: DataFrame, shape_stops: DataFrame) -> DataFrame:
+    """Add to each vertex any ``stop_id``, its shape's number of ``stops``, and ``stops_before``."""
+    stops = shape_stops.groupBy("shape_id", "seq").agg(F.max("stop_id").alias("stop_id"))
+    shape = Window.partitionBy("shape_id")
+    before = shape.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    counts = {"stops": shape, "stops_before": before}
+    return shape_points.join(stops, ["shape_id", "seq"], "left").withColumns(
+        {name: F.count("stop_id").over(rows).cast("int") for name, rows in counts.items()}
+    )
+
+
 def stop_spacing(shape_points: DataFrame, shape_stops: DataFrame) -> DataFrame:
     """The distance from each stop to the shape's next one: by road, by geodesic and in degrees."""
     along = Window.partitionBy("shape_id").orderBy("seq")
