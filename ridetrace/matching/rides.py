@@ -7,7 +7,7 @@ a leg then finds its bus among them with an as-of join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
@@ -42,21 +42,21 @@ def as_departures(passed: DataFrame) -> DataFrame:
     return passed.withColumnsRenamed({"stop_id": "from_stop_id", "event_time": "obs_start"})
 
 
-def with_arrivals(departures: DataFrame, passed: DataFrame, first_only: bool) -> DataFrame:
-    """Add ``obs_end``: each later passage of a departure's bus and trip at its ``to_stop_id``.
+def as_arrivals(passed: DataFrame) -> DataFrame:
+    """Passages seen as the end of a ride."""
+    return passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
 
-    With ``first_only``, an arrival only answers for the departures since the one before it, so a
-    bus that keeps passing the stop gives one row per departure and not one per pair.
-    """
-    arrivals = passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
-    if not first_only:
-        return departures.join(arrivals, ARRIVAL).where("obs_end > obs_start")
-    before = F.lag("obs_end").over(Window.partitionBy(*ARRIVAL).orderBy("obs_end"))
-    return (
-        departures.join(arrivals.withColumn("before", before).hint("merge"), ARRIVAL)
-        .where("obs_end > obs_start AND (before IS NULL OR before <= obs_start)")
-        .drop("before")
-    )
+
+def stop_lookup(legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:
+    """An as-of join for any key with a stop and a day, split where ``legs`` or buses crowd."""
+    ends = legs.selectExpr("explode(array(from_stop_id, to_stop_id)) AS stop_id", "service_date")
+    return AsOfJoin(ends.columns, ends.union(stop_events.select(*ends.columns)))
+
+
+def with_first_arrival(departures: DataFrame, passed: DataFrame, lookup: AsOfJoin) -> DataFrame:
+    """Add ``obs_end``: the next passage of a departure's bus and trip at its ``to_stop_id``."""
+    around = lookup.on(ARRIVAL).around(departures, "obs_start", as_arrivals(passed), "obs_end")
+    return around.where("later IS NOT NULL").select(*departures.columns, "later.obs_end")
 
 
 def departures_for(
@@ -76,43 +76,52 @@ def departures_for(
     return departures.drop("first_wanted", "last_wanted")
 
 
-def rides_for(
+def all_rides(legs: DataFrame, stop_events: DataFrame, band_s: int) -> DataFrame:
+    """The ``departures_for`` some legs, each with every later arrival of its bus and trip."""
+    passed = passages(stop_events)
+    pairs = departures_for(legs, passed, band_s).join(as_arrivals(passed), ARRIVAL)
+    return pairs.where("obs_end > obs_start")
+
+
+def quickest_rides(
     legs: DataFrame,
     stop_events: DataFrame,
+    lookup: AsOfJoin,
     band_s: int | None = None,
-    first_only: bool = False,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The rides that ``legs`` could take: ``departures_for`` them, ``with_arrivals``."""
-    passed = passages(stop_events)
-    return with_arrivals(departures_for(legs, passed, band_s, keep), passed, first_only)
-
-
-def lookup_by(key: Sequence[str], legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:
-    """An as-of join on ``key`` that splits the stops where ``legs`` or buses crowd."""
-    stop_day = ["from_stop_id", "service_date"]
-    return AsOfJoin(key, legs.select(*stop_day).union(as_departures(stop_events).select(*stop_day)))
+    """The ``departures_for`` some legs, ``with_first_arrival``. Repeated events repeat a ride."""
+    passed = sightings(stop_events)
+    return with_first_arrival(departures_for(legs, passed, band_s, keep), passed, lookup)
 
 
 def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
-    """Each distinct leg with the ``ride`` closest to its planned start, then to its planned end.
+    """Each leg with the ``ride`` closest to its planned start, then to its planned end.
 
-    Rides that leave in the same second form one entry, with one ride per second of arrival.
+    One as-of join finds the nearest second in which some bus leaves that does arrive. Another finds
+    each of those buses' arrivals around the planned end. Both work on the distinct planned rides,
+    which the timetable bounds, so departures are never paired with all arrivals or all legs.
     """
-    entries = (
-        rides_for(legs, stop_events)
-        .repartition(*LINK, "obs_start")
-        .groupBy(*LINK, "obs_start", "obs_end")
-        .agg(F.min(F.struct(*RIDE)).alias("ride"))
-        .groupBy(*LINK, "obs_start")
-        .agg(F.collect_list("ride").alias("rides"))
+    lookup, wish = stop_lookup(legs, stop_events), [*LINK, "sch_start", "sch_end"]
+    leaving = quickest_rides(legs, stop_events, lookup).groupBy(*LINK, "obs_start")
+    leaving = leaving.agg(F.collect_set(F.struct("bus_code", "trip_num")).alias("buses"))
+    nearest_seconds = """
+        inline(filter(array(earlier, later), side -> abs(side.obs_start - sch_start) = least(
+            sch_start - earlier.obs_start, later.obs_start - sch_start)))"""
+    boardings = (
+        lookup.on(LINK)
+        .around(legs.select(*wish).distinct(), "sch_start", leaving, "obs_start")
+        .selectExpr(*wish, nearest_seconds)
+        .selectExpr(*wish, "obs_start", "inline(buses)")
+    )
+    arrivals = as_arrivals(sightings(stop_events))
+    rank = F.struct(F.expr("abs(obs_end - sch_end)"), *RIDE[1:], F.struct(*RIDE).alias("ride"))
+    nearest = (
+        lookup.on(ARRIVAL)
+        .around(boardings, F.greatest("sch_end", "obs_start"), arrivals, "obs_end")
+        .withColumn("obs_end", F.explode(F.array("earlier.obs_end", "later.obs_end")))
+        .where("obs_end > obs_start")
+        .groupBy(*wish)
+        .agg(F.min(rank)["ride"].alias("ride"))
     )
-    nearest = """
-        array_min(transform(
-            concat(coalesce(earlier.rides, array()), coalesce(later.rides, array())),
-            ride -> struct(
-                abs(ride.obs_start - sch_start), abs(ride.obs_end - sch_end),
-                ride.obs_end, ride.bus_code, ride.trip_num, ride AS ride))).ride AS ride"""
-    by_link = lookup_by(LINK, legs, stop_events)
-    around = by_link.around(legs.distinct(), "sch_start", entries, "obs_start")
-    return around.selectExpr(*legs.columns, nearest)
+    return legs.join(nearest, wish, "left")

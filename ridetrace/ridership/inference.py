@@ -14,12 +14,19 @@ from ridetrace.functions.codes import is_turnstile
 from ridetrace.functions.geodesic import geodesic_km
 from ridetrace.functions.times import minutes_between, seconds_between
 from ridetrace.matching import journeys
-from ridetrace.matching.rides import ARRIVAL, RIDE, departures_for, passages, with_arrivals
+from ridetrace.matching.rides import (
+    ARRIVAL,
+    RIDE,
+    departures_for,
+    sightings,
+    stop_lookup,
+    with_first_arrival,
+)
 from ridetrace.network.stops import LOCATION, with_feed, with_stop_details
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.groups import first_per_group
 from ridetrace.operators.statistics import describe
-from ridetrace.planning.legs import first_bus_legs, local_legs
+from ridetrace.planning.legs import bus_legs, first_bus_legs, local_legs
 from ridetrace.ridership.taps import keyed_taps, tapped_departures
 from ridetrace.schemas import DESTINATION_LEGS, DESTINATIONS, ITINERARY, REQUEST
 from ridetrace.session import checkpointed
@@ -141,25 +148,26 @@ class DestinationInference:
     @cached_property
     def _journeys(self) -> DataFrame:
         """Tapped itineraries on real buses. All their rides are timed by one join with events."""
-        legs, passed = local_legs(self.planned_legs), passages(self.stop_events)
-        tapped = checkpointed(
-            tapped_departures(self.boardings, legs, *_TAP_DETAILS).join(
-                journeys.journeys(legs), ITINERARY
-            )
-        )
-        first = tapped.selectExpr(
-            "request_id", "itinerary_id", *ARRIVAL, "obs_start", "0 AS rides_before"
-        )
+        legs, passed = local_legs(self.planned_legs), sightings(self.stop_events)
+        lookup = stop_lookup(bus_legs(legs), self.stop_events)
+        tapped = tapped_departures(self.boardings, legs, *_TAP_DETAILS)
+        tapped = tapped.join(journeys.journeys(legs).hint("shuffle_hash"), ITINERARY)
+        boarded = F.expr("array(struct(obs_start, obs_start AS obs_end))")
+        tapped = checkpointed(journeys.in_time(tapped.withColumn("rides", boarded)).drop("rides"))
+
+        first = tapped.select(
+            "request_id", "itinerary_id", *ARRIVAL, "obs_start", journeys.bus_legs_ahead(1)
+        ).withColumn("rides_before", F.lit(0))
         onward_legs = journeys.wanted_rides(tapped).where("rides_before > 0")
         onward = departures_for(onward_legs, passed, keep=["rides_before"])
-        offered = checkpointed(with_arrivals(union_all([first, onward]), passed, first_only=True))
+        offered = checkpointed(with_first_arrival(union_all([first, onward]), passed, lookup))
 
-        first_rides = offered.where("rides_before = 0").select(
-            *ITINERARY, F.array(F.struct(*RIDE)).alias("rides")
+        under_way = offered.where("rides_before = 0").selectExpr(
+            *ITINERARY, f"array(struct({', '.join(RIDE)})) AS rides", "obs_end AS clock", "ahead"
         )
+        taken = journeys.earliest_rides(under_way, offered, lookup, band_s=None, taken=1)
         planned = tapped.select(*ITINERARY, *_TAP_DETAILS, "steps", "num_bus_legs")
-        started = checkpointed(journeys.in_time(planned.join(first_rides, ITINERARY)))
-        return journeys.take_earliest_rides(started, offered, band_s=None)
+        return planned.join(taken.hint("shuffle_hash"), ITINERARY)
 
     @cached_property
     def _measured(self) -> DataFrame:
