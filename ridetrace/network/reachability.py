@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
 from ridetrace.network.stops import LOCATION, stops_on
+from ridetrace.operators.frames import union_all
 from ridetrace.operators.proximity import within_radius
 from ridetrace.session import checkpointed
 
@@ -91,39 +92,54 @@ def _earliest_arrivals(
 ) -> DataFrame:
     """Add one ride per pass, as in RAPTOR (Delling, Pajor and Werneck, 2012).
 
-    A pass boards each trip once per origin, at its earliest catchable call, and only from hubs that
-    the pass before reached sooner than ever. Pairs of calls within a trip are never listed.
+    A pass boards only from the hubs that the pass before reached sooner than ever. It follows a
+    trip only if that is boarded sooner than ever, and only up to where it was boarded before, so
+    each call is reached once per origin. Passes store just their improvements, which are reduced at
+    the end. Pairs of calls within a trip are never listed.
     """
     access, calls = checkpointed(access), checkpointed(calls)
     waiting = access.withColumnRenamed("travel_s", "ready_s").join(calls, "stop_id")
-    by_bus = None
+    boardings: list[DataFrame] = []
+    arrivals: list[DataFrame] = []
     for rides in count(1):
-        boarded = (
-            waiting.where("travel_s >= ready_s")
-            .groupBy(*_TRIP, "origin")
-            .agg(F.min("travel_s").alias("boarded_s"))
+        caught = waiting.where("travel_s >= ready_s")
+        boarded = _improvements(caught, boardings, [*_TRIP, "origin"])
+        if rides != max_rides:
+            boarded = checkpointed(boarded)
+        new_calls = (
+            boarded.withColumnRenamed("travel_s", "boarded_s")
+            .join(calls, _TRIP)
+            .where("travel_s > boarded_s AND (before_s IS NULL OR travel_s <= before_s)")
         )
-        arrivals = (
-            boarded.join(calls, _TRIP)
-            .where("travel_s > boarded_s")
-            .select("origin", "stop_id", *_HUB, "travel_s", F.lit(rides).alias("rides"))
-        )
-        by_bus = arrivals if by_bus is None else by_bus.unionByName(arrivals)
         if rides == max_rides:
+            arrivals.append(new_calls)
             break
-        by_bus = checkpointed(_soonest(by_bus, _HUB))
-        improved = by_bus.where(f"rides = {rides}")
+        improved = checkpointed(_improvements(new_calls, arrivals, ["origin", "stop_id", *_HUB]))
         if improved.isEmpty():
             break
+        boardings.append(boarded)
+        arrivals.append(improved)
         ready_s = F.expr(f"min(travel_s) + {travel.transfer_s} AS ready_s")
         waiting = improved.groupBy(*_HUB, "origin").agg(ready_s).join(calls, _HUB)
-    every_way = by_bus.drop(*_HUB).unionByName(access.withColumn("rides", F.lit(0)))
+    every_way = union_all(
+        reached.select("origin", "stop_id", "travel_s", F.lit(rides).alias("rides"))
+        for rides, reached in enumerate([access, *arrivals])
+    )
     return _soonest(every_way).withColumn("band_mins", _band_mins(travel.cutoffs_mins))
 
 
-def _soonest(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _improvements(found: DataFrame, history: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The keys that ``found`` reaches sooner than ever, with ``travel_s`` and any ``before_s``."""
+    new = found.selectExpr(*key, "travel_s", "CAST(NULL AS bigint) AS before_s")
+    known = (earlier.selectExpr(*key, "travel_s AS before_s") for earlier in history)
+    soonest = (F.min(name).alias(name) for name in ("travel_s", "before_s"))
+    compared = union_all([new, *known]).groupBy(*key).agg(*soonest)
+    return compared.where("before_s IS NULL OR travel_s < before_s")
+
+
+def _soonest(arrivals: DataFrame) -> DataFrame:
     """Per origin and stop, the least time and the fewest rides that achieve it."""
-    return arrivals.groupBy("origin", "stop_id", *keep).agg(
+    return arrivals.groupBy("origin", "stop_id").agg(
         F.min("travel_s").alias("travel_s"),
         F.expr("min_by(rides, shiftleft(travel_s, 20) + rides) AS rides"),
     )

@@ -14,19 +14,18 @@ from ridetrace.tracking.shapes import one_stop_per_vertex
 WALK_LIMIT_M = 1000
 LOCATION = ["stop_lat", "stop_lon"]
 
+_EDITION = ["feed_id", "unix_date(valid_from)", "unix_date(valid_to)"]
+
 
 def with_feed(rows: DataFrame, feed_versions: DataFrame) -> DataFrame:
     """Add ``feed_id``: the smallest whose inclusive range holds the service day, else null.
 
-    The ranges become a calendar. With one row per day, it is small whatever the data.
+    Editions are a short list, so their ranges become one expression and no join is needed.
     """
-    calendar = (
-        feed_versions.where("valid_from <= valid_to")
-        .selectExpr("feed_id", "explode(sequence(valid_from, valid_to)) AS service_date")
-        .groupBy("service_date")
-        .agg(F.min("feed_id").alias("feed_id"))
-    )
-    return rows.join(F.broadcast(calendar), "service_date", "left")
+    feed_id = F.when(F.lit(False), F.lit(None).cast("string"))
+    for name, first, last in sorted(feed_versions.selectExpr(*_EDITION).collect()):
+        feed_id = feed_id.when(F.unix_date("service_date").between(first, last), name)
+    return rows.withColumn("feed_id", feed_id)
 
 
 def stops_on(day: date, bus_stops: DataFrame, feed_versions: DataFrame) -> DataFrame:
