@@ -25,7 +25,7 @@ class LegStore:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
         stamped = {**PLANNED_LEGS, "fetched_at": "timestamp_ntz"}
-        self._table = KeyedTable(self._folder / "legs", stamped, shard_by="request_id")
+        self._table = KeyedTable(self._folder / "legs", stamped, REQUEST)
         rejected = {**PLAN_RESPONSES, "status": "string"}
         self.quarantine = DayTable(self._folder / "quarantine", rejected)
 
@@ -51,7 +51,6 @@ class LegStore:
             self._merge_batch(good.where(F.col("batch") == batch), days)
 
     def _merge_batch(self, answers: DataFrame, days: list[date]) -> None:
-        self._table.recover()
         receipts = self._table.read(days).where("leg_id IS NULL")
         newer = checkpointed(
             latest_answers(answers)

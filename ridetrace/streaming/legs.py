@@ -81,7 +81,7 @@ class LateTransferCounts(LiveTable):
         self._totals = DayTable(self.folder / "counts", {**counts, "late_pct": "double"})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if days := self._legs.record(bus_legs(rows), batch):
+        if days := self._legs.record(bus_legs(rows), batch, service_days(rows)):
             _, legs = self._legs.touched_by(batch, days, ITINERARY)
             signed = self._signed(legs, 1).union(self._signed(legs.where(f"batch < {batch}"), -1))
             self._changes.record(self._summed(signed), batch)

@@ -9,14 +9,12 @@ import pyarrow.parquet as pq
 
 from ridetrace.operators.groups import CROWD_SETTING
 from ridetrace.schemas import TABLES, Schema, ddl
-from ridetrace.sources.keyed_tables import SHARDS_SETTING
 
 MONDAY = date(2019, 5, 13)
 
 # Settings under which small tables take the paths of large ones, in a zone that isn't UTC.
 AS_AT_SCALE = {
     CROWD_SETTING: "25",
-    SHARDS_SETTING: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -76,6 +76,18 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, spec, kin
     assert_matches_spec(table.read(), spec, odd_dir)
 
 
+def test_one_late_bus_leaves_the_files_of_the_others_alone(spark, odd_dir, tmp_path):
+    given, *network = read_tables(spark, odd_dir, "gps_pings", "shape_points", "shape_stops")
+    is_late = "bus_code <=> 'B0' AND gps_id % 2 = 0"
+    table, folder = pings.LiveStopEvents(spark, str(tmp_path), *network), tmp_path / "stop_events"
+    table.apply(given.where(f"NOT ({is_late})"), 0)
+    before = set(folder.rglob("part-*"))
+    table.apply(given.where(is_late), 1)
+    assert before < set(folder.rglob("part-*"))
+    assert set(values(spark.read.parquet(str(folder)).where("version = 1"), "bus_code")) == {("B0",)}
+    assert_matches_spec(table.read(), "estimate_stop_events", odd_dir)
+
+
 def test_each_fix_is_stored_once_and_the_rest_is_quarantined(spark, odd_dir, tmp_path):
     table = stream_with_a_crash(
         spark, odd_dir, tmp_path, lambda path: pings.CleanPings(spark, path), ["gps_pings"]
