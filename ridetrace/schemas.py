@@ -87,6 +87,13 @@ BOARDINGS: Schema = {
     "next_o_gps_time": "timestamp_ntz",
 }
 
+# What a fare system records of a tap; the stop is only known at a turnstile.
+RAW_TAPS: Schema = {
+    name: BOARDINGS[name]
+    for name in ("o_boarding_id", "service_date", "card_num", "o_route", "o_bus_code")
+    + ("o_stop_id", "o_boarding_time")
+}
+
 PLAN_REQUESTS: Schema = {"service_date": "date", "request_id": "bigint", "url": "string"}
 
 PLAN_RESPONSES: Schema = {
@@ -97,6 +104,21 @@ PLAN_RESPONSES: Schema = {
     "response_json": "string",
 }
 
+PLAN_ANSWERS: Schema = {
+    **PLAN_RESPONSES,
+    "http_status": "int",
+    "attempts": "int",
+    "outcome": "string",
+}
+
+PLANNER_REPLIES: Schema = {
+    "reply_id": "bigint",
+    "url": "string",
+    "status": "int",
+    "latency_s": "double",
+    "body": "string",
+}
+
 PLANNED_LEGS: Schema = {
     "service_date": "date",
     "request_id": "bigint",
@@ -179,6 +201,7 @@ TABLES: dict[str, Schema] = {
     "stop_events": STOP_EVENTS,
     "boardings": BOARDINGS,
     "plan_responses": PLAN_RESPONSES,
+    "planner_replies": PLANNER_REPLIES,
     "planned_legs": PLANNED_LEGS,
     "matched_legs": MATCHED_LEGS,
 }

@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,10 @@ from ridetrace.sources.tables import empty_table
 
 _WHOLE_KINDS = ("int", "bigint")
 
+# Characters that would break a line of CSV, and the letters that stand for them after the escape.
+_ESCAPE = "\N{SYMBOL FOR ESCAPE}"
+_ESCAPED = {_ESCAPE: "e", "\n": "n", "\r": "r", "\0": "0"}
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job needs, or holds it with another type."""
@@ -46,6 +50,36 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def escaped(self, rows: DataFrame) -> DataFrame:
+        """``rows`` for writing: line breaks, and a text that spells the missing mark, are escaped.
+
+        Every record is then one line, so a large file can still be split between tasks.
+        """
+
+        def escape(text: Column) -> Column:
+            plain = text
+            for character, letter in _ESCAPED.items():
+                text = F.replace(text, F.lit(character), F.lit(_ESCAPE + letter))
+            is_mark = F.lit(bool(self.missing)) & (plain == self.missing)
+            return F.when(is_mark, _ESCAPE + self.missing).otherwise(text)
+
+        return self._with_texts(rows, escape)
+
+    def unescaped(self, rows: DataFrame) -> DataFrame:
+        """Undo ``escaped``. Other text stays as it is."""
+
+        def unescape(text: Column) -> Column:
+            is_mark = F.lit(bool(self.missing)) & (text == _ESCAPE + self.missing)
+            for character, letter in reversed(_ESCAPED.items()):
+                text = F.replace(text, F.lit(_ESCAPE + letter), F.lit(character))
+            return F.when(is_mark, self.missing).otherwise(text)
+
+        return self._with_texts(rows, unescape)
+
+    def _with_texts(self, rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+        texts = {name: change(rows[name]) for name, kind in rows.dtypes if kind == "string"}
+        return rows if self.line_breaks_in_text or not texts else rows.withColumns(texts)
+
 
 # The exchange formats, each with the headers that older files use for its columns.
 STOP_EVENT_CSV = Dialect(
@@ -163,7 +197,8 @@ def read_by_position(
     rows = reader.csv(list(map(str, sources)), ddl(fields))
     found = {name: _typed(f"`{labels[place]}`", schema[name]) for name, place in positions.items()}
     columns = (found.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in schema.items())
-    return rows.select(*columns, F.col("_metadata.file_path").alias("source_path"))
+    source_path = F.col("_metadata.file_path").alias("source_path")
+    return dialect.unescaped(rows.select(*columns, source_path))
 
 
 def _typed(source: str, kind: str) -> Column:

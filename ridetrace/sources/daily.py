@@ -1,7 +1,8 @@
 """Folders of daily files, where a row's service day is the date in its file's name."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,6 +38,7 @@ class Dataset:
 
 
 _LEG_ORDER = ("request_id", "itinerary_id", "leg_id")
+_TRIP_ORDER = ("card_num", "boarding_id", "itinerary_id")
 
 GPS_PINGS = Dataset(schemas.GPS_PINGS)
 STOP_EVENTS = Dataset(
@@ -46,10 +48,24 @@ STOP_EVENTS = Dataset(
     "%Y_%m_%d_bus_trips.csv",
 )
 BOARDINGS = Dataset(schemas.BOARDINGS, csv_files.TAP_CSV, file_name="%Y_%m_%d_user_trips.csv")
+RAW_TAPS = Dataset(schemas.RAW_TAPS, csv_files.TAP_CSV)
 PLAN_REQUESTS = Dataset(schemas.PLAN_REQUESTS)
 PLAN_RESPONSES = Dataset(schemas.PLAN_RESPONSES, Dialect(line_breaks_in_text=True))
 PLANNED_LEGS = Dataset(schemas.PLANNED_LEGS, csv_files.PLANNED_LEG_CSV, _LEG_ORDER)
+RETRIEVED_LEGS = Dataset(
+    schemas.PLANNED_LEGS,
+    order=("request_id", "itinerary_id", "start_utc", "leg_id"),
+    file_name="%Y_%m_%d_planned_legs.csv",
+)
 MATCHED_LEGS = Dataset(schemas.MATCHED_LEGS, csv_files.MATCHED_LEG_CSV, _LEG_ORDER)
+INFERRED_ITINERARIES = Dataset(
+    schemas.DESTINATIONS, order=_TRIP_ORDER, file_name="%Y_%m_%d_itins_inf_trips.csv"
+)
+INFERRED_LEGS = Dataset(
+    schemas.DESTINATION_LEGS,
+    order=(*_TRIP_ORDER, "leg_id"),
+    file_name="%Y_%m_%d_legs_inf_trips.csv",
+)
 
 
 @dataclass(frozen=True)
@@ -123,18 +139,29 @@ def check_parquet(table: Location, schema: Schema) -> None:
         raise MissingColumnError(f"{table} has no column {', '.join(wrong)}")
 
 
-def export_daily(rows: DataFrame, path: str, dataset: Dataset) -> list[date]:
+def export_daily(
+    rows: DataFrame, path: str, dataset: Dataset, replacing: Collection[date] = ()
+) -> list[date]:
     """Write one CSV folder per day, named like ``2019_05_13_bus_trips.csv``, in a single pass.
 
-    An export never replaces anything: it fails if one of the names is taken.
+    The export fails if one of the names is taken, unless it is ``replacing`` that day.
+    Such a day gets a folder even without rows. Nothing is deleted: its earlier export is kept in a
+    hidden folder beside the new one.
     """
     folder = Location(rows.sparkSession, path)
+    if replacing:
+        folder.claim()
     with folder.staging_folder() as staging:
         staged = write_days(rows, staging, **dataset.layout("csv"))
+        for day in set(replacing) - set(staged.days()):
+            staged.write_empty(staging / partition_name(day))
         targets = {day: folder / day.strftime(dataset.file_name) for day in staged.days()}
-        taken = [target.name for target in targets.values() if target.exists()]
+        new = (target for day, target in targets.items() if day not in replacing)
+        taken = [target.name for target in new if target.exists()]
         if not taken:
             for day, target in targets.items():
+                if target.exists():
+                    target.move_to(folder / f"_superseded-{uuid.uuid4().hex}-{target.name}")
                 (staging / partition_name(day)).move_to(target)
     if taken:
         raise FileExistsError(f"{path} already holds {', '.join(taken)}")

@@ -49,7 +49,8 @@ class DayTable:
         if not paths:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(ddl(self.schema))
-        return reader.load(paths, basePath=str(self.folder), **self._format).select(*self.schema)
+        rows = reader.load(paths, basePath=str(self.folder), **self._format).select(*self.schema)
+        return self.dialect.unescaped(rows) if self.dialect else rows
 
     def existing(self, names: Iterable[str]) -> list[Location]:
         """The folders of those named partitions that are stored."""
@@ -74,12 +75,19 @@ class DayTable:
     def replace_partitions(self, rows: DataFrame, names: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` cover, and empty the other named ones."""
         old_files = {partition: partition.first_file() for partition in self.existing(names)}
+        if not self.order:
+            # Otherwise every task would write a file into every day.
+            rows = rows.hint("rebalance", "service_date", *self.split_by)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(str(self.folder), mode="overwrite", **self._format)
         for partition, old_file in old_files.items():
             if old_file and old_file.exists():
-                nothing = self.read(days=()).drop("service_date", *self.split_by)
-                nothing.write.save(str(partition), mode="overwrite", **self._format)
+                self.write_empty(partition)
+
+    def write_empty(self, partition: Location) -> None:
+        """Store one of the table's partitions with its columns and no rows."""
+        nothing = self.read(days=()).drop("service_date", *self.split_by)
+        nothing.write.save(str(partition), mode="overwrite", **self._format)
 
     @property
     def _format(self) -> dict:
@@ -91,7 +99,7 @@ class DayTable:
         if self.order:
             order = [*partitions, *self.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.write.partitionBy(*partitions)
+        return (self.dialect.escaped(rows) if self.dialect else rows).write.partitionBy(*partitions)
 
 
 def write_days(

@@ -8,11 +8,11 @@ import pytest
 from ridetrace.network.stops import check_network
 from ridetrace.plans import loading
 from ridetrace.schemas import GPS_PINGS
-from ridetrace.sources import daily, gps_feeds, network_files
+from ridetrace.sources import daily, gps_feeds, keyed_tables, network_files
 from ridetrace.sources.csv_files import Dialect, MissingColumnError
 from ridetrace.sources.daily import read_daily
 from ridetrace.sources.day_tables import DayTable, write_days
-from ridetrace.sources.keyed_tables import SHARDS_SETTING, KeyedTable
+from ridetrace.sources.keyed_tables import KeyedTable
 from ridetrace.sources.network_files import Network
 from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import read_table, table_path
@@ -21,6 +21,7 @@ from tests.comparing import assert_matches_spec, assert_same_rows
 
 TUESDAY = date(2019, 5, 14)
 NOTES = {"service_date": "date", "key": "string", "text": "string"}
+KEY = ["service_date", "key"]
 
 OLD_EVENT_HEADER = (
     "route,tripNum,shapeId,routeFrequency,shapeSequence,shapeLat,shapeLon,distanceTraveledShape,"
@@ -163,6 +164,25 @@ def test_stop_events_come_back_from_an_export_unchanged(spark, tmp_path, odd_dir
         loading.export_stop_events(spark, source, str(tmp_path))
 
 
+@pytest.mark.parametrize("missing", ["-", ""])
+def test_any_text_survives_a_csv_file_that_is_split_between_tasks(spark, tmp_path, missing):
+    texts = ["two\nlines", "\r\n", "-", "--", '"a", b ', "a\\n", "␛", "␛n", "␛-", "␛e\n", "\0", None]
+    dataset = daily.Dataset(NOTES, Dialect(missing))
+    rows = [(MONDAY, f"{number:02}", text) for number, text in enumerate(texts)]
+    daily.export_daily(frame(spark, NOTES, rows), str(tmp_path), dataset)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        assert values(read_daily(spark, str(tmp_path), dataset).rows) == rows
+
+
+def test_an_export_replaces_only_the_days_that_it_names(spark, tmp_path):
+    dataset, wednesday = daily.Dataset(NOTES), date(2019, 5, 15)
+    old = [(day, "a", "old") for day in (MONDAY, TUESDAY, wednesday)]
+    daily.export_daily(frame(spark, NOTES, old), str(tmp_path), dataset, [MONDAY])
+    new = [(MONDAY, "a", "new")]
+    daily.export_daily(frame(spark, NOTES, new), str(tmp_path), dataset, [MONDAY, TUESDAY])
+    assert values(read_daily(spark, str(tmp_path), dataset).rows) == new + old[2:]
+
+
 def test_tap_files(spark, tmp_path, odd_dir):
     daily.export_daily(read_table(spark, odd_dir, "boardings"), f"{tmp_path}/in", daily.BOARDINGS)
     loading.load_taps(spark, f"{tmp_path}/in", f"{tmp_path}/out")
@@ -225,7 +245,7 @@ def test_files_that_someone_else_wrote_are_never_replaced(spark, tmp_path):
 
 def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     old = [(MONDAY, "kept", "old"), (MONDAY, None, "old"), (TUESDAY, "gone", "old")]
-    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
+    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, KEY)
     table.load(frame(spark, NOTES, old))
     new = frame(spark, NOTES, [(MONDAY, None, "new")])
     keys = frame(spark, NOTES, old[1:]).drop("text")
@@ -243,7 +263,7 @@ def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, tmp_path, mo
 
 
 def test_a_first_upsert_that_stops_leaves_no_partial_rows(spark, tmp_path, monkeypatch):
-    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
+    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, KEY)
     new = frame(spark, NOTES, [(MONDAY, "a", "one"), (MONDAY, "a", "two")])
     publish = DayTable.replace_partitions
 
@@ -254,19 +274,21 @@ def test_a_first_upsert_that_stops_leaves_no_partial_rows(spark, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "replace_partitions", stop_halfway)
         table.upsert(new, new.drop("text"))
-    table.recover()
     assert table.read().isEmpty()
 
 
-def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, tmp_path):
-    def opened() -> KeyedTable:
-        return KeyedTable(Location(spark, str(tmp_path)), NOTES, shard_by="key")
-
+def test_an_upsert_writes_only_its_own_rows_until_the_day_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "VERSIONS_PER_DAY", 3)
+    table = KeyedTable(Location(spark, str(tmp_path)), NOTES, KEY)
     old = [(MONDAY, letter, "old") for letter in "abcdefghijklmnop"]
-    with settings(spark, {SHARDS_SETTING: "4"}):
-        opened().load(frame(spark, NOTES, old))
+    table.load(frame(spark, NOTES, old))
     before = set(tmp_path.rglob("part-*"))
-    new = frame(spark, NOTES, [(MONDAY, "a", "new")])
-    opened().upsert(new, new.drop("text"))
-    assert (len(before), len(before & set(tmp_path.rglob("part-*")))) == (4, 3)
-    assert values(opened().read()) == [(MONDAY, "a", "new"), *old[1:]]
+    for key, texts in ("a", ["new", "newer"]), ("b", []), ("a", ["newest"]):
+        new = frame(spark, NOTES, [(MONDAY, key, text) for text in texts])
+        table.upsert(new, frame(spark, NOTES, [(MONDAY, key, None)]).drop("text"))
+        assert values(table.read().where(f"key = '{key}'")) == values(new)
+    assert before < set(tmp_path.rglob("part-*"))
+    written = spark.read.parquet(str(tmp_path)).groupBy("version").count()
+    assert values(written) == [(0, 16), (1, 2), (3, 15)]
+    assert values(table.read()) == [(MONDAY, "a", "newest"), *old[2:]]
+    assert all("version=3" in path for path in table.read().inputFiles())
