@@ -1,29 +1,43 @@
 """Sending requests to a trip-planner service from Spark tasks, and storing what it answers."""
 
-import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import cached_property
+from http import HTTPStatus
 from http.client import HTTPException
+from urllib.error import HTTPError
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridetrace.functions.times import from_epoch_ms
+from ridetrace.operators.frames import service_days
+from ridetrace.operators.groups import first_per_group
 from ridetrace.planning.legs import UTC_OFFSET_S
-from ridetrace.schemas import PLAN_REQUESTS, PLAN_RESPONSES, REQUEST, ddl
-from ridetrace.session import new_work_folder, ship_with_tasks
+from ridetrace.schemas import PLAN_ANSWERS, PLAN_REQUESTS, REQUEST, ddl
+from ridetrace.session import checkpointed, ship_with_tasks
 from ridetrace.sources.day_tables import DayTable
 
 ship_with_tasks(__name__)
 
-_LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
+# The statuses with which a gateway says that the service behind it is away.
+GATEWAY_ERRORS = (502, 503, 504)
 
+_LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
+_REPLY = {name: kind for name, kind in PLAN_ANSWERS.items() if name != "outcome"}
+_FIRST_WAVE = 100
+_TURNS = 2**40
 
-class PlannerUnavailableError(RuntimeError):
-    """The planner stopped answering. Its answers so far are stored, and a rerun asks the rest."""
+_OUTCOME = f"""
+    CASE
+        WHEN http_status = {HTTPStatus.OK} THEN 'answered'
+        WHEN http_status NOT IN {GATEWAY_ERRORS} THEN 'refused'
+        ELSE 'unavailable'
+    END"""
 
 
 def http_get(url: str, timeout_s: float = 60) -> str:
@@ -36,79 +50,114 @@ def http_get(url: str, timeout_s: float = 60) -> str:
 class Planner:
     """A planner service, and how hard it may be pressed.
 
-    At most ``connections`` requests are open at a time, whatever the size of the cluster. Each
-    connection's answers are stored after about ``requests_per_commit``. It gives up once
-    ``patience`` requests in a row have failed all their ``attempts``.
+    At most ``connections`` requests are open at a time, whatever the size of the cluster. Only a
+    lost connection, a timeout or a gateway error is tried again, up to ``attempts`` calls in all.
     """
 
     base_url: str
     get: Callable[[str], str] = http_get
     connections: int = 8
-    requests_per_commit: int = 250
     attempts: int = 3
     backoff_s: float = 1.0
-    patience: int = 5
-
-    def ask(self, url: str) -> tuple[datetime, float | None, str | None]:
-        """When ``url`` was answered, how long that took and the body; nulls if it never was."""
-        latency_s = body = None
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_s * 2 ** (attempt - 1))
-            started = time.perf_counter()
+
+    def replies(self, requests: DataFrame) -> DataFrame:
+        """Each of ``requests`` with the last reply that it got."""
+        spread = requests.repartition(self.connections, *REQUEST)
+        return spread.mapInArrow(self._ask_all, ddl({**PLAN_REQUESTS, **_REPLY}))
+
+    def ask(self, url: str) -> tuple[datetime, float | None, str | None, int | None, int]:
+        """The last call's time, latency, body and status, and the number of calls."""
+        for attempt in range(1, self.attempts + 1):
+            started, body = time.perf_counter(), None
             try:
-                body = self.get(f"{self.base_url.rstrip('/')}/{url}")
+                body, status = self.get(f"{self.base_url.rstrip('/')}/{url}"), int(HTTPStatus.OK)
+            except HTTPError as error:
+                status = error.code
             except (OSError, HTTPException):
-                continue
-            latency_s = time.perf_counter() - started
-            break
-        return datetime.now(_LOCAL_ZONE).replace(tzinfo=None), latency_s, body
-
-    def ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One connection's work: a response row per request, until its patience runs out."""
-        failures = 0
+                status = None
+            latency_s = status and time.perf_counter() - started
+            if status not in (None, *GATEWAY_ERRORS) or attempt == self.attempts:
+                break
+            time.sleep(self.backoff_s * 2 ** (attempt - 1))
+        return datetime.now(_LOCAL_ZONE).replace(tzinfo=None), latency_s, body, status, attempt
+
+    def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.timestamp("us"), pa.float64(), pa.string(), pa.int32(), pa.int32())
         for batch in batches:
-            answers = []
-            for url in batch["url"].to_pylist():
-                if failures >= self.patience:
-                    break
-                answers.append(self.ask(url))
-                failures = failures + 1 if answers[-1][2] is None else 0
-            if answers:
-                kinds = (pa.timestamp("us"), pa.float64(), pa.string())
-                keys = batch[: len(answers)].select(REQUEST).columns
-                values = map(pa.array, zip(*answers), kinds)
-                yield pa.record_batch([*keys, *values], names=list(PLAN_RESPONSES))
-
-
-def fetch_plans(requests: DataFrame, responses: DayTable, planner: Planner) -> int:
-    """Ask for every request that has no stored answer yet, and return how many were answered.
-
-    Answers are committed wave by wave, so a stored one is never asked for again. If the service
-    goes down, the wave is committed as far as it got. Only a killed task asks for its part twice.
+            for start in range(0, len(batch), _FIRST_WAVE):
+                asked = batch[start : start + _FIRST_WAVE].select(list(PLAN_REQUESTS))
+                values = map(pa.array, zip(*map(self.ask, asked["url"].to_pylist())), kinds)
+                yield pa.record_batch([*asked.columns, *values], list({**PLAN_REQUESTS, **_REPLY}))
+
+
+@dataclass(frozen=True)
+class RecordedPlanner:
+    """Replays a table of recorded replies, so that a study can be repeated without the service.
+
+    The calls for a request get its URL's replies in order, and lose the connection after the last.
+    """
+
+    recording: DataFrame
+    attempts: int = 3
+
+    def replies(self, requests: DataFrame) -> DataFrame:
+        """Each of ``requests`` with the last reply that it got."""
+        now = from_epoch_ms(F.unix_millis(F.now()) + UTC_OFFSET_S * 1000)
+        replayed = requests.join(self._last_replies, "url", "left")
+        return replayed.withColumn("fetched_at", now).fillna(self.attempts, ["attempts"])
+
+    @cached_property
+    def _last_replies(self) -> DataFrame:
+        call = F.row_number().over(Window.partitionBy("url").orderBy("reply_id"))
+        calls = self.recording.withColumn("attempts", call).where(f"attempts <= {self.attempts}")
+        final = calls.where(f"status NOT IN {GATEWAY_ERRORS} OR attempts = {self.attempts}")
+        names = {"status": "http_status", "body": "response_json"}
+        return checkpointed(first_per_group(final, ["url"], ["reply_id"]).withColumnsRenamed(names))
+
+
+def fetch_plans(
+    requests: DataFrame,
+    answers: DayTable,
+    planner: Planner | RecordedPlanner,
+    commit_every_s: float = 300,
+    stop_after_s: float = float("inf"),
+) -> int:
+    """Ask once for every request that has no final answer yet, and return how many there were.
+
+    An answer or a refusal is final. A request that met only outages is stored as ``unavailable``;
+    it stops nothing, and the next run asks for it again, after those that were never tried.
+
+    Replies are committed in waves that are sized to last ``commit_every_s``, which bounds what a
+    killed task asks twice. With ``stop_after_s``, the first wave to end after that is the last.
     """
-    spark = requests.sparkSession
-    answered = responses.read().where("latency_s IS NOT NULL")
     wanted = requests.select(*PLAN_REQUESTS).where("url IS NOT NULL").distinct()
-    pending = wanted.join(answered, REQUEST, "left_anti")
-    waves = math.ceil(pending.count() / (planner.connections * planner.requests_per_commit))
-    if not waves:
-        return 0
-    folder = new_work_folder(spark, "pending-requests")
-    numbered = pending.withColumn("wave", F.pmod(F.hash("url", *REQUEST), waves))
-    numbered.repartition("wave").write.parquet(folder, partitionBy="wave")
-    queue = spark.read.schema(numbered.schema).parquet(folder)
-
-    total = 0
-    for wave, size in sorted(queue.groupBy("wave").count().collect()):
-        tally = Observation()
-        responses.append(
-            queue.where(f"wave = {wave}")
-            .repartition(planner.connections, *REQUEST)
-            .mapInArrow(planner.ask_all, ddl(PLAN_RESPONSES))
-            .observe(tally, F.count("*").alias("asked"), F.count("latency_s").alias("answered"))
-        )
-        total += tally.get["answered"]
-        if tally.get["asked"] < size:
-            raise PlannerUnavailableError(f"{planner.base_url} stopped after {total} answers")
-    return total
+    tried = answers.read(service_days(requests)).groupBy(*REQUEST)
+    tried = tried.agg(F.expr("bool_or(outcome != 'unavailable') AS is_final"))
+    turn = F.pmod(F.xxhash64(*REQUEST), _TURNS) + F.expr(f"nvl2(is_final, {_TURNS}, 0)")
+    pending = wanted.join(tried, REQUEST, "left").where("is_final IS NOT TRUE")
+    queue = checkpointed(pending.select(*PLAN_REQUESTS, turn.alias("turn")))
+    sizes = dict(queue.groupBy(F.expr(f"turn - turn % {_TURNS}")).count().collect())
+
+    deadline, wave_size = time.monotonic() + stop_after_s, _FIRST_WAVE
+    for start, size in sorted(sizes.items()):
+        last = start + _TURNS
+        while start < last and wave_size:
+            began, end = time.monotonic(), min(last, start + _TURNS * wave_size // size + 1)
+            wave = queue.where(f"turn >= {start} AND turn < {end}")
+            answers.append(_judged(planner.replies(wave)))
+            fitting = int(wave_size * commit_every_s / (time.monotonic() - began))
+            start, wave_size = end, max(fitting, _FIRST_WAVE) if time.monotonic() < deadline else 0
+    return sum(sizes.values())
+
+
+def _judged(replies: DataFrame) -> DataFrame:
+    body = F.expr(f"IF(http_status = {HTTPStatus.OK}, response_json, NULL)")
+    return replies.withColumns({"outcome": F.expr(_OUTCOME), "response_json": body})
+
+
+def current_answers(stored: DataFrame) -> DataFrame:
+    """One stored row per request: its final answer, or else its latest outage."""
+    is_outage = F.col("outcome") == "unavailable"
+    final = stored.where(~is_outage)
+    outages = stored.where(is_outage).join(final.select(*REQUEST), REQUEST, "left_anti")
+    return final.unionByName(first_per_group(outages, REQUEST, [F.desc("fetched_at")]))

@@ -1,12 +1,16 @@
 """Planning queries over a data folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.planning import legs, requests, responses
+from ridetrace.planning import client, legs, requests, responses
 from ridetrace.planning.leg_store import LegStore
+from ridetrace.schemas import PLAN_ANSWERS
 from ridetrace.session import new_work_folder
+from ridetrace.sources.day_tables import DayTable
+from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import read_table, read_tables
 
 
@@ -28,6 +32,42 @@ def plan_requests_to_bus_positions(spark: SparkSession, data_dir: str) -> DataFr
     return requests.position_requests(read_table(spark, data_dir, "stop_events"))
 
 
+def plan_requests_from_fixed_origin(
+    spark: SparkSession, data_dir: str, point: Sequence[float] = ()
+) -> DataFrame:
+    """Requests from one point, by default the first named place, to every reported bus position."""
+    return requests.position_requests(*_events_and_point(spark, data_dir, point))
+
+
+def plan_requests_on_fixed_date(
+    spark: SparkSession,
+    data_dir: str,
+    point: Sequence[float] = (),
+    travel_date: date = date(2019, 5, 13),
+) -> DataFrame:
+    """Requests without a time of day from every served stop to one point, or the first place."""
+    return requests.dated_requests(*_events_and_point(spark, data_dir, point), travel_date)
+
+
+def _events_and_point(
+    spark: SparkSession, data_dir: str, point: Sequence[float]
+) -> tuple[DataFrame, Sequence[float]]:
+    """Without a given point or any place there is nothing to ask, so no events are returned."""
+    events, places = read_tables(spark, data_dir, "stop_events", "places")
+    point = point or places.orderBy("place_id").select("lat", "lon").first()
+    return (events, point) if point else (events.limit(0), (0, 0))
+
+
+def fetch_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recorded planner says to each tap's request, in a run that stops and resumes."""
+    stored = DayTable(Location(spark, new_work_folder(spark, "answers")), PLAN_ANSWERS)
+    planner = client.RecordedPlanner(read_table(spark, data_dir, "planner_replies"))
+    wanted = plan_requests_from_taps(spark, data_dir)
+    client.fetch_plans(wanted, stored, planner, stop_after_s=0)
+    client.fetch_plans(wanted, stored, planner)
+    return client.current_answers(stored.read())
+
+
 def flatten_plan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned legs in the latest answer to each request."""
     return responses.flatten_responses(read_table(spark, data_dir, "plan_responses"))

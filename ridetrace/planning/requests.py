@@ -1,12 +1,13 @@
 """Trip-planner requests, as rows with a relative URL."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions import ColumnOrName
-from ridetrace.functions.times import SUNDAY, format_time, period_number, shift
+from ridetrace.functions.times import SUNDAY, day_start, format_time, period_number, shift
 from ridetrace.network.stops import WALK_LIMIT_M, with_feed
 from ridetrace.operators.frames import skip_weekdays
 from ridetrace.operators.groups import Groups
@@ -14,17 +15,14 @@ from ridetrace.operators.groups import Groups
 # A request departs this much early, so that the bus which was really taken is among the answers.
 LEAD_S = 120
 
-# The planner's query: router, origin, destination, date, time, itineraries and walking limit.
+# The planner's query: router, origin, destination, departure, itineraries and walking limit.
 URL_PATTERN = (
     "routers/%s/plan?fromPlace=%.6f,%.6f&toPlace=%.6f,%.6f&mode=TRANSIT,WALK"
-    "&date=%s&time=%s&numItineraries=%d&maxWalkingDistance=%d"
+    "&%s&numItineraries=%d&maxWalkingDistance=%d"
 )
 
 DEFAULT_ROUTER = "default"
 
-# Places travel with each origin row in blocks of about this many.
-_PLACES_PER_BLOCK = 256
-
 _IDS_PER_DAY = 10**11
 
 Point = tuple[ColumnOrName, ColumnOrName]
@@ -38,19 +36,20 @@ def with_request(
     router: ColumnOrName,
     itineraries: int,
     lead_s: int = LEAD_S,
+    with_time_of_day: bool = True,
 ) -> DataFrame:
     """Add ``depart_time`` and ``url``; the URL is null without a router.
 
     Points and the time may be columns or literals, which covers requests from a stop to a fixed
     campus, from a fixed point to a bus's position, or on a fixed date.
     """
+    departure = "'date='yyyy-MM-dd'&time='HH:mm:ss" if with_time_of_day else "'date='yyyy-MM-dd"
     url = F.format_string(
         URL_PATTERN,
         router,
         *origin,
         *destination,
-        format_time("depart_time", "yyyy-MM-dd"),
-        format_time("depart_time", "HH:mm:ss"),
+        format_time("depart_time", departure),
         F.lit(itineraries),
         F.lit(WALK_LIMIT_M),
     )
@@ -135,21 +134,54 @@ def place_requests(
     )
 
 
-def position_requests(stop_events: DataFrame, itineraries: int = 500) -> DataFrame:
+def position_requests(
+    stop_events: DataFrame, fixed_origin: Sequence[float] | None = None, itineraries: int = 500
+) -> DataFrame:
     """One request per observed passage, from its stop to where the bus reported itself.
 
-    The answers show how far on foot the estimated stop lies from the real position. Requests are
-    numbered from 1 within their day.
+    The answers show how far on foot the estimated stop lies from the real position. From a
+    ``fixed_origin`` (latitude, longitude), they show how that place is linked to the running buses
+    over the day. Requests are numbered from 1 within their day.
     """
-    origin, destination = ("shape_lat", "shape_lon"), ("gps_lat", "gps_lon")
-    passage = ["event_time", "stop_id", *origin, *destination]
+    stop, destination = ("shape_lat", "shape_lon"), ("gps_lat", "gps_lon")
+    passage = ["event_time", "stop_id", *stop, *destination]
     observed = skip_weekdays(stop_events).select("service_date", *passage).dropna().distinct()
     numbered = _numbered(observed, passage[1:])
+    origin = _fixed(fixed_origin) if fixed_origin else stop
     return with_request(
         numbered, origin, destination, "event_time", F.lit(DEFAULT_ROUTER), itineraries
     ).select("service_date", "request_id", "stop_id", "depart_time", "url")
 
 
+def dated_requests(
+    stop_events: DataFrame, destination: Sequence[float], travel_date: date, itineraries: int = 100
+) -> DataFrame:
+    """One request per day and position of a served stop, to one point on ``travel_date``.
+
+    There is no time of day, so the answers say which ways exist, not which buses are caught.
+    Requests are numbered from 1 within their day, in order of stop.
+    """
+    origin = ("shape_lat", "shape_lon")
+    position = (F.round(name, 6).alias(name) for name in origin)
+    served = stop_events.select("service_date", "stop_id", *position).distinct()
+    days = Groups.measured(served, ["service_date"], F.expr("stop_id DIV 4096"))
+    return with_request(
+        days.with_row_number(served, ["stop_id", *origin], "request_id"),
+        origin,
+        _fixed(destination),
+        day_start(F.lit(travel_date)),
+        F.lit(DEFAULT_ROUTER),
+        itineraries,
+        lead_s=0,
+        with_time_of_day=False,
+    ).select("service_date", "request_id", "stop_id", "url")
+
+
+def _fixed(point: Sequence[float]) -> Point:
+    latitude, longitude = map(float, point)
+    return F.lit(latitude), F.lit(longitude)
+
+
 def _numbered(passages: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add ``request_id``, counting from 1 within each day in order of time."""
     days = Groups.all_sliced(["service_date"], period_number("event_time", 60))
@@ -157,10 +189,6 @@ def _numbered(passages: DataFrame, ties: Sequence[str]) -> DataFrame:
 
 
 def _to_each_place(origins: DataFrame, places: DataFrame) -> DataFrame:
-    """Repeat each origin per place. A short list is inlined; a long one is joined in blocks."""
-    blocks = places.count() // _PLACES_PER_BLOCK + 1
-    if blocks == 1:
-        listed = places.agg(F.collect_list(F.struct("place_id", "lat", "lon"))).scalar()
-        return origins.withColumn("places", listed).select(*origins.columns, F.inline("places"))
-    spread = origins.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    return spread.join(places.withColumn("block", F.pmod(F.hash("place_id"), blocks)), "block")
+    """Repeat each origin per place. Named places are a short list, whatever the data."""
+    listed = places.agg(F.collect_list(F.struct("place_id", "lat", "lon"))).scalar()
+    return origins.withColumn("places", listed).select(*origins.columns, F.inline("places"))

@@ -1,6 +1,6 @@
 """Trip-planner answers: from stored JSON to one row per leg."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import stop_id_of, whole_number
@@ -11,45 +11,59 @@ from ridetrace.operators.statistics import FIGURES, describe, in_unit
 from ridetrace.schemas import REQUEST
 
 # Leaves are read as text, so that one value of an unexpected type doesn't cost the whole answer.
-RESPONSE_SCHEMA = """
-    struct<plan: struct<
-        date: string,
-        itineraries: array<struct<legs: array<struct<
-            startTime: string,
-            endTime: string,
-            mode: string,
-            route: string,
-            from: struct<stopId: string>,
-            to: struct<stopId: string>>>>>>>"""
+_LEG = """
+    struct<startTime: string, endTime: string, mode: string, route: string,
+        from: struct<stopId: string>, to: struct<stopId: string>>"""
+_PLAN = f"struct<date: string, itineraries: array<struct<legs: array<{_LEG}>>>>"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``plan`` and a ``status``: ``good``, ``no_plan`` or ``unreadable``.
 
-    Spark's parser forgives text after the first value. The body is therefore put in an envelope
-    whose last field is only reached if the body is exactly one complete value. Only bad answers
-    keep their text, for the quarantine.
+    Spark's parser forgives text after the first value. The body is therefore parsed as the first
+    of two array elements. The second is its own hash, which it can't hold itself, so that comes
+    second and last only if the body is exactly one complete value.
+
+    The parser also gives up a whole array for one stray element. Any answer that doesn't come out
+    complete is therefore read again, element by element. Only bad answers keep their text.
     """
-    envelope = F.concat(F.lit('{"body":'), "response_json", F.lit(',"is_whole":true}'))
-    parsed = F.from_json(
-        envelope,
-        f"body {RESPONSE_SCHEMA}, is_whole boolean",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    body = F.col("response_json")
+    seal = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parts = F.from_json(envelope, f"array<struct<plan: {_PLAN}, seal: string>>", _STRICT)
+    has_all_legs = F.expr("forall(get(parts, 0).plan.itineraries, each -> each.legs IS NOT NULL)")
+    is_intact = (F.size("parts") == 2) & (F.get("parts", 1)["seal"] == seal) & has_all_legs
+    is_whole = F.get(F.from_json(envelope, "array<string>", _STRICT), 1).contains(seal)
+    answer = F.when(is_intact, F.struct(F.get("parts", 0)["plan"].alias("plan"))).when(
+        is_whole, F.struct(_plan_by_elements(body).alias("plan"))
     )
     status = """
         CASE
-            WHEN parsed.is_whole IS NULL THEN 'unreadable'
-            WHEN parsed.body.plan.itineraries IS NULL THEN 'no_plan'
+            WHEN answer IS NULL THEN 'unreadable'
+            WHEN answer.plan.itineraries IS NULL THEN 'no_plan'
             ELSE 'good'
         END AS status"""
     return (
-        computed_once(responses, parsed=parsed)
-        .withColumn("plan", F.expr("IF(parsed.is_whole, parsed.body.plan, NULL)"))
-        .selectExpr(*responses.columns, "plan", status)
+        computed_once(computed_once(responses, parts=parts), answer=answer)
+        .selectExpr(*responses.columns, "answer.plan", status)
         .withColumn("response_json", F.expr("IF(status = 'good', NULL, response_json)"))
     )
 
 
+def _plan_by_elements(body: Column) -> Column:
+    def itinerary(text: Column) -> Column:
+        legs = F.from_json(text, "legs array<string>", _STRICT)["legs"]
+        parsed = F.transform(legs, lambda leg: F.from_json(leg, _LEG, _STRICT))
+        return F.struct(parsed.alias("legs"))
+
+    outline = "plan struct<date: string, itineraries: array<string>>"
+    plan = F.from_json(body, outline, _STRICT)["plan"]
+    itineraries = F.transform(plan["itineraries"], itinerary)
+    return F.struct(plan["date"].alias("date"), itineraries.alias("itineraries"))
+
+
 def latest_answers(parsed: DataFrame) -> DataFrame:
     """The most recently fetched answer to each request. The raw text stays out of the shuffle."""
     return first_per_group(parsed.drop("response_json"), REQUEST, [F.desc("fetched_at")])

@@ -1,20 +1,27 @@
 """Jobs around the trip planner: ask it, and turn its answers into tables of legs."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridetrace.planning import client, legs, requests, responses
 from ridetrace.planning.leg_store import LegStore
-from ridetrace.schemas import PLAN_RESPONSES
+from ridetrace.schemas import PLAN_ANSWERS, PLAN_RESPONSES, PLANNER_REPLIES, REQUEST
 from ridetrace.service.completeness import daily_presence
 from ridetrace.session import checkpointed
 from ridetrace.sources import daily
-from ridetrace.sources.daily import read_daily
+from ridetrace.sources.daily import DailyInput, read_daily, read_parquet
 from ridetrace.sources.day_tables import DayTable, write_days
 from ridetrace.sources.network_files import Network, read_places
 from ridetrace.sources.storage import Location
 
+# A planner address that starts like this names a Parquet table of recorded replies.
+RECORDING = "replay:"
+
+RequestKind = Literal["taps", "bus-positions", "fixed-date"]
+
 
 def request_tap_plans(
     spark: SparkSession,
@@ -53,6 +60,24 @@ def request_place_plans(
     return daily_presence(passages, expected).where("is_empty").select("service_date", "empty_days")
 
 
+def request_stop_plans(
+    spark: SparkSession,
+    events_dir: str,
+    output_dir: str,
+    point: list[float] | None = None,
+    travel_date: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Write requests from each passage's stop, or from ``point``, to the bus's reported position.
+
+    With ``travel_date``, they go from each served stop to ``point`` on that date instead.
+    """
+    kind = "fixed-date" if travel_date else "bus-positions"
+    wanted = _requests(spark, kind, events_dir, None, point, travel_date, start, end)
+    return write_days(wanted.rows, f"{output_dir}/requests", wanted.days).counts(wanted.days)
+
+
 def fetch_plans(
     spark: SparkSession,
     requests_dir: str,
@@ -62,13 +87,83 @@ def fetch_plans(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Ask the planner for every request without a stored answer. Returns its latency per day."""
+    """Ask the planner for every request without a final answer. Returns its latency per day.
+
+    ``planner_url`` is the service's address, or ``replay:`` and a table of recorded replies.
+    """
     wanted = read_daily(spark, requests_dir, daily.PLAN_REQUESTS, start, end)
-    stored = DayTable(Location(spark, responses_dir), PLAN_RESPONSES)
-    client.fetch_plans(wanted.rows, stored, client.Planner(planner_url, connections=connections))
+    stored = DayTable(Location(spark, responses_dir), PLAN_ANSWERS)
+    client.fetch_plans(wanted.rows, stored, _planner_at(spark, planner_url, connections))
     return responses.latency_summary(stored.read(wanted.days))
 
 
+def retrieve_plans(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    planner_url: str,
+    requests_from: RequestKind = "taps",
+    network_dir: str | None = None,
+    point: list[float] | None = None,
+    travel_date: date | None = None,
+    connections: int = 8,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """From daily taps or stop events, through the planner, to daily CSV files of planned legs.
+
+    ``taps`` needs a network folder. ``bus-positions`` asks from each stop, or from ``point``, to
+    the bus; ``fixed-date`` from each stop to ``point`` on ``travel_date``. Writes ``requests``,
+    ``answers``, a ``quarantine`` and ``planned_legs``. A restart skips the stored answers. Returns
+    per day how many requests ended good, planless, unreadable, refused, unavailable or unsent.
+    """
+    wanted = _requests(spark, requests_from, input_dir, network_dir, point, travel_date, start, end)
+    asked = write_days(wanted.rows, f"{output_dir}/requests", wanted.days).read(wanted.days)
+    stored = DayTable(Location(spark, f"{output_dir}/answers"), PLAN_ANSWERS)
+    client.fetch_plans(asked, stored, _planner_at(spark, planner_url, connections))
+
+    answers = client.current_answers(stored.read(wanted.days))
+    parsed = checkpointed(responses.parse_responses(answers))
+    unreadable = parsed.where("outcome = 'answered' AND status = 'unreadable'")
+    write_days(unreadable.select(*PLAN_RESPONSES), f"{output_dir}/quarantine", wanted.days)
+    legs_dir = f"{output_dir}/planned_legs"
+    daily.export_daily(responses.legs_of(parsed), legs_dir, daily.RETRIEVED_LEGS, wanted.days)
+    result = F.expr("IF(outcome = 'answered', status, coalesce(outcome, 'unsent')) AS result")
+    return asked.join(parsed, REQUEST, "left").groupBy("service_date", result).count()
+
+
+def _requests(
+    spark: SparkSession,
+    kind: RequestKind,
+    input_dir: str,
+    network_dir: str | None,
+    point: list[float] | None,
+    travel_date: date | None,
+    *days: date | None,
+) -> DailyInput:
+    if kind == "taps":
+        if network_dir is None:
+            raise ValueError("Requests from taps need a network folder, to choose the router")
+        taps = read_daily(spark, input_dir, daily.BOARDINGS, *days)
+        feeds = Network(spark, network_dir).feed_versions
+        return DailyInput(requests.tap_requests(taps.rows, feeds), taps.days)
+    events = read_daily(spark, input_dir, daily.STOP_EVENTS, *days)
+    if kind == "bus-positions":
+        return DailyInput(requests.position_requests(events.rows, point), events.days)
+    if not (point and travel_date):
+        raise ValueError("Requests on a fixed date need a point and a travel date")
+    return DailyInput(requests.dated_requests(events.rows, point, travel_date), events.days)
+
+
+def _planner_at(
+    spark: SparkSession, address: str, connections: int
+) -> client.Planner | client.RecordedPlanner:
+    if address.startswith(RECORDING):
+        recording = Location(spark, address.removeprefix(RECORDING))
+        return client.RecordedPlanner(read_parquet(recording, PLANNER_REPLIES))
+    return client.Planner(address, connections=connections)
+
+
 def flatten_plans(
     spark: SparkSession,
     responses_dir: str,

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.plans import studies
+from ridetrace.plans import planner, studies
 from ridetrace.session import new_work_folder
+from ridetrace.sources import daily
 from ridetrace.sources.tables import table_path
 
 
@@ -17,3 +18,11 @@ def destinations_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders' destinations, computed from raw pings, planner answers and taps."""
     inputs = (table_path(data_dir, name) for name in ("gps_pings", "plan_responses", "boardings"))
     return studies.study_destinations(spark, *inputs, data_dir, new_work_folder(spark, "study"))
+
+
+def planned_legs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs that the recorded planner offers for each tap, read back from their CSV files."""
+    taps, folder = table_path(data_dir, "boardings"), new_work_folder(spark, "retrieval")
+    address = planner.RECORDING + table_path(data_dir, "planner_replies")
+    planner.retrieve_plans(spark, taps, folder, address, network_dir=data_dir)
+    return daily.read_daily(spark, f"{folder}/planned_legs", daily.RETRIEVED_LEGS).rows

@@ -10,7 +10,7 @@ from datetime import UTC, date, timedelta
 from itertools import product
 from pathlib import Path
 
-from ridetrace.schemas import STOP_EVENTS
+from ridetrace.schemas import BOARDINGS, STOP_EVENTS
 from tests.building import MONDAY, at, write_tables
 
 # The first day has no feed, the second has two, and the third is a Sunday.
@@ -52,6 +52,7 @@ def write(folder: Path, seed: int = 1) -> str:
     }
     for rows in tables.values():
         town.shuffle(rows)
+    tables["planner_replies"] = town.replies(tables["boardings"], tables["plan_responses"])
     return write_tables(folder, tables)
 
 
@@ -246,6 +247,19 @@ class _Town(random.Random):
                 rows.append((request_id, day, fetched_at, self.maybe(self.expovariate()), body))
         return rows
 
+    def replies(self, boardings: list, responses: list) -> list:
+        rows = []
+        for tap in (dict(zip(BOARDINGS, row)) for row in boardings):
+            spots = [tap[f"{end}o_stop_{axis}"] or 0 for end in ("", "next_") for axis in ("lat", "lon")]
+            url = "routers/{}/plan?fromPlace={:.6f},{:.6f}&toPlace={:.6f},{:.6f}&mode=TRANSIT,WALK"
+            url = url.format("a" if tap["service_date"] == DAYS[1] else "b", *spots)
+            url += f"{tap['o_boarding_time'] - timedelta(minutes=2):&date=%Y-%m-%d&time=%H:%M:%S}"
+            url += "&numItineraries=10&maxWalkingDistance=1000"
+            for _ in range(self.randrange(5)):
+                status = self.choice([200, 200, 200, 404, 500, 502, 503, 504, None])
+                rows.append((len(rows), url, status, 0.5, self.choice(responses)[-1]))
+        return rows[::-1]
+
     def answered(self, leg: dict) -> dict:
         fields = {"mode": leg["leg_mode"], "route": leg.get("route") or ""}
         for end in ("start", "end"):

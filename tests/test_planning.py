@@ -5,8 +5,8 @@ import uuid
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from urllib.error import HTTPError
 
-import pytest
 from pyspark.sql import functions as F
 
 from ridetrace import schemas, specs
@@ -53,12 +53,50 @@ def test_only_one_complete_json_value_is_readable(spark):
         "[1]": "no_plan",
         **dict.fromkeys([empty[:-1], empty + "}", empty + empty, empty + "x"], "unreadable"),
         **dict.fromkeys([empty.replace('"', "'"), "", "<html>", None], "unreadable"),
+        **dict.fromkeys([empty + ',"x":1', empty + ',"is_whole":true} <html>'], "unreadable"),
+        **dict.fromkeys([f"{empty},{empty}", f'{empty},{{"seal":"0"}}] x', f"{empty}]"], "unreadable"),
+        empty[:-1] + ', "x": 1, "x": 2}': "good",
     }
     rows = [{"request_id": n, "response_json": body} for n, body in enumerate(statuses)]
     parsed = responses.parse_responses(frame(spark, schemas.PLAN_RESPONSES, rows))
     assert values(parsed, "request_id", "status") == list(enumerate(statuses.values()))
 
 
+def test_a_stray_element_costs_none_of_its_siblings(spark):
+    walk, bus = {"mode": "WALK"}, {"mode": "BUS", "from": [1], "to": {"stopId": "1:5"}}
+    plans = [[{"legs": [walk, 5, bus]}], [7, {"legs": "none"}, [], {"legs": [bus]}, None]]
+    bodies = (json.dumps({"plan": {"itineraries": itineraries}}) for itineraries in plans)
+    rows = [{"request_id": n, "response_json": body} for n, body in enumerate(bodies)]
+    found = responses.flatten_responses(frame(spark, schemas.PLAN_RESPONSES, rows))
+    assert values(found, "request_id", "itinerary_id", "leg_id", "leg_mode", "to_stop_id") == [
+        (0, 1, 1, "WALK", None),
+        (0, 1, 2, None, None),
+        (0, 1, 3, "BUS", 5),
+        (1, 4, 1, "BUS", 5),
+    ]
+
+
+def test_requests_from_a_fixed_origin_and_on_a_fixed_date(spark):
+    passage = {"shape_lat": 1.0, "shape_lon": 2.0, "gps_lat": 1.5, "gps_lon": 2.5}
+    times = [{"stop_id": 9, "event_time": at("08:00")}] * 2 + [{"stop_id": 3}]
+    events = frame(spark, schemas.STOP_EVENTS, times, **passage)
+    url = "routers/default/plan?fromPlace={}&toPlace={}&mode=TRANSIT,WALK&{}&maxWalkingDistance=1000"
+    stop, point, bus = "1.000000,2.000000", "-7.000000,-35.000000", "1.500000,2.500000"
+    timed = url.format(point, bus, "date=2019-05-13&time=07:58:00&numItineraries=500")
+    assert values(requests.position_requests(events, [-7, -35]), "request_id", "url") == [(1, timed)]
+    dated = requests.dated_requests(events, [-7, -35], date(2019, 4, 3))
+    untimed = url.format(stop, point, "date=2019-04-03&numItineraries=100")
+    assert values(dated, "request_id", "stop_id", "url") == [(1, 3, untimed), (2, 9, untimed)]
+
+
+def test_the_fixed_point_defaults_to_the_first_place(spark, odd_dir):
+    from_place = queries.plan_requests_from_fixed_origin(spark, odd_dir)
+    expected = run_sql(odd_dir, specs.statement("plan_requests_to_bus_positions")).num_rows
+    assert from_place.where("url LIKE '%fromPlace=-5.100000,-38.200000&%'").count() == expected
+    to_place = queries.plan_requests_on_fixed_date(spark, odd_dir)
+    assert to_place.where("url LIKE '%toPlace=-5.100000,-38.200000&%'").count() == 4 * 8
+
+
 def test_dedupe_ignores_how_legs_are_split_into_tables(spark, odd_dir):
     planned = read_table(spark, odd_dir, "planned_legs")
     later = planned.where("itinerary_id > 1").select(planned.columns[::-1])
@@ -100,13 +138,12 @@ def test_fetching_resumes_after_an_outage_without_asking_twice(spark, tmp_path):
             (served / uuid.uuid4().hex).write_text(url)
             return json.dumps({"asked": url})
 
-        return client.Planner("base/", get, connections=2, requests_per_commit=12, backoff_s=0)
+        return client.Planner("base/", get, connections=2, backoff_s=0)
 
     rows = [(MONDAY, number, f"plan/{number}") for number in range(60)] + [(MONDAY, 60, None)]
     wanted = frame(spark, schemas.PLAN_REQUESTS, rows + rows[:5])
-    stored = DayTable(Location(spark, str(tmp_path / "responses")), schemas.PLAN_RESPONSES)
-    with pytest.raises(client.PlannerUnavailableError):
-        client.fetch_plans(wanted, stored, planner(capacity=25))
+    stored = DayTable(Location(spark, str(tmp_path / "responses")), schemas.PLAN_ANSWERS)
+    assert client.fetch_plans(wanted, stored, planner(capacity=25)) == 60
     assert 0 < client.fetch_plans(wanted, stored, planner(capacity=999)) <= 35
     assert client.fetch_plans(wanted, stored, planner(capacity=999)) == 0
 
@@ -116,8 +153,44 @@ def test_fetching_resumes_after_an_outage_without_asking_twice(spark, tmp_path):
     assert answers == [(number, json.dumps({"asked": url})) for number, url in enumerate(urls)]
 
 
+def test_a_day_of_refusals_holds_up_no_later_day(spark, tmp_path):
+    def get(url: str) -> str:
+        if "refused" in url:
+            raise HTTPError(url, 404, "Not Found", {}, None)
+        return "{}"
+
+    days = {"refused": date(2019, 5, 11), "good": MONDAY}
+    rows = [(day, number, f"{kind}/{number}") for kind, day in days.items() for number in range(1000)]
+    wanted, planner = frame(spark, schemas.PLAN_REQUESTS, rows), client.Planner("base", get)
+    stored = DayTable(Location(spark, str(tmp_path)), schemas.PLAN_ANSWERS)
+    assert [client.fetch_plans(wanted, stored, planner) for _ in range(2)] == [2000, 0]
+    kinds = stored.read().groupBy("outcome", "http_status", "attempts", "response_json").count()
+    assert values(kinds) == [("answered", 200, 1, "{}", 1000), ("refused", 404, 1, None, 1000)]
+
+
+def test_a_stopped_run_resumes_with_what_was_never_tried(spark, tmp_path):
+    replies = [(number, str(number), 503, 1.0, None) for number in range(400)]
+    planner = client.RecordedPlanner(frame(spark, schemas.PLANNER_REPLIES, replies))
+    wanted = frame(spark, schemas.PLAN_REQUESTS, [(MONDAY, n, str(n)) for n in range(400)])
+    stored = DayTable(Location(spark, str(tmp_path)), schemas.PLAN_ANSWERS)
+    for _ in range(2):
+        client.fetch_plans(wanted, stored, planner, stop_after_s=0)
+    asked = values(stored.read(), "request_id")
+    assert 100 < len(asked) == len(set(asked)) < 400
+
+
+def test_recorded_replies_are_replayed_up_to_the_first_final_one(spark, odd_dir):
+    answers = queries.fetch_plans(spark, odd_dir)
+    expected = run_sql(odd_dir, specs.statement("replayed_answers")).drop_columns("fetched_at")
+    answered = answers.where("outcome = 'answered'").select(*expected.column_names)
+    assert_same_rows(answered.toArrow(), expected)
+    sent = queries.plan_requests_from_taps(spark, odd_dir).where("url IS NOT NULL")
+    assert values(answers, *schemas.REQUEST) == values(sent, *schemas.REQUEST)
+    assert set(values(answers, "outcome")) == {("answered",), ("refused",), ("unavailable",)}
+
+
 def test_a_request_is_tried_again_after_a_failure():
-    outcomes = iter([TimeoutError(), ConnectionResetError(), "{}"])
+    outcomes = iter([TimeoutError(), HTTPError("plan", 503, "Unavailable", {}, None), "{}"])
 
     def get(url: str) -> str:
         if isinstance(outcome := next(outcomes), Exception):
@@ -131,4 +204,4 @@ def test_the_default_transport_reads_a_url(tmp_path):
     (tmp_path / "plan").write_text('{"name": "Praça"}', encoding="utf-8")
     planner = client.Planner(tmp_path.as_uri(), backoff_s=0)
     assert planner.ask("plan")[2] == '{"name": "Praça"}'
-    assert planner.ask("absent")[1:] == (None, None)
+    assert planner.ask("absent")[1:] == (None, None, None, 3)
