@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetrace.functions.times import minutes_between
 from ridetrace.matching import repeats, strategies
+from ridetrace.planning.legs import select_legs
 from ridetrace.sources.tables import read_table, read_tables
 
 _INPUTS = ("planned_legs", "stop_events")
@@ -32,3 +34,9 @@ def unmatched_leg_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_matched_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which matched itineraries are repeats, or aren't the five legs of a single transfer."""
     return repeats.screen_itineraries(read_table(spark, data_dir, "matched_legs"))
+
+
+def legs_at_position(spark: SparkSession, data_dir: str, leg_id: int = 4) -> DataFrame:
+    """The matched legs at one position; the fourth is usually the ride after the change."""
+    legs = select_legs(read_table(spark, data_dir, "matched_legs"), leg_id=leg_id).distinct()
+    return legs.withColumn("obs_duration_mins", minutes_between("obs_start", "obs_end"))

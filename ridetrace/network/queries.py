@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.network import areas, reachability, stops, structure
+from ridetrace.network import areas, placement, reachability, stops, structure
 from ridetrace.sources.tables import read_table, read_tables
 
 # The default departure: noon on an ordinary Monday of the study period.
@@ -18,6 +18,12 @@ def walking_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.walking_links(read_table(spark, data_dir, "bus_stops"))
 
 
+def place_stops_on_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's stops on the vertices of their shapes, in calling order."""
+    tables = read_tables(spark, data_dir, "shape_stops", "shape_points", "bus_stops")
+    return placement.place_stops(*tables)
+
+
 def isochrone_from_places(
     spark: SparkSession, data_dir: str, depart: datetime = DEPARTURE
 ) -> DataFrame:

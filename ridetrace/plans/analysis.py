@@ -12,7 +12,7 @@ from ridetrace.network import areas, reachability
 from ridetrace.network.stops import LOCATION, stops_on
 from ridetrace.operators.frames import service_days
 from ridetrace.plans.planner import check_plan_dates
-from ridetrace.ridership import demand
+from ridetrace.ridership import demand, handover
 from ridetrace.ridership.inference import DestinationInference, match_rates
 from ridetrace.service import runs
 from ridetrace.session import checkpointed
@@ -80,10 +80,12 @@ def infer_destinations(
     output_dir: str,
     start: date | None = None,
     end: date | None = None,
+    output_format: Literal["csv", "parquet"] = "parquet",
 ) -> DataFrame:
-    """Infer where riders got off. Returns the share of taps matched and inferred per day.
+    """Infer where riders got off. Returns per day the taps matched and inferred, and their legs.
 
-    Writes ``itineraries``, their ``legs``, the ``match_rates`` and any ``date_mismatches``.
+    Writes ``itineraries`` and their ``legs`` in the given format, the ``match_rates`` and any
+    ``date_mismatches``.
     """
     mismatches_dir = f"{output_dir}/date_mismatches"
     dates = check_plan_dates(spark, plans_dir, taps_dir, mismatches_dir, start, end)
@@ -97,9 +99,14 @@ def infer_destinations(
     itineraries, legs = DestinationInference(
         taps.rows, planned, events, network.bus_stops, network.feed_versions
     ).destinations_and_legs()
-    write_days(itineraries, f"{output_dir}/itineraries", taps.days)
-    write_days(legs, f"{output_dir}/legs", taps.days, order=["boarding_id", "leg_id"])
+    if output_format == "csv":
+        handover.export_trips(itineraries, legs, output_dir, replacing=taps.days)
+    else:
+        write_days(itineraries, f"{output_dir}/itineraries", taps.days)
+        write_days(legs, f"{output_dir}/legs", taps.days, order=["boarding_id", "leg_id"])
+    leg_counts = legs.groupBy("service_date").count().withColumnRenamed("count", "legs")
     rates = match_rates(taps.rows, planned, itineraries)
+    rates = rates.join(leg_counts, "service_date", "left").fillna(0, ["legs"])
     return write_days(rates, f"{output_dir}/match_rates", taps.days).read(taps.days)
 
 

@@ -6,8 +6,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetrace.network import placement
 from ridetrace.network.stops import check_network
 from ridetrace.operators.frames import service_days
+from ridetrace.ridership.tap_pairs import pairing_report, tap_pairs
 from ridetrace.ridership.taps import origin_taps
 from ridetrace.service.completeness import distinct_events
 from ridetrace.sources import daily, gps_feeds
@@ -69,6 +71,37 @@ def load_network(
     return spark.read.parquet(f"{output_dir}/checks").groupBy("feed_id", "status").count()
 
 
+def place_stops(spark: SparkSession, network_dir: str, output_dir: str) -> DataFrame:
+    """Put each feed's stops on the vertices of their shapes. Returns the calls left out, by reason.
+
+    ``shape_stops`` gets a folder per feed, which map matching reads as ``shape_stops.parquet``.
+    The calls that can't be placed go to ``quarantine``.
+    """
+    network = Network(spark, network_dir)
+    tables = network.shape_stops, network.shape_points, network.bus_stops
+    placed = placement.place_stops(*tables).withColumnRenamed("shape_seq", "seq")
+    placed.write.parquet(f"{output_dir}/shape_stops", partitionBy="feed_id")
+    placement.unplaced_calls(*tables).write.parquet(f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/quarantine").groupBy("feed_id", "reason").count()
+
+
+def pair_taps(
+    spark: SparkSession,
+    taps_dir: str,
+    events_dir: str,
+    network_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Turn raw taps into the tap pairs that inference reads. Returns how many were located."""
+    network = Network(spark, network_dir)
+    taps = read_daily(spark, taps_dir, daily.RAW_TAPS, start, end)
+    events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
+    pairs = tap_pairs(taps.rows, events.rows, network.bus_stops, network.feed_versions)
+    return pairing_report(write_days(pairs, output_dir, taps.days).read(taps.days))
+
+
 def load_taps(
     spark: SparkSession,
     taps_dir: str,

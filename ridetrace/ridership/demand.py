@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
+from ridetrace.operators.frames import union_all
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per route and day.
 RIDER_SKETCH_BITS = 14
@@ -75,7 +76,11 @@ def daily_rider_sketches(boardings: DataFrame) -> DataFrame:
 
 def rider_estimates(sketches: DataFrame) -> DataFrame:
     """Taps and distinct riders per route and day, and in total over either or both (null)."""
-    return sketches.cube("route", "service_date").agg(
-        F.sum("taps").alias("taps"),
+    totals = (
+        F.coalesce(F.sum("taps"), F.lit(0)).alias("taps"),
         F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("riders"),
     )
+    # A cube has no overall row when there are no taps.
+    parts = [["route", "service_date"], ["route"], ["service_date"]]
+    by_part = sketches.groupingSets(parts, "route", "service_date").agg(*totals)
+    return union_all([by_part, sketches.agg(*totals)])

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.matching.rides import passages
 from ridetrace.planning.legs import local_legs
-from ridetrace.ridership import demand, fares, inference, taps
+from ridetrace.ridership import demand, fares, handover, inference, tap_pairs, taps
 from ridetrace.session import new_work_folder
 from ridetrace.sources.day_tables import write_days
 from ridetrace.sources.tables import read_table, read_tables
@@ -18,10 +17,21 @@ def _inference(spark: SparkSession, data_dir: str) -> inference.DestinationInfer
     return inference.DestinationInference(*tables)
 
 
+def build_tap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw tap, located from its bus's stop times and linked to its card's next tap."""
+    tables = read_tables(spark, data_dir, "boardings", "stop_events", *_STOP_LISTS)
+    pairs = tap_pairs.tap_pairs(*tables)
+    own = ["boarding_id", "card_num", "boarding_time", "stop_id", "trip_num"]
+    where = ["gps_time", "stop_lat", "stop_lon"]
+    following = (f"next_{name}" for name in ("boarding_id", "boarding_time", *where))
+    plain = pairs.toDF(*(name.replace("o_", "") for name in pairs.columns))
+    return plain.select("service_date", *own, *where, *following)
+
+
 def match_vehicle_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned itineraries that begin with the bus a rider tapped on."""
     boardings, planned, events = read_tables(spark, data_dir, *_TAPS_AND_PLANS, "stop_events")
-    return taps.match_vehicle_taps(boardings, local_legs(planned), passages(events))
+    return taps.match_vehicle_taps(boardings, local_legs(planned), events)
 
 
 def match_terminal_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +66,13 @@ def inferred_itinerary_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inference(spark, data_dir).destinations_and_legs()[1]
 
 
+def export_inferred_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred itineraries and their legs, written as daily CSV files and put together again."""
+    folder = new_work_folder(spark, "inferred-trips")
+    handover.export_trips(*_inference(spark, data_dir).destinations_and_legs(), folder)
+    return handover.with_leg_totals(*handover.load_trips(spark, folder))
+
+
 def itinerary_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each plausibility measure, as a basis for setting its limit."""
     return inference.feature_summary(itinerary_features(spark, data_dir))

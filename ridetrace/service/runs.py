@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import Problem
 from ridetrace.functions.times import seconds_between
+from ridetrace.operators.frames import union_all
 from ridetrace.operators.groups import Groups, time_cuts
 from ridetrace.schemas import RUN, TRACK
 
@@ -75,12 +76,14 @@ def daily_hop_sketches(stop_events: DataFrame) -> DataFrame:
 
 def hop_quantiles(sketches: DataFrame) -> DataFrame:
     """Approximate hop-time quantiles per shape, and over all shapes (null), from the sketches."""
-    merged = sketches.rollup("shape_id").agg(
-        F.sum("hops").alias("hops"),
+    totals = (
+        F.coalesce(F.sum("hops"), F.lit(0)).alias("hops"),
         F.kll_merge_agg_bigint("times", HOP_SKETCH_SIZE).alias("times"),
     )
+    merged = union_all([sketches.groupBy("shape_id").agg(*totals), sketches.agg(*totals)])
+    times = F.when(F.col("hops") > 0, F.col("times"))
     quantiles = (
-        F.kll_sketch_get_quantile_bigint("times", F.lit(share)).alias(name)
+        F.kll_sketch_get_quantile_bigint(times, F.lit(share)).alias(name)
         for name, share in HOP_QUANTILES.items()
     )
     return merged.select("shape_id", "hops", *quantiles)

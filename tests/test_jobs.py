@@ -13,9 +13,11 @@ import pytest
 from ridetrace import catalog, cli, specs
 from ridetrace.planning.leg_store import LegStore
 from ridetrace.plans.progress import FailedDaysError, RestartableRun
+from ridetrace.schemas import SHAPE_STOPS
 from ridetrace.sources import daily
-from ridetrace.sources.daily import DailyInput, read_daily
+from ridetrace.sources.daily import DailyInput, read_daily, read_parquet
 from ridetrace.sources.day_tables import write_days
+from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import read_table
 from tests.building import MONDAY, frame, values, write_files
 from tests.comparing import assert_same_rows, run_sql
@@ -148,6 +150,60 @@ def test_inference_job(run, assert_stored, spark, tmp_path, caplog):
     assert "dated differently" in caplog.text
 
 
+def test_inferred_trips_are_handed_over_as_daily_csv(run, assert_stored, tmp_path):
+    job = (
+        "infer-destinations --plans-dir IN/planned_legs.parquet --taps-dir IN/boardings.parquet"
+        " --events-dir IN/stop_events.parquet --network-dir IN --output-dir OUT --output-format csv"
+    )
+    assert "legs" in run(job)
+    saturday = files_in(tmp_path / "legs/2019_05_11_legs_inf_trips.csv")
+    run(f"{job} --start 2019-05-13")
+    assert saturday and saturday < files_in(tmp_path)
+    assert_stored("itineraries", "infer_destinations", daily.INFERRED_ITINERARIES)
+    assert_stored("legs", "inferred_itinerary_legs", daily.INFERRED_LEGS)
+
+
+def test_plans_are_retrieved_once_however_often_the_job_runs(run, assert_stored, spark, odd_dir, tmp_path):
+    job = (
+        "retrieve-plans --input-dir IN/boardings.parquet --network-dir IN --output-dir OUT"
+        f" --planner-url replay:{odd_dir}/planner_replies.parquet"
+    )
+    run(f"{job} --end 2019-05-11")
+    report = run(job)
+    assert all(word in report for word in ("good", "no_plan", "refused", "unavailable", "unsent"))
+    assert_stored("planned_legs", "planned_legs_end_to_end", daily.RETRIEVED_LEGS)
+    final = spark.read.parquet(f"{tmp_path}/answers").where("outcome != 'unavailable'")
+    assert final.count() == final.select("service_date", "request_id").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count()
+
+
+def test_requests_from_stop_events(run, assert_stored, spark, tmp_path):
+    job = "request-stop-plans --events-dir IN/stop_events.parquet --output-dir OUT"
+    run(job)
+    assert_stored("requests", "plan_requests_to_bus_positions")
+    run(f"{job}/dated --point -7.2 -35.9 --travel-date 2019-04-03")
+    assert "&date=2019-04-03&num" in spark.read.parquet(f"{tmp_path}/dated/requests").first().url
+
+
+def test_paired_taps_are_the_input_of_inference(run, spark, odd_dir, tmp_path):
+    raw = read_table(spark, odd_dir, "boardings").select(*daily.RAW_TAPS.schema)
+    daily.export_daily(raw, f"{tmp_path}/raw", daily.RAW_TAPS)
+    report = run(
+        "pair-taps --taps-dir OUT/raw --events-dir IN/stop_events.parquet --network-dir IN"
+        " --output-dir OUT/pairs"
+    )
+    pairs = read_daily(spark, f"{tmp_path}/pairs", daily.BOARDINGS).rows
+    assert "unpaired" in report and pairs.count() == raw.distinct().count()
+
+
+def test_every_call_is_placed_or_quarantined(run, spark, odd_dir, tmp_path):
+    assert "unknown_shape" in run("place-stops --network-dir IN --output-dir OUT")
+    placed = read_parquet(Location(spark, f"{tmp_path}/shape_stops/feed_id=a"), SHAPE_STOPS)
+    left_out = spark.read.parquet(f"{tmp_path}/quarantine").where("feed_id = 'a'")
+    calls = read_table(spark, odd_dir, "shape_stops").distinct()
+    assert placed.count() + left_out.count() == calls.count()
+
+
 def test_transfer_job(run, assert_stored, spark, tmp_path):
     job = "report-transfers --matched-dir IN/matched_legs.parquet --output-dir OUT"
     run(f"{job} --end 2019-05-12")
