@@ -1,12 +1,17 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
+import threading
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridetrace import specs
 from ridetrace.schemas import TABLES
@@ -60,3 +65,24 @@ def assert_matches_spec(
     expected = run_sql(data_dir, specs.statement(name))
     assert expected.num_rows or may_be_empty
     assert_same_rows(rows.toArrow(), expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
+    """Collects, per thread, the plan of everything that is checkpointed or written in the block."""
+    kind, plans = type(spark.range(0)), defaultdict(list)
+
+    def noting(method):
+        def call(rows, *arguments):
+            plans[threading.get_ident()].append(plan_of(rows))
+            return method(rows, *arguments)
+
+        return call
+
+    with patch.multiple(kind, checkpoint=noting(kind.checkpoint), write=property(noting(kind.write.fget))):
+        yield plans

@@ -1,12 +1,13 @@
 """Every query that SQL can state, compared with its statement."""
 
+import threading
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from ridetrace import catalog, specs
 from tests.building import AS_AT_SCALE, settings, write_tables
-from tests.comparing import assert_matches_spec
+from tests.comparing import assert_matches_spec, plan_of, stored_plans
 
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if name in specs.names()]
@@ -23,14 +24,14 @@ UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 def compare_selected(request, spark, data_dir: str, **options) -> dict[str, Future]:
     """Compare the queries that this test run selected, several at a time as each is so small."""
 
-    def compare(name: str):
+    def compare(name: str) -> str:
         rows = QUERIES[name](spark, data_dir)
         assert_matches_spec(rows, name, data_dir, **options)
-        return rows
+        return "".join([*plans.pop(threading.get_ident(), []), plan_of(rows)])
 
     tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with stored_plans(spark) as plans, ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(compare, name) for name in names}
 
 
@@ -53,9 +54,8 @@ def on_no_rows(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(on_sample_data, name, capsys):
-    on_sample_data[name].result().explain()
-    plan = capsys.readouterr().out
+def test_on_sample_data(on_sample_data, name):
+    plan = on_sample_data[name].result()
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
