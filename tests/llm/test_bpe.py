@@ -41,7 +41,8 @@ def ids_of(tokenizer, texts) -> list[list[int]]:
 @given(st.lists(TRICKY, max_size=6))
 def test_pieces_are_the_matches_of_the_pattern(pretokenizer, texts):
     data, bounds = flat_bytes(pa.array(texts, pa.string()))
-    pieces = [data[a:b].tobytes().decode() for a, b in pairwise(pretokenizer.piece_bounds(data, bounds))]
+    cuts = pretokenizer.piece_bounds(data, bounds)
+    pieces = [data[start:end].tobytes().decode() for start, end in pairwise(cuts)]
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
@@ -107,5 +108,5 @@ def test_digests_of_the_sample_documents(spark, tiny_dir, library):
         spelled = (",".join(map(str, ids)), text)
         return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in spelled)
 
-    given_rows = values(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")
-    assert values(queries.token_round_trip(spark, tiny_dir)) == [digests(*row) for row in given_rows]
+    rows = values(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")
+    assert values(queries.token_round_trip(spark, tiny_dir)) == [digests(*row) for row in rows]

@@ -26,13 +26,21 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(spark):
     sizes = {"a": [300], "B": [100], None: [300], "é": [100, 200], "漢": [0]}
     plan = plan_mix(sized(spark, sizes), repeating_weights([3, 1, 2]), budget=1.5, max_repeats=2)
     targets = values(plan.select("source", "source_size", "target").distinct())
-    assert targets == [(None, 300, 350), ("B", 100, 200), ("a", 300, 350), ("é", 300, 600), ("漢", 0, 0)]
+    assert targets == [
+        (None, 300, 350),
+        ("B", 100, 200),
+        ("a", 300, 350),
+        ("é", 300, 600),
+        ("漢", 0, 0),
+    ]
 
 
 def test_each_source_comes_within_one_document_of_its_target(spark):
     dice = random.Random(0)
     counts = {"hot": 900, "up": 60, "full": 9, "unwanted": 9}
-    sizes = {name: [int(dice.paretovariate(1.5) * 5) for _ in range(n)] for name, n in counts.items()}
+    sizes = {
+        name: [int(dice.paretovariate(1.5) * 5) for _ in range(n)] for name, n in counts.items()
+    }
     docs, weights = sized(spark, sizes), named_weights({"hot": 4, "up": 1, "full": 5})
     plan = plan_mix(docs, weights, budget=0.6, max_repeats=3)
     for source, own in plan.toPandas().groupby("source"):

@@ -63,12 +63,10 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     texts = drifting + [edited(prose(2, 200), seed % 12, seed) for seed in range(30)]
     texts += [template + edited(prose(10 + seed // 2, 40), 2, seed) for seed in range(40)]
     texts += [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
-    sequences = shingles(*texts)
     links = [
         (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if np.isin(sequences[a], sequences[b]).any()
-        and 5 * edit_distance(sequences[a], sequences[b]) <= max(len(sequences[a]), len(sequences[b]))
+        for (a, one), (b, other) in combinations(enumerate(shingles(*texts)), 2)
+        if np.isin(one, other).any() and 5 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     least = least_reachable(range(len(texts)), links)
     docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])

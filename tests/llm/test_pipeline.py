@@ -22,10 +22,12 @@ def stage_results(spark, docs, data_dir: str) -> list:
 
 def test_every_decision_takes_effect(spark, small_dir, tokenizer):
     results = stage_results(spark, read(spark, small_dir, "documents"), small_dir)
-    given, good, shortened, distinct, mixed = (values(rows, "doc_id", "text") for rows in results[:-1])
+    texts = [values(rows, "doc_id", "text") for rows in results[:-1]]
+    given, good, shortened, distinct, mixed = texts
     labels = dict(values(read(spark, small_dir, "labels"), "doc_id", "quality"))
     passed, marked = Counter(labels.get(number) for number, _ in good), Counter(labels.values())
-    assert set(good) < set(given) and passed[1] >= 0.99 * marked[1] and passed[0] <= 0.05 * marked[0]
+    assert set(good) < set(given)
+    assert passed[1] >= 0.99 * marked[1] and passed[0] <= 0.05 * marked[0]
 
     assert set(shortened) - set(good) and results[2].where("n_chars != length(text)").isEmpty()
     assert set(distinct) < set(shortened) and len({text for _, text in distinct}) == len(distinct)
@@ -37,12 +39,14 @@ def test_every_decision_takes_effect(spark, small_dir, tokenizer):
 
 
 def test_odd_rows_and_clashing_columns_pass_every_stage(spark, tmp_path):
-    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    no_labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
     rows = [*ODD_DOCUMENTS, (1, "\n".join(prose(0, 30_000, 10**9)))]
     clashes = dict.fromkeys(["score", "n_removed_lines", "copy", "doc", "row", "a.b"], "mine")
     results = stage_results(spark, documents(spark, rows, source=None, **clashes), str(tmp_path))
     assert [result.count() for result in results[:4]] == [9, 9, 9, 6]
-    assert results[4].subtract(results[0]).isEmpty() and results[5].count() == results[4].count() == 9
+    assert results[4].subtract(results[0]).isEmpty()
+    assert results[5].count() == results[4].count() == 9
 
 
 def test_an_empty_corpus(spark, tiny_dir, tmp_path):

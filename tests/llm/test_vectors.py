@@ -54,7 +54,8 @@ def test_recall_across_shards(spark):
     rows = list(enumerate(random_vectors(0, 3000, 32)))
     table = embeddings(spark, rows)
     found = values(nearest_neighbours(table, table.where("vec_id % 50 = 0"), shard_rows=1000))
-    assert len(found) == 600 and recall(found, true_neighbours(rows, range(0, 3000, 50), 10)) >= 0.95
+    assert len(found) == 600
+    assert recall(found, true_neighbours(rows, range(0, 3000, 50), 10)) >= 0.95
 
 
 def test_recall_on_the_sample_embeddings(spark, small_dir):

@@ -73,7 +73,8 @@ def test_an_archive_inside_a_payload_stays_a_payload():
 def test_odd_pages_come_back_through_their_revisits(spark, tmp_path):
     huge, tricky = "é" * 2**23, "\r\n\r\nWARC/1.1\r\n\x00"
     rows = [(1, "http://a.example/\r\nX: y", tricky), (7, None, tricky), (None, "", tricky)]
-    rows += [(2, "u", None), (3, "u", ""), *[(4, "u", "twice")] * 2, (5, "u", huge), (6, "u", "last")]
+    rows += [(2, "u", None), (3, "u", ""), *[(4, "u", "twice")] * 2]
+    rows += [(5, "u", huge), (6, "u", "last")]
     pages = spark.createDataFrame([(*row, "clash", "clash") for row in rows], PAGES)
     warc.write_archives(pages, f"{tmp_path}/out", records_per_archive=2)
     entries = warc.read_archives(spark, f"{tmp_path}/out")
@@ -89,12 +90,13 @@ def test_odd_pages_come_back_through_their_revisits(spark, tmp_path):
         (7, None, "about:blank", tricky.encode()),
     ]
     assert warc.quarantined(entries).isEmpty()
-    inflated = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
+    archives = tmp_path.glob("out/*.warc.gz")
+    inflated = b"".join(gzip.decompress(path.read_bytes()) for path in archives)
     assert inflated.count(b"WARC-Type: revisit") == 3 and inflated.count(tricky.encode()) == 1
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
-    rows = [(number, "u", html, None, None) for number, html in enumerate(["ab", "ab", "abc", "abc"])]
+    rows = [(n, "u", html, None, None) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     warc.write_archives(spark.createDataFrame(rows, PAGES), f"{tmp_path}/out", min_revisit_bytes=3)
     found = warc.records(warc.read_archives(spark, f"{tmp_path}/out"))
     assert values(found.where("record_type = 'revisit'"), "page_id") == [(2,)]
