@@ -84,5 +84,6 @@ def stored_plans(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
 
         return call
 
-    with patch.multiple(kind, checkpoint=noting(kind.checkpoint), write=property(noting(kind.write.fget))):
+    write = property(noting(kind.write.fget))
+    with patch.multiple(kind, checkpoint=noting(kind.checkpoint), write=write):
         yield plans

@@ -250,7 +250,7 @@ class _Town(random.Random):
     def replies(self, boardings: list, responses: list) -> list:
         rows = []
         for tap in (dict(zip(BOARDINGS, row)) for row in boardings):
-            spots = [tap[f"{end}o_stop_{axis}"] or 0 for end in ("", "next_") for axis in ("lat", "lon")]
+            spots = [value or 0 for name, value in tap.items() if name.endswith(("_lat", "_lon"))]
             url = "routers/{}/plan?fromPlace={:.6f},{:.6f}&toPlace={:.6f},{:.6f}&mode=TRANSIT,WALK"
             url = url.format("a" if tap["service_date"] == DAYS[1] else "b", *spots)
             url += f"{tap['o_boarding_time'] - timedelta(minutes=2):&date=%Y-%m-%d&time=%H:%M:%S}"

@@ -163,7 +163,7 @@ def test_inferred_trips_are_handed_over_as_daily_csv(run, assert_stored, tmp_pat
     assert_stored("legs", "inferred_itinerary_legs", daily.INFERRED_LEGS)
 
 
-def test_plans_are_retrieved_once_however_often_the_job_runs(run, assert_stored, spark, odd_dir, tmp_path):
+def test_a_second_retrieval_skips_final_answers(run, assert_stored, spark, odd_dir, tmp_path):
     job = (
         "retrieve-plans --input-dir IN/boardings.parquet --network-dir IN --output-dir OUT"
         f" --planner-url replay:{odd_dir}/planner_replies.parquet"

@@ -54,7 +54,8 @@ def test_only_one_complete_json_value_is_readable(spark):
         **dict.fromkeys([empty[:-1], empty + "}", empty + empty, empty + "x"], "unreadable"),
         **dict.fromkeys([empty.replace('"', "'"), "", "<html>", None], "unreadable"),
         **dict.fromkeys([empty + ',"x":1', empty + ',"is_whole":true} <html>'], "unreadable"),
-        **dict.fromkeys([f"{empty},{empty}", f'{empty},{{"seal":"0"}}] x', f"{empty}]"], "unreadable"),
+        **dict.fromkeys([f"{empty},{empty}", f'{empty},{{"seal":"0"}}] x'], "unreadable"),
+        empty + "]": "unreadable",
         empty[:-1] + ', "x": 1, "x": 2}': "good",
     }
     rows = [{"request_id": n, "response_json": body} for n, body in enumerate(statuses)]
@@ -80,10 +81,12 @@ def test_requests_from_a_fixed_origin_and_on_a_fixed_date(spark):
     passage = {"shape_lat": 1.0, "shape_lon": 2.0, "gps_lat": 1.5, "gps_lon": 2.5}
     times = [{"stop_id": 9, "event_time": at("08:00")}] * 2 + [{"stop_id": 3}]
     events = frame(spark, schemas.STOP_EVENTS, times, **passage)
-    url = "routers/default/plan?fromPlace={}&toPlace={}&mode=TRANSIT,WALK&{}&maxWalkingDistance=1000"
+    url = "routers/default/plan?fromPlace={}&toPlace={}&mode=TRANSIT,WALK&{}"
+    url += "&maxWalkingDistance=1000"
     stop, point, bus = "1.000000,2.000000", "-7.000000,-35.000000", "1.500000,2.500000"
     timed = url.format(point, bus, "date=2019-05-13&time=07:58:00&numItineraries=500")
-    assert values(requests.position_requests(events, [-7, -35]), "request_id", "url") == [(1, timed)]
+    from_point = requests.position_requests(events, [-7, -35])
+    assert values(from_point, "request_id", "url") == [(1, timed)]
     dated = requests.dated_requests(events, [-7, -35], date(2019, 4, 3))
     untimed = url.format(stop, point, "date=2019-04-03&numItineraries=100")
     assert values(dated, "request_id", "stop_id", "url") == [(1, 3, untimed), (2, 9, untimed)]
@@ -160,7 +163,7 @@ def test_a_day_of_refusals_holds_up_no_later_day(spark, tmp_path):
         return "{}"
 
     days = {"refused": date(2019, 5, 11), "good": MONDAY}
-    rows = [(day, number, f"{kind}/{number}") for kind, day in days.items() for number in range(1000)]
+    rows = [(day, n, f"{kind}/{n}") for kind, day in days.items() for n in range(1000)]
     wanted, planner = frame(spark, schemas.PLAN_REQUESTS, rows), client.Planner("base", get)
     stored = DayTable(Location(spark, str(tmp_path)), schemas.PLAN_ANSWERS)
     assert [client.fetch_plans(wanted, stored, planner) for _ in range(2)] == [2000, 0]

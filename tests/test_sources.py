@@ -166,7 +166,8 @@ def test_stop_events_come_back_from_an_export_unchanged(spark, tmp_path, odd_dir
 
 @pytest.mark.parametrize("missing", ["-", ""])
 def test_any_text_survives_a_csv_file_that_is_split_between_tasks(spark, tmp_path, missing):
-    texts = ["two\nlines", "\r\n", "-", "--", '"a", b ', "a\\n", "␛", "␛n", "␛-", "␛e\n", "\0", None]
+    texts = ["two\nlines", "\r\n", "-", "--", '"a", b ', "a\\n"]
+    texts += ["␛", "␛n", "␛-", "␛e\n", "\0", None]
     dataset = daily.Dataset(NOTES, Dialect(missing))
     rows = [(MONDAY, f"{number:02}", text) for number, text in enumerate(texts)]
     daily.export_daily(frame(spark, NOTES, rows), str(tmp_path), dataset)
@@ -277,7 +278,7 @@ def test_a_first_upsert_that_stops_leaves_no_partial_rows(spark, tmp_path, monke
     assert table.read().isEmpty()
 
 
-def test_an_upsert_writes_only_its_own_rows_until_the_day_is_compacted(spark, tmp_path, monkeypatch):
+def test_an_upsert_writes_only_its_own_rows_until_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_tables, "VERSIONS_PER_DAY", 3)
     table = KeyedTable(Location(spark, str(tmp_path)), NOTES, KEY)
     old = [(MONDAY, letter, "old") for letter in "abcdefghijklmnop"]

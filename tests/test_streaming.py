@@ -84,7 +84,8 @@ def test_one_late_bus_leaves_the_files_of_the_others_alone(spark, odd_dir, tmp_p
     before = set(folder.rglob("part-*"))
     table.apply(given.where(is_late), 1)
     assert before < set(folder.rglob("part-*"))
-    assert set(values(spark.read.parquet(str(folder)).where("version = 1"), "bus_code")) == {("B0",)}
+    added = spark.read.parquet(str(folder)).where("version = 1")
+    assert set(values(added, "bus_code")) == {("B0",)}
     assert_matches_spec(table.read(), "estimate_stop_events", odd_dir)
 
 

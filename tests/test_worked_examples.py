@@ -221,7 +221,8 @@ def tap(number: int, bus: str | None, route: str | None, stop: int, time: str, c
     origin = {"o_bus_code": bus, "o_route": route, "o_stop_id": stop, "o_trip_num": 1}
     places = {"o_stop_lat": 0.0, "o_stop_lon": east(3000 if stop == 2 else 0)}
     places |= {"next_o_stop_lat": 0.0, "next_o_stop_lon": east(6000)}
-    return {"o_boarding_id": number, "card_num": card, "o_boarding_time": at(time), **origin, **places}
+    own = {"o_boarding_id": number, "card_num": card, "o_boarding_time": at(time)}
+    return own | origin | places
 
 
 WITH_A_CHANGE = ("001", 1, 2, "08:00"), ("002", 3, 4, "08:25")
@@ -297,8 +298,8 @@ def test_who_alights_is_off_before_the_next_rider_boards(answer):
 
 def test_exported_trips_keep_an_awkward_card(answer):
     card = ' 0,"7"\r\né '
-    town = TAP_TOWN | {"boardings": [tap(1, "A", "1", 1, "08:00", card), tap(3, "A", "1", 2, "08:20", "")]}
-    assert answer("export_inferred_trips", **town) == [
+    taps = [tap(1, "A", "1", 1, "08:00", card), tap(3, "A", "1", 2, "08:20", "")]
+    assert answer("export_inferred_trips", **TAP_TOWN | {"boardings": taps}) == [
         (1, card, 2, 4, at("07:59"), at("08:38"), 3, "001>002", 2040),
         (3, None, 1, 5, at("08:20"), at("08:40"), 1, "001", 1200),
     ]
@@ -327,8 +328,7 @@ def test_a_stop_at_both_ends_of_a_loop_is_placed_at_both(answer):
     calls = [(1, "o", 10), (1, "o", 10), (5, "o", 20), (99, "o", 25), (2, "o", 30), (1, "o", 40)]
     calls += [(3, "o", None), (3, "absent", 1)]
     loop = shape("o", "001", [0, 3000, 6490, 3020, 5])
-    stops = TAP_TOWN["bus_stops"]
-    assert answer("place_stops_on_shapes", shape_points=loop, shape_stops=calls, bus_stops=stops) == [
+    assert answer("place_stops_on_shapes", shape_points=loop, shape_stops=calls, **TAP_TOWN) == [
         ("a", "o", 1, 1, 1, 0, 0),
         ("a", "o", 2, 5, 3, 6490, 10),
         ("a", "o", 4, 2, 4, 9960, 20),
@@ -482,7 +482,8 @@ def test_bunching_needs_another_bus_within_a_quarter_of_the_median(answer):
 
 
 def test_uneven_gaps_lengthen_the_expected_wait(answer):
-    events = run("A", {1: 0, 2: 5}) + run("B", {1: 100}, "1") + run("C", {1: 100}) + run(None, {1: 400})
+    events = run("A", {1: 0, 2: 5}) + run("B", {1: 100}, "1")
+    events += run("C", {1: 100}) + run(None, {1: 400})
     assert answer("expected_waits", stop_events=events) == [("001", 1, 2, 200, 300, 125)]
 
 
@@ -537,4 +538,5 @@ def test_rest_is_rounded_down_and_capped(answer):
         "stop_events": day_of_runs(*spans, (5, "a", 3950, 4100)),
         "matched_legs": departures(*starts, (4, 3950, 3900), (5, 0, 4000)),
     }
-    assert answer("layover_delay_effect", **tables) == [(0, 1, 10, 10), (5, 3, 50, 40), (40, 1, -50, -50)]
+    by_rest = answer("layover_delay_effect", **tables)
+    assert by_rest == [(0, 1, 10, 10), (5, 3, 50, 40), (40, 1, -50, -50)]
