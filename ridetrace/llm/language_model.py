@@ -16,7 +16,7 @@ from ridetrace.llm.bpe import Tokenizer, valid_text
 from ridetrace.llm.frames import stored, stores_only_its_result, unpacked
 from ridetrace.llm.tasks import batched_column, slices, sum_over_partitions
 from ridetrace.llm.training import Adam
-from ridetrace.llm.words import byte_strings, flat_bytes
+from ridetrace.llm.words import Words, byte_strings, flat_bytes, lower_case
 
 # Per phase, the part of the training texts that has been seen by its end, and the learning rate.
 _PHASES = ((1 / 32, 0.02), (1 / 4, 0.015), (1.0, 0.008))
@@ -31,6 +31,7 @@ def score_texts(
     learn_from: Column | None = None,
     architecture: Architecture = Architecture(),
     seed: int = 0,
+    words_only: bool = False,
 ) -> DataFrame:
     """Replace ``text`` by ``n_subwords`` and ``score``, the log10 probability of the whole text.
 
@@ -42,10 +43,16 @@ def score_texts(
     empty text has only that end. Repeated rows are learnt from as often as they occur, and score
     alike. Without training rows the model keeps its starting weights. Texts are tokenised once and
     never shuffled.
+
+    With ``words_only``, A to Z are lowered and words are joined by single spaces first, so that the
+    scores can be set beside those of a model of words.
     """
     id_type = np.min_scalar_type(tokenizer.size)
 
     def pack_ids(texts: pa.Array) -> pa.Array:
+        if words_only:
+            words = Words(lower_case(texts))
+            texts = words.joined(np.arange(len(words)), words.bounds)
         ids, bounds = tokenizer.encode(texts)
         return byte_strings(ids.astype(id_type), bounds * id_type.itemsize).cast(pa.binary())
 

@@ -43,8 +43,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select(document_key(docs).alias("doc"), "doc_id", _held_out(7, 2), "text")
     learn_from = ~F.col("held_out")
     baseline = unigram_scores(docs, learn_from)
-    scores = score_texts(docs, multilingual_tokenizer(), learn_from).join(baseline, "doc")
-    return scores.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords")
+    scores = score_texts(docs, multilingual_tokenizer(), learn_from, words_only=True)
+    both = scores.join(baseline, "doc")
+    return both.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
