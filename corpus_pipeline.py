@@ -1,15 +1,15 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the session, all rows that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. An empty table stays empty throughout. A column
-that is named like a result of a stage's operator is replaced by that result.
+the last return the columns that they were given. An empty table stays empty throughout. Extra
+columns pass through unchanged, but the last stage replaces those that are named like its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetrace.llm.bpe import encode
-from ridetrace.llm.frames import stored
+from ridetrace.llm.frames import stored, unpacked
 from ridetrace.llm.line_dedup import remove_repeated_chunks
 from ridetrace.llm.mixing import mix
 from ridetrace.llm.near_dedup import drop_near_duplicates
@@ -31,10 +31,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew where lines were cut. Null and empty texts pass unchanged.
     """
-    cut, changed = remove_repeated_chunks(docs), F.col("n_removed_lines") > 0
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(cut["n_chars"]))
-    return cut.where(~changed | F.col("text").rlike(WORD_PATTERN)).to(docs.schema.toNullable())
+    cut, changed = remove_repeated_chunks(_packed(docs)), F.col("n_removed_lines") > 0
+    results = {"text": F.col("text")}
+    if kind := dict(docs.dtypes).get("n_chars"):
+        results["n_chars"] = F.when(changed, F.length("text").cast(kind)).otherwise(cut.row.n_chars)
+    return unpacked(cut.where(~changed | F.col("text").rlike(WORD_PATTERN)), **results)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole rows until the sources have their weights. Null is a source."""
-    return mix(docs, **MIX).to(docs.schema.toNullable())
+    return unpacked(mix(_packed(docs, "source"), **MIX), text=F.col("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +54,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator reads, and all others in ``row``, safe from its results."""
+    others = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", *needed, others.alias("row"))
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", remove_repeated_lines),
