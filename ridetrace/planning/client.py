@@ -28,7 +28,9 @@ ship_with_tasks(__name__)
 GATEWAY_ERRORS = (502, 503, 504)
 
 _LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
-_REPLY = {name: kind for name, kind in PLAN_ANSWERS.items() if name != "outcome"}
+_REPLY = {name: kind for name, kind in (PLAN_REQUESTS | PLAN_ANSWERS).items() if name != "outcome"}
+_REPLY_DDL = ddl(_REPLY)
+_REPLIES_HELD = 100
 _FIRST_WAVE = 100
 _TURNS = 2**40
 
@@ -63,7 +65,7 @@ class Planner:
     def replies(self, requests: DataFrame) -> DataFrame:
         """Each of ``requests`` with the last reply that it got."""
         spread = requests.repartition(self.connections, *REQUEST)
-        return spread.mapInArrow(self._ask_all, ddl({**PLAN_REQUESTS, **_REPLY}))
+        return spread.mapInArrow(self._ask_all, _REPLY_DDL)
 
     def ask(self, url: str) -> tuple[datetime, float | None, str | None, int | None, int]:
         """The last call's time, latency, body and status, and the number of calls."""
@@ -84,10 +86,10 @@ class Planner:
     def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.timestamp("us"), pa.float64(), pa.string(), pa.int32(), pa.int32())
         for batch in batches:
-            for start in range(0, len(batch), _FIRST_WAVE):
-                asked = batch[start : start + _FIRST_WAVE].select(list(PLAN_REQUESTS))
+            for start in range(0, len(batch), _REPLIES_HELD):
+                asked = batch[start : start + _REPLIES_HELD].select(list(PLAN_REQUESTS))
                 values = map(pa.array, zip(*map(self.ask, asked["url"].to_pylist())), kinds)
-                yield pa.record_batch([*asked.columns, *values], list({**PLAN_REQUESTS, **_REPLY}))
+                yield pa.record_batch([*asked.columns, *values], list(_REPLY))
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,15 @@
 """Requests, the planner client and the leg store. Planner answers are made up for the test."""
 
 import json
+import subprocess
+import sys
 import uuid
 from collections import Counter
 from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ridetrace import schemas, specs
@@ -208,3 +211,9 @@ def test_the_default_transport_reads_a_url(tmp_path):
     planner = client.Planner(tmp_path.as_uri(), backoff_s=0)
     assert planner.ask("plan")[2] == '{"name": "Praça"}'
     assert planner.ask("absent")[1:] == (None, None, None, 3)
+
+
+def test_a_planner_can_be_sent_to_a_process_without_the_library():
+    unpickle = "import pickle, sys; sys.modules['ridetrace'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps(client.Planner("base"))
+    subprocess.run([sys.executable, "-c", unpickle], input=sent, check=True)
