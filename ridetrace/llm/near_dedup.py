@@ -95,7 +95,7 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     tried = stored(followers.select("node", "other").distinct(), "first-pairs")
     roots = components(_similar(tried, suspects, similarity))
 
-    rest = stored(_screened_pairs(followers, roots, suspects, similarity).subtract(tried), "pairs")
+    rest = stored(_screened_pairs(followers, roots, suspects, similarity), "other-pairs")
     if not rest.isEmpty() and not (links := _similar(rest, suspects, similarity)).isEmpty():
         roots = components(links.union(roots))
 
@@ -106,8 +106,12 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketch(similarity: Similarity, docs: pa.Array, texts: pa.Array) -> Columns:
     sequences = list(shingle_sequences(texts, similarity.shingle_words))
-    buckets = OrderMinHash(similarity.bands, similarity.picks, similarity.seed).buckets(sequences)
-    return docs, [xxhash.xxh3_128_digest(own) for own in sequences], rows_as_lists(buckets)
+    return docs, [xxhash.xxh3_128_digest(own) for own in sequences], _buckets(similarity, sequences)
+
+
+def _buckets(similarity: Similarity, sequences: list[np.ndarray]) -> pa.Array:
+    sketcher = OrderMinHash(similarity.bands, similarity.picks, similarity.seed)
+    return rows_as_lists(sketcher.buckets(sequences))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,22 +145,23 @@ def _screened_pairs(
         F.ceil((F.sum("count") - F.max("count")) / similarity.tile_rows).alias("tiles"),
     )
     members = look_up(members, buckets.where("tiles > 0"), "bucket", spread_by="node")
-    ddl = f"node {KEY}, length bigint, parity binary"
+    ddl = f"node {KEY}, length bigint, parity binary, buckets array<bigint>"
     members = members.join(map_slices(texts, partial(_outline, similarity), ddl), "node")
     own_tile = F.expr("IF(group = largest, tiles, pmod(xxhash64(node), tiles))")
     tile = F.explode(F.sequence(F.lit(0), F.least(own_tile, F.col("tiles") - 1)))
     tiled = members.withColumn("tile", tile).select(
         F.struct("bucket", "tile").alias("cell"),
         (F.col("tile") != own_tile).alias("visitor"),
+        F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1) AS earlier_buckets"),
         *("node", "group", "length", "parity"),
     )
-    pairs = visit_cells(tiled, partial(_screen_tile, similarity), _PAIR)
-    return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    return visit_cells(tiled, partial(_screen_tile, similarity), _PAIR)
 
 
 def _outline(similarity: Similarity, nodes: pa.Array, texts: pa.Array) -> Columns:
     sequences = list(shingle_sequences(texts, similarity.shingle_words))
-    return nodes, [len(own) for own in sequences], [parity_bits(own) for own in sequences]
+    lengths, parities = [len(own) for own in sequences], [parity_bits(own) for own in sequences]
+    return nodes, lengths, parities, _buckets(similarity, sequences)
 
 
 def _screen_tile(
@@ -171,16 +176,17 @@ def _screen_tile(
 
 
 class _Outlines:
-    """The groups, lengths and parity bits of some texts."""
+    """The groups, lengths and parity bits of some texts in a bucket, and their earlier buckets."""
 
     def __init__(self, rows: pa.RecordBatch):
         self.nodes = rows["node"]
         self.groups, self.lengths = rows["group"].to_numpy(), rows["length"].to_numpy()
         self.parities = [np.frombuffer(bits, np.uint64) for bits in rows["parity"].to_pylist()]
+        self.earlier = rows["earlier_buckets"].flatten().to_numpy().reshape(len(rows), -1)
         self.sizes = np.array([len(bits) for bits in self.parities])
 
     def possible_pairs(self, guests: "_Outlines", min_similarity: float) -> Columns:
-        """The pairs with ``guests`` of another group that may be similar. Each comes once."""
+        """The pairs with ``guests`` of another group that may be similar and first meet here."""
         longer = np.maximum.outer(guests.lengths, self.lengths)
         surplus = longer - np.minimum.outer(guests.lengths, self.lengths)
         limits = edit_limit(longer, min_similarity)
@@ -190,11 +196,13 @@ class _Outlines:
         folded = cache(self._folded)
         for guest in np.flatnonzero(possible.any(axis=1)):
             hosts = np.flatnonzero(possible[guest])
+            are_new = (self.earlier[hosts] != guests.earlier[guest]).all(axis=1)
             size = min(guests.sizes[guest], self.sizes[hosts].min())
             bits = np.bitwise_xor.reduce(guests.parities[guest].reshape(-1, size))
             unshared = np.bitwise_count(folded(size)[hosts] ^ bits).sum(axis=1, dtype=np.int64)
             # Every shingle of the longer text that the other lacks takes an edit.
-            possible[guest, hosts] = unshared + surplus[guest, hosts] <= 2 * limits[guest, hosts]
+            are_close = unshared + surplus[guest, hosts] <= 2 * limits[guest, hosts]
+            possible[guest, hosts] = are_new & are_close
         guest, host = np.nonzero(possible)
         return guests.nodes.take(guest), self.nodes.take(host)
 
