@@ -11,8 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridetrace.llm.components import components
-from ridetrace.llm.frames import look_up, with_repeated_key, with_running_total
+from ridetrace.llm.frames import (
+    look_up,
+    stored,
+    stores_only_its_result,
+    with_repeated_key,
+    with_running_total,
+)
 from ridetrace.llm.words import WORD_PATTERN, Words
+from ridetrace.sources.storage import Location
 from tests.building import values
 from tests.llm.corpora import least_reachable
 
@@ -30,6 +37,21 @@ def test_words_are_the_matches_of_the_pattern_and_hash_alike_only_if_equal(texts
     assert len(set(zip(found, hashes))) == len(set(found)) == len(set(hashes))
 
 
+def test_a_step_removes_only_the_tables_that_it_stored_itself(spark):
+    given_rows, interim = stored(spark.range(5), "given"), []
+
+    @stores_only_its_result
+    def doubled(rows):
+        interim.append(stored(rows.union(rows), "twice"))
+        return interim[0]
+
+    def exists(rows) -> bool:
+        return all(Location(spark, path).exists() for path in rows.inputFiles())
+
+    assert doubled(given_rows).count() == 10
+    assert exists(given_rows) and not exists(interim[0])
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(9000).selectExpr("id", "IF(id < 8000, 0, id DIV 2) AS key")
     table = spark.range(4100).selectExpr("id AS key", "-id AS fact")
