@@ -106,6 +106,12 @@ class AttentionModel:
         self.weights = random_vector(architecture.shapes, deviations, seed).astype(np.float32)
         self._layers()["output"][:, -1] = np.log2(class_shares + 1e-12)
 
+    def __setstate__(self, state: dict) -> None:
+        # An unpickled array has its own copy of its dtype, which keeps numpy off its fast paths.
+        for name, value in state.items():
+            is_array = isinstance(value, np.ndarray)
+            setattr(self, name, value.view(value.dtype.type).copy() if is_array else value)
+
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Windows, np.ndarray]:
         """Windows that predict each token of some texts, and each end, once; and their bounds."""
         context, stride = self.architecture.context, self.architecture.stride

@@ -1,7 +1,7 @@
 """Trains the self-attention model on a whole corpus, and scores every text with it."""
 
 from collections.abc import Iterator
-from copy import copy
+from copy import deepcopy
 from functools import partial
 from math import ceil, log10
 
@@ -133,8 +133,7 @@ def _weighted_change(
     batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
     """How a pass over ``batches`` changes the weights, times the number of tokens in them."""
-    replica = copy(model)
-    replica.weights = model.weights.copy()
+    replica = deepcopy(model)
     optimiser, random, tokens = Adam(replica.weights), np.random.default_rng(seed), 0
     for ids, bounds in _texts(batches, id_type):
         windows, window_bounds = replica.windows(ids, bounds)
