@@ -2,7 +2,23 @@
 
 import numpy as np
 
-from ridetrace.llm.words import bounds_of, ranges
+from ridetrace.llm.words import bounds_of
+
+
+class BitVector:
+    """Bits packed into blocks of 64, with the number of ones before each block."""
+
+    def __init__(self, bits: np.ndarray):
+        padded = np.concatenate([bits, np.zeros(64 - len(bits) % 64, bool)])
+        self._blocks = np.packbits(padded, bitorder="little").view("<u8")
+        self._ones_before = bounds_of(np.bitwise_count(self._blocks))
+        self.zeros = len(bits) - self._ones_before[-1]
+
+    def rank(self, positions: np.ndarray) -> np.ndarray:
+        """The number of ones before each position."""
+        block = positions >> 6
+        earlier_bits = self._blocks.take(block) << (~positions & 63).view(np.uint64) << 1
+        return self._ones_before.take(block) + np.bitwise_count(earlier_bits)
 
 
 class WaveletTree:
@@ -16,10 +32,7 @@ class WaveletTree:
         self._levels = []
         for level in reversed(range((alphabet - 1).bit_length())):
             bits = (symbols >> level & 1).astype(bool)
-            padded = np.concatenate([bits, np.zeros(64 - len(bits) % 64, bool)])
-            blocks = np.packbits(padded, bitorder="little").view("<u8")
-            ones_before = bounds_of(np.bitwise_count(blocks))
-            self._levels.append((level, blocks, ones_before, len(bits) - ones_before[-1]))
+            self._levels.append((level, BitVector(bits)))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
         self._leaf_starts = self._descend(np.arange(alphabet), np.zeros(alphabet, np.int64))
 
@@ -28,12 +41,10 @@ class WaveletTree:
         return self._descend(symbols, positions) - self._leaf_starts[symbols]
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for level, blocks, ones_before, zeros in self._levels:
-            block = positions >> 6
-            earlier_bits = blocks.take(block) << (~positions & 63).view(np.uint64) << 1
-            ones = ones_before.take(block) + np.bitwise_count(earlier_bits)
+        for level, bits in self._levels:
+            ones = bits.rank(positions)
             on_zero = positions - ones
-            positions = on_zero + (symbols >> level & 1) * (zeros + ones - on_zero)
+            positions = on_zero + (symbols >> level & 1) * (bits.zeros + ones - on_zero)
         return positions
 
 
@@ -41,15 +52,17 @@ class FMIndex:
     """The Burrows-Wheeler transform of some texts in a wavelet tree, with their common prefixes.
 
     The texts are ``symbols`` between ``bounds``; symbols count from 1 and stay below ``alphabet``.
-    Neither the texts nor their suffix array are kept.
+    A text that is marked as ``doubled`` counts as two equal ones, for one bit per symbol. Neither
+    the texts nor their suffix array are kept.
     """
 
-    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, alphabet: int):
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, alphabet: int, doubled: np.ndarray):
         text = np.insert(symbols.astype(np.int32), bounds[1:], 0)
         suffixes, rankings = _sort_suffixes(text)
         self._size = len(text)
         self._smaller = bounds_of(np.bincount(text, minlength=alphabet))
         self._transform = WaveletTree(text[suffixes - 1], alphabet)
+        self._doubled = BitVector(np.repeat(doubled, np.diff(bounds) + 1)[suffixes])
         # Entry i is what suffixes i - 1 and i have in common; both ends are below any length.
         self._common = np.concatenate([[-1], _common_prefixes(suffixes, rankings), [-1]])
         self._common = self._common.astype(np.min_scalar_type(-self._common.max() - 2))
@@ -74,7 +87,8 @@ class FMIndex:
         while len(at):
             symbol = symbols[at].astype(np.int64)
             extended = self._smaller[symbol] + self._transform.rank(symbol, interval)
-            found = extended[1] - extended[0] >= min_count
+            before, through = extended + self._doubled.rank(extended)
+            found = through - before >= min_count
             stuck = np.flatnonzero(~found & (length > 0))
             interval = np.where(found, extended, interval)
             length += found
@@ -123,12 +137,12 @@ def _common_prefixes(suffixes: np.ndarray, rankings: list[np.ndarray]) -> np.nda
 
 
 def _previous_less(values: np.ndarray) -> np.ndarray:
-    """The last earlier position with a smaller value, or else 0, by pointer jumping."""
-    pointers = np.maximum(np.arange(len(values), dtype=np.int32) - 1, 0)
-    pending = np.arange(len(values))
+    """For each positive value, the last earlier position with a smaller one, by pointer jumping."""
+    pointers = np.arange(-1, len(values) - 1, dtype=np.int32)
+    pending = np.flatnonzero(values > 0)
     while len(pending):
         targets = pointers[pending]
-        further = (values[targets] >= values[pending]) & (targets > 0)
+        further = np.flatnonzero(values.take(targets) >= values.take(pending))
         pending = pending[further]
         pointers[pending] = pointers[targets[further]]
     return pointers
@@ -144,11 +158,3 @@ def covered_intervals(
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     texts = np.searchsorted(bounds, starts, "right") - 1
     return texts, starts - bounds[texts], ends - bounds[texts]
-
-
-def repeated_texts(
-    symbols: np.ndarray, bounds: np.ndarray, times: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and bounds of the same texts, each given its number of ``times``."""
-    lengths = np.repeat(np.diff(bounds), times)
-    return symbols[ranges(np.repeat(bounds[:-1], times), lengths)], bounds_of(lengths)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.llm.fm_index import FMIndex, covered_intervals, repeated_texts
+from ridetrace.llm.fm_index import FMIndex, covered_intervals
 from ridetrace.llm.frames import (
     join_findings,
     keyed_texts,
@@ -39,6 +39,7 @@ from ridetrace.llm.words import RollingHash, Words, bounds_of, ranges, true_runs
 
 _SPANS = "array<struct<start: int, end: int>>"
 _VARIANTS = 64
+_MAX_PASSAGE_WINDOWS = 4
 _SHARD_BYTES = 1 << 20
 _CUT_BYTES = 1 << 18
 
@@ -93,7 +94,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowded_passages: int) -> Dat
     distinct = passages.groupBy("shard_key", "passage", "words").count()
     shards = distinct.repartition("shard_key").sortWithinPartitions("shard_key")
     ddl = f"passage binary, matches {_SPANS}"
-    matches = map_partitions(shards, partial(_search_shards, window), ddl)
+    matches = stored(map_partitions(shards, partial(_search_shards, window), ddl), "matches")
 
     found = look_up(passages.select("doc", "start", "passage"), matches, "passage", spread_by="doc")
     found = found.select("doc", F.col("start").alias("offset"), F.inline("matches"))
@@ -109,14 +110,23 @@ def _passage_places(window: int, docs: pa.Array, texts: pa.Array) -> Columns:
     starts = ranges(words.bounds[:-1], counts)
     hashes = rolling.sliding(run)
     least = _sliding_argmin(hashes, window - run + 1)[starts]
-    firsts = np.flatnonzero(np.diff(least, prepend=-1))
-    starts, windows = starts[firsts], np.diff(firsts, append=len(least))
-    owners = np.searchsorted(words.bounds, starts, "right") - 1
+    anchors, owners = hashes[least], np.repeat(np.arange(len(counts)), counts)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
+    firsts = np.flatnonzero(opens)
+    # Text that says one thing over and over keeps its anchor, and is cut by count.
+    parts = -(-np.diff(firsts, append=len(starts)) // (_MAX_PASSAGE_WINDOWS * window))
+    firsts = np.repeat(firsts, parts) + ranges(0 * parts, parts) * _MAX_PASSAGE_WINDOWS * window
+    windows = np.diff(firsts, append=len(starts))
+    # A passage that holds its anchor twice may match itself, so it is listed twice.
+    listings = 1 + (least[firsts] != least[firsts + windows - 1])
+    firsts, windows = np.repeat(firsts, listings), np.repeat(windows, listings)
+    starts, owners = starts[firsts], owners[firsts]
     return (
         docs.take(owners),
         starts - words.bounds[owners],
         windows,
-        hashes[least[firsts]].view(np.int64),
+        anchors[firsts].view(np.int64),
         rolling.of(starts, starts + windows + window - 1) % _VARIANTS,
     )
 
@@ -167,8 +177,7 @@ def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         numbered = words.strings().dictionary_encode()
         symbols = numbered.indices.to_numpy() + 1
         # Every run finds itself, so it repeats if it is found twice. More copies add nothing.
-        indexed = repeated_texts(symbols, words.bounds, np.minimum(counts.to_numpy(), 2))
-        index = FMIndex(*indexed, alphabet=len(numbered.dictionary) + 1)
+        index = FMIndex(symbols, words.bounds, len(numbered.dictionary) + 1, counts.to_numpy() > 1)
         statistics = index.matching_statistics(symbols, words.bounds, min_count=2)
         owners, starts, ends = covered_intervals(statistics, words.bounds, window)
         matched, intervals = np.unique(owners, return_counts=True)
