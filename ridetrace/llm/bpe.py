@@ -6,6 +6,7 @@ each distinct piece that its cache lacks, and assembles the ids of all texts wit
 
 import base64
 import heapq
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -19,12 +20,40 @@ from pyspark.sql import functions as F
 from ridetrace.llm.frames import unpacked
 from ridetrace.llm.pretokenizer import Pretokenizer
 from ridetrace.llm.tasks import batched_column, lists
-from ridetrace.llm.words import bounds_of, byte_strings, flat_bytes
+from ridetrace.llm.words import bounds_of, byte_strings, flat_bytes, span_hashes
 
-_CACHED_PIECES = 250_000
+_CACHE_BYTES = 1 << 23
+_CACHE_SLOTS = 1 << 20
 _LONG_PIECE_BYTES = 48
 
 
+class _Cache:
+    """Maps byte strings to byte strings, a whole array at a time. It starts afresh once it is full.
+
+    A key's hash picks a slot, which names the last entry put there; the keys are then compared.
+    """
+
+    def __init__(self):
+        self._keys = self._values = pa.array([b""], pa.large_binary())
+
+    def get(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct ``keys``; ``compute`` is asked for those that aren't held."""
+        if self._keys.nbytes > _CACHE_BYTES:
+            self._keys, self._values, self._slots[:] = self._keys[:1], self._values[:1], 0
+        data, bounds = flat_bytes(keys)
+        slots = span_hashes(data, bounds[:-1], np.diff(bounds)).view(np.int64) & _CACHE_SLOTS - 1
+        entries = self._slots[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._keys.take(entries), keys)).to_numpy()
+        entries[missing] = self._slots[slots[missing]] = len(self._keys) + np.arange(len(missing))
+        self._values = pa.concat_arrays([self._values, compute(keys.take(missing))])
+        self._keys = pa.concat_arrays([self._keys, keys.take(missing)])
+        return self._values.take(entries)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.zeros(_CACHE_SLOTS, np.int32)
+
+
 class Tokenizer:
     """A vocabulary in which a token's id is also the rank of the merge that makes it."""
 
@@ -44,9 +73,11 @@ class Tokenizer:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs = pd.Index(list(merges), dtype=np.int64)
-        self._merged = np.array([*merges.values(), self.size])
+        self._merged = np.array([*merges.values(), self.size], np.int32)
+        byte_pairs = self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)
+        self._byte_ranks = self._rank_of(*byte_pairs).reshape(256, 256)
         self._pretokenizer = Pretokenizer()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _Cache()
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
@@ -62,8 +93,8 @@ class Tokenizer:
         data, text_bounds = flat_bytes(texts)
         piece_bounds = self._pretokenizer.piece_bounds(data, text_bounds)
         pieces = byte_strings(data, piece_bounds).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, id_bounds = flat_bytes(self._packed_ids(distinct).take(pieces.indices))
+        merged = self._cache.get(pieces.dictionary, self._merge)
+        packed, id_bounds = flat_bytes(merged.take(pieces.indices))
         return packed.view(np.int32), id_bounds[np.searchsorted(piece_bounds, text_bounds)] // 4
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -80,52 +111,52 @@ class Tokenizer:
     def _ranks(self) -> dict[bytes, int]:
         return dict(zip(self.tokens.to_numpy(zero_copy_only=False), range(self.size)))
 
-    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
+    def _merge(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, four bytes apiece. A piece that is a token needs no merging."""
-        cache, ranks = self._cache, self._ranks
-        if len(cache) > _CACHED_PIECES:
-            cache.clear()
-        packed = [cache.get(piece) for piece in pieces]
-        short = []
-        for number in [number for number, ids in enumerate(packed) if ids is None]:
-            piece = pieces[number]
-            if piece in ranks:
-                packed[number] = cache[piece] = np.int32(ranks[piece]).tobytes()
-            elif len(piece) > _LONG_PIECE_BYTES:
-                packed[number] = np.array(self._merge_long(piece), np.int32).tobytes()
-            else:
-                short.append(number)
-        for number, ids in zip(short, self._merge_short([pieces[number] for number in short])):
-            packed[number] = cache[pieces[number]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _merge_short(self, pieces: list[bytes]) -> np.ndarray:
-        """Merge many pieces in step: each pass joins the lowest-ranked pair of every piece."""
-        data, bounds = flat_bytes(pa.array(pieces, pa.large_binary()))
-        # An id that merges with nothing closes each piece.
-        ids = np.insert(self._byte_ids[data], bounds[1:], self.size)
-        ranks = self._rank_of(ids, np.roll(ids, -1))
-        open_pieces, counts = np.arange(len(pieces)), np.diff(bounds) + 1
-        packed = np.empty(len(pieces), object)
-        while len(open_pieces):
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), bounds_of(counts)[:-1])
-            merging = best >> 32 < self.size
-            stays = np.repeat(merging, counts)
-            final = ids[~stays & (ids < self.size)].astype(np.int32)
-            final = byte_strings(final, 4 * bounds_of(counts[~merging] - 1))
-            packed[open_pieces[~merging]] = final.to_numpy(zero_copy_only=False)
-
-            at = best[merging] & 0xFFFFFFFF
-            ids[at] = ranks[at]
-            ranks[at] = self._rank_of(ids[at], ids[at + 2])
-            ranks[at - 1] = self._rank_of(ids[at - 1], ids[at])
-            stays[at + 1] = False
-            ids, ranks = ids[stays], ranks[stays]
-            open_pieces, counts = open_pieces[merging], counts[merging] - 1
-        return packed
+        own_ids = pc.index_in(pieces, self.tokens[: self.size]).fill_null(-1).to_numpy()
+        lengths = np.where(own_ids < 0, pc.binary_length(pieces).to_numpy(), 0)
+        groups = [(np.flatnonzero(own_ids >= 0), own_ids[own_ids >= 0, None])]
+        groups += self._merge_short(*flat_bytes(pieces), lengths)
+        for number in np.flatnonzero(lengths > _LONG_PIECE_BYTES):
+            groups.append(([number], np.array([self._merge_long(pieces[number].as_py())])))
+        numbers, ids = zip(*groups)
+        sizes = np.repeat([4 * own.shape[1] for own in ids], [len(own) for own in ids])
+        packed = np.concatenate([own.ravel() for own in ids], dtype=np.int32)
+        return byte_strings(packed, bounds_of(sizes)).take(np.argsort(np.concatenate(numbers)))
+
+    def _merge_short(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge many pieces in step, and yield the numbers and ids of those that are done.
+
+        The pieces with equally many parts are the columns of one matrix. A pass joins each one's
+        lowest-ranked pair, after which they fit in with the pieces that are a byte shorter.
+        """
+        longest = min(lengths.max(initial=0), _LONG_PIECE_BYTES)
+        numbers = np.empty(0, np.intp)
+        ids = ranks = np.empty((longest + 1, 0), np.int32)
+        for parts in range(longest, 0, -1):
+            joining, places = np.flatnonzero(lengths == parts), np.arange(parts)[:, None]
+            spelled = data[starts[joining] + places].astype(np.intp)
+            # A last row, of an id that merges with nothing, stands on both sides of each piece.
+            new_ids, new_ranks = np.full((2, parts + 1, len(joining)), self.size, np.int32)
+            new_ids[:-1] = self._byte_ids[spelled]
+            new_ranks[:-2] = self._byte_ranks[spelled[:-1], spelled[1:]]
+            numbers = np.append(numbers, joining)
+            ids, ranks = np.hstack([ids, new_ids]), np.hstack([ranks, new_ranks])
+
+            merged, at = np.divmod((ranks[:-1] * parts + places).min(axis=0), parts)
+            yield numbers[merged == self.size], ids[:-1].compress(merged == self.size, axis=1).T
+            going = np.flatnonzero(merged < self.size)
+            numbers, merged, at = numbers[going], merged[going], at[going]
+            closed_up = (places + (places > at)) * ids.shape[1] + going
+            ids, ranks, columns = ids.take(closed_up), ranks.take(closed_up), np.arange(len(going))
+            ids[at, columns] = merged
+            ranks[at, columns] = self._rank_of(merged, ids[at + 1, columns])
+            ranks[at - 1, columns] = self._rank_of(ids[at - 1, columns], merged)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merged[self._pairs.get_indexer(left * (self.size + 1) + right)]
+        return self._merged[self._pairs.get_indexer(left * np.int64(self.size + 1) + right)]
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """Merge one piece with a heap of its pairs, so that time stays near linear in its size."""

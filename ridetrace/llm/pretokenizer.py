@@ -86,13 +86,18 @@ def _code_point_kinds() -> np.ndarray:
     return kinds
 
 
+def _looked_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``table[keys]`` for single bytes, which indexing would first widen eightfold."""
+    return np.frombuffer(bytearray(keys).translate(table.tobytes().ljust(256, b"\0")), table.dtype)
+
+
 class Pretokenizer:
     """The tables of the scan. They are built once and travel with the tasks."""
 
     def __init__(self):
         self._kinds = _code_point_kinds()
         # Functions are numbered: first the constant one of each state, then that of each class,
-        # then whatever composing them gives.
+        # then whatever composing them gives. They are few enough for a pair to fit in a byte.
         functions = [(int(state),) * len(State) for state in State]
         steps = [tuple(int(_step(state, kind)[0]) for state in State) for kind in Kind]
         functions += [step for step in dict.fromkeys(steps) if step not in functions]
@@ -100,7 +105,7 @@ class Pretokenizer:
             composed = (tuple(step[state] for state in function) for step in steps)
             functions += [new for new in dict.fromkeys(composed) if new not in functions]
         self._function_of = np.array([functions.index(step) for step in steps], np.uint8)
-        self._composed = np.zeros((len(functions), 256), np.uint8)
+        self._composed = np.zeros((len(functions), len(functions)), np.uint8)
         for i, first in enumerate(functions):
             for j, second in enumerate(functions):
                 self._composed[i, j] = functions.index(tuple(second[state] for state in first))
@@ -117,25 +122,24 @@ class Pretokenizer:
         before = np.roll(self._states(kinds, firsts), 1)
         before[firsts] = State.NOTHING
         begins = np.append(is_lead, True)
-        begins[:-1][is_lead] = self._begins.take(before * np.uint8(len(Kind)) + kinds)
+        begins[:-1][is_lead] = _looked_up(self._begins, before * len(Kind) + kinds)
         return np.flatnonzero(begins)
 
     def _states(self, kinds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The state after each code point. A prefix is settled once its function is constant."""
-        functions = self._function_of.take(kinds)
+        functions = _looked_up(self._function_of, kinds)
         functions[firsts] = self._composed[State.NOTHING, functions[firsts]]
         reach = 1
         while functions.max(initial=0) >= len(State):
-            pairs = functions[:-reach].astype(np.uint16) << 8 | functions[reach:]
-            functions[reach:] = self._composed.take(pairs)
+            pairs = functions[:-reach] * len(self._composed) + functions[reach:]
+            functions[reach:] = _looked_up(self._composed, pairs)
             reach *= 2
         return functions
 
     def _classify(self, data: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
         """The class of the code point that starts at each byte; other bytes get any class."""
         padded = np.concatenate([data, np.zeros(3, np.uint8)])
-        kinds = self._kinds.take(padded & 0x7F)
-        kinds[padded >= 0x80] = Kind.OTHER
+        kinds = _looked_up(self._kinds[:0x80], padded)
         widths = np.ones(len(data), np.uint8)
 
         wide = np.flatnonzero(data >= 0xC0)
