@@ -136,6 +136,7 @@ def _screened_pairs(
     """The pairs that share a bucket but no class yet, and that the bound doesn't rule out.
 
     A bucket's largest class only visits the tiles of the others, so its own size is never squared.
+    Each tile is copied to as many lanes as that class needs, and a visitor takes just one of them.
     """
     group = F.xxhash64(F.coalesce("root", "node")).alias("group")
     members = stored(members.join(roots, "node", "left").select("bucket", "node", group), "groups")
@@ -143,15 +144,18 @@ def _screened_pairs(
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
         F.ceil((F.sum("count") - F.max("count")) / similarity.tile_rows).alias("tiles"),
+        F.ceil(F.max("count") / similarity.tile_rows).alias("lanes"),
     )
     members = look_up(members, buckets.where("tiles > 0"), "bucket", spread_by="node")
     ddl = f"node {KEY}, length bigint, parity binary, buckets array<bigint>"
     members = members.join(map_slices(texts, partial(_outline, similarity), ddl), "node")
     own_tile = F.expr("IF(group = largest, tiles, pmod(xxhash64(node), tiles))")
     tile = F.explode(F.sequence(F.lit(0), F.least(own_tile, F.col("tiles") - 1)))
-    tiled = members.withColumn("tile", tile).select(
-        F.struct("bucket", "tile").alias("cell"),
-        (F.col("tile") != own_tile).alias("visitor"),
+    lane = F.expr("explode(IF(visitor, array(pmod(hash(node), lanes)), sequence(0, lanes - 1)))")
+    tiled = members.withColumn("tile", tile).withColumn("visitor", F.col("tile") != own_tile)
+    tiled = tiled.withColumn("lane", lane).select(
+        F.struct("bucket", "tile", "lane").alias("cell"),
+        "visitor",
         F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1) AS earlier_buckets"),
         *("node", "group", "length", "parity"),
     )
@@ -168,7 +172,8 @@ def _screen_tile(
     similarity: Similarity, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     hosts = _Outlines(residents)
-    yield hosts.possible_pairs(hosts, similarity.threshold)
+    if residents["cell"][0]["lane"].as_py() == 0:
+        yield hosts.possible_pairs(hosts, similarity.threshold)
     for batch in visitors:
         for start in range(0, len(batch), similarity.tile_rows):
             guests = _Outlines(batch[start : start + similarity.tile_rows])
