@@ -5,9 +5,13 @@ the last token and what it attended to, and predicts the class of the next token
 of the alphabetically sorted vocabulary with equal corpus frequency, and within its class a token
 has its share of the corpus counts. The probabilities of all tokens so add up to one, at the cost of
 a softmax over the classes alone.
+
+Both softmaxes take their powers of two from ``linear_powers``, not from the exponential function.
+That is part of the model, not an error in it: probabilities and gradients are exact for it.
 """
 
 from dataclasses import dataclass
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -70,9 +74,10 @@ class _Activations(NamedTuple):
     seen: np.ndarray
     last: np.ndarray
     attention: np.ndarray
+    attention_total: np.ndarray
     inputs: np.ndarray
     hidden: np.ndarray
-    logits: np.ndarray
+    odds: np.ndarray
 
 
 class AttentionModel:
@@ -127,28 +132,28 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The log2 of the probability of each target, and zero where it isn't real."""
-        logits, targets = self._forward(windows, self._layers()).logits, windows.targets.ravel()
-        chosen = logits.take(self._cells_of(targets))
-        in_class = chosen - np.log2(np.exp2(logits, out=logits).sum(axis=0))
-        return (in_class + self._log_share.take(targets)).reshape(windows.real.shape) * windows.real
+        odds, targets = self._forward(windows, self._layers()).odds, windows.targets.ravel()
+        of_class = np.log2(odds.take(self._cells_of(targets)) / odds.sum(axis=0))
+        return (of_class + self._log_share.take(targets)).reshape(windows.real.shape) * windows.real
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient by the weights of the mean bits that the real targets cost."""
         layers, width, stride = self._layers(), self.architecture.width, self.architecture.stride
         state, real = self._forward(windows, layers), windows.real.ravel().astype(np.float32)
-        real /= real.sum()
-        by_logit = np.exp2(state.logits, out=state.logits)
-        by_logit *= real / by_logit.sum(axis=0)
-        by_logit.ravel()[self._cells_of(windows.targets.ravel())] -= real
+        real /= real.sum() * log(2)
+        cells = self._cells_of(windows.targets.ravel())
+        chosen, total = state.odds.take(cells), state.odds.sum(axis=0)
+        by_logit = slopes(state.odds, out=state.odds)
+        by_logit *= real / total
+        by_logit.ravel()[cells] -= real * slopes(chosen) / chosen
         by_hidden = layers["output"][:, :-1].T @ by_logit
-        by_hidden *= state.hidden[:-1] > 0
-        by_last, by_context = np.split(layers["hidden"][:, :-1].T @ by_hidden, 2)
+        by_hidden *= (state.hidden[:-1] > 0).view(np.uint8).astype(by_hidden.dtype)
+        by_last, by_context = (layers["hidden"][:, :-1].T @ by_hidden).reshape(2, width, -1)
 
+        by_context /= state.attention_total
         by_score = self._per_window(state.seen, by_context)
-        by_score -= np.einsum("ij,ij->j", by_score, state.attention)
-        by_score *= state.attention
-        # Attention is a softmax in base 2, whose derivative has this factor.
-        by_score *= np.float32(np.log(2))
+        by_score -= (by_context * state.inputs[width:-1]).sum(axis=0)
+        by_score *= slopes(state.attention)
         by_query = self._per_window(state.seen.transpose(0, 2, 1), by_score)
         by_last += layers["query"].T @ by_query
         by_seen = self._split(state.attention) @ by_context.T.copy().reshape(-1, stride, width)
@@ -158,7 +163,8 @@ class AttentionModel:
 
         by_embedding = np.zeros(self._embedding_cells.size, np.float32)
         np.add.at(by_embedding, self._embedding_cells.take(state.rows, 0).ravel(), by_seen.ravel())
-        by_place = np.einsum("cws->cs", by_score.reshape(len(by_score), -1, stride))
+        each_window = np.ones(len(by_seen), by_score.dtype)
+        by_place = each_window @ by_score.reshape(len(by_score), -1, stride)
         parts = {
             "embedding": by_embedding,
             "query": by_query @ state.last,
@@ -182,20 +188,21 @@ class AttentionModel:
         rows, width = self._row_of.take(windows.inputs), self.architecture.width
         seen = layers["embedding"].take(rows, axis=0)
         last = seen[:, -self.architecture.stride :].reshape(-1, width)
-        attention = _bounded(self._per_window(seen, layers["query"] @ last.T))
-        np.exp2(attention, out=attention)
-        causal_bias = np.exp2(layers["distance_bias"])[self._distance] * (self._distance >= 0)
-        attention *= np.tile(causal_bias, len(seen))
-        attention *= 1 / attention.sum(axis=0)
+        scores = self._per_window(seen, layers["query"] @ last.T)
+        scores += np.tile(layers["distance_bias"].take(self._distance), len(seen))
+        attention = linear_powers(scores)
+        attention *= np.tile((self._distance >= 0).astype(last.dtype), len(seen))
+        attention_total = attention.sum(axis=0)
 
         inputs = np.empty((2 * width + 1, len(last)), last.dtype)
         hidden = np.empty((self.architecture.hidden + 1, len(last)), last.dtype)
         inputs[:width], inputs[-1], hidden[-1] = last.T, 1, 1
-        inputs[width:-1] = self._per_window(seen.transpose(0, 2, 1), attention)
+        attended = self._per_window(seen.transpose(0, 2, 1), attention)
+        np.multiply(attended, 1 / attention_total, out=inputs[width:-1])
         np.matmul(layers["hidden"], inputs, out=hidden[:-1])
         np.maximum(hidden, np.zeros(len(last), last.dtype), out=hidden)
-        logits = _bounded(layers["output"] @ hidden)
-        return _Activations(rows, seen, last, attention, inputs, hidden, logits)
+        odds = linear_powers(layers["output"] @ hidden)
+        return _Activations(rows, seen, last, attention, attention_total, inputs, hidden, odds)
 
     def _split(self, columns: np.ndarray) -> np.ndarray:
         """A view of the columns of each window."""
@@ -208,11 +215,26 @@ class AttentionModel:
         return product
 
 
-def _bounded(exponents: np.ndarray) -> np.ndarray:
-    """Keep powers of two finite and positive. Looking costs less than clipping, which is rare."""
+def linear_powers(exponents: np.ndarray) -> np.ndarray:
+    """Two to each power: exact at whole numbers, and on a straight line between them.
+
+    Such a value has its exponent, in fixed point, for its bit pattern (Schraudolph, 1999), so it
+    takes a few vector instructions on any processor. ``exponents`` is overwritten.
+    """
+    # Clipping keeps the powers finite and positive. It is rarely needed, and looking costs less.
     if max(exponents.max(), -exponents.min()) > _EXPONENT_LIMIT:
         exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
-    return exponents
+    number_format = np.finfo(exponents.dtype)
+    exponents += number_format.maxexp - 1
+    exponents *= 2.0**number_format.nmant
+    return exponents.astype(f"i{exponents.itemsize}").view(exponents.dtype)
+
+
+def slopes(powers: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The derivative of ``linear_powers`` at its results: each rounded down to a power of two."""
+    bits, out = f"i{powers.itemsize}", np.empty_like(powers) if out is None else out
+    np.bitwise_and(powers.view(bits), -1 << np.finfo(powers.dtype).nmant, out=out.view(bits))
+    return out
 
 
 def _even_runs(shares: np.ndarray, runs: int) -> np.ndarray:
