@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
 from ridetrace.functions.times import shift
+from ridetrace.operators.groups import find_crowds, join_spread
 from ridetrace.operators.time_joins import AsOfJoin
 from ridetrace.service.runs import run_events
 
@@ -59,6 +60,14 @@ def with_first_arrival(departures: DataFrame, passed: DataFrame, lookup: AsOfJoi
     return around.where("later IS NOT NULL").select(*departures.columns, "later.obs_end")
 
 
+def that_arrive(departures: DataFrame, passed: DataFrame, lookup: AsOfJoin) -> DataFrame:
+    """The departures whose bus and trip pass their ``to_stop_id`` later. Its last passage tells."""
+    last = as_arrivals(passed).groupBy(*ARRIVAL).agg(F.max("obs_end").alias("last_end"))
+    crowds = find_crowds(departures, ARRIVAL) if lookup.has_crowds else None
+    joined = join_spread(departures, last.hint("shuffle_hash"), ARRIVAL, crowds, departures.columns)
+    return joined.where("last_end > obs_start").select(*departures.columns)
+
+
 def departures_for(
     legs: DataFrame, passed: DataFrame, band_s: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -103,7 +112,8 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
     which the timetable bounds, so departures are never paired with all arrivals or all legs.
     """
     lookup, wish = stop_lookup(legs, stop_events), [*LINK, "sch_start", "sch_end"]
-    leaving = quickest_rides(legs, stop_events, lookup).groupBy(*LINK, "obs_start")
+    passed = sightings(stop_events)
+    leaving = that_arrive(departures_for(legs, passed), passed, lookup).groupBy(*LINK, "obs_start")
     leaving = leaving.agg(F.collect_set(F.struct("bus_code", "trip_num")).alias("buses"))
     nearest_seconds = """
         inline(filter(array(earlier, later), side -> abs(side.obs_start - sch_start) = least(
@@ -114,11 +124,10 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
         .selectExpr(*wish, nearest_seconds)
         .selectExpr(*wish, "obs_start", "inline(buses)")
     )
-    arrivals = as_arrivals(sightings(stop_events))
     rank = F.struct(F.expr("abs(obs_end - sch_end)"), *RIDE[1:], F.struct(*RIDE).alias("ride"))
     nearest = (
         lookup.on(ARRIVAL)
-        .around(boardings, F.greatest("sch_end", "obs_start"), arrivals, "obs_end")
+        .around(boardings, F.greatest("sch_end", "obs_start"), as_arrivals(passed), "obs_end")
         .withColumn("obs_end", F.explode(F.array("earlier.obs_end", "later.obs_end")))
         .where("obs_end > obs_start")
         .groupBy(*wish)

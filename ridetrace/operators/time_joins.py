@@ -25,7 +25,7 @@ class AsOfJoin:
 
     def __init__(self, by: Sequence[str], traffic: DataFrame):
         self._by = by
-        self._has_crowds = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
+        self.has_crowds = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
 
     def on(self, by: Sequence[str]) -> "AsOfJoin":
         """A join by other columns, whose crowds the same traffic would show."""
@@ -44,11 +44,11 @@ class AsOfJoin:
         keyed = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in self._by)).select(
             *self._by, F.col(entry_time).alias("_at"), F.struct(entry_time, *others).alias("_entry")
         )
-        turn = F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1 if self._has_crowds else F.lit(1)
+        turn = F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1 if self.has_crowds else F.lit(1)
         asking = probes.withColumns({"_at": as_column(probe_time), "_turn": turn})
         sequence = union_all([asking, keyed.withColumn("_turn", F.lit(0))])
         groups = Groups(self._by)
-        if self._has_crowds:
+        if self.has_crowds:
             sequence = checkpointed(sequence)
             groups = Groups.measured(sequence, self._by, *time_cuts("_at"), F.col("_turn"))
         neighboured = groups.with_known_neighbours(sequence, ["_at", "_turn", "_entry"], "_entry")

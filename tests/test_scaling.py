@@ -11,6 +11,7 @@ from ridetrace import schemas
 from ridetrace.matching import rides
 from ridetrace.network.placement import cheapest_ascent
 from ridetrace.network.stops import with_feed
+from ridetrace.operators.groups import CROWD_SETTING
 from ridetrace.ridership.queries import approx_distinct_riders
 from ridetrace.service.queries import approx_travel_time_quantiles
 from ridetrace.tracking.map_matching import MapMatching
@@ -39,6 +40,23 @@ def test_a_shared_bus_code_is_matched_without_pairing_its_passages(spark):
     assert not re.search(r"Join \[[^\]]*bus_code", plan_of(nearest))
 
 
+@pytest.mark.parametrize("crowd_rows", ["40", "200000"])
+def test_a_departure_arrives_once_if_any_passage_is_strictly_later(spark, crowd_rows):
+    calls = [(1, "B", second) for second in range(100)] + [(1, "never arrives", 0)]
+    calls += [(2, "B", second) for second in range(61)]
+    rows = [
+        {"stop_id": stop, "bus_code": bus, "event_time": at("08:00", second)}
+        for stop, bus, second in calls
+    ]
+    events = frame(spark, schemas.STOP_EVENTS, rows, route="010", trip_num=1)
+    legs = frame(spark, schemas.MATCHED_LEGS, [{"from_stop_id": 1, "to_stop_id": 2}], route="010")
+    with settings(spark, {CROWD_SETTING: crowd_rows}):
+        passed, lookup = rides.sightings(events), rides.stop_lookup(legs, events)
+        leaving = rides.that_arrive(rides.departures_for(legs, passed), passed, lookup)
+    assert ("_salt" in plan_of(leaving)) == (crowd_rows == "40")
+    assert values(leaving, "bus_code", "obs_start") == [("B", at("08:00", n)) for n in range(60)]
+
+
 def test_a_shape_with_two_thousand_stops(spark):
     line = [("s", n, "001", 0.0, n / 10_000, n * 10.0, None) for n in range(2000)]
     fixes = [(n, MONDAY, "B", 0.0, n / 10_000, at("08:00", n), "001") for n in range(3, 2000, 7)]
