@@ -7,7 +7,7 @@ each distinct piece that its cache lacks, and assembles the ids of all texts wit
 import base64
 import heapq
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from ridetrace.llm.words import bounds_of, byte_strings, flat_bytes, span_hashes
 _CACHE_BYTES = 1 << 23
 _CACHE_SLOTS = 1 << 20
 _LONG_PIECE_BYTES = 48
+_TOKEN_FIELDS = {"token_ids": "array<int>", "token_offsets": "array<int>"}
 
 
 class _Cache:
@@ -195,16 +196,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     tokens. Bytes that aren't UTF-8 are read as U+FFFD. Equal ranks merge from the left. Every row
     is encoded by itself, so repeated rows stay and ids may be null.
     """
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, bounds = tokenizer.encode(texts)
-        fields = [lists(bounds, ids), lists(bounds, tokenizer.offsets(ids, bounds))]
-        return pa.StructArray.from_arrays(fields, ["ids", "offsets"])
-
-    kind = "struct<ids: array<int>, offsets: array<int>>"
-    tokens = batched_column(encode_texts, kind, valid_text())
-    rows = docs.select(F.struct("*").alias("row"), tokens.alias("tokens"))
-    return unpacked(rows, token_ids=F.col("tokens.ids"), token_offsets=F.col("tokens.offsets"))
+    return _with_fields(docs, partial(_encoded, tokenizer), _TOKEN_FIELDS)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, check_offsets: bool = True) -> DataFrame:
@@ -214,21 +206,53 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, check_offsets: bool = True) ->
     whose tokens don't land on its ``token_offsets`` decodes to null, as happens with a wrong
     vocabulary or a lost token. Offsets count from a row's first, so both lists may be sliced.
     """
+    inputs = ["token_ids", "token_offsets"] if check_offsets else ["token_ids"]
+    decoded = batched_column(partial(_decoded, tokenizer), "binary", *inputs)
+    return rows.withColumn("decoded", decoded)
 
-    def decode_ids(id_lists: pa.Array, offset_lists: pa.Array | None = None) -> pa.Array:
-        ids, bounds = _flattened(id_lists)
-        ids = np.where((ids >= 0) & (ids < tokenizer.size), ids, tokenizer.size)
-        decoded = tokenizer.decode(ids, bounds).cast(pa.binary())
-        if offset_lists is None:
-            return decoded
-        offsets, offset_bounds = _flattened(offset_lists)
-        landed = np.split(tokenizer.offsets(ids, bounds), bounds[1:-1])
-        kept = np.split(offsets, offset_bounds[1:-1])
-        agree = [np.array_equal(found, given - given[:1]) for found, given in zip(landed, kept)]
-        return pc.if_else(pa.array(agree), decoded, None)
 
-    inputs = ["token_ids", "token_offsets"] if check_offsets else ["token_ids"]
-    return rows.withColumn("decoded", batched_column(decode_ids, "binary", *inputs))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """What ``encode`` and then ``decode`` add, from one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        tokens = _encoded(tokenizer, texts)
+        return [*tokens, _decoded(tokenizer, *tokens)]
+
+    return _with_fields(docs, there_and_back, {**_TOKEN_FIELDS, "decoded": "binary"})
+
+
+def _with_fields(
+    docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fields: dict[str, str]
+) -> DataFrame:
+    """Add the columns that ``compute`` makes of the texts; ``fields`` has their names and types."""
+
+    def as_struct(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(compute(texts), list(fields))
+
+    kinds = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    added = batched_column(as_struct, f"struct<{kinds}>", valid_text())
+    rows = docs.select(F.struct("*").alias("row"), added.alias("added"))
+    return unpacked(rows, **{name: F.col("added")[name] for name in fields})
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:
+    ids, bounds = tokenizer.encode(texts)
+    return [lists(bounds, ids), lists(bounds, tokenizer.offsets(ids, bounds))]
+
+
+def _decoded(
+    tokenizer: Tokenizer, id_lists: pa.Array, offset_lists: pa.Array | None = None
+) -> pa.Array:
+    ids, bounds = _flattened(id_lists)
+    ids = np.where((ids >= 0) & (ids < tokenizer.size), ids, tokenizer.size)
+    decoded = tokenizer.decode(ids, bounds).cast(pa.binary())
+    if offset_lists is None:
+        return decoded
+    offsets, offset_bounds = _flattened(offset_lists)
+    landed = np.split(tokenizer.offsets(ids, bounds), bounds[1:-1])
+    kept = np.split(offsets, offset_bounds[1:-1])
+    agree = [np.array_equal(found, given - given[:1]) for found, given in zip(landed, kept)]
+    return pc.if_else(pa.array(agree), decoded, None)
 
 
 def _flattened(number_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

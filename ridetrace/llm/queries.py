@@ -93,9 +93,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
-    tokenizer = multilingual_tokenizer()
-    encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, multilingual_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",

@@ -110,3 +110,10 @@ def test_digests_of_the_sample_documents(spark, tiny_dir, library):
 
     rows = values(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")
     assert values(queries.token_round_trip(spark, tiny_dir)) == [digests(*row) for row in rows]
+
+
+def test_a_round_trip_equals_encoding_and_then_decoding(spark, tokenizer):
+    docs = documents(spark, ODD_DOCUMENTS, decoded="clash", added="mine", row="mine")
+    in_two_steps = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    assert bpe.round_trip(docs, tokenizer).collect() == in_two_steps.collect()
+    assert not bpe.round_trip(documents(spark, []), tokenizer).collect()
