@@ -35,38 +35,52 @@ def remove_repeated_chunks(
     line over and over, are cut by count. A chunk has at least two lines.
 
     Of the chunks that are equal byte for byte, the first in the document with the smallest id stays
-    and all others go, also within one document. Hashes only choose which chunks are compared.
+    and all others go, also within one document. Chunks miss short blocks and the edges of long
+    ones, where the cuts depend on the surroundings, so the same rule is then applied to each pair
+    of neighbouring lines. Thus every later copy of a block of two or more lines goes whole, however
+    it was cut. Copies are judged on the input, and hashes only choose what is compared.
 
-    Lines end at line feeds. Blank lines don't count, and only go with a chunk that they lie inside.
+    Lines end at line feeds. Blank lines don't count, and only go with a block that they lie inside.
     A null, empty or one-line text comes back unchanged. Repeated rows are one document, so they
     don't remove each other.
     """
     if window < 1 or radius < 1 or max_lines < _MIN_CHUNK_LINES:
         raise ValueError("window and radius must be positive, and max_lines at least 2")
-    cut = partial(_chunks, window, radius, max_lines)
-    rows = join_findings(docs, _later_copies(keyed_texts(docs), cut))
-    text = F.col("row.text")
-    touched = F.when(F.col("spans").isNotNull(), text.cast("binary"))
-    shortened = batched_column(_without_spans, "binary", touched, "spans").cast("string")
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["lines"])
-    return unpacked(
-        rows, text=F.coalesce(shortened, text), n_removed_lines=F.coalesce(removed, F.lit(0))
-    )
+    cut = partial(_blocks, window, radius, max_lines)
+    rows = join_findings(docs, _repeated_lines(keyed_texts(docs), cut))
+    text, changed = F.col("row.text"), F.col("repeated").isNotNull()
+    touched = F.when(changed, text.cast("binary"))
+    shortened = batched_column(_without_lines, "binary", touched, "repeated").cast("string")
+    removed = F.when(changed, F.size("repeated")).otherwise(0)
+    return unpacked(rows, text=F.coalesce(shortened, text), n_removed_lines=removed)
+
+
+@stores_only_its_result
+def _repeated_lines(texts: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
+    """Per ``doc`` that has any, the numbers of the lines in ``repeated`` chunks and pairs."""
+    ddl = f"{_PLACE}, hash bigint, is_chunk boolean, inside int"
+    blocks = stored(map_slices(texts, cut, ddl), "blocks")
+    chunks = _later_copies(texts, blocks.where("is_chunk"))
+
+    # A pair inside a removed chunk is gone already, and can't be the first of its kind.
+    gone = chunks.select("doc", F.col("first").alias("inside"))
+    pairs = stored(blocks.where("NOT is_chunk").join(gone, gone.columns, "left_anti"), "pairs")
+    copies = chunks.unionByName(_later_copies(texts, pairs))
+    lines = copies.selectExpr("doc", "explode(sequence(first, first + lines - 1)) AS line")
+    return lines.groupBy("doc").agg(F.collect_set("line").alias("repeated"))
 
 
 @stores_only_its_result
-def _later_copies(texts: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
-    """Per ``doc`` that has any, the ``spans`` of the chunks that an earlier place has too."""
-    chunks = stored(map_slices(texts, cut, f"{_PLACE}, hash bigint"), "chunks")
+def _later_copies(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The places of the ``blocks`` whose bytes an earlier one has too."""
     spans = F.collect_set(F.struct("first", "lines")).alias("spans")
-    suspects = with_repeated_key(chunks, "hash").groupBy("doc").agg(spans)
+    suspects = with_repeated_key(blocks, "hash").groupBy("doc").agg(spans)
 
     quotes = map_slices(texts.join(suspects, "doc"), _quotes, f"{_PLACE}, bytes binary")
     quotes = stored(quotes, "quotes")
     place = F.struct("doc", "first", "lines")
     originals = quotes.groupBy("bytes").agg(F.min(place).alias("place")).select("place.*")
-    copies = quotes.drop("bytes").join(originals, originals.columns, "left_anti")
-    return copies.groupBy("doc").agg(spans)
+    return quotes.drop("bytes").join(originals, originals.columns, "left_anti")
 
 
 def chunk_starts(
@@ -84,41 +98,46 @@ def chunk_starts(
     return np.flatnonzero((lines - latest) % max_lines == 0)
 
 
-def _chunks(window: int, radius: int, max_lines: int, docs: pa.Array, texts: pa.Array) -> Columns:
+def _blocks(window: int, radius: int, max_lines: int, docs: pa.Array, texts: pa.Array) -> Columns:
+    """Each chunk and pair of lines. ``inside`` is the first line of the chunk around it, or -1."""
     split = pc.split_pattern(texts.cast(pa.binary()).fill_null(b""), "\n")
     lines, line_bounds = split.flatten(), split.offsets.to_numpy()
     filled = np.flatnonzero(Words(lines).counts)
     owners = np.searchsorted(line_bounds, filled, "right") - 1
     data, bounds = flat_bytes(lines)
     hashes = span_hashes(data, bounds[filled], np.diff(bounds)[filled])
-
-    starts = chunk_starts(hashes, owners, window, radius, max_lines)
-    sizes = np.diff(starts, append=len(hashes))
-    starts, ends = (edge[sizes >= _MIN_CHUNK_LINES] for edge in (starts, starts + sizes))
+    numbers = filled - line_bounds[owners]
+
+    cuts = chunk_starts(hashes, owners, window, radius, max_lines)
+    sizes = np.diff(cuts, append=len(hashes))
+    chunk_of, is_long = np.repeat(cuts, sizes), sizes >= _MIN_CHUNK_LINES
+    pairs = np.flatnonzero(owners[:-1] == owners[1:])
+    starts = np.concatenate([cuts[is_long], pairs])
+    ends = np.concatenate([(cuts + sizes)[is_long], pairs + 2])
     return (
         docs.take(owners[starts]),
-        filled[starts] - line_bounds[owners[starts]],
+        numbers[starts],
         filled[ends - 1] + 1 - filled[starts],
         RollingHash(hashes).of(starts, ends).view(np.int64),
+        np.arange(len(starts)) < is_long.sum(),
+        np.where(chunk_of[starts] == chunk_of[ends - 1], numbers[chunk_of[starts]], -1),
     )
 
 
 def _quotes(docs: pa.Array, texts: pa.Array, spans: pa.Array) -> Columns:
-    def each_chunk() -> Iterator[bytes]:
+    def each_block() -> Iterator[bytes]:
         for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
             lines = text.split(b"\n")
             for span in own:
                 yield b"\n".join(lines[span["first"] : span["first"] + span["lines"]])
 
-    return docs.take(pc.list_parent_indices(spans)), *spans.flatten().flatten(), list(each_chunk())
+    return docs.take(pc.list_parent_indices(spans)), *spans.flatten().flatten(), list(each_block())
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def shorten(text: bytes, own: list[dict]) -> bytes:
-        lines: list[bytes | None] = list(text.split(b"\n"))
-        for span in own:
-            lines[span["first"] : span["first"] + span["lines"]] = [None] * span["lines"]
-        return b"\n".join(line for line in lines if line is not None)
+def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    def shorten(text: bytes, gone: set[int]) -> bytes:
+        lines = enumerate(text.split(b"\n"))
+        return b"\n".join(line for number, line in lines if number not in gone)
 
-    rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([own and shorten(text, own) for text, own in rows], pa.binary())
+    rows = zip(texts.to_pylist(), numbers.to_pylist())
+    return pa.array([own and shorten(text, set(own)) for text, own in rows], pa.binary())

@@ -1,6 +1,7 @@
-"""Content-defined chunks of lines, and their removal against a plain dictionary of chunks."""
+"""Content-defined chunks of lines, and their removal against a plain search for earlier copies."""
 
-from itertools import pairwise
+import random
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,23 @@ def chunks_of(own: list[str]) -> list[tuple[str, ...]]:
     return [tuple(own[start:end]) for start, end in pairwise([*starts, len(own)])]
 
 
+def without_later_copies(texts: list[list[str]]) -> list[tuple[int, str, int]]:
+    """Each text's number, what is left of it and how many lines it loses, found without hashes."""
+    firsts, results = {}, []
+    for number, own in enumerate(texts):
+        gone = set()
+        for start, last in pairwise(at for at, line in enumerate(own) if line.strip()):
+            if firsts.setdefault(tuple(own[start : last + 1]), (number, start)) < (number, start):
+                gone.update(range(start, last + 1))
+        kept = [line for at, line in enumerate(own) if at not in gone]
+        results.append((number, "\n".join(kept), len(gone)))
+    return results
+
+
+def numbered(spark, texts: list[list[str]]):
+    return documents(spark, [(number, "\n".join(own)) for number, own in enumerate(texts)])
+
+
 def test_an_inserted_line_only_changes_the_chunks_around_it():
     block = lines(0, 300)
     before, after = chunks_of(block), chunks_of(block[:150] + ["new"] + block[150:])
@@ -34,19 +52,31 @@ def test_each_chunk_stays_only_where_it_comes_first(spark):
     footer = lines(0, 20)
     texts = [lines(n, n) + footer + lines(100 + n, n % 3) for n in range(1, 25)]
     texts += [texts[3], lines(50, 12) * 3, ["same"] * 100, lines(51, 30_000) + footer]
-    seen, expected = set(), []
-    for number, own in enumerate(texts):
-        kept = []
-        for chunk in chunks_of(own):
-            kept += chunk if len(chunk) < 2 or chunk not in seen else ()
-            seen.add(chunk)
-        expected.append((number, "\n".join(kept), len(own) - len(kept), "mine"))
+    expected = [(*row, "mine") for row in without_later_copies(texts)]
     rows = [(number, "\n".join(own)) for number, own in enumerate(texts)]
     docs = documents(spark, rows[::-1], n_removed_lines="clash", spans="mine")
     assert values(remove_repeated_chunks(docs)) == expected
     assert expected[0][2] == 0 and all(row[2] >= 10 for row in expected[1:]) and not expected[24][1]
 
 
+def test_short_blocks_go_whole_in_any_surroundings(spark):
+    blocks = [lines(size, size) for size in range(2, 6)]
+    texts, expected = list(blocks), [(n, "\n".join(block), 0) for n, block in enumerate(blocks)]
+    for number, (block, above, below) in enumerate(product(blocks, range(5), range(5)), len(texts)):
+        head, tail = lines(1000 + number, above), lines(2000 + number, below)
+        texts.append(head + block + tail)
+        expected.append((number, "\n".join(head + tail), len(block)))
+    assert values(remove_repeated_chunks(numbered(spark, texts))) == expected
+
+
+def test_overlapping_copies_go_alike_however_the_chunks_are_cut(spark):
+    choose, pool = random.Random(0).choices, [*lines(0, 20), "", " "]
+    texts = [choose(pool, k=number % 25) for number in range(150)]
+    docs, expected = numbered(spark, texts), without_later_copies(texts)
+    assert values(remove_repeated_chunks(docs)) == expected
+    assert values(remove_repeated_chunks(docs, window=3, radius=2, max_lines=3)) == expected
+
+
 def test_odd_rows_and_single_lines_stay_as_they_are(spark):
     rows = [*ODD_DOCUMENTS, (1, "one line"), (2, "one line"), (3, "\n\n\n"), (4, "\n\n\n")]
     docs = documents(spark, rows)
