@@ -1,6 +1,6 @@
 """Removes blocks of lines that repeat anywhere in a corpus, by content-defined chunking."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -40,6 +40,9 @@ def remove_repeated_chunks(
     of neighbouring lines. Thus every later copy of a block of two or more lines goes whole, however
     it was cut. Copies are judged on the input, and hashes only choose what is compared.
 
+    A block is no copy of one that it overlaps, so a run of four or more equal lines keeps its first
+    two, and a run of three stays whole, unless an earlier place has that pair too.
+
     Lines end at line feeds. Blank lines don't count, and only go with a block that they lie inside.
     A null, empty or one-line text comes back unchanged. Repeated rows are one document, so they
     don't remove each other.
@@ -72,15 +75,15 @@ def _repeated_lines(texts: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
 
 @stores_only_its_result
 def _later_copies(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The places of the ``blocks`` whose bytes an earlier one has too."""
+    """The places of the ``blocks`` whose bytes an earlier, separate one has too."""
     spans = F.collect_set(F.struct("first", "lines")).alias("spans")
     suspects = with_repeated_key(blocks, "hash").groupBy("doc").agg(spans)
 
-    quotes = map_slices(texts.join(suspects, "doc"), _quotes, f"{_PLACE}, bytes binary")
-    quotes = stored(quotes, "quotes")
-    place = F.struct("doc", "first", "lines")
+    ddl = f"{_PLACE}, origin int, bytes binary"
+    quotes = stored(map_slices(texts.join(suspects, "doc"), _quotes, ddl), "quotes")
+    place = F.struct("doc", F.col("first").alias("origin"))
     originals = quotes.groupBy("bytes").agg(F.min(place).alias("place")).select("place.*")
-    return quotes.drop("bytes").join(originals, originals.columns, "left_anti")
+    return quotes.join(originals, originals.columns, "left_anti").select("doc", "first", "lines")
 
 
 def chunk_starts(
@@ -125,13 +128,18 @@ def _blocks(window: int, radius: int, max_lines: int, docs: pa.Array, texts: pa.
 
 
 def _quotes(docs: pa.Array, texts: pa.Array, spans: pa.Array) -> Columns:
-    def each_block() -> Iterator[bytes]:
-        for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-            lines = text.split(b"\n")
-            for span in own:
-                yield b"\n".join(lines[span["first"] : span["first"] + span["lines"]])
-
-    return docs.take(pc.list_parent_indices(spans)), *spans.flatten().flatten(), list(each_block())
+    """Each span's bytes, and its ``origin``: where it or an equal span that it overlaps starts."""
+    firsts, sizes, origins, quotes = [], [], [], []
+    for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+        lines, end = text.split(b"\n"), 0
+        for first, size in sorted((span["first"], span["lines"]) for span in own):
+            quote = b"\n".join(lines[first : first + size])
+            origins.append(firsts[-1] if first < end and quote == quotes[-1] else first)
+            firsts.append(first)
+            sizes.append(size)
+            quotes.append(quote)
+            end = first + size
+    return docs.take(pc.list_parent_indices(spans)), firsts, sizes, origins, quotes
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:

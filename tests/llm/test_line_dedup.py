@@ -30,7 +30,7 @@ def without_later_copies(texts: list[list[str]]) -> list[tuple[int, str, int]]:
     for number, own in enumerate(texts):
         gone = set()
         for start, last in pairwise(at for at, line in enumerate(own) if line.strip()):
-            if firsts.setdefault(tuple(own[start : last + 1]), (number, start)) < (number, start):
+            if firsts.setdefault(tuple(own[start : last + 1]), (number, last)) < (number, start):
                 gone.update(range(start, last + 1))
         kept = [line for at, line in enumerate(own) if at not in gone]
         results.append((number, "\n".join(kept), len(gone)))
@@ -77,6 +77,20 @@ def test_overlapping_copies_go_alike_however_the_chunks_are_cut(spark):
     assert values(remove_repeated_chunks(docs, window=3, radius=2, max_lines=3)) == expected
 
 
+def test_a_run_of_one_line_keeps_only_its_first_pair(spark):
+    texts, kept = [], []
+    for count, framed in product([2, 3, 4, 5, 6, 31, 33, 58, 64, 65], [0, 1]):
+        line, *frame = lines(len(texts), 1 + 2 * framed)
+        texts.append(frame[:1] + [line] * count + frame[1:])
+        kept.append(frame[:1] + [line] * (2 if count >= 4 else count) + frame[1:])
+        texts.append([line] * 3)
+        kept.append([])
+    assert values(remove_repeated_chunks(numbered(spark, texts))) == [
+        (number, "\n".join(left), len(own) - len(left))
+        for number, (own, left) in enumerate(zip(texts, kept))
+    ]
+
+
 def test_odd_rows_and_single_lines_stay_as_they_are(spark):
     rows = [*ODD_DOCUMENTS, (1, "one line"), (2, "one line"), (3, "\n\n\n"), (4, "\n\n\n")]
     docs = documents(spark, rows)
