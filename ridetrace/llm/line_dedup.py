@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from ridetrace.llm.words import RollingHash, Words, flat_bytes, span_hashes
 
 _MIN_CHUNK_LINES = 2
 _PLACE = f"{DOC}, first int, lines int"
+_PAIR = "struct<first: int, lines: int, origin: int, offset: int, length: int>"
+_QUOTE = f"{_PLACE}, origin int, bytes binary, pairs array<{_PAIR}>"
 
 
 def remove_repeated_chunks(
@@ -61,29 +64,35 @@ def remove_repeated_chunks(
 @stores_only_its_result
 def _repeated_lines(texts: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
     """Per ``doc`` that has any, the numbers of the lines in ``repeated`` chunks and pairs."""
-    ddl = f"{_PLACE}, hash bigint, is_chunk boolean, inside int"
-    blocks = stored(map_slices(texts, cut, ddl), "blocks")
-    chunks = _later_copies(texts, blocks.where("is_chunk"))
+    blocks = stored(map_slices(texts, cut, f"{_PLACE}, hash bigint"), "blocks")
+    spans = F.collect_set(F.struct("first", "lines")).alias("spans")
+    suspects = with_repeated_key(blocks, "hash").groupBy("doc").agg(spans)
+    quotes = stored(map_slices(texts.join(suspects, "doc"), _quotes, _QUOTE), "quotes")
 
+    is_chunk = F.size("pairs") > 0
+    chunks = quotes.where(is_chunk)
+    kept = stored(_originals(chunks, "pairs"), "chunks")
     # A pair inside a removed chunk is gone already, and can't be the first of its kind.
-    gone = chunks.select("doc", F.col("first").alias("inside"))
-    pairs = stored(blocks.where("NOT is_chunk").join(gone, gone.columns, "left_anti"), "pairs")
-    copies = chunks.unionByName(_later_copies(texts, pairs))
-    lines = copies.selectExpr("doc", "explode(sequence(first, first + lines - 1)) AS line")
+    inner = kept.select("doc", "bytes", F.inline("pairs"))
+    inner = inner.withColumn("bytes", F.expr("substring(bytes, offset + 1, length)"))
+    pairs = quotes.where(~is_chunk).drop("pairs").unionByName(inner.drop("offset", "length"))
+
+    lines = _copied_lines(chunks, kept, "first")
+    lines = lines.unionByName(_copied_lines(pairs, _originals(pairs), "origin"))
     return lines.groupBy("doc").agg(F.collect_set("line").alias("repeated"))
 
 
-@stores_only_its_result
-def _later_copies(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The places of the ``blocks`` whose bytes an earlier, separate one has too."""
-    spans = F.collect_set(F.struct("first", "lines")).alias("spans")
-    suspects = with_repeated_key(blocks, "hash").groupBy("doc").agg(spans)
+def _originals(quotes: DataFrame, *carried: str) -> DataFrame:
+    """Where each distinct ``bytes`` comes first, with the ``carried`` columns of that place."""
+    place = F.min(F.struct("doc", "first", *carried)).alias("place")
+    return quotes.groupBy("bytes").agg(place).select("bytes", "place.*")
 
-    ddl = f"{_PLACE}, origin int, bytes binary"
-    quotes = stored(map_slices(texts.join(suspects, "doc"), _quotes, ddl), "quotes")
-    place = F.struct("doc", F.col("first").alias("origin"))
-    originals = quotes.groupBy("bytes").agg(F.min(place).alias("place")).select("place.*")
-    return quotes.join(originals, originals.columns, "left_anti").select("doc", "first", "lines")
+
+def _copied_lines(quotes: DataFrame, originals: DataFrame, start: str) -> DataFrame:
+    """Each ``doc`` and ``line`` in the ``quotes`` whose ``start`` is not that of an original."""
+    places = originals.select("doc", F.col("first").alias(start))
+    copies = quotes.join(places, places.columns, "left_anti")
+    return copies.selectExpr("doc", "explode(sequence(first, first + lines - 1)) AS line")
 
 
 def chunk_starts(
@@ -102,44 +111,54 @@ def chunk_starts(
 
 
 def _blocks(window: int, radius: int, max_lines: int, docs: pa.Array, texts: pa.Array) -> Columns:
-    """Each chunk and pair of lines. ``inside`` is the first line of the chunk around it, or -1."""
+    """The place and hash of each chunk and pair. A chunk of two lines is listed as a pair only."""
     split = pc.split_pattern(texts.cast(pa.binary()).fill_null(b""), "\n")
     lines, line_bounds = split.flatten(), split.offsets.to_numpy()
     filled = np.flatnonzero(Words(lines).counts)
     owners = np.searchsorted(line_bounds, filled, "right") - 1
     data, bounds = flat_bytes(lines)
     hashes = span_hashes(data, bounds[filled], np.diff(bounds)[filled])
-    numbers = filled - line_bounds[owners]
 
     cuts = chunk_starts(hashes, owners, window, radius, max_lines)
     sizes = np.diff(cuts, append=len(hashes))
-    chunk_of, is_long = np.repeat(cuts, sizes), sizes >= _MIN_CHUNK_LINES
     pairs = np.flatnonzero(owners[:-1] == owners[1:])
-    starts = np.concatenate([cuts[is_long], pairs])
-    ends = np.concatenate([(cuts + sizes)[is_long], pairs + 2])
+    starts = np.concatenate([cuts[sizes > 2], pairs])
+    ends = np.concatenate([(cuts + sizes)[sizes > 2], pairs + 2])
     return (
         docs.take(owners[starts]),
-        numbers[starts],
+        filled[starts] - line_bounds[owners[starts]],
         filled[ends - 1] + 1 - filled[starts],
         RollingHash(hashes).of(starts, ends).view(np.int64),
-        np.arange(len(starts)) < is_long.sum(),
-        np.where(chunk_of[starts] == chunk_of[ends - 1], numbers[chunk_of[starts]], -1),
     )
 
 
 def _quotes(docs: pa.Array, texts: pa.Array, spans: pa.Array) -> Columns:
-    """Each span's bytes, and its ``origin``: where it or an equal span that it overlaps starts."""
-    firsts, sizes, origins, quotes = [], [], [], []
-    for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-        lines, end = text.split(b"\n"), 0
-        for first, size in sorted((span["first"], span["lines"]) for span in own):
-            quote = b"\n".join(lines[first : first + size])
-            origins.append(firsts[-1] if first < end and quote == quotes[-1] else first)
-            firsts.append(first)
-            sizes.append(size)
-            quotes.append(quote)
-            end = first + size
-    return docs.take(pc.list_parent_indices(spans)), firsts, sizes, origins, quotes
+    rows = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
+    quotes = [(owner, *quote) for owner, row in enumerate(rows) for quote in _quotes_of(*row)]
+    owners, *columns = map(list, zip(*quotes))
+    return docs.take(owners), *columns
+
+
+def _quotes_of(text: bytes, spans: list[dict]) -> list[tuple]:
+    """Each span with its bytes, except that a chunk only lists where its own pairs lie in it.
+
+    A span's ``origin`` is its first line, or that of an equal span which ends on this line.
+    """
+    lines = text.split(b"\n")
+    offsets = [0, *accumulate(len(line) + 1 for line in lines)]
+    quotes, pairs, quote_start, quote_end = [], [], 0, 0
+    for span in sorted(spans, key=lambda span: (span["first"], -span["lines"])):
+        first, size = span["first"], span["lines"]
+        start, end = offsets[first], offsets[first + size] - 1
+        before = first + 1 - size
+        overlaps = before >= 0 and lines[before : first + 1] == lines[first : first + size]
+        place = first, size, before if overlaps else first
+        if end <= quote_end:
+            pairs.append((*place, start - quote_start, end - start))
+        else:
+            pairs, quote_start, quote_end = [], start, end
+            quotes.append((*place, text[start:end], pairs))
+    return quotes
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
