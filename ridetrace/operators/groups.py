@@ -251,10 +251,12 @@ def _plus(within_slice: Column, carried: Column) -> Column:
     return within_slice + F.coalesce(carried, F.lit(0))
 
 
-def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first whole row of each group. Spark drops the losers before it shuffles."""
+def first_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int = 1
+) -> DataFrame:
+    """The first ``n`` whole rows of each group. Spark drops the losers before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 
 def every_nth(rows: DataFrame, groups: Groups, order: Sequence[str], n: int = 2) -> DataFrame:
