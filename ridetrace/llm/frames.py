@@ -1,14 +1,15 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on executors."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetrace.session import new_work_folder, shared_folder
+from ridetrace.session import new_work_folder, shared_folder, shuffle_partitions
 from ridetrace.sources.storage import Location
 
 NO_ID = 2**63 - 1
@@ -17,23 +18,53 @@ _HOT_KEYS_PER_PARTITION = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _interim_folders: ContextVar[ExitStack | None] = ContextVar("interim_folders", default=None)
+_writers: dict[SparkSession, list[str]] = {}
+_writers_lock = Lock()
 
 
 def stored(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and free the shuffles behind it."""
     spark = rows.sparkSession
+    folder = _new_folder(spark, purpose)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     if interim := _interim_folders.get():
         staging = Location(spark, shared_folder(spark)).staging_folder()
-        folder = str(interim.enter_context(staging) / purpose)
-    else:
-        folder = new_work_folder(spark, purpose)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return str(interim.enter_context(staging) / purpose)
+    return new_work_folder(spark, purpose)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a write's shuffle files. The last of concurrent writers undoes that."""
+    with _writers_lock:
+        _writers.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _writers_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _writers[spark].pop())
+
+
+@contextmanager
+def interim_tables() -> Iterator[None]:
+    """The tables that are stored within the block are removed at its end."""
+    with ExitStack() as interim, _storing_into(interim):
+        yield
+
+
+@contextmanager
+def _storing_into(interim: ExitStack) -> Iterator[None]:
+    outer = _interim_folders.set(interim)
+    try:
+        yield
+    finally:
+        _interim_folders.reset(outer)
 
 
 def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -42,11 +73,8 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
     @wraps(step)
     def run(*arguments, **options) -> DataFrame:
         with ExitStack() as interim:
-            outer = _interim_folders.set(interim)
-            try:
+            with _storing_into(interim):
                 result = step(*arguments, **options)
-            finally:
-                _interim_folders.reset(outer)
             return stored(result, step.__name__.strip("_"))
 
     return run
@@ -83,10 +111,6 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -95,7 +119,7 @@ def look_up(
     Rows are salted by ``spread_by``, and a row of ``table`` is copied to just the salts that ask
     for it. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_partitions(rows))))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     copies = rows.select(key, "_salt").distinct().join(table, key)
     return rows.join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -109,8 +133,8 @@ def with_repeated_key(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
     named = (fact.alias(name) for name, fact in facts.items())
     repeated = rows.groupBy(key).agg(F.count("*").alias("_rows"), *named).where("_rows > 1")
     repeated = stored(repeated, "repeated-keys")
-    hot = repeated.orderBy(F.desc("_rows"), key).limit(_HOT_KEYS_PER_PARTITION * _partitions(rows))
-    hot = F.broadcast(hot)
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
+    hot = F.broadcast(repeated.orderBy(F.desc("_rows"), key).limit(most))
     others = rows.join(hot, key, "left_anti").join(repeated, key)
     return others.unionByName(rows.join(hot, key)).drop("_rows")
 

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from ridetrace.llm import bpe, warc
 from ridetrace.llm.embedding_dedup import link_near_duplicates
 from ridetrace.llm.frames import document_key
+from ridetrace.llm.hard_negatives import mine_hard_negatives
 from ridetrace.llm.language_model import score_texts
 from ridetrace.llm.line_dedup import remove_repeated_chunks
 from ridetrace.llm.mixing import plan_mix, repeating_weights
 from ridetrace.llm.near_dedup import near_duplicate_classes
 from ridetrace.llm.neighbours import nearest_neighbours
+from ridetrace.llm.periodic_runs import collapse_periodic_runs
 from ridetrace.llm.quality import train_quality_model
 from ridetrace.llm.substring_dedup import remove_repeated_passages
+from ridetrace.llm.toxicity import train_toxicity_model
 from ridetrace.llm.unigram_baseline import unigram_scores
 from ridetrace.session import new_work_folder
 from ridetrace.sources.tables import table_path
@@ -112,6 +115,34 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt without a third of the labels."""
+    docs, held_out = read(spark, data_dir, "documents"), _held_out(3, 1)
+    model = train_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted)
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector."""
+    return mine_hard_negatives(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs' number, the longest, and digests of them and the rest."""
+    by_length = "transform(runs, run -> struct(-run.length, run.start, run.period, run))"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    collapsed = collapse_periodic_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("longest", F.expr(f"array_min({by_length}).run")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
 def _held_out(folds: int, fold: int) -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold).alias("held_out")

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from ridetrace.llm.frames import stored
 
 
-def usable_vectors(embeddings: DataFrame, label: Column | None = None) -> DataFrame:
+def usable_vectors(
+    embeddings: DataFrame, label: Column | None = None, with_zero: bool = False
+) -> DataFrame:
     """One ``vector``, and its ``label`` as text, per ``vec_id``.
 
-    A row is left out if its id or label is null, or if its ``embedding`` is null, empty or zero, or
-    holds a null or non-finite component. Of other rows with one id, the least vector counts.
+    A row is left out if its id or label is null, or if its ``embedding`` is null or holds a null or
+    non-finite component. So is an empty or zero one, unless ``with_zero``. Of other rows with one
+    id, the least vector counts.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    rows = embeddings.where(finite & F.exists(vector, lambda value: value != 0)).select(
+    is_wanted = F.lit(with_zero) | F.exists(vector, lambda value: value != 0)
+    rows = embeddings.where(finite & is_wanted).select(
         F.col("vec_id").cast("bigint"),
         vector.alias("vector"),
         (F.lit("") if label is None else label.cast("string")).alias("label"),
