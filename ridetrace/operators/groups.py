@@ -10,7 +10,6 @@ either way.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,29 +36,44 @@ def crowd_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
 
 
+def group_hash(by: Sequence[str]) -> Column:
+    """The column ``group``, by which the groups are counted."""
+    return F.xxhash64(*by).alias("group")
+
+
 def find_crowds(rows: DataFrame, by: Sequence[str], weight: Column | None = None) -> Crowds | None:
-    """Count the groups of ``rows``, or sum their ``weight``, and describe any crowded ones.
+    """Count the groups of ``rows``, or sum their ``weight``, and describe any crowded ones."""
+    size = F.count("*") if weight is None else F.sum(weight)
+    needs = rows.groupBy(group_hash(by)).agg(F.ceil(size / crowd_limit(rows)).alias("tasks"))
+    return next(iter(describe_crowds(needs, by)), None)
+
+
+def describe_crowds(needs: DataFrame, by: Sequence[str]) -> list[Crowds]:
+    """One description per column of task counts that follows ``group``; none if all are 1.
 
     Groups are known by one of a fixed number of hash classes. That bounds what is collected however
     many are crowded, and needs no join on the very keys that are hot. Sharing a class with a crowd
     only splits a group that didn't need it.
     """
-    group = f"xxhash64({', '.join(by)})"
-    size = F.count("*") if weight is None else F.sum(weight)
-    needs = F.ceil(size / crowd_limit(rows)).alias("tasks")
-    crowded = rows.groupBy(F.expr(f"{group} AS group")).agg(needs).where("tasks > 1")
-    classes = defaultdict(list)
-    for number, tasks in crowded.groupBy(F.pmod("group", _CROWD_CLASSES)).max("tasks").collect():
-        classes[tasks].append(number)
+    counts = needs.columns[1:]
+    crowded = needs.where(" OR ".join(f"{name} > 1" for name in counts))
+    classes = crowded.groupBy(F.pmod("group", _CROWD_CLASSES)).max(*counts).collect()
     if not classes:
-        return None
+        return []
+    own_class = f"pmod(xxhash64({', '.join(by)}), {_CROWD_CLASSES})"
 
     def among(numbers: Iterable[int]) -> str:
-        return f"pmod({group}, {_CROWD_CLASSES}) IN ({', '.join(map(str, numbers))})"
+        return f"{own_class} IN ({', '.join(map(str, numbers))})"
+
+    def tasks_by(column: int) -> Column:
+        alike = defaultdict(list)
+        for row in classes:
+            alike[row[column]].append(row[0])
+        cases = " ".join(f"WHEN {among(numbers)} THEN {tasks}" for tasks, numbers in alike.items())
+        return F.expr(f"CASE WHEN NOT {holds_row} THEN 1 {cases} END")
 
-    cases = " ".join(f"WHEN {among(numbers)} THEN {tasks}" for tasks, numbers in classes.items())
-    holds_row = among(chain.from_iterable(classes.values()))
-    return Crowds(F.expr(holds_row), F.expr(f"CASE WHEN NOT {holds_row} THEN 1 {cases} END"))
+    holds_row = among(row[0] for row in classes)
+    return [Crowds(F.expr(holds_row), tasks_by(column + 1)) for column in range(len(counts))]
 
 
 def join_spread(

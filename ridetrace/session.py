@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -53,7 +54,9 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of ``rows`` shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
