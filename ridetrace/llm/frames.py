@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetrace.operators.buckets import bucketed
 from ridetrace.session import new_work_folder, shared_folder, shuffle_partitions
 from ridetrace.sources.storage import Location
 
@@ -81,19 +82,41 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
 
 
 def document_key(docs: DataFrame) -> Column:
-    """What tells documents apart, even if ids repeat or are null. Keys sort by ``id``."""
-    number, text = docs["doc_id"].cast("bigint"), docs["text"]
+    """What tells documents apart, even if ids repeat or are null. Keys sort by id, null last.
+
+    ``version`` is a hash of the text, whose sign bit says that the id isn't null.
+    """
+    number, digest = docs["doc_id"].cast("bigint"), F.hash(F.coalesce(docs["text"], F.lit("")))
+    has_id = F.shiftleft(number.isNotNull().cast("int"), 31)
     return F.struct(
         F.coalesce(number, F.lit(NO_ID)).alias("id"),
-        F.hash(number.isNull(), F.coalesce(text, F.lit(""))).alias("version"),
+        F.shiftrightunsigned(digest, 1).bitwiseOR(has_id).alias("version"),
     )
 
 
+def document_id(key: str) -> Column:
+    """The ``doc_id`` in the column of document keys called ``key``."""
+    return F.expr(f"IF({key}.version < 0, {key}.id, NULL)")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's key as ``doc``, and its ``text``."""
     return docs.select(document_key(docs).alias("doc"), "text")
 
 
+def by_document(docs: DataFrame) -> DataFrame:
+    """Each document's key ``doc``, its ``text``, and all its columns packed into ``row``.
+
+    The rows are shuffled once, into a compressed table bucketed by ``doc``. Whatever is found out
+    about them later is joined to that table, so the texts never travel again.
+    """
+    others = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select(document_key(docs).alias("doc"), "text", others.alias("row"))
+    spark = docs.sparkSession
+    with _freeing_shuffles(spark):
+        return bucketed(rows, ["doc"], _new_folder(spark, "documents"), compression="zstd")
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
     """Each document, packed into ``row`` so that no name can clash, with its row of ``findings``.
 

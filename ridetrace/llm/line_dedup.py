@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.llm.frames import (
-    join_findings,
-    keyed_texts,
+    by_document,
     stored,
     stores_only_its_result,
     unpacked,
@@ -53,8 +52,9 @@ def remove_repeated_chunks(
     if window < 1 or radius < 1 or max_lines < _MIN_CHUNK_LINES:
         raise ValueError("window and radius must be positive, and max_lines at least 2")
     cut = partial(_blocks, window, radius, max_lines)
-    rows = join_findings(docs, _repeated_lines(keyed_texts(docs), cut))
-    text, changed = F.col("row.text"), F.col("repeated").isNotNull()
+    rows = by_document(docs)
+    rows = rows.join(_repeated_lines(rows.drop("row"), cut), "doc", "left")
+    text, changed = F.col("text"), F.col("repeated").isNotNull()
     touched = F.when(changed, text.cast("binary"))
     shortened = batched_column(_without_lines, "binary", touched, "repeated").cast("string")
     removed = F.when(changed, F.size("repeated")).otherwise(0)
