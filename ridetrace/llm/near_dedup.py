@@ -2,8 +2,9 @@
 
 Texts with the same words are merged first. Within a bucket, every text is then aligned with the
 bucket's first, which joins a group of near copies in linear time. Texts that are still apart after
-that are screened against each other, in tiles, by a bound on their edits that never errs, and the
-pairs that pass are aligned too. So no bucket is capped, and none has all its pairs listed.
+that are screened against each other, in tiles, by a bound on their edits that never errs. Those
+that pass it go to their tile once more, with their words, and are aligned there class by class. So
+no bucket is capped, and no pair but a link ever leaves a task.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetrace.llm.class_links import ClassLinker
 from ridetrace.llm.components import components
 from ridetrace.llm.frames import (
-    NO_ID,
-    join_findings,
+    by_document,
+    document_id,
     keyed_texts,
     look_up,
     stored,
@@ -34,9 +36,10 @@ from ridetrace.llm.order_minhash import (
     shingle_sequences,
     within_edits,
 )
-from ridetrace.llm.tasks import DOC, KEY, Columns, map_slices, rows_as_lists, visit_cells
+from ridetrace.llm.tasks import DOC, KEY, Columns, map_slices, rows_as_lists, slices, visit_cells
 
 _PAIR = f"node {KEY}, other {KEY}"
+_MIN_LANE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -65,22 +68,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     same words. Null, empty and blank texts are all one class. Repeated rows are one document, and
     of two texts with one id a hash decides. Other columns are ignored.
     """
-    return _roots(docs, similarity).select(
-        F.nullif("doc.id", F.lit(NO_ID)).alias("doc_id"),
-        F.nullif("root.id", F.lit(NO_ID)).alias("class_id"),
+    return _roots(keyed_texts(docs), similarity).select(
+        document_id("doc").alias("doc_id"),
+        document_id("root").alias("class_id"),
         (F.col("doc") == F.col("root")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, unchanged, for each of its ``near_duplicate_classes``."""
-    losers = _roots(docs, similarity).where("doc != root").distinct()
-    return unpacked(join_findings(docs, losers).where("root IS NULL").dropDuplicates(["doc"]))
+    rows = by_document(docs)
+    losers = _roots(rows.drop("row"), similarity).where("doc != root")
+    kept = rows.join(losers, "doc", "left_anti").dropDuplicates(["doc"])
+    return unpacked(kept, text=F.col("text"))
 
 
 @stores_only_its_result
-def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts, ddl = keyed_texts(docs), f"{DOC}, wording binary, buckets array<bigint>"
+def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    ddl = f"{DOC}, wording binary, buckets array<bigint>"
     sketches = stored(map_slices(texts, partial(_sketch, similarity), ddl), "sketches")
     wordings = sketches.groupBy("wording", "buckets").agg(F.min("doc").alias("node"))
     wordings = stored(wordings, "wordings")
@@ -95,9 +100,13 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     tried = stored(followers.select("node", "other").distinct(), "first-pairs")
     roots = components(_similar(tried, suspects, similarity))
 
-    rest = stored(_screened_pairs(followers, roots, suspects, similarity), "other-pairs")
-    if not rest.isEmpty() and not (links := _similar(rest, suspects, similarity)).isEmpty():
-        roots = components(links.union(roots))
+    tiled = _tiled(followers, roots, suspects, similarity)
+    screened = visit_cells(tiled, partial(_screen_tile, similarity), tiled.schema.toDDL())
+    rest = stored(screened, "screened")
+    if not rest.isEmpty():
+        rest = look_up(rest, suspects, "node", spread_by="cell")
+        links = stored(visit_cells(rest, partial(_align_tile, similarity), _PAIR), "links")
+        roots = roots if links.isEmpty() else components(links.union(roots))
 
     of_wording = wordings.join(roots, "node", "left")
     of_wording = of_wording.select("wording", F.coalesce("root", "node").alias("root"))
@@ -130,36 +139,40 @@ def _align(similarity: Similarity, nodes: pa.Array, others: pa.Array, *texts: pa
     return nodes.filter(similar), others.filter(similar)
 
 
-def _screened_pairs(
+def _tiled(
     members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share a bucket but no class yet, and that the bound doesn't rule out.
+    """The outlines of the texts that share a bucket with another class, in the cells they meet in.
 
     A bucket's largest class only visits the tiles of the others, so its own size is never squared.
-    Each tile is copied to as many lanes as that class needs, and a visitor takes just one of them.
+    A tile is copied to a lane for about as many visitors as it has residents, and a visitor takes
+    just one lane. No cell so has more than about twice ``tile_rows``.
     """
     group = F.xxhash64(F.coalesce("root", "node")).alias("group")
     members = stored(members.join(roots, "node", "left").select("bucket", "node", group), "groups")
     sizes = members.groupBy("bucket", "group").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / similarity.tile_rows).alias("tiles"),
-        F.ceil(F.max("count") / similarity.tile_rows).alias("lanes"),
+        (F.sum("count") - F.max("count")).alias("residents"),
+        F.sum("count").alias("texts"),
     )
-    members = look_up(members, buckets.where("tiles > 0"), "bucket", spread_by="node")
+    tiles = F.ceil(F.col("residents") / similarity.tile_rows)
+    buckets = buckets.where("residents > 0").withColumn("tiles", tiles)
+    members = look_up(members, buckets, "bucket", spread_by="node")
     ddl = f"node {KEY}, length bigint, parity binary, buckets array<bigint>"
     members = members.join(map_slices(texts, partial(_outline, similarity), ddl), "node")
     own_tile = F.expr("IF(group = largest, tiles, pmod(xxhash64(node), tiles))")
     tile = F.explode(F.sequence(F.lit(0), F.least(own_tile, F.col("tiles") - 1)))
-    lane = F.expr("explode(IF(visitor, array(pmod(hash(node), lanes)), sequence(0, lanes - 1)))")
+    lane_rows = f"greatest(residents / tiles, {min(_MIN_LANE_ROWS, similarity.tile_rows)})"
+    lanes = f"ceil((texts - (tile + 1) * residents / tiles) / {lane_rows})"
+    lane = f"explode(IF(visitor, array(pmod(hash(node), {lanes})), sequence(0, {lanes} - 1)))"
     tiled = members.withColumn("tile", tile).withColumn("visitor", F.col("tile") != own_tile)
-    tiled = tiled.withColumn("lane", lane).select(
+    return tiled.withColumn("lane", F.expr(lane)).select(
         F.struct("bucket", "tile", "lane").alias("cell"),
         "visitor",
         F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1) AS earlier_buckets"),
         *("node", "group", "length", "parity"),
     )
-    return visit_cells(tiled, partial(_screen_tile, similarity), _PAIR)
 
 
 def _outline(similarity: Similarity, nodes: pa.Array, texts: pa.Array) -> Columns:
@@ -171,27 +184,58 @@ def _outline(similarity: Similarity, nodes: pa.Array, texts: pa.Array) -> Column
 def _screen_tile(
     similarity: Similarity, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    """The rows of a cell that are in any possible pair."""
+    wanted = np.zeros(len(residents), bool)
+    for guests, possible in _possible_pairs(similarity, residents, visitors):
+        wanted |= possible.any(axis=0)
+        if guests is residents:
+            wanted |= possible.any(axis=1)
+        else:
+            yield guests.filter(possible.any(axis=1)).columns
+    yield residents.filter(wanted).columns
+
+
+def _align_tile(
+    similarity: Similarity, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Enough of a cell's similar pairs to connect all classes that it has such a pair of."""
+
+    def sequences(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for (texts,) in slices(rows["text"]):
+            yield from shingle_sequences(texts, similarity.shingle_words)
+
+    classes = residents["group"].to_numpy()
+    linker = ClassLinker(list(sequences(residents)), classes, similarity.threshold)
+    for guests, possible in _possible_pairs(similarity, residents, visitors):
+        for guest, (own, group) in enumerate(zip(sequences(guests), guests["group"].to_pylist())):
+            if hosts := list(linker.links(own, group, np.flatnonzero(possible[guest]))):
+                yield guests["node"].take([guest] * len(hosts)), residents["node"].take(hosts)
+
+
+def _possible_pairs(
+    similarity: Similarity, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of a cell's rows, each with a matrix of the residents that they may be similar to."""
     hosts = _Outlines(residents)
     if residents["cell"][0]["lane"].as_py() == 0:
-        yield hosts.possible_pairs(hosts, similarity.threshold)
+        yield residents, hosts.possible_pairs(hosts, similarity.threshold)
     for batch in visitors:
         for start in range(0, len(batch), similarity.tile_rows):
-            guests = _Outlines(batch[start : start + similarity.tile_rows])
-            yield hosts.possible_pairs(guests, similarity.threshold)
+            guests = batch[start : start + similarity.tile_rows]
+            yield guests, hosts.possible_pairs(_Outlines(guests), similarity.threshold)
 
 
 class _Outlines:
     """The groups, lengths and parity bits of some texts in a bucket, and their earlier buckets."""
 
     def __init__(self, rows: pa.RecordBatch):
-        self.nodes = rows["node"]
         self.groups, self.lengths = rows["group"].to_numpy(), rows["length"].to_numpy()
         self.parities = [np.frombuffer(bits, np.uint64) for bits in rows["parity"].to_pylist()]
         self.earlier = rows["earlier_buckets"].flatten().to_numpy().reshape(len(rows), -1)
         self.sizes = np.array([len(bits) for bits in self.parities])
 
-    def possible_pairs(self, guests: "_Outlines", min_similarity: float) -> Columns:
-        """The pairs with ``guests`` of another group that may be similar and first meet here."""
+    def possible_pairs(self, guests: "_Outlines", min_similarity: float) -> np.ndarray:
+        """Per guest, the texts of another group that may be similar and first meet it here."""
         longer = np.maximum.outer(guests.lengths, self.lengths)
         surplus = longer - np.minimum.outer(guests.lengths, self.lengths)
         limits = edit_limit(longer, min_similarity)
@@ -208,8 +252,7 @@ class _Outlines:
             # Every shingle of the longer text that the other lacks takes an edit.
             are_close = unshared + surplus[guest, hosts] <= 2 * limits[guest, hosts]
             possible[guest, hosts] = are_new & are_close
-        guest, host = np.nonzero(possible)
-        return guests.nodes.take(guest), self.nodes.take(host)
+        return possible
 
     def _folded(self, size: int) -> np.ndarray:
         folded = np.zeros((len(self.sizes), size), np.uint64)

@@ -88,11 +88,7 @@ def parity_bits(shingles: np.ndarray) -> bytes:
 
 
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions make ``one`` the ``other``.
-
-    This is Ukkonen's (1985) banded alignment: per number of edits, how far each diagonal of the
-    band gets. It needs memory for the band only, and little time if the sequences are close.
-    """
+    """Whether ``edits_up_to`` stays within ``limit``. Two cheap bounds settle most pairs first."""
     one, other = sorted((one, other), key=len)
     goal = len(other) - len(one)
     if goal > limit:
@@ -102,7 +98,19 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     ordered = np.sort(one)
     if (ordered.take(ordered.searchsorted(other), mode="clip") != other).sum() > limit:
         return False
+    return edits_up_to(one, other, limit) <= limit
+
+
+def edits_up_to(one: np.ndarray, other: np.ndarray, limit: int) -> int:
+    """The insertions, deletions and substitutions between two sequences, or ``limit`` + 1 if more.
 
+    This is Ukkonen's (1985) banded alignment: per number of edits, how far each diagonal of the
+    band gets. It needs memory for the band only, and little time if the sequences are close.
+    """
+    one, other = sorted((one, other), key=len)
+    goal = len(other) - len(one)
+    if goal > limit:
+        return limit + 1
     diagonals = np.arange(-limit - 1, limit + 2)
     last_rows, centre = np.minimum(len(one), len(other) - diagonals), limit + 1
     reached = np.full(len(diagonals), -2 * centre)
@@ -114,8 +122,8 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
         rows = np.minimum(np.maximum(rows, reached[low - 1 : high - 1]), last_rows[low:high])
         reached[low:high] = _slide(one, other, rows, diagonals[low:high], last_rows[low:high])
         if reached[centre + goal] >= len(one):
-            return True
-    return False
+            return edits
+    return limit + 1
 
 
 def _substitutions_around_one_gap(shorter: np.ndarray, longer: np.ndarray) -> int:

@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridetrace.llm import queries
+from ridetrace.llm.class_links import ClassLinker
 from ridetrace.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
-from ridetrace.llm.order_minhash import OrderMinHash, shingle_sequences, within_edits
+from ridetrace.llm.order_minhash import OrderMinHash, edits_up_to, shingle_sequences, within_edits
 from tests.building import values
 from tests.llm.corpora import LONG_WORDS, ODD_DOCUMENTS, documents, least_reachable, prose
 
@@ -43,6 +45,7 @@ def test_the_band_accepts_exactly_up_to_the_edit_distance(one, other):
     distance = edit_distance(one, other)
     assert within_edits(one, other, distance) and within_edits(one, other, distance + 7)
     assert not within_edits(one, other, distance - 1)
+    assert edits_up_to(one, other, 9) == min(distance, 10)
 
 
 def test_sketches_notice_order_and_repetition():
@@ -86,5 +89,54 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert [row[0] for row in values(kept, "doc_id")] == [5, 7, 8, 9, 1000, 1003, 1003, 1004]
 
 
+def swapped_halves(copies: int) -> list[list[str]]:
+    """Near copies of a text, then of the same text with its halves in the other order."""
+    first, second = prose(0, 150), prose(1, 150)
+    orders = [first + second] * copies + [second + first] * copies
+    return [[*edited(words, 2, seed), f"copy{seed}"] for seed, words in enumerate(orders)]
+
+
+def test_two_classes_that_miss_each_other_cost_one_alignment_per_text():
+    texts = shingles(*swapped_halves(1000))
+    linker, everyone = ClassLinker(texts[:1000], np.zeros(1000, int), 0.8), np.arange(1000)
+    assert not [host for guest in texts[1000:] for host in linker.links(guest, 1, everyone)]
+    assert linker.alignments == 2001
+    assert [len(list(linker.links(texts[5], 1, everyone))) for _ in range(2)] == [1, 0]
+
+
+def test_swapped_halves_stay_two_classes(spark):
+    docs = documents(spark, list(enumerate(map(" ".join, swapped_halves(150)))))
+    found = near_duplicate_classes(docs, Similarity(bands=8, picks=1, tile_rows=64))
+    assert values(found) == [(n, n // 150 * 150, n % 150 == 0) for n in range(300)]
+
+
+def test_classes_of_odd_rows_and_the_largest_id(spark):
+    largest = 2**63 - 1
+    rows = [*ODD_DOCUMENTS, (largest, "a text without an id"), (None, "alone"), (-largest - 1, "")]
+    assert values(near_duplicate_classes(documents(spark, rows, class_id="clash"))) == [
+        (None, None, True),
+        (None, largest, False),
+        (-largest - 1, -largest - 1, True),
+        *[(number, -largest - 1, False) for number in (1000, 1001, 1002)],
+        *[(1003, 1003, True)] * 3,
+        (1004, 1004, True),
+        (largest, largest, True),
+    ]
+
+
+def test_sample_documents_with_most_shingles_in_common_share_a_class(spark, tiny_dir):
+    sets = {}
+    for number, text in values(queries.read(spark, tiny_dir, "documents"), "doc_id", "text"):
+        words = text.encode().lower().split()
+        sets[number] = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
+    classes = dict(values(queries.document_duplicates(spark, tiny_dir), "doc_id", "class_id"))
+    judged = [
+        (len(sets[a] & sets[b]) / len(sets[a] | sets[b]), classes[a] == classes[b])
+        for a, b in combinations(sets, 2)
+    ]
+    assert {together for shared, together in judged if shared >= 0.8} == {True}
+    assert {together for shared, together in judged if shared < 0.4} == {False}
+
+
 def test_an_empty_table(spark):
     assert not drop_near_duplicates(documents(spark, [])).collect()
