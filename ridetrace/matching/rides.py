@@ -2,7 +2,8 @@
 
 Legs are never joined to stop events directly, because on a busy line both grow together. The legs
 only name the links (day, route and two stops) that are wanted. Each link's rides are found once;
-a leg then finds its bus among them with an as-of join.
+a leg then finds its bus among them with an as-of join. Before any event is shuffled, a Bloom filter
+of the legs' stops drops those that no leg asks for.
 """
 
 from collections.abc import Sequence
@@ -12,9 +13,18 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import normalize_route
 from ridetrace.functions.times import shift
-from ridetrace.operators.groups import find_crowds, join_spread
+from ridetrace.operators.bloom import maybe_with_keys
+from ridetrace.operators.grid import fits_one_tile, grid_join, largest_groups
+from ridetrace.operators.groups import (
+    crowd_limit,
+    describe_crowds,
+    find_crowds,
+    group_hash,
+    join_spread,
+)
 from ridetrace.operators.time_joins import AsOfJoin
 from ridetrace.service.runs import run_events
+from ridetrace.session import checkpointed
 
 # A bus can serve a leg if it leaves less than this long before or after the planned time.
 BAND_S = 5400
@@ -24,6 +34,12 @@ LINK = [*BOARDING_POINT, "to_stop_id"]
 ARRIVAL = ["to_stop_id", "bus_code", "trip_num", "route", "service_date"]
 RIDE = ["obs_start", "obs_end", "bus_code", "trip_num"]
 
+_ROUTE_DAY = ["route", "service_date"]
+_TRIP = ["bus_code", "trip_num", "service_date"]
+
+# A trip with more passages than this isn't one bus's: its code is shared.
+_LONGEST_REAL_TRIP = 512
+
 
 def sightings(stop_events: DataFrame) -> DataFrame:
     """The moments at which a known bus and trip passed a stop, by normalised route."""
@@ -48,28 +64,48 @@ def as_arrivals(passed: DataFrame) -> DataFrame:
     return passed.withColumnsRenamed({"stop_id": "to_stop_id", "event_time": "obs_end"})
 
 
-def stop_lookup(legs: DataFrame, stop_events: DataFrame) -> AsOfJoin:
-    """An as-of join for any key with a stop and a day, split where ``legs`` or buses crowd."""
-    ends = legs.selectExpr("explode(array(from_stop_id, to_stop_id)) AS stop_id", "service_date")
-    return AsOfJoin(ends.columns, ends.union(stop_events.select(*ends.columns)))
+class StopLookup(AsOfJoin):
+    """An as-of join for any key with a stop and a day, split where ``legs`` or buses crowd.
+
+    Its one counting job also tells the other joins with these events whether they need care.
+    ``passed`` holds the ``sightings`` at either end of a local leg, and a few others.
+    """
+
+    def __init__(self, legs: DataFrame, stop_events: DataFrame):
+        ends = legs.selectExpr("explode(array(from_stop_id, to_stop_id)) AS stop_id", *_ROUTE_DAY)
+        stops = ends.drop("route").union(stop_events.select("stop_id", "service_date"))
+        at_one_stop, on_one_trip = largest_groups(stops, run_events(stop_events).select(*_TRIP))
+        super().__init__(stops.columns, at_one_stop > crowd_limit(legs))
+        self.passed = maybe_with_keys(sightings(stop_events), ends)
+        self.needs_tiles = not fits_one_tile(legs, at_one_stop, max(at_one_stop, on_one_trip))
+        self.has_shared_codes = on_one_trip > _trip_limit(legs)
+
+    def pair(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The inner join on a key with a stop and a day, in tiles if any could be hot."""
+        return grid_join(left, right, on) if self.needs_tiles else left.join(right, list(on))
+
 
+def _trip_limit(rows: DataFrame) -> int:
+    return min(_LONGEST_REAL_TRIP, crowd_limit(rows))
 
-def with_first_arrival(departures: DataFrame, passed: DataFrame, lookup: AsOfJoin) -> DataFrame:
+
+def with_first_arrival(departures: DataFrame, lookup: StopLookup) -> DataFrame:
     """Add ``obs_end``: the next passage of a departure's bus and trip at its ``to_stop_id``."""
-    around = lookup.on(ARRIVAL).around(departures, "obs_start", as_arrivals(passed), "obs_end")
+    arrivals = as_arrivals(lookup.passed)
+    around = lookup.on(ARRIVAL).around(departures, "obs_start", arrivals, "obs_end")
     return around.where("later IS NOT NULL").select(*departures.columns, "later.obs_end")
 
 
-def that_arrive(departures: DataFrame, passed: DataFrame, lookup: AsOfJoin) -> DataFrame:
+def that_arrive(departures: DataFrame, lookup: StopLookup) -> DataFrame:
     """The departures whose bus and trip pass their ``to_stop_id`` later. Its last passage tells."""
-    last = as_arrivals(passed).groupBy(*ARRIVAL).agg(F.max("obs_end").alias("last_end"))
+    last = as_arrivals(lookup.passed).groupBy(*ARRIVAL).agg(F.max("obs_end").alias("last_end"))
     crowds = find_crowds(departures, ARRIVAL) if lookup.has_crowds else None
-    joined = join_spread(departures, last.hint("shuffle_hash"), ARRIVAL, crowds, departures.columns)
+    joined = join_spread(departures, last, ARRIVAL, crowds, departures.columns)
     return joined.where("last_end > obs_start").select(*departures.columns)
 
 
 def departures_for(
-    legs: DataFrame, passed: DataFrame, band_s: int | None = None, keep: Sequence[str] = ()
+    legs: DataFrame, lookup: StopLookup, band_s: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The departures on the links of ``legs``; with a band, only around the hours they are wanted.
 
@@ -78,42 +114,72 @@ def departures_for(
     wanted = legs.groupBy(*LINK, *keep).agg(
         F.min("sch_start").alias("first_wanted"), F.max("sch_start").alias("last_wanted")
     )
-    departures = as_departures(passed).join(wanted.hint("shuffle_hash"), BOARDING_POINT)
+    departures = lookup.pair(as_departures(lookup.passed), wanted, BOARDING_POINT)
     if band_s is not None:
         hours = shift("first_wanted", -band_s), shift("last_wanted", band_s)
         departures = departures.where(F.col("obs_start").between(*hours))
     return departures.drop("first_wanted", "last_wanted")
 
 
-def all_rides(legs: DataFrame, stop_events: DataFrame, band_s: int) -> DataFrame:
-    """The ``departures_for`` some legs, each with every later arrival of its bus and trip."""
-    passed = passages(stop_events)
-    pairs = departures_for(legs, passed, band_s).join(as_arrivals(passed), ARRIVAL)
-    return pairs.where("obs_end > obs_start")
+def all_rides(
+    legs: DataFrame, lookup: StopLookup, band_s: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``departures_for`` some legs, each with every later arrival of its bus and trip.
+
+    Repeated events may repeat a ride.
+    """
+    ends = departures_for(legs, lookup, band_s, keep), as_arrivals(lookup.passed)
+    if lookup.has_shared_codes:
+        ends = (checkpointed(side.distinct()) for side in ends)
+    return lookup.pair(*ends, ARRIVAL).where("obs_end > obs_start")
 
 
 def quickest_rides(
-    legs: DataFrame,
-    stop_events: DataFrame,
-    lookup: AsOfJoin,
-    band_s: int | None = None,
-    keep: Sequence[str] = (),
+    legs: DataFrame, lookup: StopLookup, band_s: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``departures_for`` some legs, ``with_first_arrival``. Repeated events repeat a ride."""
-    passed = sightings(stop_events)
-    return with_first_arrival(departures_for(legs, passed, band_s, keep), passed, lookup)
+    """Of ``all_rides``, at least each departure's quickest, and never many more."""
+    if lookup.has_shared_codes:
+        return with_first_arrival(departures_for(legs, lookup, band_s, keep), lookup)
+    return all_rides(legs, lookup, band_s, keep)
 
 
 def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
     """Each leg with the ``ride`` closest to its planned start, then to its planned end.
 
+    One bus's trip passes a stop once or twice, so its rides are simply listed. Under a shared bus
+    code they grow with the square of the passages, and such a route's day is searched instead.
+    """
+    lookup = StopLookup(legs, stop_events)
+    if lookup.has_shared_codes:
+        trips = lookup.passed.groupBy("route", *_TRIP).count()
+        buses = F.ceil(F.col("count") / _trip_limit(legs)).alias("buses")
+        if shared := describe_crowds(trips.select(group_hash(_ROUTE_DAY), buses), _ROUTE_DAY):
+            is_shared = shared[0].holds_row
+            searched = _nearest_searched(legs.where(is_shared), lookup)
+            return _nearest_listed(legs.where(~is_shared), lookup).unionByName(searched)
+    return _nearest_listed(legs, lookup)
+
+
+def _nearest_listed(legs: DataFrame, lookup: StopLookup) -> DataFrame:
+    """Choose among the rides of the two seconds next to the planned start in which a bus leaves."""
+    nearest = """
+        array_min(transform(concat(earlier, later), ride -> struct(
+            abs(ride.obs_start - sch_start), abs(ride.obs_end - sch_end),
+            ride.bus_code, ride.trip_num, ride))).ride AS ride"""
+    offered = all_rides(legs, lookup).select(*LINK, *RIDE)
+    around = lookup.on(LINK).all_around(legs, "sch_start", offered, "obs_start")
+    return around.selectExpr(*legs.columns, nearest)
+
+
+def _nearest_searched(legs: DataFrame, lookup: StopLookup) -> DataFrame:
+    """Find the nearest ride without pairing a departure with all its arrivals.
+
     One as-of join finds the nearest second in which some bus leaves that does arrive. Another finds
     each of those buses' arrivals around the planned end. Both work on the distinct planned rides,
-    which the timetable bounds, so departures are never paired with all arrivals or all legs.
+    which the timetable bounds.
     """
-    lookup, wish = stop_lookup(legs, stop_events), [*LINK, "sch_start", "sch_end"]
-    passed = sightings(stop_events)
-    leaving = that_arrive(departures_for(legs, passed), passed, lookup).groupBy(*LINK, "obs_start")
+    wish, arrivals = [*LINK, "sch_start", "sch_end"], as_arrivals(lookup.passed)
+    leaving = that_arrive(departures_for(legs, lookup), lookup).groupBy(*LINK, "obs_start")
     leaving = leaving.agg(F.collect_set(F.struct("bus_code", "trip_num")).alias("buses"))
     nearest_seconds = """
         inline(filter(array(earlier, later), side -> abs(side.obs_start - sch_start) = least(
@@ -127,7 +193,7 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
     rank = F.struct(F.expr("abs(obs_end - sch_end)"), *RIDE[1:], F.struct(*RIDE).alias("ride"))
     nearest = (
         lookup.on(ARRIVAL)
-        .around(boardings, F.greatest("sch_end", "obs_start"), as_arrivals(passed), "obs_end")
+        .around(boardings, F.greatest("sch_end", "obs_start"), arrivals, "obs_end")
         .withColumn("obs_end", F.explode(F.array("earlier.obs_end", "later.obs_end")))
         .where("obs_end > obs_start")
         .groupBy(*wish)

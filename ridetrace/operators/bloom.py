@@ -6,11 +6,11 @@ table of 64-bit words in which each key sets a few bits of one word (Putze, Sand
 costs no action. However many keys there are, it never has more rows than its fixed size.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetrace.operators.frames import computed_once
+
 SIZE_SETTING = "spark.ridetrace.bloomFilterWords"
 
 # Eight megabytes of bits, which let one stranger in a hundred through at five million keys.
@@ -18,6 +18,9 @@ DEFAULT_WORDS = 1 << 20
 MAX_WORDS = 1 << 24
 
 _BITS_PER_KEY = 4
+_BITS = " | ".join(
+    f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
+)
 
 
 def maybe_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -28,17 +31,11 @@ def maybe_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = int(rows.sparkSession.conf.get(SIZE_SETTING, str(DEFAULT_WORDS)))
     if not 0 < words <= MAX_WORDS:
         raise ValueError(f"{SIZE_SETTING} must be from 1 to {MAX_WORDS}")
-    word, bits = _place(keys.columns, words)
     # Equal values only hash alike if they have the same type.
-    kinds = {name: rows.schema[name].dataType for name in keys.columns}
-    typed = keys.withColumns({name: F.col(name).try_cast(kind) for name, kind in kinds.items()})
-    table = typed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND {bits} & ~_bits = 0")
-    return rows.join(F.broadcast(table), is_set, "left_semi")
-
-
-def _place(key: Sequence[str], words: int) -> tuple[str, str]:
-    """The word of a key, and its bits in that word."""
-    digest = f"xxhash64({', '.join(key)})"
-    bits = (f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    return f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {words})", f"({' | '.join(bits)})"
+    typed = (F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)
+    word = f"pmod(shiftright(_digest, {6 * _BITS_PER_KEY}), {words})"
+    table = keys.select(F.xxhash64(*typed).alias("_digest")).groupBy(F.expr(f"{word} AS _word"))
+    table = F.broadcast(table.agg(F.expr(f"bit_or({_BITS}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND ({_BITS}) & ~_bits = 0")
+    hashed = computed_once(rows, _digest=F.xxhash64(*keys.columns))
+    return hashed.join(table, is_set, "left_semi").drop("_digest")

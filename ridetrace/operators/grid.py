@@ -19,11 +19,12 @@ from ridetrace.session import shuffle_partitions
 _PAIRS_PER_ROW = 64
 
 
-def largest_group(*keys: DataFrame) -> int:
-    """The most rows that are equal within any one of the tables ``keys``."""
-    digests = (own.selectExpr(f"xxhash64({n}, *) AS key") for n, own in enumerate(keys))
-    largest = union_all(digests).groupBy("key").count().orderBy(F.desc("count")).first()
-    return largest["count"] if largest else 0
+def largest_groups(*keys: DataFrame) -> list[int]:
+    """For each table of ``keys``, the most of its rows that are equal. One job counts them all."""
+    digests = (own.selectExpr(f"{n} AS kind", "xxhash64(*) AS key") for n, own in enumerate(keys))
+    sizes = union_all(digests).groupBy("kind", "key").count()
+    largest = dict(sizes.groupBy("kind").max("count").collect())
+    return [largest.get(n, 0) for n in range(len(keys))]
 
 
 def fits_one_tile(rows: DataFrame, left_rows: int, right_rows: int) -> bool:

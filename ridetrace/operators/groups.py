@@ -193,6 +193,11 @@ class Groups:
         later = _Scan(after, F.min, value, backwards=True)
         return self._scanned(rows, {"earlier": _Scan(before, F.max, value), "later": later})
 
+    def with_ties(self, rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+        """Add ``ties``: the distinct non-null ``value`` of the rows that are equal in ``order``."""
+        equals = self._window(order).rangeBetween(Window.currentRow, Window.currentRow)
+        return self._with_slices(rows).withColumn("ties", F.collect_set(value).over(equals))
+
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
         if not self.is_sliced:

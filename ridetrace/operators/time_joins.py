@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions import ColumnOrName, as_column
 from ridetrace.functions.times import period_number, seconds_between, shift
 from ridetrace.operators.frames import union_all
+from ridetrace.operators.grid import grid_join
 from ridetrace.operators.groups import Groups, find_crowds, time_cuts
 from ridetrace.session import checkpointed
 
 _PROBE_TURNS = 1024
+_ORDER = ["_at", "_turn"]
 
 
 class AsOfJoin:
@@ -21,11 +23,13 @@ class AsOfJoin:
     Probes and entries are sorted into one sequence per key, so the cost is one shuffle however many
     of both a key has. ``traffic`` is any cheap table with some of the columns ``by``. If those are
     crowded in it, sequences are measured and split: by time, and probes of one instant by hash.
+    A caller that has counted already passes the answer in place of the table.
     """
 
-    def __init__(self, by: Sequence[str], traffic: DataFrame):
-        self._by = by
-        self.has_crowds = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
+    def __init__(self, by: Sequence[str], traffic: DataFrame | bool):
+        if not isinstance(traffic, bool):
+            traffic = bool(find_crowds(traffic, [key for key in by if key in traffic.columns]))
+        self._by, self.has_crowds = by, traffic
 
     def on(self, by: Sequence[str]) -> "AsOfJoin":
         """A join by other columns, whose crowds the same traffic would show."""
@@ -40,6 +44,24 @@ class AsOfJoin:
 
         They hold an entry's time and other columns, which order the entries of equal time.
         """
+        sequence, groups = self._sequence(probes, probe_time, entries, entry_time)
+        neighboured = groups.with_known_neighbours(sequence, [*_ORDER, "_entry"], "_entry")
+        return neighboured.where("_turn > 0").select(*probes.columns, "earlier", "later")
+
+    def all_around(
+        self, probes: DataFrame, probe_time: ColumnOrName, entries: DataFrame, entry_time: str
+    ) -> DataFrame:
+        """Like ``around``, with arrays of all distinct entries of those two instants, or none."""
+        sequence, groups = self._sequence(probes, probe_time, entries, entry_time)
+        instant = F.expr("IF(_turn = 0, struct(_at, ties), NULL)")
+        tied = groups.with_ties(sequence, _ORDER, "_entry").withColumn("_entry", instant)
+        sides = (f"coalesce({side}.ties, array()) AS {side}" for side in ("earlier", "later"))
+        neighboured = groups.with_known_neighbours(tied, _ORDER, "_entry")
+        return neighboured.where("_turn > 0").selectExpr(*probes.columns, *sides)
+
+    def _sequence(
+        self, probes: DataFrame, probe_time: ColumnOrName, entries: DataFrame, entry_time: str
+    ) -> tuple[DataFrame, Groups]:
         others = [name for name in entries.columns if name not in (*self._by, entry_time)]
         keyed = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in self._by)).select(
             *self._by, F.col(entry_time).alias("_at"), F.struct(entry_time, *others).alias("_entry")
@@ -47,12 +69,10 @@ class AsOfJoin:
         turn = F.pmod(F.hash(*probes.columns), _PROBE_TURNS) + 1 if self.has_crowds else F.lit(1)
         asking = probes.withColumns({"_at": as_column(probe_time), "_turn": turn})
         sequence = union_all([asking, keyed.withColumn("_turn", F.lit(0))])
-        groups = Groups(self._by)
-        if self.has_crowds:
-            sequence = checkpointed(sequence)
-            groups = Groups.measured(sequence, self._by, *time_cuts("_at"), F.col("_turn"))
-        neighboured = groups.with_known_neighbours(sequence, ["_at", "_turn", "_entry"], "_entry")
-        return neighboured.where("_turn > 0").select(*probes.columns, "earlier", "later")
+        if not self.has_crowds:
+            return sequence, Groups(self._by)
+        sequence = checkpointed(sequence)
+        return sequence, Groups.measured(sequence, self._by, *time_cuts("_at"), F.col("_turn"))
 
 
 def band_join(
@@ -68,15 +88,29 @@ def band_join(
     Each right row is filed under the two buckets that its band can touch. Left rows aren't copied,
     so outer, semi and anti joins keep their meaning.
     """
+    left, right, key, is_near = _in_buckets(left, right, by, times, band_s)
+    others = {name: f"_key_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} = {other}" for name, other in others.items()))
+    joined = left.join(right.withColumnsRenamed(others), same_key & is_near, how)
+    return joined.drop("_bucket", *others.values())
+
+
+def tiled_band_join(
+    left: DataFrame, right: DataFrame, by: Sequence[str], times: tuple[str, str], band_s: int
+) -> DataFrame:
+    """The inner ``band_join`` of stored tables, with the busy hours of a key in a ``grid_join``."""
+    left, right, key, is_near = _in_buckets(left, right, by, times, band_s)
+    return grid_join(left, right, key).where(is_near).drop("_bucket")
+
+
+def _in_buckets(
+    left: DataFrame, right: DataFrame, by: Sequence[str], times: tuple[str, str], band_s: int
+) -> tuple[DataFrame, DataFrame, list[str], Column]:
     left_time, right_time = times
     first_bucket = period_number(shift(right_time, -band_s), 2 * band_s)
-    keys = {key: f"_key_{key}" for key in by}
-    filed = right.withColumnsRenamed(keys).withColumn(
-        "_bucket", F.explode(F.array(first_bucket, first_bucket + 1))
-    )
-    condition = [
-        F.expr(" AND ".join(f"{key} = {other}" for key, other in keys.items())),
-        period_number(left_time, 2 * band_s) == F.col("_bucket"),
+    return (
+        left.withColumn("_bucket", period_number(left_time, 2 * band_s)),
+        right.withColumn("_bucket", F.explode(F.array(first_bucket, first_bucket + 1))),
+        [*by, "_bucket"],
         F.abs(seconds_between(left_time, right_time)) < band_s,
-    ]
-    return left.join(filed, condition, how).drop("_bucket", *keys.values())
+    )

@@ -23,6 +23,9 @@ URL_PATTERN = (
 
 DEFAULT_ROUTER = "default"
 
+TAP_PLACE = ("o_stop_lat", "o_stop_lon")
+NEXT_TAP_PLACE = ("next_o_stop_lat", "next_o_stop_lon")
+
 _IDS_PER_DAY = 10**11
 
 Point = tuple[ColumnOrName, ColumnOrName]
@@ -66,16 +69,19 @@ def _skip_reason() -> Column:
         END""")
 
 
+def requested_taps(boardings: DataFrame) -> DataFrame:
+    """The distinct taps that get a request: those with both places, except on Sundays."""
+    taps = boardings.where(F.isnull(_skip_reason()))
+    key = ["service_date", "o_boarding_id"]
+    return taps.select(*key, "o_boarding_time", *TAP_PLACE, *NEXT_TAP_PLACE).distinct()
+
+
 def tap_requests(
     boardings: DataFrame, feed_versions: DataFrame, itineraries: int = 10
 ) -> DataFrame:
     """One request per tap, from its stop to the card's next tap, for the router of that day."""
-    origin, destination = ("o_stop_lat", "o_stop_lon"), ("next_o_stop_lat", "next_o_stop_lon")
-    taps = boardings.where(F.isnull(_skip_reason())).select(
-        "service_date", "o_boarding_id", "o_boarding_time", *origin, *destination
-    )
-    routed = with_feed(taps.distinct(), feed_versions)
-    requests = with_request(routed, origin, destination, "o_boarding_time", "feed_id", itineraries)
+    routed, ends = with_feed(requested_taps(boardings), feed_versions), (TAP_PLACE, NEXT_TAP_PLACE)
+    requests = with_request(routed, *ends, "o_boarding_time", "feed_id", itineraries)
     return requests.selectExpr(
         "service_date", "o_boarding_id AS request_id", "depart_time", "feed_id AS router", "url"
     )

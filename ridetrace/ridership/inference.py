@@ -14,19 +14,14 @@ from ridetrace.functions.codes import is_turnstile
 from ridetrace.functions.geodesic import geodesic_km
 from ridetrace.functions.times import minutes_between, seconds_between
 from ridetrace.matching import journeys
-from ridetrace.matching.rides import (
-    ARRIVAL,
-    RIDE,
-    departures_for,
-    sightings,
-    stop_lookup,
-    with_first_arrival,
-)
+from ridetrace.matching.rides import ARRIVAL, RIDE, StopLookup, departures_for, with_first_arrival
 from ridetrace.network.stops import LOCATION, with_feed, with_stop_details
+from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.groups import first_per_group
 from ridetrace.operators.statistics import describe
 from ridetrace.planning.legs import bus_legs, first_bus_legs, local_legs
+from ridetrace.planning.requests import NEXT_TAP_PLACE, TAP_PLACE
 from ridetrace.ridership.taps import keyed_taps, tapped_departures
 from ridetrace.schemas import DESTINATION_LEGS, DESTINATIONS, ITINERARY, REQUEST
 from ridetrace.session import checkpointed
@@ -61,9 +56,7 @@ FEATURE_COLUMNS = [
     "is_valid",
 ]
 
-_TAP_PLACE = ("o_stop_lat", "o_stop_lon")
-_NEXT_TAP_PLACE = ("next_o_stop_lat", "next_o_stop_lon")
-_TAP_DETAILS = ["card_num", "next_o_boarding_time", *_TAP_PLACE, *_NEXT_TAP_PLACE]
+_TAP_DETAILS = ["card_num", "next_o_boarding_time", *TAP_PLACE, *NEXT_TAP_PLACE]
 
 
 @dataclass(frozen=True)
@@ -105,7 +98,7 @@ class DestinationInference:
 
     def replayed_legs(self) -> DataFrame:
         """The legs of every itinerary that a tap could have started."""
-        return _legs(self._journeys)
+        return self._legs(self._rides)
 
     def features(self) -> DataFrame:
         """Each of those itineraries, measured against the place and time of both taps."""
@@ -117,12 +110,12 @@ class DestinationInference:
 
     def chosen_legs(self) -> DataFrame:
         """The legs of the itineraries in ``destinations``."""
-        return _legs(self._chosen)
+        return self._legs(self._chosen)
 
     def destinations_and_legs(self) -> tuple[DataFrame, DataFrame]:
         """``destinations``, and their legs with stop coordinates, from a single computation."""
-        chosen = checkpointed(self._chosen)
-        legs = with_feed(_legs(chosen), self.feed_versions)
+        chosen = checkpointed(self._chosen.select(*DESTINATIONS, "request_id", "rides"))
+        legs = with_feed(self._legs(chosen), self.feed_versions)
         located = with_stop_details(legs, self.bus_stops, LOCATION)
         return chosen.select(*DESTINATIONS), located.select(*DESTINATION_LEGS)
 
@@ -146,32 +139,44 @@ class DestinationInference:
         )
 
     @cached_property
-    def _journeys(self) -> DataFrame:
-        """Tapped itineraries on real buses. All their rides are timed by one join with events."""
-        legs, passed = local_legs(self.planned_legs), sightings(self.stop_events)
-        lookup = stop_lookup(bus_legs(legs), self.stop_events)
-        tapped = tapped_departures(self.boardings, legs, *_TAP_DETAILS)
-        tapped = tapped.join(journeys.journeys(legs).hint("shuffle_hash"), ITINERARY)
+    def _tapped(self) -> DataFrame:
+        """The itineraries that begin with a tapped bus. Their ``steps`` never leave this table."""
+        legs = local_legs(self.planned_legs)
+        taps = tapped_departures(self.boardings, legs, *_TAP_DETAILS)
         boarded = F.expr("array(struct(obs_start, obs_start AS obs_end))")
-        tapped = checkpointed(journeys.in_time(tapped.withColumn("rides", boarded)).drop("rides"))
+        tapped = journeys.journeys(legs).join(taps, ITINERARY).withColumn("rides", boarded)
+        return bucketed(journeys.in_time(tapped).drop("rides"), ITINERARY)
 
+    @cached_property
+    def _rides(self) -> DataFrame:
+        """The real buses of the tapped itineraries. All are timed by one join with events."""
+        tapped = self._tapped
+        lookup = StopLookup(bus_legs(local_legs(self.planned_legs)), self.stop_events)
         first = tapped.select(
             "request_id", "itinerary_id", *ARRIVAL, "obs_start", journeys.bus_legs_ahead(1)
         ).withColumn("rides_before", F.lit(0))
         onward_legs = journeys.wanted_rides(tapped).where("rides_before > 0")
-        onward = departures_for(onward_legs, passed, keep=["rides_before"])
-        offered = checkpointed(with_first_arrival(union_all([first, onward]), passed, lookup))
+        onward = departures_for(onward_legs, lookup, keep=["rides_before"])
+        offered = checkpointed(with_first_arrival(union_all([first, onward]), lookup))
 
         under_way = offered.where("rides_before = 0").selectExpr(
             *ITINERARY, f"array(struct({', '.join(RIDE)})) AS rides", "obs_end AS clock", "ahead"
         )
-        taken = journeys.earliest_rides(under_way, offered, lookup, band_s=None, taken=1)
-        planned = tapped.select(*ITINERARY, *_TAP_DETAILS, "steps", "num_bus_legs")
-        return planned.join(taken.hint("shuffle_hash"), ITINERARY)
+        turns = range(1, journeys.most_rides(tapped))
+        return journeys.earliest_rides(under_way, offered, lookup, None, turns)
+
+    def _finished(self, taken: DataFrame) -> DataFrame:
+        planned = self._tapped.select(*ITINERARY, *_TAP_DETAILS, "steps", "num_bus_legs")
+        return planned.join(taken.select(*ITINERARY, "rides").hint("merge"), ITINERARY)
+
+    def _legs(self, taken: DataFrame) -> DataFrame:
+        legs = journeys.replayed_legs(self._finished(taken), "card_num")
+        return legs.withColumnRenamed("request_id", "boarding_id")
 
     @cached_property
     def _measured(self) -> DataFrame:
-        summaries = with_feed(journeys.with_summary(self._journeys), self.feed_versions)
+        summaries = journeys.with_summary(self._finished(self._rides))
+        summaries = with_feed(summaries.drop("steps"), self.feed_versions)
         tapped_at = F.expr("rides[0].obs_start")
         features = {
             "boarding_id": F.col("request_id"),
@@ -180,8 +185,8 @@ class DestinationInference:
             "obs_duration_mins": minutes_between("obs_start", "obs_end"),
             "start_diff_s": F.abs(seconds_between("obs_start", tapped_at)),
             "next_start_diff_s": F.abs(seconds_between("obs_end", "next_o_boarding_time")),
-            "origin_km": geodesic_km("from_stop_lat", "from_stop_lon", *_TAP_PLACE),
-            "next_origin_km": geodesic_km("to_stop_lat", "to_stop_lon", *_NEXT_TAP_PLACE),
+            "origin_km": geodesic_km("from_stop_lat", "from_stop_lon", *TAP_PLACE),
+            "next_origin_km": geodesic_km("to_stop_lat", "to_stop_lon", *NEXT_TAP_PLACE),
         }
         located = with_stop_details(summaries, self.bus_stops, LOCATION)
         return located.withColumns(features).withColumn("is_valid", self.limits.holds())
@@ -192,11 +197,6 @@ class DestinationInference:
         return first_per_group(self._measured, TAP, order).where("is_valid")
 
 
-def _legs(finished: DataFrame) -> DataFrame:
-    legs = journeys.replayed_legs(finished, "card_num")
-    return legs.withColumnRenamed("request_id", "boarding_id")
-
-
 def _least_valid(*order: Column | str) -> Column:
     return F.min(F.when(F.col("is_valid"), F.struct(*order)))
 
@@ -207,13 +207,15 @@ def feature_summary(features: DataFrame) -> DataFrame:
     return describe(long_form, "measured", ["feature"]).drop("is_total")
 
 
-def match_rates(boardings: DataFrame, planned: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Per day, how many taps survive each stage. Shares are of the on-bus taps that have a plan."""
+def match_rates(boardings: DataFrame, planned: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Per day, how many taps survive each stage. Shares are of the on-bus taps that have a plan.
+
+    ``inferred`` has each day's ``count`` of destinations.
+    """
     first_stop = [*REQUEST, "route", "from_stop_id"]
     stages = {
         "has_plan": planned.select(*REQUEST),
         "has_match": first_bus_legs(local_legs(planned)).select(*first_stop),
-        "has_destination": destinations.select(*TAP).toDF(*REQUEST),
     }
     taps = keyed_taps(boardings).withColumn("on_bus", ~is_turnstile("bus_code"))
     for flag, keys in stages.items():
@@ -225,8 +227,9 @@ def match_rates(boardings: DataFrame, planned: DataFrame, destinations: DataFram
             F.count_if("on_bus").alias("vehicle_taps"),
             F.expr("count_if(on_bus AND has_plan) AS planned"),
             F.expr("count_if(on_bus AND has_match) AS matched"),
-            F.count_if("has_destination").alias("inferred"),
         )
+        .join(inferred.withColumnRenamed("count", "inferred"), "service_date", "left")
+        .fillna(0, ["inferred"])
         .selectExpr(
             "*",
             "coalesce(try_divide(100 * matched, planned), 0) AS matched_pct",

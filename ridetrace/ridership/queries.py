@@ -86,7 +86,8 @@ def infer_destinations_by_penalty(spark: SparkSession, data_dir: str) -> DataFra
 def inference_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many taps survive each stage of destination inference, per day."""
     boardings, planned = read_tables(spark, data_dir, *_TAPS_AND_PLANS)
-    return inference.match_rates(boardings, planned, infer_destinations(spark, data_dir))
+    inferred = infer_destinations(spark, data_dir).groupBy("service_date").count()
+    return inference.match_rates(boardings, planned, inferred)
 
 
 def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

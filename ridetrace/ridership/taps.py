@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import is_turnstile, normalize_route, tap_kind
 from ridetrace.functions.times import seconds_between
-from ridetrace.matching.rides import BOARDING_POINT, sightings, stop_lookup, with_first_arrival
+from ridetrace.matching.rides import BOARDING_POINT, StopLookup, with_first_arrival
 from ridetrace.network.stops import with_feed
 from ridetrace.operators.frames import select_prefix
 from ridetrace.operators.time_joins import AsOfJoin
@@ -66,8 +66,7 @@ def match_vehicle_taps(boardings: DataFrame, legs: DataFrame, stop_events: DataF
     """Each tapped itinerary's first ride: from the tap until that bus is at the planned stop."""
     departures = tapped_departures(boardings, legs, "o_gps_time")
     off_schedule_s = F.abs(seconds_between("sch_start", "o_gps_time"))
-    lookup = stop_lookup(bus_legs(legs), stop_events)
-    return with_first_arrival(departures, sightings(stop_events), lookup).select(
+    return with_first_arrival(departures, StopLookup(bus_legs(legs), stop_events)).select(
         "service_date",
         F.col("request_id").alias("boarding_id"),
         "itinerary_id",

@@ -2,7 +2,7 @@
 
 import threading
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -72,18 +72,54 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def operators(rows: DataFrame, kind: str) -> Iterator:
+    """The operators in the physical plan of ``rows`` that have ``kind`` in their class name."""
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.getClass().getSimpleName(), node.children()
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind in name:
+            yield node
+        pending += map(children.apply, range(children.size()))
+
+
+def rows_out(rows: DataFrame, kind: str, metric: str = "numOutputRows") -> list[int]:
+    """Run ``rows``, and return a metric of each of its ``operators`` of one kind."""
+    rows.collect()
+    return [node.metrics().apply(metric).value() for node in operators(rows, kind)]
+
+
 @contextmanager
-def stored_plans(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
-    """Collects, per thread, the plan of everything that is checkpointed or written in the block."""
-    kind, plans = type(spark.range(0)), defaultdict(list)
+def _before_storing(spark: SparkSession, note: Callable[[DataFrame], None]) -> Iterator[None]:
+    kind = type(spark.range(0))
 
     def noting(method):
         def call(rows, *arguments):
-            plans[threading.get_ident()].append(plan_of(rows))
+            note(rows)
             return method(rows, *arguments)
 
         return call
 
     write = property(noting(kind.write.fget))
     with patch.multiple(kind, checkpoint=noting(kind.checkpoint), write=write):
+        yield
+
+
+@contextmanager
+def stored_frames(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collects everything that is checkpointed or written in the block."""
+    frames = []
+    with _before_storing(spark, frames.append):
+        yield frames
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
+    """Collects, per thread, the plan of everything that is checkpointed or written in the block."""
+    plans = defaultdict(list)
+    with _before_storing(spark, lambda rows: plans[threading.get_ident()].append(plan_of(rows))):
         yield plans

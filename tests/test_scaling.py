@@ -17,7 +17,7 @@ from ridetrace.service.queries import approx_travel_time_quantiles
 from ridetrace.tracking.map_matching import MapMatching
 from ridetrace.tracking.queries import estimate_stop_events
 from tests.building import MONDAY, at, frame, settings, values, write_tables
-from tests.comparing import plan_of, stored_plans
+from tests.comparing import plan_of, rows_out, stored_plans
 
 PASSAGES = 40_000
 
@@ -33,11 +33,11 @@ def test_a_shared_bus_code_is_matched_without_pairing_its_passages(spark):
     )
     wish = {"from_stop_id": 1, "to_stop_id": 2, "sch_start": at("08:00"), "sch_end": at("09:00")}
     legs = frame(spark, schemas.MATCHED_LEGS, [wish], route="010").drop(*rides.RIDE)
-    quickest = rides.quickest_rides(legs, events, rides.stop_lookup(legs, events))
+    quickest = rides.quickest_rides(legs, rides.StopLookup(legs, events))
     assert quickest.where("bigint(obs_end - obs_start) = 1").count() == PASSAGES
     nearest = rides.with_nearest_ride(legs, events)
     assert values(nearest, "ride.obs_start", "ride.obs_end") == [(at("08:00"), at("08:59:59"))]
-    assert not re.search(r"Join \[[^\]]*bus_code", plan_of(nearest))
+    assert max(rows_out(nearest, "Join")) <= 2 * PASSAGES
 
 
 @pytest.mark.parametrize("crowd_rows", ["40", "200000"])
@@ -51,8 +51,8 @@ def test_a_departure_arrives_once_if_any_passage_is_strictly_later(spark, crowd_
     events = frame(spark, schemas.STOP_EVENTS, rows, route="010", trip_num=1)
     legs = frame(spark, schemas.MATCHED_LEGS, [{"from_stop_id": 1, "to_stop_id": 2}], route="010")
     with settings(spark, {CROWD_SETTING: crowd_rows}):
-        passed, lookup = rides.sightings(events), rides.stop_lookup(legs, events)
-        leaving = rides.that_arrive(rides.departures_for(legs, passed), passed, lookup)
+        lookup = rides.StopLookup(legs, events)
+        leaving = rides.that_arrive(rides.departures_for(legs, lookup), lookup)
     assert ("_salt" in plan_of(leaving)) == (crowd_rows == "40")
     assert values(leaving, "bus_code", "obs_start") == [("B", at("08:00", n)) for n in range(60)]
 
