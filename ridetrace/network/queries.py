@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.network import areas, placement, reachability, stops, structure
+from ridetrace.network import areas, fastest, placement, reachability, stops, structure
 from ridetrace.sources.tables import read_table, read_tables
 
 # The default departure: noon on an ordinary Monday of the study period.
@@ -49,6 +49,11 @@ def station_reachability(
     return reachability.from_stations(*read_tables(spark, data_dir, *_SERVICE), depart)
 
 
+def fastest_real_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides of each tap's fastest way to the card's next tap, on the buses that ran."""
+    return fastest.fastest_journeys(*read_tables(spark, data_dir, "boardings", *_SERVICE))
+
+
 def route_transfer_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest changes of bus between any two routes."""
     tables = read_tables(spark, data_dir, "shape_points", "shape_stops", "bus_stops")

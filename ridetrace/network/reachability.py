@@ -1,24 +1,17 @@
-"""Earliest arrivals on the buses that really ran, from many origins at once."""
+"""What can be reached how soon, from named places or from every station."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.functions.times import seconds_between
+from ridetrace.network.ride_search import HUB, LABEL, RideSearch, timed_calls, with_hub
 from ridetrace.network.stops import LOCATION, stops_on
-from ridetrace.operators.frames import union_all
 from ridetrace.operators.proximity import within_radius
 from ridetrace.session import checkpointed
 
-_TRIP = ["bus_code", "trip_num"]
-
-# Where riders can change buses: a station with all its platforms, or a lone stop.
-_HUB = ["hub_id", "is_station"]
-
 
 @dataclass(frozen=True)
 class Travel:
@@ -29,6 +22,10 @@ class Travel:
     walk_speed_m_s: float = 1.33
     transfer_s: int = 60
 
+    def walk_s(self, distance_m: str) -> Column:
+        """The whole seconds that it takes to walk so far."""
+        return F.ceil(F.col(distance_m) / self.walk_speed_m_s)
+
 
 def from_places(
     places: DataFrame,
@@ -41,13 +38,11 @@ def from_places(
 ) -> DataFrame:
     """The stops within the last cutoff of each place, by a walk and up to ``max_rides`` rides."""
     stops = stops_on(depart.date(), bus_stops, feed_versions)
-    horizon = f"travel_s <= {max(travel.cutoffs_mins) * 60}"
     on_foot = within_radius(stops, tuple(LOCATION), places, ("lat", "lon"), travel.max_walk_m)
-    access = on_foot.selectExpr(
-        "place_id AS origin", "stop_id", f"ceil(distance_m / {travel.walk_speed_m_s}D) AS travel_s"
-    )
-    calls = _calls_after(depart, stop_events, stops).where(horizon)
-    reached = _earliest_arrivals(access.where(horizon), calls, travel, max_rides)
+    on_foot = on_foot.withColumnRenamed("place_id", "origin")
+    access = on_foot.withColumn("time_s", travel.walk_s("distance_m"))
+    in_time = F.col("time_s").between(0, max(travel.cutoffs_mins) * 60)
+    reached = _soonest(access, stop_events, stops, depart, in_time, travel, max_rides)
     return reached.withColumnRenamed("origin", "place_id")
 
 
@@ -60,89 +55,33 @@ def from_stations(
 ) -> DataFrame:
     """The earliest arrival from every station at every stop, with any number of rides."""
     stops = stops_on(depart.date(), bus_stops, feed_versions)
-    access = stops.where("parent_station IS NOT NULL").selectExpr(
-        "parent_station AS origin", "stop_id", "0L AS travel_s"
-    )
-    reached = _earliest_arrivals(access, _calls_after(depart, stop_events, stops), travel, None)
+    platforms = stops.where("parent_station IS NOT NULL")
+    access = platforms.selectExpr("*", "parent_station AS origin", "0L AS time_s")
+    reached = _soonest(access, stop_events, stops, depart, F.col("time_s") >= 0, travel, None)
     return reached.withColumnRenamed("origin", "station_id")
 
 
-def _calls_after(depart: datetime, stop_events: DataFrame, stops: DataFrame) -> DataFrame:
-    """That day's remaining stop events, timed in seconds since ``depart``, with their hubs."""
-    travel_s = seconds_between(F.lit(depart.isoformat()).cast("timestamp_ntz"), "event_time")
-    platforms = stops.where("parent_station IS NOT NULL").select("stop_id", "parent_station")
-    return (
-        stop_events.where(F.col("service_date") == depart.date())
-        .select("stop_id", *_TRIP, travel_s.alias("travel_s"))
-        .where("bus_code IS NOT NULL AND trip_num IS NOT NULL AND travel_s >= 0")
-        .distinct()
-        .join(platforms, "stop_id", "left")
-        .selectExpr(
-            "stop_id",
-            *_TRIP,
-            "travel_s",
-            "coalesce(parent_station, stop_id) AS hub_id",
-            "parent_station IS NOT NULL AS is_station",
-        )
-    )
-
-
-def _earliest_arrivals(
-    access: DataFrame, calls: DataFrame, travel: Travel, max_rides: int | None
+def _soonest(
+    access: DataFrame,
+    stop_events: DataFrame,
+    stops: DataFrame,
+    depart: datetime,
+    in_time: Column,
+    travel: Travel,
+    max_rides: int | None,
 ) -> DataFrame:
-    """Add one ride per pass, as in RAPTOR (Delling, Pajor and Werneck, 2012).
-
-    A pass boards only from the hubs that the pass before reached sooner than ever. It follows a
-    trip only if that is boarded sooner than ever, and only up to where it was boarded before, so
-    each call is reached once per origin. Passes store just their improvements, which are reduced at
-    the end. Pairs of calls within a trip are never listed.
-    """
-    access, calls = checkpointed(access), checkpointed(calls)
-    waiting = access.withColumnRenamed("travel_s", "ready_s").join(calls, "stop_id")
-    boardings: list[DataFrame] = []
-    arrivals: list[DataFrame] = []
-    for rides in count(1):
-        caught = waiting.where("travel_s >= ready_s")
-        boarded = _improvements(caught, boardings, [*_TRIP, "origin"])
-        if rides != max_rides:
-            boarded = checkpointed(boarded)
-        new_calls = (
-            boarded.withColumnRenamed("travel_s", "boarded_s")
-            .join(calls, _TRIP)
-            .where("travel_s > boarded_s AND (before_s IS NULL OR travel_s <= before_s)")
-        )
-        if rides == max_rides:
-            arrivals.append(new_calls)
-            break
-        improved = checkpointed(_improvements(new_calls, arrivals, ["origin", "stop_id", *_HUB]))
-        if improved.isEmpty():
-            break
-        boardings.append(boarded)
-        arrivals.append(improved)
-        ready_s = F.expr(f"min(travel_s) + {travel.transfer_s} AS ready_s")
-        waiting = improved.groupBy(*_HUB, "origin").agg(ready_s).join(calls, _HUB)
-    every_way = union_all(
-        reached.select("origin", "stop_id", "travel_s", F.lit(rides).alias("rides"))
-        for rides, reached in enumerate([access, *arrivals])
-    )
-    return _soonest(every_way).withColumn("band_mins", _band_mins(travel.cutoffs_mins))
-
-
-def _improvements(found: DataFrame, history: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The keys that ``found`` reaches sooner than ever, with ``travel_s`` and any ``before_s``."""
-    new = found.selectExpr(*key, "travel_s", "CAST(NULL AS bigint) AS before_s")
-    known = (earlier.selectExpr(*key, "travel_s AS before_s") for earlier in history)
-    soonest = (F.min(name).alias(name) for name in ("travel_s", "before_s"))
-    compared = union_all([new, *known]).groupBy(*key).agg(*soonest)
-    return compared.where("before_s IS NULL OR travel_s < before_s")
-
-
-def _soonest(arrivals: DataFrame) -> DataFrame:
-    """Per origin and stop, the least time and the fewest rides that achieve it."""
-    return arrivals.groupBy("origin", "stop_id").agg(
-        F.min("travel_s").alias("travel_s"),
-        F.expr("min_by(rides, shiftleft(travel_s, 20) + rides) AS rides"),
+    """Per origin and stop, the least seconds since ``depart``, and the fewest rides for that."""
+    day, zero = F.lit(depart.date()), F.lit(depart.isoformat()).cast("timestamp_ntz")
+    access = with_hub(access.where(in_time)).withColumn("service_date", day)
+    access = checkpointed(access.select(*LABEL, *HUB, "time_s"))
+    calls = timed_calls(stop_events.where(F.col("service_date") == day), stops, zero)
+    ridden = RideSearch(access, calls.where(in_time), travel.transfer_s).arrivals(max_rides)
+    every_way = ridden.union(access.select(*LABEL, "time_s", F.lit(0)))
+    soonest = every_way.groupBy("origin", "stop_id").agg(
+        F.min("time_s").alias("travel_s"),
+        F.expr("min_by(rides, shiftleft(time_s, 20) + rides) AS rides"),
     )
+    return soonest.withColumn("band_mins", _band_mins(travel.cutoffs_mins))
 
 
 def _band_mins(cutoffs_mins: Sequence[int]) -> Column:

@@ -106,6 +106,7 @@ PLAN_RESPONSES: Schema = {
 
 PLAN_ANSWERS: Schema = {
     **PLAN_RESPONSES,
+    "url": "string",
     "http_status": "int",
     "attempts": "int",
     "outcome": "string",
@@ -189,6 +190,20 @@ DESTINATION_LEGS: Schema = {
     "to_stop_lon": "double",
 }
 
+JOURNEY_RIDES: Schema = {
+    "service_date": "date",
+    "request_id": "bigint",
+    "ride_num": "int",
+    "rides": "int",
+    "arrive_time": "timestamp_ntz",
+    "bus_code": "string",
+    "trip_num": "int",
+    "from_stop_id": "bigint",
+    "to_stop_id": "bigint",
+    "obs_start": "timestamp_ntz",
+    "obs_end": "timestamp_ntz",
+}
+
 # The input tables, by the names they have in a data folder.
 TABLES: dict[str, Schema] = {
     "gps_pings": GPS_PINGS,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetrace.network.fastest import as_matched_legs, fastest_journeys
 from ridetrace.sources.tables import read_table, read_tables
 from ridetrace.transfers import connections, durations, fare_window
 
@@ -74,3 +75,9 @@ def duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of transfer times."""
     return durations.transfer_density(_matched(spark, data_dir))
+
+
+def fastest_journey_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare-window report for each rider's fastest real journey, which needs no planner."""
+    tables = read_tables(spark, data_dir, "boardings", "stop_events", "bus_stops", "feed_versions")
+    return fare_window.report(connections.connections(as_matched_legs(fastest_journeys(*tables))))
