@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.codes import decimal_number, whole_number
 from ridetrace.functions.times import ISO_TIME, parse_time
+from ridetrace.functions.utm import from_utm
 from ridetrace.operators.frames import computed_once
 from ridetrace.operators.groups import Groups
 from ridetrace.schemas import GPS_FEED_LINES, GPS_PINGS
@@ -18,6 +19,7 @@ PING_FIELDS = ("bus_code", "latitude", "longitude", "ping_time", "line_code")
 
 # Files with this in their name are the output of an earlier cleaning, left among the raw ones.
 LEFTOVER_MARK = "preprocessed_"
+REJECTIONS = ("unknown_layout", "field_count", "no_bus", "bad_time", "bad_coordinates")
 
 _LINES_PER_SLICE = 100_000
 _MAX_BROADCAST_BLOCKS = 200_000
@@ -28,7 +30,8 @@ class Layout:
     """A carrier's file format. ``positions`` are the zero-based places of ``PING_FIELDS``.
 
     ``day_offset`` leads from the date in the file's name to the day that the file holds. A layout
-    with an ``id_position`` is one that was cleaned before, and its pings keep their ids.
+    with an ``id_position`` is one that was cleaned before, and its pings keep their ids. One with
+    a ``utm_zone``, such as ``25S``, has northings for latitudes and eastings for longitudes.
     """
 
     width: int
@@ -38,6 +41,17 @@ class Layout:
     day_offset: int = 0
     separator: str = ","
     id_position: int | None = None
+    utm_zone: str | None = None
+
+    def __post_init__(self):
+        if self.utm_zone is not None and not re.fullmatch("([1-5]?[0-9]|60)[NS]", self.utm_zone):
+            raise ValueError("A UTM zone is a number up to 60, then N or S")
+
+    def degrees(self, first: str, second: str) -> tuple[Column, Column]:
+        """The latitude and longitude that the numbers in its two coordinate fields stand for."""
+        if not self.utm_zone:
+            return F.col(first), F.col(second)
+        return from_utm(F.lit(int(self.utm_zone[:-1])), F.lit(self.utm_zone[-1]), second, first)
 
 
 # The three carriers' formats, and the six columns that cleaned files have.
@@ -120,6 +134,11 @@ def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
         .withColumns({**texts, "given_id": text(lambda layout: layout.id_position)})
         .withColumns(values)
     )
+    if any(layout.utm_zone for layout in layouts.values()):
+        names = "latitude", "longitude"
+        place = _by_layout(layouts, lambda layout: F.array(*layout.degrees(*names)))
+        typed = computed_once(typed, place=place)
+        typed = typed.withColumns({name: F.col("place")[n] for n, name in enumerate(names)})
     reason = """
         CASE
             WHEN fits IS NULL THEN 'unknown_layout'
@@ -128,7 +147,7 @@ def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
             WHEN ping_time IS NULL THEN 'bad_time'
             WHEN (abs(latitude) <= 90 AND abs(longitude) <= 180) IS NOT TRUE THEN 'bad_coordinates'
         END"""
-    return computed_once(typed, reason=F.expr(reason)).drop("fields", "fits")
+    return computed_once(typed, reason=F.expr(reason)).drop("fields", "fits", "place")
 
 
 def _by_layout(layouts: Mapping[str, Layout], value: Callable[[Layout], Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetrace.functions.utm import from_utm, to_utm
 from ridetrace.sources.tables import read_table, read_tables
 from ridetrace.tracking import diagnostics, shapes, tracks
 from ridetrace.tracking.map_matching import MapMatching
@@ -52,6 +53,19 @@ def matched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matching(spark, data_dir).matched_pings()
 
 
+def likeliest_ping_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's most likely path along its shape, also where the shape meets itself."""
+    return _matching(spark, data_dir).likeliest_paths()
+
+
+def project_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping in UTM metres, and the degrees that those lead back to."""
+    grid = to_utm("latitude", "longitude")
+    projected = read_table(spark, data_dir, "gps_pings").withColumns(grid)
+    back = dict(zip(("back_lat", "back_lon"), from_utm()))
+    return projected.select("service_date", "gps_id", *grid).withColumns(back)
+
+
 def shape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips, and how much distance, each candidate shape would explain."""
     return _matching(spark, data_dir).shape_coverage()
