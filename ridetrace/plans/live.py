@@ -42,6 +42,14 @@ def follow_terminal_dwells(
     return _follow(table, every, arriving(spark, pings_dir, "gps_pings"))
 
 
+def follow_distinct_events(
+    spark: SparkSession, events_dir: str, output_dir: str, every: str | None = None
+) -> DataFrame:
+    """Store each stop event once as files of them arrive."""
+    events = arriving(spark, events_dir, "stop_events")
+    return _follow(legs.DistinctEvents(spark, output_dir), every, events)
+
+
 def follow_leg_departures(
     spark: SparkSession, plans_dir: str, events_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:

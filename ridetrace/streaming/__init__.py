@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while files arrive.
 
-Pings come hours late and nothing may be dropped, so there is no watermark after which Spark could
-forget state. History therefore lives in journals on storage, laid out by day. A batch reads only
-the days it touches, and only state that the fleet bounds is kept in Spark's state store.
+Pings come hours late and nothing may be dropped, so there is no watermark. What is known of a fix,
+a stay or a track lives in Spark's state store, of which a batch only touches its own keys. Joins
+and distinct counts, whose keys can be hot, keep their history in journals that are laid out by day.
 """

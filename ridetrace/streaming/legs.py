@@ -1,14 +1,15 @@
-"""Live tables fed by planned and matched legs."""
+"""Live tables fed by stop events, and by planned and matched legs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetrace.functions.codes import normalize_route
 from ridetrace.functions.times import seconds_between
 from ridetrace.matching.rides import BAND_S, BOARDING_POINT, as_departures, sightings
 from ridetrace.operators.frames import service_days, union_all
 from ridetrace.operators.time_joins import band_join
 from ridetrace.planning.legs import LEG_KEY, bus_legs, local_legs
-from ridetrace.schemas import ITINERARY, MATCHED_LEGS, Schema
+from ridetrace.schemas import ITINERARY, MATCHED_LEGS, STOP_EVENTS, Schema
 from ridetrace.sources.day_tables import DayTable
 from ridetrace.streaming.runtime import Journal, LiveTable
 from ridetrace.transfers.connections import connections, counted
@@ -19,6 +20,23 @@ def _leg_columns(*names: str) -> Schema:
     return {name: MATCHED_LEGS[name] for name in names}
 
 
+class DistinctEvents(LiveTable):
+    """Every stop event once, with its route normalised, however late and respelled it is resent."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._events = Journal(self.folder / "stop_events", STOP_EVENTS)
+
+    def prepare(self, stop_events: DataFrame) -> DataFrame:
+        return stop_events.withColumn("route", normalize_route("route")).dropDuplicates()
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._events.record(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self._events.read()
+
+
 class LegDepartures(LiveTable):
     """Planned bus legs paired with the real departures from their first stop within the band.
 

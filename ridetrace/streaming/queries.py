@@ -38,6 +38,12 @@ def stream_terminal_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.catch_up(_streamed(spark, data_dir, "gps_pings"))
 
 
+def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving stop events, stored once each with normalised routes."""
+    table = legs.DistinctEvents(spark, new_work_folder(spark, "distinct-events"))
+    return table.catch_up(_streamed(spark, data_dir, "stop_events"))
+
+
 def stream_leg_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned legs paired with real departures, while both keep arriving."""
     table = legs.LegDepartures(spark, new_work_folder(spark, "leg-departures"))

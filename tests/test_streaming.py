@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridetrace.operators.groups import CROWD_SETTING
 from ridetrace.schemas import GPS_PINGS, MATCHED_LEGS
 from ridetrace.sources.tables import read_tables, table_path
 from ridetrace.streaming import legs, pings, queries
 from ridetrace.streaming.runtime import arriving
-from tests.building import MONDAY, at, frame, values
+from tests.building import AS_AT_SCALE, MONDAY, at, frame, settings, values
 from tests.comparing import assert_matches_spec, assert_same_rows, run_sql
 
 PARTS = 3
@@ -64,6 +65,7 @@ def stream_with_a_crash(spark, data_dir: str, folder: Path, open_table, inputs:
             ["gps_pings"],
             ["shape_points", "shape_stops"],
         ),
+        ("stream_distinct_events", legs.DistinctEvents, ["stop_events"], []),
         ("stream_leg_departures", legs.LegDepartures, ["planned_legs", "stop_events"], []),
         ("stream_fare_window", legs.LateTransferCounts, ["matched_legs"], []),
     ],
@@ -80,15 +82,32 @@ def test_one_late_bus_leaves_the_files_of_the_others_alone(spark, odd_dir, tmp_p
     given, *network = read_tables(spark, odd_dir, "gps_pings", "shape_points", "shape_stops")
     is_late = "bus_code <=> 'B0' AND gps_id % 2 = 0"
     table, folder = pings.LiveStopEvents(spark, str(tmp_path), *network), tmp_path / "stop_events"
-    table.apply(given.where(f"NOT ({is_late})"), 0)
+    given.where(f"NOT ({is_late})").write.parquet(f"{tmp_path}/inbox")
+    table.catch_up(arriving(spark, f"{tmp_path}/inbox", "gps_pings"))
     before = set(folder.rglob("part-*"))
-    table.apply(given.where(is_late), 1)
+    given.where(is_late).write.parquet(f"{tmp_path}/inbox", mode="append")
+    second = table.start(arriving(spark, f"{tmp_path}/inbox", "gps_pings"))
+    second.awaitTermination()
+    (state,) = second.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2 < state.numRowsTotal
     assert before < set(folder.rglob("part-*"))
     added = spark.read.parquet(str(folder)).where("version = 1")
     assert set(values(added, "bus_code")) == {("B0",)}
     assert_matches_spec(table.read(), "estimate_stop_events", odd_dir)
 
 
+def test_a_crowded_track_overflows_from_its_state_into_a_journal(spark, odd_dir, tmp_path):
+    def open_table(path):
+        network = read_tables(spark, odd_dir, "shape_points", "shape_stops")
+        return pings.LiveStopEvents(spark, path, *network)
+
+    with settings(spark, {**AS_AT_SCALE, CROWD_SETTING: "45"}):
+        table = stream_with_a_crash(spark, odd_dir, tmp_path, open_table, ["gps_pings"])
+    journalled = {path.name for path in tmp_path.glob("table/crowded_pings/*/batch=*")}
+    assert journalled == {"batch=1", "batch=2"}
+    assert_matches_spec(table.read(), "estimate_stop_events", odd_dir)
+
+
 def test_each_fix_is_stored_once_and_the_rest_is_quarantined(spark, odd_dir, tmp_path):
     table = stream_with_a_crash(
         spark, odd_dir, tmp_path, lambda path: pings.CleanPings(spark, path), ["gps_pings"]
