@@ -11,12 +11,12 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import from_epoch_ms
-from ridetrace.operators.frames import service_days
 from ridetrace.operators.groups import first_per_group
+from ridetrace.operators.statistics import FIGURES, describe, in_unit
 from ridetrace.planning.legs import UTC_OFFSET_S
 from ridetrace.schemas import PLAN_ANSWERS, PLAN_REQUESTS, REQUEST, ddl
 from ridetrace.session import checkpointed, ship_with_tasks
@@ -28,8 +28,8 @@ ship_with_tasks(__name__)
 GATEWAY_ERRORS = (502, 503, 504)
 
 _LOCAL_ZONE = timezone(timedelta(seconds=UTC_OFFSET_S))
-_REPLY = {name: kind for name, kind in (PLAN_REQUESTS | PLAN_ANSWERS).items() if name != "outcome"}
-_REPLY_DDL = ddl(_REPLY)
+_REPLY = ["url", "fetched_at", "latency_s", "response_json", "http_status", "attempts"]
+_REPLY_DDL = ddl({name: PLAN_ANSWERS[name] for name in _REPLY})
 _REPLIES_HELD = 100
 _FIRST_WAVE = 100
 _TURNS = 2**40
@@ -62,10 +62,9 @@ class Planner:
     attempts: int = 3
     backoff_s: float = 1.0
 
-    def replies(self, requests: DataFrame) -> DataFrame:
-        """Each of ``requests`` with the last reply that it got."""
-        spread = requests.repartition(self.connections, *REQUEST)
-        return spread.mapInArrow(self._ask_all, _REPLY_DDL)
+    def replies(self, urls: DataFrame) -> DataFrame:
+        """Each of the distinct ``urls`` with the last reply that it got."""
+        return urls.repartition(self.connections, "url").mapInArrow(self._ask_all, _REPLY_DDL)
 
     def ask(self, url: str) -> tuple[datetime, float | None, str | None, int | None, int]:
         """The last call's time, latency, body and status, and the number of calls."""
@@ -87,25 +86,25 @@ class Planner:
         kinds = (pa.timestamp("us"), pa.float64(), pa.string(), pa.int32(), pa.int32())
         for batch in batches:
             for start in range(0, len(batch), _REPLIES_HELD):
-                asked = batch[start : start + _REPLIES_HELD].select(list(PLAN_REQUESTS))
+                asked = batch[start : start + _REPLIES_HELD]
                 values = map(pa.array, zip(*map(self.ask, asked["url"].to_pylist())), kinds)
-                yield pa.record_batch([*asked.columns, *values], list(_REPLY))
+                yield pa.record_batch([*asked.columns, *values], _REPLY)
 
 
 @dataclass(frozen=True)
 class RecordedPlanner:
     """Replays a table of recorded replies, so that a study can be repeated without the service.
 
-    The calls for a request get its URL's replies in order, and lose the connection after the last.
+    The calls for a URL get its replies in order, and lose the connection after the last.
     """
 
     recording: DataFrame
     attempts: int = 3
 
-    def replies(self, requests: DataFrame) -> DataFrame:
-        """Each of ``requests`` with the last reply that it got."""
+    def replies(self, urls: DataFrame) -> DataFrame:
+        """Each of the distinct ``urls`` with the last reply that it got."""
         now = from_epoch_ms(F.unix_millis(F.now()) + UTC_OFFSET_S * 1000)
-        replayed = requests.join(self._last_replies, "url", "left")
+        replayed = urls.join(self._last_replies, "url", "left")
         return replayed.withColumn("fetched_at", now).fillna(self.attempts, ["attempts"])
 
     @cached_property
@@ -123,21 +122,28 @@ def fetch_plans(
     planner: Planner | RecordedPlanner,
     commit_every_s: float = 300,
     stop_after_s: float = float("inf"),
+    retry_unavailable: bool = False,
 ) -> int:
-    """Ask once for every request that has no final answer yet, and return how many there were.
+    """Store an outcome for each request with a URL, and return how many needed the planner.
 
-    An answer or a refusal is final. A request that met only outages is stored as ``unavailable``;
-    it stops nothing, and the next run asks for it again, after those that were never tried.
+    Requests with one URL share one series of calls, on whichever day and in whichever run. One that
+    met only outages is stored as ``unavailable`` and stops nothing. A stored outcome is never asked
+    for again, unless it is such an outage and ``retry_unavailable`` is set; those then come last.
 
     Replies are committed in waves that are sized to last ``commit_every_s``, which bounds what a
     killed task asks twice. With ``stop_after_s``, the first wave to end after that is the last.
     """
+    stored = answers.read()
+    is_final = F.col("outcome") != "unavailable" if retry_unavailable else F.lit(True)
+    tried = stored.groupBy("url").agg(F.bool_or(is_final).alias("is_final"))
+    turn = F.pmod(F.xxhash64("url"), _TURNS) + F.expr(f"nvl2(is_final, {_TURNS}, 0)")
     wanted = requests.select(*PLAN_REQUESTS).where("url IS NOT NULL").distinct()
-    tried = answers.read(service_days(requests)).groupBy(*REQUEST)
-    tried = tried.agg(F.expr("bool_or(outcome != 'unavailable') AS is_final"))
-    turn = F.pmod(F.xxhash64(*REQUEST), _TURNS) + F.expr(f"nvl2(is_final, {_TURNS}, 0)")
-    pending = wanted.join(tried, REQUEST, "left").where("is_final IS NOT TRUE")
-    queue = checkpointed(pending.select(*PLAN_REQUESTS, turn.alias("turn")))
+    pending = wanted.join(stored.where(is_final), list(PLAN_REQUESTS), "left_anti")
+    pending = checkpointed(pending.join(tried, "url", "left").withColumn("turn", turn))
+    if not (known := pending.where("is_final")).isEmpty():
+        earlier = stored.join(known, "url", "left_semi").drop(*REQUEST)
+        answers.append(known.join(first_per_group(earlier, ["url"], _best_first()), "url"))
+    queue = pending.where("is_final IS NOT TRUE")
     sizes = dict(queue.groupBy(F.expr(f"turn - turn % {_TURNS}")).count().collect())
 
     deadline, wave_size = time.monotonic() + stop_after_s, _FIRST_WAVE
@@ -146,7 +152,8 @@ def fetch_plans(
         while start < last and wave_size:
             began, end = time.monotonic(), min(last, start + _TURNS * wave_size // size + 1)
             wave = queue.where(f"turn >= {start} AND turn < {end}")
-            answers.append(_judged(planner.replies(wave)))
+            replies = checkpointed(planner.replies(wave.select("url").distinct()))
+            answers.append(wave.join(_judged(replies), "url"))
             fitting = int(wave_size * commit_every_s / (time.monotonic() - began))
             start, wave_size = end, max(fitting, _FIRST_WAVE) if time.monotonic() < deadline else 0
     return sum(sizes.values())
@@ -157,9 +164,35 @@ def _judged(replies: DataFrame) -> DataFrame:
     return replies.withColumns({"outcome": F.expr(_OUTCOME), "response_json": body})
 
 
+def _best_first() -> list[Column]:
+    return [F.col("outcome") == "unavailable", F.desc("fetched_at")]
+
+
 def current_answers(stored: DataFrame) -> DataFrame:
-    """One stored row per request: its final answer, or else its latest outage."""
-    is_outage = F.col("outcome") == "unavailable"
+    """One stored row per request and URL: its final answer, or else its latest outage."""
+    is_outage, key = F.col("outcome") == "unavailable", list(PLAN_REQUESTS)
     final = stored.where(~is_outage)
-    outages = stored.where(is_outage).join(final.select(*REQUEST), REQUEST, "left_anti")
-    return final.unionByName(first_per_group(outages, REQUEST, [F.desc("fetched_at")]))
+    outages = stored.where(is_outage).join(final.select(*key), key, "left_anti")
+    return final.unionByName(first_per_group(outages, key, _best_first()))
+
+
+def outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each request with its current answer. One that was never sent is unavailable, untried."""
+    asked = requests.select(*PLAN_REQUESTS).distinct()
+    return asked.join(current_answers(stored), list(PLAN_REQUESTS), "left").selectExpr(
+        *PLAN_REQUESTS,
+        "coalesce(outcome, 'unavailable') AS outcome",
+        "coalesce(attempts, 0) AS attempts",
+        "http_status AS status",
+        "latency_s",
+        "response_json",
+    )
+
+
+def outcome_report(results: DataFrame) -> DataFrame:
+    """Per day of some ``outcomes``: how many ended in each way, and the planner's latency."""
+    kinds = ("answered", "refused", "unavailable")
+    counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds)
+    latencies = describe(results, "latency_s", ["service_date"])
+    report = results.groupBy("service_date").agg(*counts).join(latencies, "service_date", "left")
+    return report.selectExpr("service_date", *kinds, *in_unit(FIGURES, "s"))

@@ -65,7 +65,7 @@ def fetch_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = plan_requests_from_taps(spark, data_dir)
     client.fetch_plans(wanted, stored, planner, stop_after_s=0)
     client.fetch_plans(wanted, stored, planner)
-    return client.current_answers(stored.read())
+    return client.outcomes(wanted, stored.read())
 
 
 def flatten_plan_responses(spark: SparkSession, data_dir: str) -> DataFrame:

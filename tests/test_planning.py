@@ -150,8 +150,9 @@ def test_fetching_resumes_after_an_outage_without_asking_twice(spark, tmp_path):
     wanted = frame(spark, schemas.PLAN_REQUESTS, rows + rows[:5])
     stored = DayTable(Location(spark, str(tmp_path / "responses")), schemas.PLAN_ANSWERS)
     assert client.fetch_plans(wanted, stored, planner(capacity=25)) == 60
-    assert 0 < client.fetch_plans(wanted, stored, planner(capacity=999)) <= 35
     assert client.fetch_plans(wanted, stored, planner(capacity=999)) == 0
+    assert 0 < client.fetch_plans(wanted, stored, planner(999), retry_unavailable=True) <= 35
+    assert client.fetch_plans(wanted, stored, planner(999), retry_unavailable=True) == 0
 
     urls = [f"base/plan/{number}" for number in range(60)]
     assert Counter(map(Path.read_text, served.iterdir())) == Counter(urls)
@@ -159,6 +160,21 @@ def test_fetching_resumes_after_an_outage_without_asking_twice(spark, tmp_path):
     assert answers == [(number, json.dumps({"asked": url})) for number, url in enumerate(urls)]
 
 
+def test_requests_with_one_url_share_its_calls_across_days_and_runs(spark, tmp_path):
+    def get(url: str) -> str:
+        (tmp_path / f"call-{uuid.uuid4().hex}").touch()
+        return url
+
+    stored = DayTable(Location(spark, str(tmp_path / "answers")), schemas.PLAN_ANSWERS)
+    rows = [(date(2019, 5, day), number, "same") for day in (9, 11, 13) for number in (1, 2)]
+    for known in rows[:4], rows[3:]:
+        wanted = frame(spark, schemas.PLAN_REQUESTS, known)
+        client.fetch_plans(wanted, stored, client.Planner("base", get))
+    assert len(list(tmp_path.glob("call-*"))) == 1
+    answers = values(stored.read(), *schemas.PLAN_REQUESTS, "response_json")
+    assert answers == [(*row, "base/same") for row in rows]
+
+
 def test_a_day_of_refusals_holds_up_no_later_day(spark, tmp_path):
     def get(url: str) -> str:
         if "refused" in url:
@@ -190,8 +206,9 @@ def test_recorded_replies_are_replayed_up_to_the_first_final_one(spark, odd_dir)
     expected = run_sql(odd_dir, specs.statement("replayed_answers")).drop_columns("fetched_at")
     answered = answers.where("outcome = 'answered'").select(*expected.column_names)
     assert_same_rows(answered.toArrow(), expected)
-    sent = queries.plan_requests_from_taps(spark, odd_dir).where("url IS NOT NULL")
-    assert values(answers, *schemas.REQUEST) == values(sent, *schemas.REQUEST)
+    wanted = queries.plan_requests_from_taps(spark, odd_dir)
+    assert values(answers, *schemas.PLAN_REQUESTS) == values(wanted, *schemas.PLAN_REQUESTS)
+    assert set(values(answers.where("url IS NULL"), "outcome", "attempts")) == {("unavailable", 0)}
     assert set(values(answers, "outcome")) == {("answered",), ("refused",), ("unavailable",)}
 
 
