@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetrace.matching import strategies
 from ridetrace.models import demand_clusters, late_transfer, ride_time
 from ridetrace.network import areas, reachability
+from ridetrace.network.fastest import fastest_journeys
 from ridetrace.network.stops import LOCATION, stops_on
 from ridetrace.operators.frames import service_days
+from ridetrace.planning.requests import requested_taps
 from ridetrace.plans.planner import check_plan_dates
 from ridetrace.ridership import demand, handover
 from ridetrace.ridership.inference import DestinationInference, match_rates
@@ -19,8 +21,9 @@ from ridetrace.session import checkpointed
 from ridetrace.sources import daily
 from ridetrace.sources.csv_files import Dialect
 from ridetrace.sources.daily import read_daily
-from ridetrace.sources.day_tables import write_days
+from ridetrace.sources.day_tables import write_counted, write_days
 from ridetrace.sources.network_files import Network, read_places
+from ridetrace.sources.tally import Tally
 from ridetrace.tracking.map_matching import MapMatching
 from ridetrace.transfers import connections, fare_window
 
@@ -41,7 +44,21 @@ def estimate_stop_events(
     pings = read_daily(spark, pings_dir, daily.GPS_PINGS, start, end)
     events = MapMatching(pings.rows, network.shape_points).stop_events(network.shape_stops)
     layout = daily.STOP_EVENTS.layout(output_format)
-    return write_days(events, output_dir, pings.days, **layout).counts(pings.days)
+    return write_counted(events, output_dir, pings.days, **layout)
+
+
+def match_paths(
+    spark: SparkSession,
+    network_dir: str,
+    pings_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Write each run's most likely path along its shape. Returns pings and outliers per day."""
+    pings = read_daily(spark, pings_dir, daily.GPS_PINGS, start, end)
+    paths = MapMatching(pings.rows, Network(spark, network_dir).shape_points).likeliest_paths()
+    return write_counted(paths, output_dir, pings.days, Tally(pings="true", outliers="is_outlier"))
 
 
 def match_legs(
@@ -68,7 +85,7 @@ def match_legs(
         match = {"all": strategies.all_candidates, "nearest": strategies.nearest}[strategy]
         matched = match(planned.rows, events.rows)
     layout = daily.MATCHED_LEGS.layout(output_format)
-    return write_days(matched, output_dir, planned.days, **layout).counts(planned.days)
+    return write_counted(matched, output_dir, planned.days, **layout)
 
 
 def infer_destinations(
@@ -99,17 +116,39 @@ def infer_destinations(
     itineraries, legs = DestinationInference(
         taps.rows, planned, events, network.bus_stops, network.feed_versions
     ).destinations_and_legs()
+    trips_written, legs_written = tallies = Tally(), Tally(legs="true")
     if output_format == "csv":
-        handover.export_trips(itineraries, legs, output_dir, replacing=taps.days)
+        handover.export_trips(itineraries, legs, output_dir, taps.days, tallies)
     else:
-        write_days(itineraries, f"{output_dir}/itineraries", taps.days)
-        write_days(legs, f"{output_dir}/legs", taps.days, order=["boarding_id", "leg_id"])
-    leg_counts = legs.groupBy("service_date").count().withColumnRenamed("count", "legs")
-    rates = match_rates(taps.rows, planned, itineraries)
-    rates = rates.join(leg_counts, "service_date", "left").fillna(0, ["legs"])
+        write_days(itineraries, f"{output_dir}/itineraries", taps.days, trips_written)
+        order = ["boarding_id", "leg_id"]
+        write_days(legs, f"{output_dir}/legs", taps.days, legs_written, order=order)
+    rates = match_rates(taps.rows, planned, trips_written.report(spark))
+    rates = rates.join(legs_written.report(spark), "service_date", "left").fillna(0, ["legs"])
     return write_days(rates, f"{output_dir}/match_rates", taps.days).read(taps.days)
 
 
+def find_fastest_journeys(
+    spark: SparkSession,
+    taps_dir: str,
+    events_dir: str,
+    network_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Write the rides of each tap's fastest real journey. Returns the taps with and without."""
+    network = Network(spark, network_dir)
+    taps = read_daily(spark, taps_dir, daily.BOARDINGS, start, end)
+    events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end).rows
+    rides = fastest_journeys(taps.rows, events, network.bus_stops, network.feed_versions)
+    tally, order = Tally(with_journey="ride_num = 1"), ["request_id", "ride_num"]
+    found = write_counted(rides, output_dir, taps.days, tally, order=order)
+    asked = requested_taps(taps.rows).groupBy("service_date").count()
+    both = asked.join(found, "service_date", "left").fillna(0)
+    return both.selectExpr(*found.columns, "count - with_journey AS without_journey")
+
+
 def report_transfers(
     spark: SparkSession,
     matched_dir: str,

@@ -6,17 +6,20 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetrace.functions.utm import from_utm, to_utm
 from ridetrace.network import placement
 from ridetrace.network.stops import check_network
 from ridetrace.operators.frames import service_days
-from ridetrace.ridership.tap_pairs import pairing_report, tap_pairs
+from ridetrace.ridership.tap_pairs import PAIRING_COUNTS, tap_pairs
 from ridetrace.ridership.taps import origin_taps
+from ridetrace.service import timetable
 from ridetrace.service.completeness import distinct_events
-from ridetrace.sources import daily, gps_feeds
+from ridetrace.sources import daily, gps_feeds, gtfs
 from ridetrace.sources.daily import read_daily
-from ridetrace.sources.day_tables import write_days
+from ridetrace.sources.day_tables import write_counted, write_days
 from ridetrace.sources.network_files import Network
 from ridetrace.sources.tables import table_path
+from ridetrace.sources.tally import Tally, tally_of
 
 
 def ingest_gps(
@@ -27,22 +30,42 @@ def ingest_gps(
     separator: str = ",",
     width: int | None = None,
     positions: list[int] | None = None,
+    utm_zone: str | None = None,
 ) -> DataFrame:
     """Turn a carrier's raw daily GPS files into canonical pings, and quarantine bad lines.
 
     ``width`` and ``positions`` (of bus, latitude, longitude, time and line) override the layout's.
+    With a ``utm_zone`` such as 25S, those two coordinates are a northing and an easting in metres.
     Writes ``pings`` and ``quarantine``; returns the rejected lines' number per day and reason.
     """
     base = {**gps_feeds.LAYOUTS, "canonical": gps_feeds.CANONICAL}[layout]
     fields = {"width": width or base.width, "positions": tuple(positions or base.positions)}
-    layouts = {layout: replace(base, separator=separator, **fields)}
+    layouts = {layout: replace(base, separator=separator, utm_zone=utm_zone, **fields)}
     lines = gps_feeds.read_lines(spark, input_dir, layout)
     days = service_days(gps_feeds.dated_lines(lines.where("line_no = 1"), layouts))
     pings = gps_feeds.canonical_pings(lines, layouts)
     write_days(pings, f"{output_dir}/pings", days, dialect=daily.GPS_PINGS.dialect)
     bad_lines = gps_feeds.rejected_lines(lines, layouts)
-    rejected = write_days(bad_lines, f"{output_dir}/quarantine", days)
-    return rejected.read(days).groupBy("service_date", "reason").count()
+    reasons = tally_of("reason", gps_feeds.REJECTIONS)
+    return write_counted(bad_lines, f"{output_dir}/quarantine", days, reasons)
+
+
+def convert_coordinates(
+    spark: SparkSession,
+    to: Literal["utm", "degrees"],
+    input_dir: str,
+    output_dir: str,
+    latitude: str = "latitude",
+    longitude: str = "longitude",
+) -> DataFrame:
+    """Add UTM coordinates to any Parquet table with degrees, or degrees to one with UTM.
+
+    The UTM columns are ``zone``, ``hemisphere``, ``easting_m`` and ``northing_m``.
+    """
+    degrees = latitude, longitude
+    added = to_utm(*degrees) if to == "utm" else dict(zip(degrees, from_utm()))
+    spark.read.parquet(input_dir).withColumns(added).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def load_network(
@@ -99,7 +122,7 @@ def pair_taps(
     taps = read_daily(spark, taps_dir, daily.RAW_TAPS, start, end)
     events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
     pairs = tap_pairs(taps.rows, events.rows, network.bus_stops, network.feed_versions)
-    return pairing_report(write_days(pairs, output_dir, taps.days).read(taps.days))
+    return write_counted(pairs, output_dir, taps.days, Tally(**PAIRING_COUNTS))
 
 
 def load_taps(
@@ -111,8 +134,8 @@ def load_taps(
 ) -> DataFrame:
     """Load daily tap-pair files and store the origin taps, classed as on-bus or turnstile taps."""
     pairs = read_daily(spark, taps_dir, daily.BOARDINGS, start, end)
-    stored = write_days(origin_taps(pairs.rows), output_dir, pairs.days)
-    return stored.read(pairs.days).groupBy("service_date", "tap_kind").count()
+    kinds = tally_of("tap_kind", ("vehicle", "terminal", "unknown"))
+    return write_counted(origin_taps(pairs.rows), output_dir, pairs.days, kinds)
 
 
 def load_stop_events(
@@ -124,7 +147,7 @@ def load_stop_events(
 ) -> DataFrame:
     """Load daily stop-event files and store them with normalised routes and without repeats."""
     events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
-    return write_days(distinct_events(events.rows), output_dir, events.days).counts(events.days)
+    return write_counted(distinct_events(events.rows), output_dir, events.days)
 
 
 def export_stop_events(
@@ -136,5 +159,33 @@ def export_stop_events(
 ) -> DataFrame:
     """Export stop events as daily CSV for exchange, named like ``2019_05_13_bus_trips.csv``."""
     events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
-    daily.export_daily(events.rows, output_dir, daily.STOP_EVENTS)
-    return events.rows.groupBy("service_date").count()
+    written = Tally()
+    daily.export_daily(events.rows, output_dir, daily.STOP_EVENTS, tally=written)
+    return written.report(spark)
+
+
+def export_timetable(
+    spark: SparkSession,
+    events_dir: str,
+    network_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    agency: dict[str, str] | None = None,
+    rows_per_file: int = gtfs.ROWS_PER_FILE,
+) -> DataFrame:
+    """Publish each day's real runs as a GTFS feed. Returns the runs and calls that were doubted.
+
+    ``agency`` may give the publisher's ``name``, ``url`` and ``timezone``.
+    """
+    network = Network(spark, network_dir)
+    stops = network.bus_stops, network.feed_versions
+    events = read_daily(spark, events_dir, daily.STOP_EVENTS, start, end)
+    of_runs = Tally(trips="size(trusted) > 1", dropped_runs="size(trusted) < 2")
+    of_calls = Tally(stop_times="true", untrusted_calls="arrival_time IS NULL")
+    runs = of_runs.stored(timetable.observed_runs(events.rows, *stops))
+    calls = of_calls.stored(timetable.stop_times(runs))
+    most_rows = {"trips": of_runs.most("trips"), "stop_times": of_calls.most("stop_times")}
+    tables = timetable.feed_tables(calls, *stops, timetable.Agency(**agency or {}))
+    gtfs.write_feeds(tables, output_dir, events.days, most_rows, rows_per_file)
+    return of_runs.report(spark).join(of_calls.report(spark), "service_date", "left").fillna(0)

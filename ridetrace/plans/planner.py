@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ridetrace.planning import client, legs, requests, responses
 from ridetrace.planning.leg_store import LegStore
-from ridetrace.schemas import PLAN_ANSWERS, PLAN_RESPONSES, PLANNER_REPLIES, REQUEST
+from ridetrace.schemas import PLAN_ANSWERS, PLAN_REQUESTS, PLAN_RESPONSES, PLANNER_REPLIES, REQUEST
 from ridetrace.service.completeness import daily_presence
 from ridetrace.session import checkpointed
 from ridetrace.sources import daily
 from ridetrace.sources.daily import DailyInput, read_daily, read_parquet
-from ridetrace.sources.day_tables import DayTable, write_days
+from ridetrace.sources.day_tables import DayTable, write_counted, write_days
 from ridetrace.sources.network_files import Network, read_places
 from ridetrace.sources.storage import Location
 
@@ -22,6 +22,9 @@ RECORDING = "replay:"
 
 RequestKind = Literal["taps", "bus-positions", "fixed-date"]
 
+# Whether requests that are stored as unavailable are asked for again.
+Outages = Literal["keep", "retry"]
+
 
 def request_tap_plans(
     spark: SparkSession,
@@ -75,7 +78,7 @@ def request_stop_plans(
     """
     kind = "fixed-date" if travel_date else "bus-positions"
     wanted = _requests(spark, kind, events_dir, None, point, travel_date, start, end)
-    return write_days(wanted.rows, f"{output_dir}/requests", wanted.days).counts(wanted.days)
+    return write_counted(wanted.rows, f"{output_dir}/requests", wanted.days)
 
 
 def fetch_plans(
@@ -86,15 +89,43 @@ def fetch_plans(
     connections: int = 8,
     start: date | None = None,
     end: date | None = None,
+    outages: Outages = "keep",
 ) -> DataFrame:
-    """Ask the planner for every request without a final answer. Returns its latency per day.
+    """Ask the planner for every URL without a stored outcome. Returns outcomes and latency per day.
 
     ``planner_url`` is the service's address, or ``replay:`` and a table of recorded replies.
     """
     wanted = read_daily(spark, requests_dir, daily.PLAN_REQUESTS, start, end)
-    stored = DayTable(Location(spark, responses_dir), PLAN_ANSWERS)
-    client.fetch_plans(wanted.rows, stored, _planner_at(spark, planner_url, connections))
-    return responses.latency_summary(stored.read(wanted.days))
+    stored = _fetched(wanted, responses_dir, planner_url, connections, outages)
+    return client.outcome_report(client.outcomes(wanted.rows, stored))
+
+
+def fetch_tap_plans(
+    spark: SparkSession,
+    taps_dir: str,
+    network_dir: str,
+    output_dir: str,
+    planner_url: str,
+    connections: int = 8,
+    start: date | None = None,
+    end: date | None = None,
+    outages: Outages = "keep",
+) -> DataFrame:
+    """Like fetch-plans, straight from daily taps."""
+    wanted = _requests(spark, "taps", taps_dir, network_dir, None, None, start, end)
+    stored = _fetched(wanted, output_dir, planner_url, connections, outages)
+    return client.outcome_report(client.outcomes(wanted.rows, stored))
+
+
+def _fetched(
+    wanted: DailyInput, folder: str, planner_url: str, connections: int, outages: Outages
+) -> DataFrame:
+    """Complete the answers in ``folder``, and return those of the wanted days."""
+    spark = wanted.rows.sparkSession
+    stored = DayTable(Location(spark, folder), PLAN_ANSWERS)
+    planner = _planner_at(spark, planner_url, connections)
+    client.fetch_plans(wanted.rows, stored, planner, retry_unavailable=outages == "retry")
+    return stored.read(wanted.days)
 
 
 def retrieve_plans(
@@ -109,6 +140,7 @@ def retrieve_plans(
     connections: int = 8,
     start: date | None = None,
     end: date | None = None,
+    outages: Outages = "keep",
 ) -> DataFrame:
     """From daily taps or stop events, through the planner, to daily CSV files of planned legs.
 
@@ -119,10 +151,10 @@ def retrieve_plans(
     """
     wanted = _requests(spark, requests_from, input_dir, network_dir, point, travel_date, start, end)
     asked = write_days(wanted.rows, f"{output_dir}/requests", wanted.days).read(wanted.days)
-    stored = DayTable(Location(spark, f"{output_dir}/answers"), PLAN_ANSWERS)
-    client.fetch_plans(asked, stored, _planner_at(spark, planner_url, connections))
+    wanted = DailyInput(asked, wanted.days)
+    stored = _fetched(wanted, f"{output_dir}/answers", planner_url, connections, outages)
 
-    answers = client.current_answers(stored.read(wanted.days))
+    answers = client.current_answers(stored).join(asked, list(PLAN_REQUESTS), "left_semi")
     parsed = checkpointed(responses.parse_responses(answers))
     unreadable = parsed.where("outcome = 'answered' AND status = 'unreadable'")
     write_days(unreadable.select(*PLAN_RESPONSES), f"{output_dir}/quarantine", wanted.days)
@@ -190,7 +222,7 @@ def combine_plans(spark: SparkSession, plans_dirs: list[str], output_dir: str) -
     tables = [read_daily(spark, folder, daily.PLANNED_LEGS) for folder in plans_dirs]
     days = {day for table in tables for day in table.days}
     combined = legs.dedupe_legs(*(table.rows for table in tables))
-    return write_days(combined, output_dir, days).counts(days)
+    return write_counted(combined, output_dir, days)
 
 
 def update_plans(

@@ -13,6 +13,7 @@ from ridetrace.schemas import Schema
 from ridetrace.sources.daily import DailyInput
 from ridetrace.sources.day_tables import DayTable
 from ridetrace.sources.storage import Location
+from ridetrace.sources.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +85,11 @@ class RestartableRun:
         build: Build,
     ) -> None:
         """Process ``days`` together. If that fails, halve them to single out the bad ones."""
+        tallies = {table.folder.name: Tally() for table in tables}
         try:
             results = build(*(on_days(source.rows, days) for source in inputs.values()))
-            for table, rows in zip(tables, results, strict=True):
-                table.replace_days(rows, days)
+            for table, rows, tally in zip(tables, results, tallies.values(), strict=True):
+                table.replace_days(rows, days, tally)
         except (PySparkException, Py4JJavaError) as error:
             if len(days) == 1:
                 log.error("%s failed on %s: %.300s", name, days[0], error)
@@ -97,7 +99,7 @@ class RestartableRun:
             for half in days[: len(days) // 2], days[len(days) // 2 :]:
                 self._attempt(name, half, inputs, tables, build)
             return
-        counts = {table.folder.name: dict(table.counts(days).collect()) for table in tables}
+        counts = {table: tally.by_day() for table, tally in tallies.items()}
         for day in days:
-            rows = {table: stored.get(day, 0) for table, stored in counts.items()}
+            rows = {table: stored.get(day, {}).get("count", 0) for table, stored in counts.items()}
             self.note(name, day).write_note({"status": "finished", "rows": rows})

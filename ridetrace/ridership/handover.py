@@ -1,6 +1,6 @@
 """Inferred trips as the daily CSV files that are handed to planners and operators."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
 from ridetrace.sources import daily
+from ridetrace.sources.tally import Tally
 
 _FILES = {"itineraries": daily.INFERRED_ITINERARIES, "legs": daily.INFERRED_LEGS}
 _TRIP = ["boarding_id", "service_date", "itinerary_id"]
 
 
 def export_trips(
-    itineraries: DataFrame, legs: DataFrame, folder: str, replacing: Collection[date] = ()
+    itineraries: DataFrame,
+    legs: DataFrame,
+    folder: str,
+    replacing: Collection[date] = (),
+    tallies: Sequence[Tally | None] = (None, None),
 ) -> None:
     """Write both tables into subfolders of those names, ordered by card, tap, itinerary and leg."""
-    for (name, dataset), rows in zip(_FILES.items(), (itineraries, legs)):
-        daily.export_daily(rows, f"{folder}/{name}", dataset, replacing)
+    for (name, dataset), rows, tally in zip(_FILES.items(), (itineraries, legs), tallies):
+        daily.export_daily(rows, f"{folder}/{name}", dataset, replacing, tally)
 
 
 def load_trips(spark: SparkSession, folder: str) -> list[DataFrame]:

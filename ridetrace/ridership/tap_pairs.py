@@ -13,6 +13,14 @@ from ridetrace.session import checkpointed
 # A tap is placed at a stop that its bus passed at most this long before or after it.
 MAX_GAP_S = 1800
 
+# What a report on tap pairs counts.
+PAIRING_COUNTS = {
+    "taps": "true",
+    "located": "o_stop_lat + o_stop_lon IS NOT NULL",
+    "unlocated": "o_stop_lat + o_stop_lon IS NULL",
+    "unpaired": "next_o_boarding_id IS NULL",
+}
+
 _BUS = ["o_bus_code", "route", "service_date"]
 _PLACED = {"o_gps_time": "event_time", "o_stop_id": "stop_id", "o_trip_num": "trip_num"}
 _TAP_ORDER = ["o_boarding_time", "o_boarding_id"]
@@ -33,16 +41,6 @@ def tap_pairs(
     return _with_next_tap(located, taps).select(*BOARDINGS)
 
 
-def pairing_report(pairs: DataFrame) -> DataFrame:
-    """Per day: the taps, those with and without coordinates, and those without a next tap."""
-    return pairs.groupBy("service_date").agg(
-        F.count("*").alias("taps"),
-        F.expr("count(o_stop_lat + o_stop_lon) AS located"),
-        F.expr("count_if(o_stop_lat + o_stop_lon IS NULL) AS unlocated"),
-        F.expr("count_if(next_o_boarding_id IS NULL) AS unpaired"),
-    )
-
-
 def _at_nearest_stop(taps: DataFrame, stop_events: DataFrame, max_gap_s: int) -> DataFrame:
     """A turnstile tap stays at its station. Any other takes its bus's event nearest in time."""
     timed = stop_events.where("event_time IS NOT NULL").withColumnRenamed("bus_code", "o_bus_code")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetrace.service import completeness, punctuality, regularity, runs
+from ridetrace.service import completeness, punctuality, regularity, runs, timetable
 from ridetrace.session import new_work_folder
 from ridetrace.sources.day_tables import write_days
 from ridetrace.sources.tables import read_table, read_tables
@@ -79,3 +79,9 @@ def layover_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a rest before a run goes with more punctual departures."""
     matched = read_table(spark, data_dir, "matched_legs")
     return punctuality.delay_by_rest(terminal_layovers(spark, data_dir), matched)
+
+
+def export_observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's real runs as GTFS stop times, without the times that run backwards."""
+    tables = read_tables(spark, data_dir, "stop_events", "bus_stops", "feed_versions")
+    return timetable.stop_times(timetable.observed_runs(*tables))

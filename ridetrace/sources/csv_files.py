@@ -35,6 +35,7 @@ class Dialect:
     separator: str = ","
     line_breaks_in_text: bool = False
     aliases: Mapping[str, str] = field(default_factory=dict)
+    line_end: str | None = None
 
     @property
     def options(self) -> dict[str, str | bool]:
@@ -48,7 +49,7 @@ class Dialect:
             "multiLine": self.line_breaks_in_text,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-        }
+        } | ({"lineSep": self.line_end} if self.line_end else {})
 
     def escaped(self, rows: DataFrame) -> DataFrame:
         """``rows`` for writing: line breaks, and a text that spells the missing mark, are escaped.

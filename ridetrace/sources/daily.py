@@ -16,6 +16,7 @@ from ridetrace.sources import csv_files
 from ridetrace.sources.csv_files import Dialect, MissingColumnError, read_by_name
 from ridetrace.sources.day_tables import DayTable, partition_name, write_days
 from ridetrace.sources.storage import Location
+from ridetrace.sources.tally import Tally
 
 # The last date in a name or path, written 2019-05-13 or 2019_05_13.
 _DATED = r".*(\d{4}[-_]\d{2}[-_]\d{2})"
@@ -58,13 +59,14 @@ RETRIEVED_LEGS = Dataset(
     file_name="%Y_%m_%d_planned_legs.csv",
 )
 MATCHED_LEGS = Dataset(schemas.MATCHED_LEGS, csv_files.MATCHED_LEG_CSV, _LEG_ORDER)
+
+# Files for other people quote their line breaks, as any CSV reader expects.
+_HANDED_OVER = Dialect(line_breaks_in_text=True, line_end="\n")
 INFERRED_ITINERARIES = Dataset(
-    schemas.DESTINATIONS, order=_TRIP_ORDER, file_name="%Y_%m_%d_itins_inf_trips.csv"
+    schemas.DESTINATIONS, _HANDED_OVER, _TRIP_ORDER, "%Y_%m_%d_itins_inf_trips.csv"
 )
 INFERRED_LEGS = Dataset(
-    schemas.DESTINATION_LEGS,
-    order=(*_TRIP_ORDER, "leg_id"),
-    file_name="%Y_%m_%d_legs_inf_trips.csv",
+    schemas.DESTINATION_LEGS, _HANDED_OVER, (*_TRIP_ORDER, "leg_id"), "%Y_%m_%d_legs_inf_trips.csv"
 )
 
 
@@ -140,7 +142,11 @@ def check_parquet(table: Location, schema: Schema) -> None:
 
 
 def export_daily(
-    rows: DataFrame, path: str, dataset: Dataset, replacing: Collection[date] = ()
+    rows: DataFrame,
+    path: str,
+    dataset: Dataset,
+    replacing: Collection[date] = (),
+    tally: Tally | None = None,
 ) -> list[date]:
     """Write one CSV folder per day, named like ``2019_05_13_bus_trips.csv``, in a single pass.
 
@@ -152,7 +158,7 @@ def export_daily(
     if replacing:
         folder.claim()
     with folder.staging_folder() as staging:
-        staged = write_days(rows, staging, **dataset.layout("csv"))
+        staged = write_days(rows, staging, tally=tally, **dataset.layout("csv"))
         for day in set(replacing) - set(staged.days()):
             staged.write_empty(staging / partition_name(day))
         targets = {day: folder / day.strftime(dataset.file_name) for day in staged.days()}

@@ -10,6 +10,7 @@ from ridetrace.schemas import Schema, ddl
 from ridetrace.sources.csv_files import Dialect
 from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import empty_table
+from ridetrace.sources.tally import Tally
 
 _DAY_PREFIX = "service_date="
 
@@ -57,28 +58,29 @@ class DayTable:
         partitions = (self.folder / name for name in sorted(set(names)))
         return [partition for partition in partitions if partition.exists()]
 
-    def counts(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The number of stored rows per day."""
-        return self.read(days).groupBy("service_date").count()
-
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their days."""
         self._writer(rows).save(str(self.folder), mode="append", **self._format)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date] = (), tally: Tally | None = None
+    ) -> None:
         """Replace the days that ``rows`` cover, and leave all others as they are.
 
         ``days`` names the days that were worked on; those that now have no rows become empty.
+        A ``tally`` counts the rows as they are written.
         """
-        self.replace_partitions(rows, map(partition_name, days))
+        self.replace_partitions(rows, map(partition_name, days), tally)
 
-    def replace_partitions(self, rows: DataFrame, names: Iterable[str] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, names: Iterable[str] = (), tally: Tally | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` cover, and empty the other named ones."""
         old_files = {partition: partition.first_file() for partition in self.existing(names)}
         if not self.order:
             # Otherwise every task would write a file into every day.
             rows = rows.hint("rebalance", "service_date", *self.split_by)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, tally).option("partitionOverwriteMode", "dynamic")
         writer.save(str(self.folder), mode="overwrite", **self._format)
         for partition, old_file in old_files.items():
             if old_file and old_file.exists():
@@ -93,19 +95,33 @@ class DayTable:
     def _format(self) -> dict:
         return {"format": "csv", **self.dialect.options} if self.dialect else {"format": "parquet"}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, tally: Tally | None = None) -> DataFrameWriter:
         self.folder.claim()
         rows, partitions = rows.select(*self.schema), ["service_date", *self.split_by]
         if self.order:
             order = [*partitions, *self.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = tally.watching(rows) if tally else rows
         return (self.dialect.escaped(rows) if self.dialect else rows).write.partitionBy(*partitions)
 
 
 def write_days(
-    rows: DataFrame, folder: str | Location, days: Iterable[date] = (), **layout
+    rows: DataFrame,
+    folder: str | Location,
+    days: Iterable[date] = (),
+    tally: Tally | None = None,
+    **layout,
 ) -> DayTable:
     """Store ``rows`` by service day, replacing only the days worked on, and return the table."""
     table = DayTable(Location(rows.sparkSession, str(folder)), dict(rows.dtypes), **layout)
-    table.replace_days(rows, days)
+    table.replace_days(rows, days, tally)
     return table
+
+
+def write_counted(
+    rows: DataFrame, folder: str, days: Iterable[date], tally: Tally | None = None, **layout
+) -> DataFrame:
+    """Like ``write_days``, but return the ``tally``: by default, the rows written per day."""
+    tally = tally or Tally()
+    write_days(rows, folder, days, tally, **layout)
+    return tally.report(rows.sparkSession)

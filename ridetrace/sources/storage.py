@@ -107,6 +107,11 @@ class Location:
                 raise FileExistsError(f"{self} holds files that ridetrace didn't write")
             mark.write_note({"written_by": "ridetrace"})
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it is there."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name that nothing has yet."""
         system, path = self._resolve()

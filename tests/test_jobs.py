@@ -4,8 +4,9 @@ Planner answers and other file contents are made up for the test.
 """
 
 import csv
+import io
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,14 @@ import pytest
 from ridetrace import catalog, cli, specs
 from ridetrace.planning.leg_store import LegStore
 from ridetrace.plans.progress import FailedDaysError, RestartableRun
-from ridetrace.schemas import SHAPE_STOPS
+from ridetrace.ridership import handover
+from ridetrace.schemas import DESTINATION_LEGS, DESTINATIONS, SHAPE_STOPS
 from ridetrace.sources import daily
 from ridetrace.sources.daily import DailyInput, read_daily, read_parquet
-from ridetrace.sources.day_tables import write_days
+from ridetrace.sources.day_tables import write_counted, write_days
 from ridetrace.sources.storage import Location
 from ridetrace.sources.tables import read_table
+from ridetrace.sources.tally import tally_of
 from tests.building import MONDAY, frame, values, write_files
 from tests.comparing import assert_same_rows, run_sql
 
@@ -163,6 +166,30 @@ def test_inferred_trips_are_handed_over_as_daily_csv(run, assert_stored, tmp_pat
     assert_stored("legs", "inferred_itinerary_legs", daily.INFERRED_LEGS)
 
 
+def test_any_csv_reader_gets_handed_over_text_intact(spark, tmp_path):
+    cards = ["007", " a ", 'x,"y"', "un\nix", "do\r\ns", "ma\rc", "␛n", "é漢", "\\", "#"]
+    rows = [{"boarding_id": 2**63 - 1 - n, "card_num": card} for n, card in enumerate(cards)]
+    tables = (frame(spark, schema, rows) for schema in (DESTINATIONS, DESTINATION_LEGS))
+    handover.export_trips(*tables, str(tmp_path))
+    expected = sorted((row["boarding_id"], row["card_num"]) for row in rows)
+    for name, loaded in zip(("itineraries", "legs"), handover.load_trips(spark, str(tmp_path))):
+        texts = (io.StringIO(part.read_bytes().decode(), "") for part in files_in(tmp_path / name))
+        lines = (line for text in texts for line in csv.DictReader(text))
+        assert sorted((int(line["boarding_id"]), line["card_num"]) for line in lines) == expected
+        assert values(loaded, "boarding_id", "card_num") == expected
+
+
+@pytest.mark.parametrize("layout", [{}, {"order": ["text"], "dialect": daily.Dialect()}])
+def test_rows_are_counted_as_they_are_written(spark, tmp_path, layout):
+    days = [date(1969, 12, 31) + timedelta(7 * week) for week in range(12)]
+    rows = frame(spark, READINGS, [(days[n % 12], "ab"[n < 30]) for n in range(1200)])
+    tally = tally_of("text", "abc")
+    report = write_counted(rows.repartition(5), str(tmp_path), days, tally, **layout)
+    assert not report.inputFiles()
+    assert values(report) == [(day, 97 + n // 6, 3 - n // 6, 0) for n, day in enumerate(days)]
+    assert not write_counted(rows.where("text = 'c'"), str(tmp_path), days[:1], **layout).collect()
+
+
 def test_a_second_retrieval_skips_final_answers(run, assert_stored, spark, odd_dir, tmp_path):
     job = (
         "retrieve-plans --input-dir IN/boardings.parquet --network-dir IN --output-dir OUT"
@@ -177,6 +204,17 @@ def test_a_second_retrieval_skips_final_answers(run, assert_stored, spark, odd_d
     assert spark.read.parquet(f"{tmp_path}/quarantine").count()
 
 
+def test_plans_are_fetched_straight_from_taps(run, odd_dir, tmp_path):
+    job = (
+        "fetch-tap-plans --taps-dir IN/boardings.parquet --network-dir IN --output-dir OUT"
+        f" --planner-url replay:{odd_dir}/planner_replies.parquet"
+    )
+    report, answers = run(job), files_in(tmp_path)
+    assert all(word in report for word in ("answered", "refused", "unavailable", "median_s"))
+    assert sorted(run(job).split("\n")) == sorted(report.split("\n"))
+    assert files_in(tmp_path) == answers
+
+
 def test_requests_from_stop_events(run, assert_stored, spark, tmp_path):
     job = "request-stop-plans --events-dir IN/stop_events.parquet --output-dir OUT"
     run(job)
@@ -263,6 +301,8 @@ def test_a_stream_is_followed_from_the_command_line(run, assert_stored, spark, o
             "closest_m",
             ["stays"],
         ),
+        ("match-paths --pings-dir IN/gps_pings.parquet --network-dir IN", "outliers", ["."]),
+        ("follow-distinct-events --events-dir IN/stop_events.*", "event_time", ["stop_events"]),
         ("follow-fare-window --matched-dir IN/matched_legs.*", "late_pct", ["counts"]),
         (
             "follow-leg-departures --plans-dir IN/planned_legs.* --events-dir IN/stop_events.*",
