@@ -85,13 +85,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is read back after every page has been written to deduplicated WARC archives."""
-    folder = new_work_folder(spark, "archives")
-    warc.write_archives(read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    """What is read back after every page has been written to deduplicated WARC archives.
+
+    Gaps are logged beside the archives, and a page that doesn't come back fails the query.
+    """
+    folder, pages = new_work_folder(spark, "crawl"), read(spark, data_dir, "pages")
+    warc.write_archives(pages, f"{folder}/archives", min_revisit_bytes=0)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
-    found = warc.records(warc.read_archives(spark, folder))
-    found = warc.resolve_revisits(found.select(*columns, "record_id", "original_id"))
-    return found.select(*columns, "refers_to")
+    entries = warc.read_archives(spark, f"{folder}/archives")
+    found, gaps = warc.records_and_gaps(entries, [*columns, "record_id", "original_id"])
+    gaps.write.parquet(f"{folder}/gaps")
+    if lost := pages.count() - found.count():
+        raise RuntimeError(f"{lost} pages weren't read back; see {folder}/gaps")
+    return warc.resolve_revisits(found).select(*columns, "refers_to")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Writes pages as deduplicated WARC archives, and reads archives back even if they are damaged."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetrace.llm.frames import NO_ID, look_up, stored
-from ridetrace.llm.tasks import Columns, map_partitions, map_slices
+from ridetrace.llm.tasks import Columns, map_partitions, slices
 from ridetrace.llm.warc_records import (
     Gap,
     format_record,
@@ -41,7 +41,7 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    records_per_archive: int = 10_000,
+    archive_bytes: int = 1 << 24,
     compression_level: int = 3,
 ) -> None:
     """Write a gzipped record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new folder.
@@ -49,6 +49,9 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a
     ``response``. The others are ``revisit`` records, which refer to it and carry no payload.
 
+    An archive holds at most ``archive_bytes``, or else a single record. Spark's tasks write and
+    commit the archives, which gives them names in ``.txt``; see ``name_archives``.
+
     Null html is an empty payload, a null or empty url is ``about:blank``, and what a url mustn't
     hold is percent-encoded. A null id is left out and ranks lowest; equal ids go by a hash of the
     url. Repeated rows give repeated records. Other columns are ignored. No rows give no records.
@@ -68,24 +71,49 @@ def write_archives(
     revisits = look_up(contents, originals, "content", spread_by="page").where("page != original")
     rows = rows.join(revisits, ["page", "content"], "left")
 
-    def format_members(*columns: pa.Array) -> Columns:
-        records = (_page_record(date, *row) for row in zip(*(item.to_pylist() for item in columns)))
-        return [[_up_to_last_zero(gzip_member(record, compression_level)) for record in records]]
+    def format_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        records = (
+            _page_record(date, *row)
+            for batch in batches
+            for columns in slices(*batch.columns)
+            for row in zip(*(column.to_pylist() for column in columns))
+        )
+        members = (_ending_in_zero(gzip_member(record, compression_level)) for record in records)
+        return ([[archive[:-1]]] for archive in _rolled(members, archive_bytes))
 
     ordered = rows.select("page_id", "url", "payload", "content", "page", "original")
-    members = map_slices(ordered, format_members, "member binary")
+    archives = map_partitions(ordered, format_archives, "archive binary")
     # The text writer copies bytes as they are and ends each row with the separator, which restores
     # the zero. Spark so commits the archives itself, on any store and once per task.
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep="\0")
-    target = Location(pages.sparkSession, folder)
+    writer = archives.select(F.col("archive").cast("string")).write
+    writer.option("maxRecordsPerFile", 1).text(folder, "none", lineSep="\0")
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """End the names of written archives in ``.warc.gz``, for tools that go by the suffix.
+
+    ``read_archives`` doesn't need this. On an object store, every renaming is a copy.
+    """
+    target = Location(spark, folder)
     for part in target.children():
-        part.move_to(target / f"{part.name.removesuffix('.txt')}.warc.gz")
+        if part.name.startswith("part-") and part.name.endswith(".txt"):
+            part.move_to(target / f"{part.name.removesuffix('.txt')}.warc.gz")
+
+
+def _rolled(members: Iterable[bytes], limit: int) -> Iterator[bytearray]:
+    archive = bytearray()
+    for member in members:
+        if archive and len(archive) + len(member) > limit:
+            yield archive
+            archive = bytearray()
+        archive += member
+    if archive:
+        yield archive
 
 
-def _up_to_last_zero(member: bytes) -> bytes:
+def _ending_in_zero(member: bytes) -> bytes:
     """A member's last byte is zero below 16 MiB; any other is followed by an empty member."""
-    return (member + gzip_member(b"") if member[-1] else member)[:-1]
+    return member + gzip_member(b"") if member[-1] else member
 
 
 def _record_id(page: dict, content: bytes) -> str:
@@ -158,12 +186,19 @@ def _in_batches(entries: Iterable[tuple]) -> Iterator[Columns]:
 
 def quarantined(entries: DataFrame) -> DataFrame:
     """The log of the gaps among ``entries``: where each lies, why it failed, and its ``bytes``."""
-    gaps = entries.where("damage IS NOT NULL")
-    return gaps.select("archive", "start", "end", "damage", F.col("payload").alias("bytes"))
+    return entries.where("damage IS NOT NULL").select(*_gap_fields())
+
+
+def _gap_fields() -> list[Column | str]:
+    return ["archive", "start", "end", "damage", F.col("payload").alias("bytes")]
 
 
 def records(entries: DataFrame) -> DataFrame:
     """The records among ``entries``, with their main fields as columns."""
+    return _with_fields(entries.where("damage IS NULL").drop("damage"))
+
+
+def _with_fields(entries: DataFrame) -> DataFrame:
     headers = F.col("headers")
     fields = {
         "record_type": headers["warc-type"],
@@ -174,7 +209,15 @@ def records(entries: DataFrame) -> DataFrame:
         "payload_digest": F.substring_index(headers["warc-payload-digest"], ":", -1),
         "payload_bytes": F.length("payload").cast("bigint"),
     }
-    return entries.where("damage IS NULL").drop("damage").withColumns(fields)
+    return entries.withColumns(fields)
+
+
+def records_and_gaps(entries: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The given ``fields`` of the ``records``, and the ``quarantined`` gaps, from one reading."""
+    is_gap = F.col("damage").isNotNull()
+    gap = F.when(is_gap, F.struct(*_gap_fields())).alias("gap")
+    both = stored(_with_fields(entries).select(*fields, gap), "entries")
+    return both.where("gap IS NULL").drop("gap"), both.where("gap IS NOT NULL").select("gap.*")
 
 
 def resolve_revisits(found: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -28,7 +29,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes of an archive that hold no valid record, and the first check that they failed."""
+    """Damaged bytes of an archive, and the first check that they failed."""
 
     start: int
     end: int
@@ -36,7 +37,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check, and the records that could be proved whole in spite of it."""
+
+    def __init__(self, reason: str, rescued: Sequence[Record] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def labelled_digest(data: bytes) -> str:
@@ -70,12 +75,15 @@ def salvage(archive: bytes) -> Iterator[Record | Gap]:
     checks. Once a plain record has been read, only version lines count, and once a gzipped one,
     only members; so a payload in the other form is never taken for part of the archive. What comes
     out of a gzip member carries the bounds of that member.
+
+    A cut or corrupt member is a gap, but the records before its damage are kept if they have a
+    block digest that holds. They carry the bounds of the gap.
     """
     return _salvage(archive, _MEMBER_OR_VERSION_LINE)
 
 
 def _salvage(data: bytes, opening: re.Pattern) -> Iterator[Record | Gap]:
-    position, gap, resume_at = 0, None, opening
+    position, gap, rescued, resume_at = 0, None, [], opening
     while position < len(data):
         try:
             if opening is not _VERSION_LINE and data.startswith(_GZIP_MAGIC, position):
@@ -84,15 +92,17 @@ def _salvage(data: bytes, opening: re.Pattern) -> Iterator[Record | Gap]:
                 found, resume_at = [_read_record(data, position)], _VERSION_LINE
         except _Damage as damage:
             gap = gap or Gap(position, len(data), str(damage))
+            rescued += damage.rescued
+            resume_at = _MEMBER if rescued else resume_at
             candidate = resume_at.search(data, position + 1)
             position = candidate.start() if candidate else len(data)
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield from (item._replace(start=gap.start, end=position) for item in (*rescued, gap))
         yield from found
-        position, gap = found[-1].end, None
+        position, gap, rescued = found[-1].end, None, []
     if gap:
-        yield gap
+        yield from (item._replace(start=gap.start, end=gap.end) for item in (*rescued, gap))
 
 
 def _read_member(data: bytes, start: int) -> list[Record | Gap]:
@@ -100,11 +110,12 @@ def _read_member(data: bytes, start: int) -> list[Record | Gap]:
     while not inflater.eof:
         chunk = data[end : end + _INFLATE_BYTES]
         if not chunk:
-            raise _Damage("cut_member")
+            raise _Damage("cut_member", _proved_records(b"".join(parts)))
         try:
             parts.append(inflater.decompress(chunk))
         except zlib.error:
-            raise _Damage("corrupt_member") from None
+            inflated = _inflated_up_to_error(data[start:end], chunk)
+            raise _Damage("corrupt_member", _proved_records(inflated)) from None
         end += len(chunk) - len(inflater.unused_data)
     inside = list(_salvage(b"".join(parts), _VERSION_LINE))
     records = [item for item in inside if isinstance(item, Record)]
@@ -117,6 +128,26 @@ def _read_member(data: bytes, start: int) -> list[Record | Gap]:
     return [item._replace(start=start, end=end) for item in records + gaps[:1]]
 
 
+def _inflated_up_to_error(sound: bytes, failing: bytes) -> bytes:
+    """zlib drops the output of a call that fails, so the last chunk is fed again byte by byte."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    parts = [inflater.decompress(sound)]
+    with suppress(zlib.error):
+        for place in range(len(failing)):
+            parts.append(inflater.decompress(failing[place : place + 1]))
+    return b"".join(parts)
+
+
+def _proved_records(inflated: bytes) -> list[Record]:
+    """The unbroken run of records at the start of ``inflated`` whose block digests hold."""
+    records, position = [], 0
+    with suppress(_Damage):
+        while _algorithm((record := _read_record(inflated, position)).headers):
+            records.append(record)
+            position = record.end
+    return records
+
+
 def _read_record(data: bytes, start: int) -> Record:
     version = _VERSION_LINE.match(data, start)
     if not version:
@@ -132,7 +163,7 @@ def _read_record(data: bytes, start: int) -> Record:
     if not data.startswith(_BLANK_LINE, block_end):
         raise _Damage("wrong_length")
     block = data[block_start:block_end]
-    if not _digest_holds(headers.get("warc-block-digest", ""), block):
+    if not _digest_holds(headers, block):
         raise _Damage("wrong_digest")
     return Record(start, block_end + len(_BLANK_LINE), headers, block)
 
@@ -158,11 +189,17 @@ def _read_headers(data: bytes, position: int) -> tuple[dict[str, str], int]:
     return headers, position + 2
 
 
-def _digest_holds(field: str, data: bytes) -> bool:
-    """Whether ``data`` has the digest given in base 32 or 16. An unknown algorithm passes."""
-    algorithm, _, value = field.lower().partition(":")
-    if algorithm not in _DIGEST_ALGORITHMS:
+def _algorithm(headers: Mapping[str, str]) -> str | None:
+    """The algorithm of the block digest, if there is one that is known here."""
+    name = headers.get("warc-block-digest", "").lower().partition(":")[0]
+    return name if name in _DIGEST_ALGORITHMS else None
+
+
+def _digest_holds(headers: Mapping[str, str], data: bytes) -> bool:
+    """Whether ``data`` has the block digest, in base 32 or 16. An unknown algorithm passes."""
+    if not (algorithm := _algorithm(headers)):
         return True
+    value = headers["warc-block-digest"].lower().partition(":")[2]
     digest = hashlib.new(algorithm, data).digest()
     in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
     return value.rstrip("=") in (in_base_32, digest.hex())

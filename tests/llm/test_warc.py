@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +27,10 @@ PLAIN = [record(number, block) for number, block in enumerate(BLOCKS)]
 GZIPPED = [gzip_member(plain) for plain in PLAIN]
 
 
+def inflated(start_of_member: bytes) -> bytes:
+    return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(start_of_member)
+
+
 def read(archive: bytes) -> tuple[list[bytes], list[Gap]]:
     """The blocks and gaps of an archive, after checking that together they cover it."""
     items = list(salvage(archive))
@@ -39,7 +45,8 @@ def test_a_record_cut_anywhere_costs_no_other(parts):
     start = len(parts[0] + parts[1])
     for kept in range(1, len(parts[2]) - 4):
         blocks, gaps = read(b"".join([*parts[:2], parts[2][:kept], *parts[3:]]))
-        assert blocks == BLOCKS[:2] + BLOCKS[3:]
+        is_all_there = parts is GZIPPED and inflated(parts[2][:kept]) == PLAIN[2]
+        assert blocks == (BLOCKS if is_all_there else BLOCKS[:2] + BLOCKS[3:])
         assert [gap[:2] for gap in gaps] == [(start, start + kept)]
 
 
@@ -54,7 +61,20 @@ def test_a_flipped_byte_and_stray_bytes_are_logged(parts, reason):
     ends = [0, *accumulate(map(len, pieces))]
     reasons = {0: "no_version_line", 3: reason, 6: "no_version_line"}
     gaps = [Gap(ends[place], ends[place + 1], why) for place, why in reasons.items()]
-    assert read(b"".join(pieces)) == (BLOCKS[:2] + BLOCKS[3:], gaps)
+    # In a member, that byte is part of the checksum, and the record's own digest still holds.
+    assert read(b"".join(pieces)) == (BLOCKS if parts is GZIPPED else BLOCKS[:2] + BLOCKS[3:], gaps)
+
+
+def test_a_damaged_member_gives_up_the_records_before_the_damage():
+    blocks = [random.Random(number).randbytes(200).hex().encode() for number in range(100)]
+    member = gzip_member(b"".join(record(number, block) for number, block in enumerate(blocks)))
+    assert read(member[:-4]) == (blocks, [Gap(0, len(member) - 4, "cut_member")])
+    found, gaps = read(member[:20_000] + b"\xff" * 40 + member[20_040:] + GZIPPED[1])
+    whole = inflated(member[:20_000]).count(b"WARC/1.1") - 1
+    assert found == [*blocks[:whole], BLOCKS[1]] and whole > 50
+    assert [gap[:2] for gap in gaps] == [(0, len(member))]
+    unproved = PLAIN[1].replace(b"Block-Digest", b"Other-Digest")
+    assert read(gzip_member(unproved)[:-4])[0] == []
 
 
 @pytest.mark.parametrize("length", [b"39", b"41", b"9999", b"-1", b"x"])
@@ -76,7 +96,8 @@ def test_odd_pages_come_back_through_their_revisits(spark, tmp_path):
     rows += [(2, "u", None), (3, "u", ""), *[(4, "u", "twice")] * 2]
     rows += [(5, "u", huge), (6, "u", "last")]
     pages = spark.createDataFrame([(*row, "clash", "clash") for row in rows], PAGES)
-    warc.write_archives(pages, f"{tmp_path}/out", records_per_archive=2)
+    warc.write_archives(pages, f"{tmp_path}/out", archive_bytes=1000)
+    warc.name_archives(spark, f"{tmp_path}/out")
     entries = warc.read_archives(spark, f"{tmp_path}/out")
     found = warc.resolve_revisits(warc.records(entries))
     assert values(found, "page_id", "refers_to", "url", "payload") == [
@@ -90,9 +111,10 @@ def test_odd_pages_come_back_through_their_revisits(spark, tmp_path):
         (7, None, "about:blank", tricky.encode()),
     ]
     assert warc.quarantined(entries).isEmpty()
-    archives = tmp_path.glob("out/*.warc.gz")
-    inflated = b"".join(gzip.decompress(path.read_bytes()) for path in archives)
-    assert inflated.count(b"WARC-Type: revisit") == 3 and inflated.count(tricky.encode()) == 1
+    archives = [path.read_bytes() for path in tmp_path.glob("out/*.warc.gz")]
+    assert all(len(archive) <= 1000 or len(read(archive)[0]) == 1 for archive in archives)
+    plain = b"".join(map(gzip.decompress, archives))
+    assert plain.count(b"WARC-Type: revisit") == 3 and plain.count(tricky.encode()) == 1
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
@@ -130,3 +152,19 @@ def test_the_sample_pages_with_some_copies(spark, tiny_dir, tmp_path):
         + (("response", None) if owners[payload] == number else ("revisit", owners[payload]))
         for number, payload in payloads.items()
     ]
+
+
+def test_a_lost_page_fails_the_query_and_its_gap_is_logged(spark, tiny_dir, monkeypatch):
+    write = warc.write_archives
+
+    def write_and_damage(pages, folder: str, **options) -> None:
+        write(pages, folder, **options)
+        archive = max(Path(folder).glob("part-*"), key=lambda path: path.stat().st_size)
+        archive.with_name(f".{archive.name}.crc").unlink()
+        archive.write_bytes(archive.read_bytes()[:-100])
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    with pytest.raises(RuntimeError, match="1 pages") as failure:
+        queries.archived_pages(spark, tiny_dir)
+    gaps = spark.read.parquet(str(failure.value).partition("see ")[2])
+    assert values(gaps, "damage") == [("cut_member",)]
