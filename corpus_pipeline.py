@@ -22,6 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what a classifier trained on the ``labels`` table rejects; without labels all stay.
 
     Null and empty texts are scored as texts without words, and repeated rows share their fate.
+    A very long text is judged whole, and a score of exactly 0.5 stays.
     """
     return train_quality_model(docs, read(spark, sf_dir, "labels")).accepted(docs)
 
@@ -29,7 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines, and drop the documents of which that leaves no word.
 
-    ``n_chars`` is counted anew where lines were cut. Null and empty texts pass unchanged.
+    ``n_chars`` is counted anew where lines were cut. Null and empty texts pass unchanged, and a
+    very long one is searched whole. Of equal chunks, the first in the smallest id stays. Repeated
+    rows are one document: they are cut alike, and don't remove each other.
     """
     cut, changed = remove_repeated_chunks(_packed(docs)), F.col("n_removed_lines") > 0
     results = {"text": F.col("text")}
@@ -39,17 +42,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Texts without words are one group."""
+    """Keep one row of each group of near duplicates. Texts without words are one group.
+
+    The smallest id stays, a hash decides between texts with one id, and of repeated rows only one
+    is left. Very long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole rows until the sources have their weights. Null is a source."""
+    """Repeat or leave out whole rows until the sources have their weights. Null is a source.
+
+    A null or empty text has size 0, and a very long one is taken or left whole. Ties in size go by
+    a hash. Repeated rows all count, and are drawn together.
+    """
     return unpacked(mix(_packed(docs, "source"), **MIX), text=F.col("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number. A null text has none."""
+    """Replace each row's text by its ``token_ids`` and their number. A null text has none.
+
+    Nor has an empty one. Each row is encoded whole and on its own, so repeated rows all stay. Of
+    pairs with equal rank, the leftmost is merged first.
+    """
     encoded = encode(docs, multilingual_tokenizer()).drop("text", "token_offsets")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
