@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
-from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.frames import union_all
-from ridetrace.operators.grid import fits_one_tile, grid_join, largest_groups
+from ridetrace.operators.grid import RepeatedJoin, largest_groups
 from ridetrace.operators.labels import BestLabels, least_per_key
 from ridetrace.service.runs import run_events
 from ridetrace.session import checkpointed
@@ -53,16 +52,19 @@ class RideSearch:
     ended, at least ``transfer_s`` later. ``access`` is read twice.
     """
 
-    def __init__(self, access: DataFrame, calls: DataFrame, transfer_s: int):
-        self._access, self._transfer_s = access, transfer_s
-        self.calls = bucketed(calls.distinct(), TRIP)
-        self._riders, self._at_one_hub, self._on_one_trip = largest_groups(
-            access.select(*ORIGIN).distinct().drop("origin"),
-            self.calls.select(*_HUB_DAY),
-            self.calls.select(*TRIP),
+    def __init__(
+        self, access: DataFrame, calls: DataFrame, transfer_s: int, max_rides: int | None = None
+    ):
+        self._access, self._transfer_s, self._max_rides = access, transfer_s, max_rides
+        self.calls = checkpointed(calls.distinct())
+        days, keys = access.select(*ORIGIN).distinct().drop("origin"), (_HUB_DAY, TRIP)
+        riders, *busiest = largest_groups(days, *(self.calls.select(*key) for key in keys))
+        self._at_hubs, self._on_trips = (
+            RepeatedJoin(self.calls, key, most, riders, in_buckets=max_rides is None)
+            for key, most in zip(keys, busiest)
         )
 
-    def arrivals(self, max_rides: int | None = None, egress: DataFrame | None = None) -> DataFrame:
+    def arrivals(self, egress: DataFrame | None = None) -> DataFrame:
         """Each ``LABEL``'s earliest ``time_s`` for every number of ``rides`` that beats fewer.
 
         The last of ``max_rides`` may also give later times. With ``egress``, a bucketed table of
@@ -70,38 +72,37 @@ class RideSearch:
         nothing is followed that is already too late for the goal.
         """
         way_back = WAY_BACK if egress else []
-        by_hub = self.calls if max_rides else bucketed(self.calls, _HUB_DAY)
         waiting = self._access.selectExpr(
             *ORIGIN, *HUB, "time_s AS ready_s", "stop_id AS previous_stop_id"
         )
-        caught = self._pair(waiting, by_hub, _HUB_DAY, self._at_one_hub)
+        caught = self._at_hubs.join(waiting)
         caught = caught.where("stop_id = previous_stop_id AND time_s >= ready_s")
         caught = caught.withColumn("deadline_s", F.lit(None).cast("bigint"))
         with BestLabels(caught.sparkSession, LABEL, "time_s") as labels:
+            under_way = None
             for rides in count(1):
                 reached = self._ride(caught, way_back)
-                if rides == max_rides:
+                if rides == self._max_rides:
                     found = [reached.withColumn("pass_num", F.lit(rides))]
                     found += [labels.read()] if rides > 1 else []
                     break
-                if not (improved := labels.merge(reached)):
+                if not (improved := labels.merge(reached, under_way)):
                     found = [labels.read()]
                     break
-                at_goal = egress and labels.read().join(egress, LABEL)
-                caught = self._change(improved, by_hub, at_goal)
+                under_way = improved.select(*ORIGIN)
+                at_goal = egress and labels.read(under_way).join(egress, LABEL)
+                caught = self._change(improved, at_goal)
         return union_all(found).selectExpr(*LABEL, "time_s", "pass_num AS rides", *way_back)
 
     def _ride(self, caught: DataFrame, way_back: Sequence[str]) -> DataFrame:
         """Board each trip at the first of the ``caught`` calls, and reach all its later ones."""
         caught = caught.withColumnsRenamed({"stop_id": "from_stop_id", "time_s": "boarded_s"})
         boarded = least_per_key(caught, [*TRIP, "origin", "deadline_s"], "boarded_s", way_back[:-1])
-        reached = self._pair(boarded, self.calls, TRIP, self._on_one_trip)
+        reached = self._on_trips.join(boarded)
         reached = reached.where("time_s > boarded_s AND (time_s >= deadline_s) IS NOT TRUE")
         return reached.select(*LABEL, "time_s", *HUB, *way_back)
 
-    def _change(
-        self, improved: DataFrame, calls: DataFrame, at_goal: DataFrame | None
-    ) -> DataFrame:
+    def _change(self, improved: DataFrame, at_goal: DataFrame | None) -> DataFrame:
         """The calls that can be caught from the ``improved`` labels, and not from earlier ones."""
         waiting = improved.selectExpr(
             *ORIGIN,
@@ -119,12 +120,6 @@ class RideSearch:
         else:
             waiting = waiting.withColumn("deadline_s", F.lit(None).cast("bigint"))
         waiting = waiting.where("(ready_s >= deadline_s) IS NOT TRUE")
-        return self._pair(waiting, calls, _HUB_DAY, self._at_one_hub).where(
+        return self._at_hubs.join(waiting).where(
             "time_s >= ready_s AND (time_s >= least(was_ready_s, deadline_s)) IS NOT TRUE"
         )
-
-    def _pair(self, riders: DataFrame, calls: DataFrame, on: list[str], busiest: int) -> DataFrame:
-        """Join in place if all of a day's riders would fit the busiest key, and else in tiles."""
-        if fits_one_tile(riders, self._riders, busiest):
-            return riders.join(calls, on)
-        return grid_join(checkpointed(riders), calls, on)

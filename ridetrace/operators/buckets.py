@@ -28,8 +28,8 @@ class BucketedTable(AbstractContextManager):
         self.key, self._spark, self._name = list(key), spark, f"ridetrace_{uuid.uuid4().hex}"
         self._options = {**options, "path": folder or new_work_folder(spark, "buckets")}
 
-    def append(self, rows: DataFrame) -> int:
-        """Add a file of ``rows`` to each bucket, and return how many rows there were.
+    def append(self, rows: DataFrame) -> Observation:
+        """Add a file of ``rows`` to each bucket. The result knows their number, as ``rows``.
 
         There is a bucket per shuffle partition, so rows that come from an aggregate or a merge join
         on the key are written where they are.
@@ -38,7 +38,7 @@ class BucketedTable(AbstractContextManager):
         placed = rows.repartition(buckets, *self.key).observe(written, F.count("*").alias("rows"))
         writer = placed.write.bucketBy(buckets, *self.key).sortBy(*self.key)
         writer.saveAsTable(self._name, "parquet", "append", **self._options)
-        return written.get["rows"]
+        return written
 
     def read(self) -> DataFrame:
         """The rows of the table."""

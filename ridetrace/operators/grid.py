@@ -11,9 +11,10 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.frames import union_all
-from ridetrace.operators.groups import Crowds, crowd_limit, describe_crowds, group_hash
-from ridetrace.session import shuffle_partitions
+from ridetrace.operators.groups import Crowds, crowd_limit, describe_crowds, find_crowds, group_hash
+from ridetrace.session import checkpointed, shuffle_partitions
 
 # Pairs are made and passed on, never held, so a task may have this many per row of its limit.
 _PAIRS_PER_ROW = 64
@@ -55,6 +56,30 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return ordinary.union(tiled(left, 0).join(tiled(right, 1), tile).select(*ordinary.columns))
 
 
+class RepeatedJoin:
+    """Joins one table after another with the stored ``rows``, of which a key has up to ``busiest``.
+
+    ``asking`` bounds the rows per key of those other tables. While the two bounds fit one tile,
+    nothing is counted. With ``in_buckets``, ``rows`` are shuffled once and not for every join;
+    crowded keys stay out of the buckets, where each would fill one task.
+    """
+
+    def __init__(self, rows: DataFrame, on: list[str], busiest: int, asking: int, in_buckets: bool):
+        self._on, self._always_fits, self._parts = on, fits_one_tile(rows, asking, busiest), [rows]
+        if in_buckets and busiest > crowd_limit(rows):
+            is_crowded = find_crowds(rows, on).holds_row
+            self._parts = [bucketed(rows.where(~is_crowded), on), rows.where(is_crowded)]
+        elif in_buckets:
+            self._parts = [bucketed(rows, on)]
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join of ``other`` with the rows."""
+        if self._always_fits:
+            return other.join(self._parts[0], self._on)
+        other = checkpointed(other)
+        return union_all(grid_join(other, part, self._on) for part in self._parts)
+
+
 def _count_bands(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Crowds]:
     """Per side, the bands of the hot keys. Tiles are near to square, which copies least."""
     limit = crowd_limit(left)

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetrace.operators.bloom import maybe_with_keys
 from ridetrace.operators.buckets import BucketedTable
 
 _TIE_BITS = 24
@@ -33,28 +34,30 @@ class BestLabels(AbstractContextManager):
     def __init__(self, spark: SparkSession, key: Sequence[str], value: str):
         self._table, self._value, self._passes = BucketedTable(spark, key), value, 0
 
-    def merge(self, candidates: DataFrame) -> DataFrame | None:
+    def merge(self, candidates: DataFrame, among: DataFrame | None = None) -> DataFrame | None:
         """Store and return the candidates that improve their key, or None if there are none.
 
         They get their ``pass_num`` from 1, and as ``before`` the value that they beat, if any.
+        ``among`` may tell what all candidates are among, as for ``read``.
         """
         key, value = self._table.key, self._value
         carry = [name for name in candidates.columns if name not in (*key, value)]
         best = least_per_key(candidates, key, value, carry)
         if self._passes:
-            known = self.read().groupBy(*key).agg(F.min(value).alias("before"))
+            known = self.read(among).groupBy(*key).agg(F.min(value).alias("before"))
             best = best.join(known.hint("merge"), key, "left")
             best = best.where(f"before IS NULL OR {value} < before")
         else:
             best = best.withColumn("before", F.lit(None).cast("bigint"))
         self._passes += 1
-        if self._table.append(best.withColumn("pass_num", F.lit(self._passes))):
+        if self._table.append(best.withColumn("pass_num", F.lit(self._passes))).get["rows"]:
             return self._table.read().where(f"pass_num = {self._passes}")
         return None
 
-    def read(self) -> DataFrame:
-        """The labels of all passes so far."""
-        return self._table.read().where(f"pass_num <= {self._passes}")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The labels of all passes so far; most are left out that match no row of ``among``."""
+        labels = self._table.read().where(f"pass_num <= {self._passes}")
+        return maybe_with_keys(labels, among) if among else labels
 
     def __exit__(self, *error) -> None:
         self._table.__exit__(*error)
