@@ -25,6 +25,7 @@ from ridetrace.sources.day_tables import write_counted, write_days
 from ridetrace.sources.network_files import Network, read_places
 from ridetrace.sources.tally import Tally
 from ridetrace.tracking.map_matching import MapMatching
+from ridetrace.tracking.viterbi import PathModel
 from ridetrace.transfers import connections, fare_window
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,13 @@ def estimate_stop_events(
     start: date | None = None,
     end: date | None = None,
     output_format: Literal["csv", "parquet"] = "csv",
+    snap_to: Literal["nearest", "likeliest"] = "nearest",
 ) -> DataFrame:
     """Map-match pings and write each day's stop events, in time order within each bus."""
     network = Network(spark, network_dir)
     pings = read_daily(spark, pings_dir, daily.GPS_PINGS, start, end)
-    events = MapMatching(pings.rows, network.shape_points).stop_events(network.shape_stops)
+    model = PathModel() if snap_to == "likeliest" else None
+    events = MapMatching(pings.rows, network.shape_points).stop_events(network.shape_stops, model)
     layout = daily.STOP_EVENTS.layout(output_format)
     return write_counted(events, output_dir, pings.days, **layout)
 

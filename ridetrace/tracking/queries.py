@@ -6,6 +6,7 @@ from ridetrace.functions.utm import from_utm, to_utm
 from ridetrace.sources.tables import read_table, read_tables
 from ridetrace.tracking import diagnostics, shapes, tracks
 from ridetrace.tracking.map_matching import MapMatching
+from ridetrace.tracking.viterbi import PathModel
 
 
 def _matching(spark: SparkSession, data_dir: str) -> MapMatching:
@@ -58,6 +59,12 @@ def likeliest_ping_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matching(spark, data_dir).likeliest_paths()
 
 
+def stop_events_from_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each bus passed each stop, read off its likeliest path and not its nearest vertices."""
+    shape_stops = read_table(spark, data_dir, "shape_stops")
+    return _matching(spark, data_dir).stop_events(shape_stops, PathModel())
+
+
 def project_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping in UTM metres, and the degrees that those lead back to."""
     grid = to_utm("latitude", "longitude")
