@@ -69,9 +69,7 @@ def observed_runs(
     runs = (
         events.where("time_s >= 0")
         .join(located, ["stop_id", "feed_id"], "left_semi")
-        .groupBy(*RUN, "feed_id", "shape_seq", normalize_route("route").alias("route_id"))
-        .agg(F.min("stop_id").alias("stop_id"), F.min("time_s").alias("time_s"))
-        .repartition(*RUN)
+        .withColumn("route_id", normalize_route("route"))
         .groupBy(*RUN, "feed_id", "shape_seq")
         .agg(*(F.min(name).alias(name) for name in ("stop_id", "time_s", "route_id")))
         .groupBy(*RUN, "feed_id")
