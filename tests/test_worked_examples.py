@@ -4,6 +4,7 @@ Everything lies on the equator, so that a position is just its metres east of th
 """
 
 import math
+from datetime import date
 
 import pytest
 
@@ -540,3 +541,83 @@ def test_rest_is_rounded_down_and_capped(answer):
     }
     by_rest = answer("layover_delay_effect", **tables)
     assert by_rest == [(0, 1, 10, 10), (5, 3, 50, 40), (40, 1, -50, -50)]
+
+
+def test_the_summary_of_two_rides_from_one_tap_each(answer):
+    # Tap 1 boards bus A at 08:00 and tap 3 at 08:20; both are planned to take ten minutes.
+    direct = [*plan(1, 1, ("001", 1, 5, "08:00")), *plan(3, 1, ("001", 2, 5, "08:20"))]
+    summary = answer("itinerary_feature_summary", **TAP_TOWN | {"planned_legs": direct})
+    assert [row for row in summary if not row[0].startswith("next_")] == [
+        ("obs_duration_mins", 2, 30, 14.14214, 20, 25, 30, 35, 40),
+        ("origin_km", 2, *[0] * 7),
+        ("sch_duration_mins", 2, 10, 0, *[10] * 5),
+        ("start_diff_s", 2, *[0] * 7),
+    ]
+
+
+def test_a_hundred_minutes_are_no_outlier_but_a_second_more_is(answer):
+    starts = {1: [0, 6000], 2: [0, 6001, 6100, 13_100]}
+    legs = [
+        leg(request, number, (0, 1), (start, None))
+        for request, own in starts.items()
+        for number, start in enumerate(own)
+    ]
+    assert answer("outlier_itineraries", matched_legs=legs * 2) == [(2, 1, 2, 7000)]
+
+
+def test_a_retry_is_an_attempt_and_a_repeated_row_is_not(answer):
+    tries = [(1, "01:00", 1.0), (1, "01:00", 1.0), (1, "02:00", 3.0), (2, "01:00", None)]
+    responses = [(number, MONDAY, at(time), latency, None) for number, time, latency in tries]
+    summary = answer("planner_latency_summary", plan_responses=responses)
+    assert summary == [(3, 2, 2, 2, 1.41421, 1, 1.5, 2, 2.5, 3)]
+
+
+def test_map_cells_are_cut_off_not_rounded(answer):
+    fixes = [("A", -38.20417, "06:10"), ("A", -38.209, "06:19:59"), ("B", -38.2, "06:20")]
+    rows = [(n, MONDAY, bus, -5.1, lon, at(time), None) for n, (bus, lon, time) in enumerate(fixes)]
+    rows += [(7, MONDAY, "B", 5.12345, 0.0, at("06:10"), None), (8, MONDAY, None, *rows[0][3:])]
+    assert answer("ping_grid_counts", gps_pings=rows) == [
+        ("-5.1**-38.2*", "062", 1, 1),
+        ("-5.1**-38.20", "061", 2, 1),
+        ("5.1230.0**", "061", 1, 1),
+    ]
+
+
+def test_every_table_is_expected_on_every_day_of_any_table(answer):
+    saturday = [{"gps_id": number, "service_date": date(2019, 5, 11)} for number in (1, 2)]
+    days = answer("missing_service_days", gps_pings=saturday, stop_events=run("A", {1: 0}))
+    assert len(days) == 18 and {row[-1] for row in days if row[0] == "boardings"} == {3}
+    assert [row[1:] for row in days if row[0] == "gps_pings"] == [
+        (0, True, False, 2),
+        (0, True, True, 2),
+        (2, False, False, 2),
+    ]
+
+
+def test_a_walk_ends_at_a_kilometre_and_stays_within_a_feed(answer):
+    places = [(1, "a", 0, 9), (2, "a", 0, 9), (3, "a", 999.99, None), (4, "a", -1000.01, 9)]
+    stops = [(n, feed, None, 0.0, east(m), of) for n, feed, m, of in [*places, (5, "b", 0, 9)]]
+    assert answer("walking_links", bus_stops=stops) == [
+        ("a", 1, 2, 0, True),
+        ("a", 1, 3, 999.99, False),
+        ("a", 2, 3, 999.99, False),
+    ]
+
+
+def test_a_ride_takes_time_and_a_missing_route_is_one_of_its_own(answer):
+    ends = [(60, "A"), (180, "A"), (0, "A"), (None, "A"), (300, None)]
+    legs = [leg(1, n, (0, 1), (0, end), route=route) for n, (end, route) in enumerate(ends)]
+    assert answer("ride_time_summary", matched_legs=legs * 2) == [
+        ("all", None, 3, 3, 2, 1, 2, 3, 4, 5),
+        ("route", None, 1, 5, None, 5, 5, 5, 5, 5),
+        ("route", "A", 2, 2, 1.41421, 1, 1.5, 2, 2.5, 3),
+    ]
+
+
+def test_a_prepared_leg_has_local_times_and_the_stops_that_its_feed_knows(answer):
+    planned = plan(1, 1, ("21.0", 1, 99, "22:55"), 2)
+    prepared = answer("prepare_planned_legs", **TAP_TOWN | {"planned_legs": planned * 2})
+    assert [row[2:] for row in prepared] == [
+        (1, "BUS", "021", at("22:55"), at("23:05"), "a", 1, 99, 50, None, 0, 0, None, None),
+        (2, "WALK", None, at("07:50"), at("07:52"), "a", *[None] * 8),
+    ]
