@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 
-from ridetrace.llm import line_dedup
+from ridetrace.llm import line_dedup, queries
 from ridetrace.llm.line_dedup import chunk_starts, remove_repeated_chunks
 from ridetrace.llm.words import flat_bytes, span_hashes
 from tests.building import values
@@ -108,3 +108,13 @@ def test_chunks_with_equal_hashes_but_other_bytes_both_stay(spark, monkeypatch):
         (3, "a\n\nb", 0),
         (4, "\n", 2),
     ]
+
+
+def test_the_sample_documents(spark, tiny_dir):
+    given = values(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")
+    expected = without_later_copies([text.split("\n") for _, text in given])
+    cut = queries.repeated_line_chunks(spark, tiny_dir)
+    assert any(removed for *_, removed in expected)
+    assert values(cut, "doc_id", "text", "n_removed_lines") == [
+        (given[place][0], *result) for place, *result in expected
+    ]

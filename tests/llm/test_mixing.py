@@ -52,6 +52,24 @@ def test_each_source_comes_within_one_document_of_its_target(spark):
     assert values(plan_mix(docs, weights, 0.6, 3, seed=1)) != values(plan)
 
 
+def test_copies_equal_those_of_a_sequential_walk_from_one_offset(spark):
+    sizes = {"big": random.Random(0).sample(range(1, 400), 150), "small": range(1, 60)}
+    plan = plan_mix(sized(spark, sizes), named_weights({"big": 3, "small": 1}), budget=0.37)
+    for _, own in plan.toPandas().sort_values("size").groupby("source"):
+        rate = (own.target / own.source_size).iloc[0]
+
+        def walk(reached: float) -> list[int]:
+            copies = []
+            for _ in range(len(own)):
+                copies.append(math.floor(reached + rate) - math.floor(reached))
+                reached += rate
+            return copies
+
+        # The walk only changes where the offset puts some document's end on a whole number.
+        offsets = (-rate * passed % 1 + 1e-7 for passed in range(len(own) + 1))
+        assert own.copies.tolist() in map(walk, offsets)
+
+
 def test_odd_rows_are_emitted_as_often_as_planned(spark):
     rows = [*ODD_DOCUMENTS, (1, "word " * LONG_WORDS)]
     sources = ["a", None] * 2 + ["a"] * 4 + ["long"]

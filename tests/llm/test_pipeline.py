@@ -49,6 +49,25 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, tmp_path):
     assert results[5].count() == results[4].count() == 9
 
 
+def test_the_quality_stage_judges_odd_rows(spark, tiny_dir):
+    docs = read(spark, tiny_dir, "documents")
+    docs = docs.unionByName(documents(spark, ODD_DOCUMENTS, score="mine"), allowMissingColumns=True)
+    kept = stored(corpus_pipeline.keep_good_documents(spark, docs, tiny_dir), "kept")
+    fates = Counter(values(kept, "doc_id", "text"))
+    assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
+    assert 0 < kept.count() < docs.count()
+    assert len({fates[row] for row in ODD_DOCUMENTS[:3]}) == 1 and fates[ODD_DOCUMENTS[4]] in (0, 2)
+
+
+def test_a_near_copy_goes_whole_or_loses_the_lines_that_it_shares(spark):
+    lines = [" ".join(prose(number, 60)) for number in range(8)]
+    every_line_edited, one_line_edited = [f"{line} x" for line in lines], [*lines[:7], "a new end"]
+    texts = map("\n".join, [lines, every_line_edited, one_line_edited])
+    cut = corpus_pipeline.remove_repeated_lines(spark, documents(spark, [*enumerate(texts)]), "")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, stored(cut, "cut"), "")
+    assert values(kept) == [(0, "\n".join(lines)), (2, "a new end")]
+
+
 def test_an_empty_corpus(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels"):
         read(spark, tiny_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

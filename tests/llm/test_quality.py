@@ -1,12 +1,14 @@
 """The quality classifier's parts, and its accuracy on held-out labels."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridetrace.llm import queries
 from ridetrace.llm.quality import fit_network, fit_temperature, train_quality_model
 from ridetrace.llm.random_indexing import learn_word_vectors
+from ridetrace.llm.training import named_views
 from tests.building import values
 from tests.llm.corpora import LONG_WORDS, ODD_DOCUMENTS, documents, prose
 
@@ -23,6 +25,23 @@ def test_words_in_the_same_company_get_the_same_vector(spark):
     assert np.array_equal(vectors.table, learn_word_vectors(docs.repartition(5)).table)
 
 
+def test_scores_equal_a_plain_pass_word_by_word(spark):
+    # No word stands twice in a row, so each has the same vectors alone as in its text.
+    texts = [list(dict.fromkeys(prose(number, 30, 200))) for number in range(40)]
+    texts = [[word + "!" * (n % 2) for word in words] for n, words in enumerate(texts)]
+    docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    marks = spark.createDataFrame([(number, 1 - number % 2) for number in range(30)], LABELS)
+    model, expected = train_quality_model(docs, marks), []
+    network, layers = model.network, named_views(model.network.weights, model.network.shapes)
+    for words in texts:
+        pooled = sum(model.vectors.pool(pa.array([word]))[0] for word in words) / len(words)
+        sums = (pooled - network.centre) / network.spread @ layers["hidden"] + layers["hidden_bias"]
+        logit = sum(max(unit, 0) * weight for unit, weight in zip(sums, layers["output"]))
+        expected.append(1 / (1 + np.exp(-(logit + layers["output_bias"][0]) / network.temperature)))
+    scores = [score for _, score in values(model.score(docs), "doc_id", "score")]
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(0).standard_normal((1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
