@@ -3,7 +3,9 @@
 from collections.abc import Iterator
 from copy import deepcopy
 from functools import partial
+from itertools import groupby, pairwise
 from math import ceil, log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,11 @@ from ridetrace.llm.words import Words, byte_strings, flat_bytes, lower_case
 # Per phase, the part of the training texts that has been seen by its end, and the learning rate.
 _PHASES = ((1 / 32, 0.02), (1 / 4, 0.015), (1.0, 0.008))
 _HELD_OUT = -1
-_TOKENS_PER_REPLICA = 2_000_000
+_CHUNK_BYTES = 1 << 20
+_TEXT_BYTES = 64
+
+# Changes are added up as whole multiples of one part in this many, so their order doesn't matter.
+_CHANGE_GRID = 2.0**40
 
 
 @stores_only_its_result
@@ -32,17 +38,20 @@ def score_texts(
     architecture: Architecture = Architecture(),
     seed: int = 0,
     words_only: bool = False,
+    replica_tokens: int = 2_000_000,
 ) -> DataFrame:
     """Replace ``text`` by ``n_subwords`` and ``score``, the log10 probability of the whole text.
 
     The model learns in one pass over every token of the rows for which ``learn_from`` is true, by
-    default all. It does so in phases of growing size: each task trains a copy on its own texts, and
-    the copies are averaged. Scores therefore depend a little on how the input is partitioned.
+    default all. It does so in phases of growing size. A phase's texts are dealt by hash to one copy
+    of the model per ``replica_tokens`` tokens; each copy learns its texts in the order of their
+    hashes, and the copies are averaged. More tokens per copy give a better model and longer tasks.
+    The model depends on the rows and the arguments alone, not on partitions or batch sizes.
 
     Overlapping windows then score each subword once, and the end of the text as one more. A null or
     empty text has only that end. Repeated rows are learnt from as often as they occur, and score
-    alike. Without training rows the model keeps its starting weights. Texts are tokenised once and
-    never shuffled.
+    alike. Without training rows the model keeps its starting weights. Texts are tokenised once, and
+    only the ids of those that are learnt from are shuffled.
 
     With ``words_only``, A to Z are lowered and words are joined by single spaces first, so that the
     scores can be set beside those of a model of words.
@@ -56,18 +65,19 @@ def score_texts(
         ids, bounds = tokenizer.encode(texts)
         return byte_strings(ids.astype(id_type), bounds * id_type.itemsize).cast(pa.binary())
 
-    luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**20)) / 2**20
-    phase = sum((luck >= seen).cast("int") for seen, _ in _PHASES)
+    luck = F.xxhash64(F.lit(seed), "doc_id")
+    phase = sum((F.pmod(luck, 2**20) >= seen * 2**20).cast("int") for seen, _ in _PHASES)
     if learn_from is not None:
         phase = F.when(learn_from, phase).otherwise(_HELD_OUT)
     encoded = docs.select(
         F.struct("*").dropFields("text").alias("row"),
         batched_column(pack_ids, "binary", valid_text()).alias("ids"),
+        luck.alias("luck"),
         phase.alias("phase"),
     )
     subwords = (F.length("ids") / id_type.itemsize).cast("bigint") + 1
     encoded = stored(encoded.withColumn("subwords", subwords), "subwords", ["phase"])
-    model = _train(encoded, tokenizer, id_type, architecture, seed)
+    model = _train(encoded, tokenizer, id_type, architecture, seed, replica_tokens)
 
     def score_ids(packed: pa.Array) -> pa.Array:
         return pa.array(text_scores(model, *_unpack(packed, id_type)))
@@ -103,6 +113,7 @@ def _train(
     id_type: np.dtype,
     architecture: Architecture,
     seed: int,
+    replica_tokens: int,
 ) -> AttentionModel:
     training, size = encoded.where(F.col("phase") != _HELD_OUT), tokenizer.size
 
@@ -116,12 +127,13 @@ def _train(
     alphabetical = np.append(size, pc.sort_indices(tokenizer.tokens[:size]).cast(pa.int64()))
     model = AttentionModel(architecture, counts, alphabetical, seed)
     for number, tokens in sorted(training.groupBy("phase").sum("subwords").collect()):
-        # An average of copies that have each seen little would learn little.
-        replicas = ceil(tokens / _TOKENS_PER_REPLICA)
-        texts = encoded.where(F.col("phase") == number).select("ids").coalesce(replicas)
-        improve = partial(_weighted_change, model, id_type, _PHASES[number][1], seed)
-        change = sum_over_partitions(texts, improve, len(model.weights)) / tokens
-        model.weights = model.weights + change.astype(np.float32)
+        replicas = ceil(tokens / replica_tokens)
+        texts = encoded.where(f"phase = {number}").selectExpr("xxhash64(luck, ids) AS turn", "ids")
+        replica = F.pmod("turn", replicas).cast("int")
+        dealt = texts.repartitionById(replicas, replica).sortWithinPartitions("turn")
+        improve = partial(_weighted_change, model, id_type, _PHASES[number][1], seed, tokens)
+        change = sum_over_partitions(dealt, improve, len(model.weights))
+        model.weights = model.weights + (change / _CHANGE_GRID).astype(np.float32)
     return model
 
 
@@ -130,15 +142,32 @@ def _weighted_change(
     id_type: np.dtype,
     rate: float,
     seed: int,
+    all_tokens: int,
     batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """How a pass over ``batches`` changes the weights, times the number of tokens in them."""
+    """How a pass over ``batches`` changes the weights, times their share of ``all_tokens``."""
     replica = deepcopy(model)
     optimiser, random, tokens = Adam(replica.weights), np.random.default_rng(seed), 0
-    for ids, bounds in _texts(batches, id_type):
-        windows, window_bounds = replica.windows(ids, bounds)
+    for packed in _even_chunks(batches):
+        windows, window_bounds = replica.windows(*_unpack(packed, id_type))
         order = random.permutation(window_bounds[-1])
         for batch in np.array_split(order, ceil(len(order) / replica.batch_windows)):
             optimiser.step(replica.gradient(windows.take(batch)), rate)
         tokens += int(windows.real.sum())
-    return (replica.weights - model.weights) * tokens
+    change = (replica.weights - model.weights).astype(np.float64)
+    return np.rint(change * (tokens / all_tokens * _CHANGE_GRID))
+
+
+def _even_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The ids in runs of whole texts, cut by the bytes so far and not where a batch ends."""
+
+    def numbered_pieces() -> Iterator[tuple[int, pa.Array]]:
+        ends = np.zeros(1, np.int64)
+        for packed in (batch["ids"] for batch in batches if len(batch)):
+            ends = ends[-1] + np.cumsum(pc.binary_length(packed).to_numpy() + _TEXT_BYTES)
+            numbers, cuts = np.unique(ends // _CHUNK_BYTES, return_index=True)
+            for number, (start, end) in zip(numbers, pairwise([*cuts, len(packed)])):
+                yield number, packed[start:end]
+
+    for _, pieces in groupby(numbered_pieces(), itemgetter(0)):
+        yield pa.concat_arrays([piece for _, piece in pieces])

@@ -6,6 +6,7 @@ from math import log10
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from ridetrace.llm.frames import keyed_texts, stored, stores_only_its_result
 from ridetrace.llm.tasks import DOC, Columns, lists, map_partitions, slices
 from ridetrace.llm.words import Words, lower_case
 
+_COMMON_WORD_BYTES = 64
+
 
 @stores_only_its_result
 def unigram_scores(
@@ -20,7 +23,7 @@ def unigram_scores(
 ) -> DataFrame:
     """Per document key ``doc``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
-    Tokens are the words with A to Z lowered, told apart by a 64-bit hash, and one end per text.
+    Tokens are the words with A to Z lowered, compared byte for byte, and one end per text.
     They are counted over all rows for which ``learn_from`` is true. The score is the sum of
     log10((count + 1) / (all tokens + distinct tokens + 1)) over a text's tokens. The counts of the
     ``common_words`` most frequent words go to every task, and all others are joined, so no word is
@@ -30,25 +33,31 @@ def unigram_scores(
     rows every token has probability 1.
     """
     training = docs if learn_from is None else docs.where(learn_from)
-    counts = map_partitions(training.select("text"), _count_words, "word bigint, count bigint")
+    counts = map_partitions(training.select("text"), _count_words, "word binary, count bigint")
     counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     totals = counts.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE word IS NULL)")
     tokens, distinct, ends = (total or 0 for total in totals.first())
-    common = counts.dropna().where(F.col("count") > _cutoff(counts, common_words)).toArrow()
-    common_hashes, common_logs = common["word"].to_numpy(), np.log10(common["count"].to_numpy() + 1)
+    is_common = f"count > {_cutoff(counts, common_words)} AND length(word) <= {_COMMON_WORD_BYTES}"
+    common = counts.where(is_common).toArrow()
+    # A hash only proposes a word. Of two with the same hash, the second is joined like a rare one.
+    common_hashes = Words(common["word"].combine_chunks()).hashes()
+    common_hashes, firsts = np.unique(common_hashes, return_index=True)
+    spellings = pa.array([b"", *common["word"].take(firsts).to_pylist()], pa.large_binary())
+    logs = np.log10(np.append(0, common["count"].take(firsts).to_numpy()) + 1)
 
     def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index, logs = pd.Index(common_hashes), np.append(common_logs, 0)
+        index = pd.Index(common_hashes)
         for batch in batches:
             for keys, texts in slices(*batch.columns):
                 words = Words(lower_case(texts))
-                hashes, owners = words.hashes().view(np.int64), words.owners()
-                places = index.get_indexer(hashes)
-                rare = np.flatnonzero(places < 0)
-                rare = lists(np.searchsorted(rare, words.bounds), hashes[rare])
-                yield keys, words.counts, np.bincount(owners, logs[places], len(texts)), rare
+                spelt, places = words.strings(), index.get_indexer(words.hashes()) + 1
+                rare = np.flatnonzero(pc.not_equal(spellings.take(places), spelt))
+                places[rare] = 0
+                common_logs = np.bincount(words.owners(), logs[places], len(texts))
+                rare = lists(np.searchsorted(rare, words.bounds), spelt.take(rare))
+                yield keys, words.counts, common_logs, rare
 
-    ddl = f"{DOC}, words bigint, common_logs double, rare array<bigint>"
+    ddl = f"{DOC}, words bigint, common_logs double, rare array<binary>"
     split = map_partitions(keyed_texts(docs), split_words, ddl)
     split = stored(split.dropDuplicates(["doc"]), "rare-words")
     found = split.select("doc", F.explode("rare").alias("word")).join(counts, "word")
@@ -82,7 +91,7 @@ def _cutoff(counts: DataFrame, most: int) -> int:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in filter(len, batches):
-        hashes = [Words(lower_case(texts)).hashes() for (texts,) in slices(batch["text"])]
-        yield np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
+        words = [Words(lower_case(texts)).strings() for (texts,) in slices(batch["text"])]
+        yield pa.chunked_array(words).value_counts().flatten()
         # A null word stands for the end of a text.
         yield [None], [len(batch)]
