@@ -75,7 +75,7 @@ def _soonest(
     access = with_hub(access.where(in_time)).withColumn("service_date", day)
     access = checkpointed(access.select(*LABEL, *HUB, "time_s"))
     calls = timed_calls(stop_events.where(F.col("service_date") == day), stops, zero)
-    ridden = RideSearch(access, calls.where(in_time), travel.transfer_s).arrivals(max_rides)
+    ridden = RideSearch(access, calls.where(in_time), travel.transfer_s, max_rides).arrivals()
     every_way = ridden.union(access.select(*LABEL, "time_s", F.lit(0)))
     soonest = every_way.groupBy("origin", "stop_id").agg(
         F.min("time_s").alias("travel_s"),
