@@ -3,29 +3,45 @@
 On unit vectors, a least cosine is a greatest distance. Each vector lives in the cell of its nearest
 pivot. By the triangle inequality it can only have a partner in another cell if it lies within that
 distance of their boundary, and only then is it copied there. Cells then join independently. A cell
-hands on counts and a spanning forest, never its pairs.
+hands on counts and a spanning forest, never its pairs. A cell that is still large is divided again,
+by pivots of its own, for as long as that makes cells smaller.
 
 The vectors within half the distance of a pivot are its *core*. By the same inequality they are all
 linked, so a crowd of near copies is counted without being compared.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.llm.components import components, least_connected
-from ridetrace.llm.frames import look_up, stored, stores_only_its_result
+from ridetrace.llm.frames import busy_cells_in_lanes, look_up, stored, stores_only_its_result
 from ridetrace.llm.tasks import Columns, batched_column, visit_cells
 from ridetrace.llm.vectors import as_matrix, by_length, usable_vectors
+from ridetrace.operators.frames import union_all
 
 _BLOCK_ROWS = 256
 _ROUNDING = 1e-6
 _SAMPLE_PER_PIVOT = 8
+_OUT_OF_REACH = 1e12
+
+# A cell of up to this many shards costs less to compare than to divide.
+_FEW_SHARDS = 4
+
+# A task streams the visitors of a shard up to this many times the rows that it holds.
+_VISITORS_PER_RESIDENT = 8
+
+# A cell's boundary is bounded by its pivot against the mean of so many of a vector's nearest.
+_RIVALS = (1, 3)
+
+_POINT = ("id", "copies", "vector")
+_CELL_PIVOTS = "cell struct<label: string, length: int, path: string>, pivots array<array<double>>"
 
 
 @stores_only_its_result
@@ -41,9 +57,9 @@ def link_near_duplicates(
     Two vectors are linked if their cosine in double precision is at least ``min_cosine`` and they
     agree in the column ``within``, if given. A component is named by, and keeps, its smallest id.
 
-    Equal vectors are joined as one. Up to ``max_pivots`` pivots come from a sample of eight vectors
-    apiece, and a cell above ``cell_rows`` is split into shards that visit each other. Neither
-    changes a result.
+    Equal vectors are joined as one. Each division has up to ``max_pivots`` pivots, from a sample
+    of eight vectors apiece. A cell that stays above ``cell_rows`` is split into shards that visit
+    each other, and a shard with many visitors is copied. None of this changes a result.
 
     A row that ``usable_vectors`` leaves out links with nothing and is kept, and vectors of
     different length never link. Rows that repeat an id share its result. Other columns are ignored.
@@ -59,7 +75,8 @@ def link_near_duplicates(
     )
     points = stored(points, "distinct-vectors")
 
-    joined = stored(_joined(points, min_cosine, cell_rows, max_pivots), "forest")
+    division = _Division(sqrt(2 - 2 * min_cosine), cell_rows, max_pivots)
+    joined = stored(_joined(division.visits(points), min_cosine, cell_rows), "forest")
     forest = joined.where("id != to").selectExpr("struct(id) AS node", "struct(to AS id) AS other")
     roots = components(forest).selectExpr("node.id", "root.id AS root")
     links = joined.groupBy("id").agg(F.sum("links").alias("links"))
@@ -78,42 +95,115 @@ def link_near_duplicates(
     )
 
 
-def _joined(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Rows of a point's ``id``, one that it is connected ``to``, and a part of its ``links``."""
-    radius = sqrt(2 - 2 * min_cosine)
-    wanted = F.least(F.ceil(F.count("*") * 2 / cell_rows), F.lit(max_pivots))
-    spaces = points.groupBy("space").agg(wanted.alias("pivots"))
-    most = spaces.agg(F.max("pivots")).first()[0] or 0
-    sample = points.orderBy("content").limit(_SAMPLE_PER_PIVOT * most).select("vector").toArrow()
-    reach = partial(_cells_in_reach, _pivots(sample[0].combine_chunks(), most, radius), radius)
-
-    reaching = look_up(points.drop("content"), spaces, "space", spread_by="id")
-    reaching = reaching.withColumn("cells", batched_column(reach, "array<int>", "vector", "pivots"))
-    visits = stored(reaching, "cells").withColumn("number", F.explode("cells")).select(
-        F.struct("space.*", "number").alias("cell"),
-        F.expr("number = element_at(cells, -1) AS at_home"),
+@dataclass(frozen=True)
+class _Division:
+    """Divides vectors into cells, and sends each to the cells where it may have a partner."""
+
+    radius: float
+    cell_rows: int
+    max_pivots: int
+
+    def visits(self, points: DataFrame) -> DataFrame:
+        """A row per point and final ``cell`` that it is ``at_home`` in or visits."""
+        final, visits = [], self._first_visits(points)
+        while True:
+            cells = visits.where("at_home").groupBy("cell").agg(
+                F.count("*").alias("residents"),
+                F.min("id").alias("first_id"),
+                F.sum("copies").alias("all_copies"),
+                F.expr(
+                    f"NOT any(is_core) AND count(*) > {_FEW_SHARDS * self.cell_rows}"
+                    " AND (count(*) > 0.75 * max(parent_residents)) IS NOT TRUE AS is_divided"
+                ),
+            )
+            cells = stored(cells, "cell-sizes")
+            visits = look_up(visits, cells, "cell", spread_by="id")
+            final.append(visits.where("NOT is_divided"))
+            if cells.where("is_divided").isEmpty():
+                return union_all(final)
+            visits = self._visits_within(visits.where("is_divided"))
+
+    def _pivots_for(self, rows: Column) -> Column:
+        return F.least(F.ceil(rows * 2 / self.cell_rows), F.lit(self.max_pivots))
+
+    def _first_visits(self, points: DataFrame) -> DataFrame:
+        """All spaces share one list of pivots, of which each uses as many as it needs."""
+        spaces = points.groupBy("space").agg(self._pivots_for(F.count("*")).alias("pivots"))
+        most = spaces.agg(F.max("pivots")).first()[0] or 0
+        sample = points.orderBy("content").limit(_SAMPLE_PER_PIVOT * most).select("vector")
+        pivots = _pivots(sample.toArrow()[0].combine_chunks(), most, self.radius)
+        reach = partial(_cells_in_reach, pivots, self.radius)
+        reaching = look_up(points.drop("content"), spaces, "space", spread_by="id").select(
+            F.col("space").withField("path", F.lit("")).alias("cell"),
+            F.lit(True).alias("at_home"),
+            F.lit(None).cast("bigint").alias("residents"),
+            *_POINT,
+            batched_column(reach, "array<int>", "vector", "pivots").alias("cells"),
+        )
+        return _one_row_per_visit(reaching)
+
+    def _visits_within(self, visits: DataFrame) -> DataFrame:
+        """Each cell picks pivots from its residents. They are copied to lanes of its rows."""
+        wanted = self._pivots_for(F.col("residents"))
+        is_drawn = F.pmod(F.xxhash64("id", "cell"), "residents") < _SAMPLE_PER_PIVOT * wanted
+        sample = visits.where(F.col("at_home") & (is_drawn | F.expr("id = first_id")))
+        is_resident = F.lit(False).alias("visitor")
+        sample = sample.select("cell", is_resident, "vector", wanted.alias("wanted"))
+        pivots = visit_cells(sample, partial(_own_pivots, self.radius), _CELL_PIVOTS)
+        pivots = stored(pivots, "pivots").select("*", is_resident)
+
+        members = visits.select("cell", "at_home", "residents", *_POINT)
+        rows = union_all([members.withColumn("visitor", F.lit(True)), pivots])
+        lane_rows = _VISITORS_PER_RESIDENT * self.cell_rows
+        rows = busy_cells_in_lanes(rows.withColumn("parent", F.col("cell")), lane_rows, "id")
+        ddl = ", ".join(map(" ".join, [*members.dtypes, ("cells", "array<int>")]))
+        return _one_row_per_visit(visit_cells(rows, partial(_reach_within, self.radius), ddl))
+
+
+def _own_pivots(radius: float, sample: pa.RecordBatch, _: Iterator) -> Iterator[Columns]:
+    pivots = _pivots(sample["vector"], sample["wanted"][0].as_py(), radius)
+    yield sample["cell"].take([0]), [pivots]
+
+
+def _reach_within(
+    radius: float, chosen: pa.RecordBatch, members: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    pivots = list(as_matrix(chosen["pivots"].flatten()))
+    for rows in members:
+        used = pa.repeat(len(pivots), len(rows))
+        cells = _cells_in_reach(pivots, radius, rows["vector"], used, rows["at_home"])
+        yield *rows.select(["parent", "at_home", "residents", *_POINT]).columns, cells
+
+
+def _one_row_per_visit(reaching: DataFrame) -> DataFrame:
+    """Explode the numbers of the ``cells`` within ``cell``, of which a resident's own is last."""
+    path = F.concat_ws("/", "cell.path", "number")
+    return stored(reaching, "cells").withColumn("number", F.explode("cells")).select(
+        F.col("cell").withField("path", path).alias("cell"),
+        F.expr("at_home AND number = element_at(cells, -1) AS at_home"),
         F.expr("number % 2 = 0 AS is_core"),
-        *("id", "copies", "vector"),
-    )
-    cells = visits.where("at_home").groupBy("cell").agg(
-        F.ceil(F.count("*") / cell_rows).alias("shards"),
-        F.min("id").alias("first_id"),
-        F.sum("copies").alias("all_copies"),
+        F.col("residents").alias("parent_residents"),
+        *_POINT,
     )
-    visits = look_up(visits, cells, "cell", spread_by="id")
+
+
+def _joined(visits: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+    """Rows of a point's ``id``, one that it is connected ``to``, and a part of its ``links``."""
     in_cores = visits.where("at_home AND is_core AND all_copies > copies")
     in_cores = in_cores.selectExpr("id", "first_id AS to", "all_copies - copies AS links")
 
-    own = F.when(F.col("at_home"), F.pmod(F.xxhash64("id"), F.col("shards")))
+    shards = F.ceil(F.col("residents") / cell_rows)
+    own = F.when(F.col("at_home"), F.pmod(F.xxhash64("id"), shards))
     first = F.coalesce(F.when(F.col("is_core"), own), F.lit(0))
-    shard = F.explode(F.sequence(first, F.coalesce(own, F.col("shards") - 1)))
+    shard = F.explode(F.sequence(first, F.coalesce(own, shards - 1)))
     sharded = visits.withColumn("shard", shard).select(
         F.struct("cell.*", "shard").alias("cell"),
         (~F.col("shard").eqNullSafe(own)).alias("visitor"),
-        *("is_core", "id", "copies", "vector"),
+        *("is_core", *_POINT),
     )
+    lanes = busy_cells_in_lanes(sharded, _VISITORS_PER_RESIDENT * cell_rows, spread_by="id")
     ddl = "id bigint, to bigint, links bigint"
-    return visit_cells(sharded, partial(_join_cell, min_cosine), ddl).union(in_cores)
+    return visit_cells(lanes, partial(_join_cell, min_cosine), ddl).union(in_cores)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -135,32 +225,55 @@ def _pivots(sample: pa.Array, most: int, radius: float) -> list[np.ndarray]:
 
 
 def _cells_in_reach(
-    pivots: list[np.ndarray], radius: float, vectors: pa.Array, used: pa.Array
+    pivots: list[np.ndarray],
+    radius: float,
+    vectors: pa.Array,
+    used: pa.Array,
+    at_home: pa.Array | None = None,
 ) -> pa.Array:
     """Per vector, the earlier cells that may hold a partner, and then its own.
 
     Only the first ``used`` pivots count. Pivot p has the core 2p and, around it, the cell 2p + 1.
+    A vector that isn't ``at_home`` among these pivots is met by nobody, so it gets later cells too.
     """
     cells: list = [None] * len(vectors)
+    is_resident = [True] * len(vectors) if at_home is None else at_home.to_pylist()
     for numbers, matrix in by_length(vectors):
         # Any point will do as a pivot, so one of another length is cut or repeated.
         centres = np.array([np.resize(pivot, matrix.shape[1]) for pivot in pivots])
         for start in range(0, len(numbers), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
             squares = _squared_distances(_unit(matrix[block]), centres)
-            squares[np.arange(len(centres)) >= used.to_numpy()[numbers[block], None]] = np.inf
-            homes, to_home = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
-            near = np.sqrt(squares) - np.sqrt(to_home) <= 2 * radius + _ROUNDING
-            # In Euclidean space the boundary is a plane, and its distance is known exactly.
-            apart = np.sqrt(_squared_distances(centres[homes], centres))
-            near &= squares - to_home <= 2 * radius * apart + _ROUNDING
+            is_unused = np.arange(len(centres)) >= used.to_numpy()[numbers[block], None]
+            squares[is_unused] = _OUT_OF_REACH
+            near = near_cells(squares, centres, radius)
             near = np.stack([near & (np.sqrt(squares) <= 1.5 * radius + _ROUNDING), near], axis=2)
-            own = 2 * homes + (np.sqrt(to_home[:, 0]) > radius / 2 - _ROUNDING)
+            is_outer = np.sqrt(squares.min(axis=1)) > radius / 2 - _ROUNDING
+            own = 2 * squares.argmin(axis=1) + is_outer
             for number, reached, home in zip(numbers[block], near, own.tolist()):
-                cells[number] = [*np.flatnonzero(reached.ravel()[:home]).tolist(), home]
+                if is_resident[number]:
+                    cells[number] = [*np.flatnonzero(reached.ravel()[:home]).tolist(), home]
+                else:
+                    cells[number] = np.flatnonzero(reached).tolist()
     return pa.array(cells, pa.list_(pa.int32()))
 
 
+def near_cells(squares: np.ndarray, centres: np.ndarray, radius: float) -> np.ndarray:
+    """From the squared distances of vectors to ``centres``, whose cells may be within ``radius``.
+
+    A point of a cell is no farther from its pivot than from any others, so also in the mean of
+    their squares. In Euclidean space that is one side of a plane, whose distance is known exactly.
+    """
+    distances = np.sqrt(squares)
+    near = distances - distances.min(axis=1, keepdims=True) <= 2 * radius + _ROUNDING
+    for count in (count for count in _RIVALS if count < len(centres)):
+        rivals = np.argpartition(squares, count - 1, axis=1)[:, :count]
+        excess = squares - np.take_along_axis(squares, rivals, axis=1).mean(axis=1, keepdims=True)
+        apart = np.sqrt(_squared_distances(centres[rivals].mean(axis=1), centres))
+        near &= excess <= 2 * radius * apart + _ROUNDING
+    return near
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
     return np.maximum(squares, 0)
@@ -173,7 +286,9 @@ def _join_cell(
     ids, copies = residents["id"].to_numpy(), residents["copies"].to_numpy()
     units = _unit(as_matrix(residents["vector"]))
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    to_compare = 0 if residents["is_core"][0].as_py() else len(ids)
+    # Residents are compared in the first lane alone, and those of a core not at all.
+    is_settled = residents["is_core"][0].as_py() or residents["cell"][0]["lane"].as_py() > 0
+    to_compare = 0 if is_settled else len(ids)
     for start in range(0, to_compare, _BLOCK_ROWS):
         end = start + _BLOCK_ROWS
         linked = np.tril(units[start:end] @ units[:end].T >= min_cosine, start - 1)

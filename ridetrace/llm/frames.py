@@ -147,6 +147,26 @@ def look_up(
     return rows.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def in_lanes(rows: DataFrame, lanes: Column, spread_by: str) -> DataFrame:
+    """Split each ``cell`` by a new field ``lane``: residents are in all, a ``visitor`` in one.
+
+    Every visitor so still meets every resident once, and no task has to stream all visitors.
+    """
+    own, every = F.array(F.pmod(F.hash(spread_by), lanes)), F.sequence(F.lit(0), lanes - 1)
+    dealt = rows.withColumn("_lane", F.explode(F.when(F.col("visitor"), own).otherwise(every)))
+    return dealt.withColumn("cell", F.col("cell").withField("lane", F.col("_lane"))).drop("_lane")
+
+
+def busy_cells_in_lanes(rows: DataFrame, lane_rows: int, spread_by: str) -> DataFrame:
+    """``in_lanes`` with a lane per ``lane_rows`` visitors. ``rows`` is read up to three times."""
+    lanes = F.ceil(F.count("*") / lane_rows).alias("_lanes")
+    busy = stored(rows.where("visitor").groupBy("cell").agg(lanes).where("_lanes > 1"), "lanes")
+    if busy.isEmpty():
+        return in_lanes(rows, F.lit(1), spread_by)
+    rows = look_up(rows, busy, "cell", spread_by, how="left")
+    return in_lanes(rows, F.coalesce("_lanes", F.lit(1)), spread_by).drop("_lanes")
+
+
 def with_repeated_key(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
     """The rows whose ``key`` another row has too, with the aggregates ``facts`` of that key.
 

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridetrace import specs
 from ridetrace.llm import queries
-from ridetrace.llm.embedding_dedup import link_near_duplicates
+from ridetrace.llm.embedding_dedup import link_near_duplicates, near_cells
+from ridetrace.llm.frames import busy_cells_in_lanes
 from ridetrace.llm.kd_tree import KDTree
 from ridetrace.llm.neighbours import chi_square_quantile, nearest_neighbours
 from tests.building import values
@@ -50,6 +52,13 @@ def test_full_confidence_is_exact_with_ties_copies_and_odd_rows(spark):
     assert values(found) == true_neighbours(rows, range(0, 302, 20), 5)
 
 
+def test_more_queries_than_a_shard_takes_are_shared_between_its_copies(spark):
+    rows = list(enumerate(random_vectors(0, 150, 12)))
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table, table, k=3, confidence=1, shard_rows=40)
+    assert values(found) == true_neighbours(rows, range(150), 3)
+
+
 def test_recall_across_shards(spark):
     rows = list(enumerate(random_vectors(0, 3000, 32)))
     table = embeddings(spark, rows)
@@ -64,15 +73,35 @@ def test_recall_on_the_sample_embeddings(spark, small_dir):
     assert recall(values(queries.embedding_neighbours(spark, small_dir)), expected) >= 0.9
 
 
-@pytest.mark.parametrize("cell_rows", [16, 2048])
-def test_links_across_cell_boundaries_equal_those_of_all_pairs(spark, cell_rows):
+@pytest.mark.parametrize("sizes", [(16, 4096), (2048, 4096), (8, 4)], ids=str)
+def test_links_across_cell_boundaries_equal_those_of_all_pairs(spark, sizes):
     cloud = 5 + random_vectors(1, 250, 3) / 3
     vectors = [*random_vectors(0, 500, 3), *cloud, *[[1.0, 2.0, 3.0]] * 90, [1.0, 1.0], [7.0, 7.0]]
     rows = [*enumerate(vectors), *ODD_VECTORS[:-1]]
     labels = [None if number % 10 == 9 else "ab"[number % 7 == 0] for number in range(len(rows))]
     table = embeddings(spark, rows, label=labels, copies="mine", kept="clash")
     expected = run_sql_on({"embeddings": table.toArrow()}, specs.statement("embedding_duplicates"))
-    assert_same_rows(link_near_duplicates(table, 0.98, "label", cell_rows).toArrow(), expected)
+    assert_same_rows(link_near_duplicates(table, 0.98, "label", *sizes).toArrow(), expected)
+
+
+@pytest.mark.parametrize(("length", "radius"), [(3, 0.2), (8, 0.6), (24, 1.0)])
+def test_no_cell_with_a_partner_is_ruled_out(length, radius):
+    points = random_vectors(0, 1500, length).astype(np.float64)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    squares = np.maximum(2 - 2 * points @ points.T, 0)
+    to_pivots, (one, other) = squares[:, :60], np.nonzero(squares <= radius**2)
+    assert len(one) > 2 * len(points)
+    assert near_cells(to_pivots, points[:60], radius)[one, to_pivots.argmin(axis=1)[other]].all()
+
+
+def test_a_busy_cell_is_dealt_to_lanes_in_which_each_visitor_meets_each_resident_once(spark):
+    rows = spark.range(3000).selectExpr("id", "struct(id % 100 = 0 AS quiet) AS cell")
+    dealt = busy_cells_in_lanes(rows.selectExpr("*", "id >= 10 AS visitor"), 300, spread_by="id")
+    sizes = dealt.groupBy("cell").agg(F.count_if("visitor").alias("visitors"), F.count("*"))
+    *busy, quiet = values(sizes)
+    assert quiet == ((True, 0), 29, 30)
+    assert len(busy) == 10 and sum(visitors for _, visitors, _ in busy) == 2961
+    assert all(visitors < 400 and rows == visitors + 9 for _, visitors, rows in busy)
 
 
 def test_repeated_and_null_ids_without_labels(spark):
@@ -84,4 +113,5 @@ def test_repeated_and_null_ids_without_labels(spark):
 def test_empty_tables(spark):
     nothing = embeddings(spark, [])
     assert not nearest_neighbours(nothing, embeddings(spark, [(1, [1.0])])).collect()
+    assert not nearest_neighbours(embeddings(spark, [(1, [1.0])]), nothing).collect()
     assert not link_near_duplicates(nothing).collect()
