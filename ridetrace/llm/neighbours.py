@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import look_up, stored, stores_only_its_result
+from ridetrace.llm.frames import busy_cells_in_lanes, look_up, stored, stores_only_its_result
 from ridetrace.llm.kd_tree import KDTree, depth_for
 from ridetrace.llm.tasks import Columns, batched_column, rows_as_lists, visit_cells
 from ridetrace.llm.vectors import as_matrix, by_length, usable_vectors
@@ -36,7 +36,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     confidence: float = 0.98,
-    projections: int = 16,
+    projections: int = 32,
     shard_rows: int = 16_384,
     max_sample: int = 100_000,
     seed: int = 0,
@@ -45,10 +45,12 @@ def nearest_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. The score is the
     exact Euclidean distance in double precision, and ties go to the smaller id. Each true neighbour
-    is found with a probability of at least ``confidence``; at 1 the search is exact.
+    is found with a probability of at least ``confidence``; at 1 the search is exact. More
+    ``projections`` sharpen the test, so that fewer vectors are verified at the same confidence.
 
     Only the top of the tree is fitted on a sample, of at most ``max_sample`` vectors. Every vector
     is indexed, and a region above ``shard_rows``, as of many copies, is split between tasks by id.
+    A shard that more queries than that visit is copied, and each copy takes a share of them.
 
     A query never finds its own id or a vector of another length, and gets fewer rows if there are
     fewer candidates. ``usable_vectors`` says what becomes of null, broken and repeated rows.
@@ -90,6 +92,7 @@ def nearest_neighbours(
         )
         cell = F.struct("region.*", "shard").alias("cell")
         rows = rows.select(cell, "visitor", "vec_id", "vector", "radius")
+        rows = busy_cells_in_lanes(rows, shard_rows, spread_by="vec_id")
         return visit_cells(rows, search, "query_id bigint, vec_id bigint, score double")
 
     asked = stored(asked.select("vec_id", "vector", home), "queries")
@@ -135,6 +138,21 @@ class _Points(NamedTuple):
     projected: np.ndarray
 
 
+class _Leaves(NamedTuple):
+    """A tree's points leaf by leaf. Short leaves are filled up with points that nothing is near."""
+
+    tree: KDTree
+    numbers: np.ndarray
+    projected: np.ndarray
+
+    @classmethod
+    def of(cls, tree: KDTree, projected: np.ndarray) -> "_Leaves":
+        sizes = np.array([len(leaf) for leaf in tree.leaves])
+        numbers = np.full((len(sizes), sizes.max()), -1)
+        numbers[np.arange(sizes.max()) < sizes[:, None]] = np.concatenate(tree.leaves)
+        return cls(tree, numbers, np.where(numbers[:, :, None] < 0, np.nan, projected[numbers]))
+
+
 @dataclass(frozen=True)
 class _Search:
     """Searches the residents of one shard for a stream of queries."""
@@ -160,30 +178,32 @@ class _Search:
     ) -> Iterator[Columns]:
         points = self._points(residents)
         tree = KDTree(points.projected, depth_for(len(residents), _LEAF_SIZE))
+        leaves = _Leaves.of(tree, points.projected)
         for batch in visitors:
             for start in range(0, len(batch), _QUERY_BLOCK):
                 block = batch[start : start + _QUERY_BLOCK]
                 radii = block["radius"].fill_null(np.inf).to_numpy().copy()
-                yield self._walk(tree, points, self._points(block), radii)
+                yield self._walk(leaves, points, self._points(block), radii)
 
     def _points(self, rows: pa.RecordBatch) -> _Points:
         vectors = rows["vector"]
         return _Points(rows["vec_id"].to_numpy(), as_matrix(vectors), self.project(vectors))
 
-    def _walk(self, tree: KDTree, points: _Points, asked: _Points, radii: np.ndarray) -> Columns:
+    def _walk(self, leaves: _Leaves, points: _Points, asked: _Points, radii: np.ndarray) -> Columns:
         """All queries take their next nearest leaf in step, until their stopping tests hold."""
-        to_leaves = tree.distances_to_leaves(asked.projected)
+        to_leaves = leaves.tree.distances_to_leaves(asked.projected)
         queries, finds, scores = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
-        for leaves in np.argsort(to_leaves, axis=1).T:
+        for next_leaf in np.argsort(to_leaves, axis=1).T:
             reach = self.reach(asked.projected, radii)
-            going = np.flatnonzero(to_leaves[np.arange(len(leaves)), leaves] <= reach)
+            going = np.flatnonzero(to_leaves[np.arange(len(next_leaf)), next_leaf] <= reach)
             if not len(going):
                 break
-            members = [tree.leaves[leaf] for leaf in leaves[going]]
-            query, point = np.repeat(going, [len(own) for own in members]), np.concatenate(members)
-            close = _distances(asked.projected, query, points.projected, point) <= reach[query]
-            close &= asked.ids[query] != points.ids[point]
-            query, point = query[close], point[close]
+            gaps = leaves.projected.take(next_leaf[going], axis=0)
+            gaps -= asked.projected[going, None]
+            close = np.sqrt(np.einsum("qpa,qpa->qp", gaps, gaps)) <= reach[going, None]
+            members = leaves.numbers[next_leaf[going]]
+            close &= asked.ids[going, None] != points.ids[members]
+            query, point = np.repeat(going, close.sum(axis=1)), members[close]
             score = _distances(asked.vectors, query, points.vectors, point)
 
             better = score <= radii[query]
