@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.llm.frames import stored, stores_only_its_result
+from ridetrace.llm.frames import in_lanes, stored, stores_only_its_result
 from ridetrace.llm.tasks import Columns, visit_cells
 from ridetrace.llm.vectors import usable_vectors
 from ridetrace.operators.frames import union_all
@@ -47,8 +47,8 @@ _SCORES_HELD = 1 << 22
 class Mining:
     """How many rows to take per anchor, and how close a negative must come to its positive.
 
-    Each component x counts as floor(``scale`` * x). A task holds about ``block_rows`` vectors,
-    which changes no result.
+    Each component x counts as floor(``scale`` * x). A task holds about ``block_rows`` vectors, and
+    scores about as many anchors against them at most, which changes no result.
     """
 
     positives: int = 5
@@ -84,7 +84,7 @@ def mine_hard_negatives(
     positives = first_per_group(alike, ["anchor_id"], [F.desc("score"), "vec_id"], mining.positives)
     positives = stored(positives, "positives")
     tops = positives.groupBy(F.col("anchor_id").alias("vec_id"))
-    asking = asking.join(tops.agg(F.collect_set("score").alias("tops")), "vec_id")
+    asking = stored(asking.join(tops.agg(F.collect_set("score").alias("tops")), "vec_id"), "tops")
     negatives = stored(_scored_pairs(vectors, asking, blocks, mining, _best_below), "negatives")
 
     pairs = positives.select("*", F.lit(False)).union(negatives.select("*", F.lit(True)))
@@ -130,7 +130,8 @@ def _scored_pairs(
         side.select("*", block.alias("block"), F.lit(side is anchors).alias("visitor"))
         for side, block in ((vectors, own_block), (anchors, every_block))
     )
-    cells = rows.withColumn("cell", F.struct("block"))
+    lanes = F.lit(max(1, ceil(anchors.count() / mining.block_rows)))
+    cells = in_lanes(rows.withColumn("cell", F.struct("block")), lanes, spread_by="vec_id")
     return visit_cells(cells, partial(_score_block, mining, choose), _PAIR)
 
 
