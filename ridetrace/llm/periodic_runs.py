@@ -108,12 +108,14 @@ def follow_diagonals(
     """The start, length and period of each run, as soon as it has ended.
 
     Each word's earlier occurrences, nearest first, add one to the matches of their lags. Inside a
-    run, no lag beyond its period is opened, which keeps a long run linear. A longer run isn't lost
-    by that: within three of its periods it passes a word that no shorter run has reached yet, and
-    its matches so far are counted when it is opened there.
+    run, no lag beyond its period is opened, and one that still lacks a whole period of matches is
+    put to rest. That keeps long runs linear. A longer run isn't lost by either: in each period
+    after its second it passes a word that no shorter run has reached yet, and its matches so far
+    are counted when it is opened there.
     """
     occurrences: dict[int, list[int]] = defaultdict(list)
     active: dict[int, int] = {}
+    resting: dict[int, tuple[int, int]] = {}
     needed = [limits.matches_needed(lag) for lag in range(len(words) // limits.min_repeats + 1)]
     for place, (word, context) in enumerate([*zip(words, contexts), (None, None)]):
         grown, reach = {}, len(needed) - 1
@@ -122,26 +124,33 @@ def follow_diagonals(
             if lag > reach:
                 break
             if words[earlier] == word:
-                grown[lag] = (active.get(lag) or _matches_before(words, place, lag)) + 1
+                grown[lag] = (active.get(lag) or _matches_before(words, place, lag, resting)) + 1
                 if grown[lag] >= needed[lag]:
                     reach = lag
         # Lags are in rising order, so a run comes before the multiples of its period.
         ended = set()
         for lag, matches in active.items():
-            if words[place - lag] == word:
+            if words[place - lag] != word:
+                if matches >= needed[lag] and matches + lag not in ended:
+                    ended.add(matches + lag)
+                    yield place - matches - lag, matches + lag, lag
+            elif lag > reach and matches + lag < needed[lag]:
+                resting[lag] = place, matches
+            else:
                 grown[lag] = matches + 1
-            elif matches >= needed[lag] and matches + lag not in ended:
-                ended.add(matches + lag)
-                yield place - matches - lag, matches + lag, lag
         active = grown
         occurrences[context].append(place)
 
 
-def _matches_before(words: Sequence[int], place: int, lag: int) -> int:
+def _matches_before(
+    words: Sequence[int], place: int, lag: int, resting: dict[int, tuple[int, int]]
+) -> int:
+    """A diagonal's matches up to ``place``, counted back no farther than where it came to rest."""
+    since, known = resting.pop(lag, (lag, 0))
     first = place
-    while first > lag and words[first - 1] == words[first - 1 - lag]:
+    while first > since and words[first - 1] == words[first - 1 - lag]:
         first -= 1
-    return place - first
+    return place - first + (known if first == since else 0)
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -85,6 +85,32 @@ def test_a_very_long_run(period):
     assert found_runs([["start", *words, "end"]]) == [(1, LONG_WORDS, period)]
 
 
+class CountedReads(list):
+    reads = 0
+
+    def __getitem__(self, place):
+        self.reads += 1
+        return super().__getitem__(place)
+
+
+@pytest.mark.parametrize("root", ["a", "abc", "aab"])
+def test_several_long_runs_of_the_same_words_take_linear_time(root):
+    run = root * (6000 // len(root))
+    text = f"{run}x{run}y{run}"
+    words, contexts = CountedReads(text), [text[end - 4 : end + 1] for end in range(len(text))]
+    runs = list(follow_diagonals(words, contexts, RunLimits()))
+    assert runs == [(6001 * turn, 6000, len(root)) for turn in range(3)]
+    assert words.reads < 20 * len(text)
+
+
+@pytest.mark.parametrize("limits", [RunLimits(), RunLimits(3, 3)], ids=str)
+def test_a_run_of_runs_is_found_wherever_it_starts_and_ends(limits):
+    text = ("a" * 7 + "b" + "ca" * 5) * 6
+    for start, length in product(range(18), range(50, 91)):
+        part = text[start : start + length]
+        assert found_runs([part], limits) == true_runs(part, limits)
+
+
 def test_the_report_among_odd_rows(spark):
     texts = ["a a a a a", "a\ta a\na a a", "x y x y x y x", "x y " * 4, "A a " * 3, "é " * 9 + "e"]
     texts += ["a a a a a a b " * 4, "a " * 8 + "b a " * 3 + "b", "a " * 6 + "b " * 6]
