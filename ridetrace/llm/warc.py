@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetrace.llm.frames import NO_ID, look_up, stored
+from ridetrace.llm.long_bytes import ARROW_SCHEMES, Sliceable, opened
 from ridetrace.llm.tasks import Columns, map_partitions, slices
 from ridetrace.llm.warc_records import (
     Gap,
@@ -34,6 +35,7 @@ _ENTRY = (
     " payload binary"
 )
 _BATCH_BYTES = 1 << 21
+_GAP_BYTES = 1 << 24
 
 
 def write_archives(
@@ -145,28 +147,46 @@ def _page_record(
     return format_record(headers, head if original else head + payload)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = 1 << 25) -> DataFrame:
     """One entry per valid record and per gap of the plain or gzipped archives under ``path``.
 
     An entry has its ``archive`` and its bytes from ``start`` to ``end``. A record has ``headers``
     by lower-case name and a ``payload``. A gap has the failed check as ``damage``, and its raw
-    bytes as ``payload``. Every byte of an archive lies in an entry, and an empty file gives none.
-    One task holds one archive in memory, so an archive must be below 2 GB.
+    bytes as ``payload``; a very long gap comes in several entries. Every byte of an archive lies in
+    an entry, and an empty file gives none.
+
+    Spark hands a file of up to ``whole_bytes`` to its task in one piece. A larger one, of any size,
+    is streamed through Arrow's file system, which finds its credentials for itself. Only on a store
+    that Arrow doesn't know are all files read in one piece, and must be below 2 GB.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
 
-    def read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 yield from _in_batches(_entries(name.as_py(), content.as_py()))
 
-    return map_partitions(files.select("path", "content"), read_entries, _ENTRY)
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for name, url in zip(*batch.columns):
+                with opened(url.as_py()) as archive:
+                    yield from _in_batches(_entries(name.as_py(), archive))
+
+    # A filter on the length is applied to the listing, before any content is read.
+    large = files.where(F.col("length") > whole_bytes).select("path", "_metadata.file_path")
+    example = large.first()
+    if not example or example.path.partition(":")[0] not in ARROW_SCHEMES:
+        return map_partitions(files.select("path", "content"), read_whole, _ENTRY)
+    small = files.where(F.col("length") <= whole_bytes).select("path", "content")
+    return map_partitions(small, read_whole, _ENTRY).union(map_partitions(large, stream, _ENTRY))
 
 
-def _entries(name: str, archive: bytes) -> Iterator[tuple]:
+def _entries(name: str, archive: Sliceable) -> Iterator[tuple]:
     for item in salvage(archive):
         if isinstance(item, Gap):
-            yield name, item.start, item.end, item.reason, None, archive[item.start : item.end]
+            for start in range(item.start, item.end, _GAP_BYTES):
+                end = min(start + _GAP_BYTES, item.end)
+                yield name, start, end, item.reason, None, archive[start:end]
         else:
             yield name, item.start, item.end, None, item.headers, payload_of(item)
 

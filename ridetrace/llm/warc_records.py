@@ -4,19 +4,29 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
+from itertools import chain, islice
 from typing import NamedTuple
 
+from ridetrace.llm.long_bytes import ReplayedBytes, Sliceable
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_PADDING = zlib.compress(b"", wbits=_GZIP_FORMAT)
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = re.compile(re.escape(_GZIP_MAGIC))
 _MEMBER_OR_VERSION_LINE = re.compile(_MEMBER.pattern + b"|" + _VERSION_LINE.pattern)
+_LINE_END = re.compile(rb"\r\n")
+_LONGEST_MATCH = len(b"WARC/1.1\r\n")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_BYTES = 1 << 14
+_SEARCH_BYTES = 1 << 10
+
+# A member that inflates to more than this isn't held, but inflated a second time as it is read.
+_HELD_BYTES = 1 << 24
 
 
 class Record(NamedTuple):
@@ -39,7 +49,7 @@ class Gap(NamedTuple):
 class _Damage(Exception):
     """A failed check, and the records that could be proved whole in spite of it."""
 
-    def __init__(self, reason: str, rescued: Sequence[Record] = ()):
+    def __init__(self, reason: str, rescued: Iterable[Record] = ()):
         super().__init__(reason)
         self.rescued = rescued
 
@@ -68,7 +78,7 @@ def payload_of(record: Record) -> bytes:
     return record.block
 
 
-def salvage(archive: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: Sliceable) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzipped archive, and the gaps between them, in order.
 
     After a failed check the reader looks for the next gzip member or version line that passes all
@@ -78,81 +88,126 @@ def salvage(archive: bytes) -> Iterator[Record | Gap]:
 
     A cut or corrupt member is a gap, but the records before its damage are kept if they have a
     block digest that holds. They carry the bounds of the gap.
+
+    However long the archive or a member is, only a record or two and some megabytes are held.
     """
     return _salvage(archive, _MEMBER_OR_VERSION_LINE)
 
 
-def _salvage(data: bytes, opening: re.Pattern) -> Iterator[Record | Gap]:
-    position, gap, rescued, resume_at = 0, None, [], opening
+def _salvage(data: Sliceable, opening: re.Pattern) -> Iterator[Record | Gap]:
+    position, gap, rescued, resume_at = 0, None, (), opening
     while position < len(data):
         try:
-            if opening is not _VERSION_LINE and data.startswith(_GZIP_MAGIC, position):
-                found, resume_at = _read_member(data, position), _MEMBER
+            if opening is not _VERSION_LINE and _match(data, _MEMBER, position):
+                (found, end), resume_at = _read_member(data, position), _MEMBER
             else:
-                found, resume_at = [_read_record(data, position)], _VERSION_LINE
+                record = _read_record(data, position)
+                found, end, resume_at = [record], record.end, _VERSION_LINE
         except _Damage as damage:
+            if rescued and damage.rescued:
+                yield from _within(gap.start, position, chain(rescued, [gap]))
+                gap = None
             gap = gap or Gap(position, len(data), str(damage))
-            rescued += damage.rescued
+            rescued = damage.rescued or rescued
             resume_at = _MEMBER if rescued else resume_at
-            candidate = resume_at.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = _search(data, resume_at, position + 1)
             continue
         if gap:
-            yield from (item._replace(start=gap.start, end=position) for item in (*rescued, gap))
+            yield from _within(gap.start, position, chain(rescued, [gap]))
         yield from found
-        position, gap, rescued = found[-1].end, None, []
+        position, gap, rescued = end, None, ()
     if gap:
-        yield from (item._replace(start=gap.start, end=gap.end) for item in (*rescued, gap))
+        yield from _within(gap.start, gap.end, chain(rescued, [gap]))
+
+
+def _match(data: Sliceable, pattern: re.Pattern, start: int) -> re.Match | None:
+    return pattern.match(data[start : start + _LONGEST_MATCH])
+
 
+def _search(data: Sliceable, pattern: re.Pattern, start: int) -> int:
+    """Where ``pattern`` next matches, or the end of ``data``."""
+    for first in range(start, len(data), _SEARCH_BYTES):
+        if found := pattern.search(data[first : first + _SEARCH_BYTES + _LONGEST_MATCH]):
+            return first + found.start()
+    return len(data)
 
-def _read_member(data: bytes, start: int) -> list[Record | Gap]:
-    inflater, parts, end = zlib.decompressobj(_GZIP_FORMAT), [], start
+
+def _within(start: int, end: int, items: Iterable[Record | Gap]) -> Iterator[Record | Gap]:
+    """The records among ``items`` and then their first gap, all with the given bounds."""
+    gap = None
+    for item in items:
+        if isinstance(item, Record):
+            yield Record(start, end, item.headers, item.block)
+        else:
+            gap = gap or Gap(start, end, item.reason)
+    if gap:
+        yield gap
+
+
+def _read_member(data: Sliceable, start: int) -> tuple[Iterator[Record | Gap], int]:
+    """What the gzip member at ``start`` holds, and where it ends."""
+    content, end, failed_check = _open_member(data, start)
+    inside = _proved_records(content) if failed_check else _salvage(content, _VERSION_LINE)
+    # Two gaps never follow each other here, so any record shows within two items.
+    head = list(islice(inside, 2))
+    if failed_check:
+        raise _Damage(failed_check, head and chain(head, inside))
+    if not any(isinstance(item, Record) for item in head):
+        raise _Damage(head[0].reason if head else "empty_member")
+    if data[end : end + len(_PADDING)] == _PADDING:
+        end += len(_PADDING)
+    return _within(start, end, chain(head, inside)), end
+
+
+def _open_member(data: Sliceable, start: int) -> tuple[Sliceable, int, str | None]:
+    """All that can be inflated of a member, how far it was read, and the check that it fails."""
+    parts, size, end, failed_check = [], 0, start, None
+    try:
+        for part, end in _inflate(data, start):
+            size += len(part)
+            if size <= _HELD_BYTES:
+                parts.append(part)
+    except _Damage as damage:
+        failed_check = str(damage)
+    if size <= _HELD_BYTES:
+        return b"".join(parts), end, failed_check
+    again = ReplayedBytes(lambda: (part for part, _ in _inflate(data, start)), size, _HELD_BYTES)
+    return again, end, failed_check
+
+
+def _inflate(data: Sliceable, start: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content in parts, each with the position up to which ``data`` has been used."""
+    inflater, end = zlib.decompressobj(_GZIP_FORMAT), start
     while not inflater.eof:
-        chunk = data[end : end + _INFLATE_BYTES]
+        chunk, before = data[end : end + _INFLATE_BYTES], inflater.copy()
         if not chunk:
-            raise _Damage("cut_member", _proved_records(b"".join(parts)))
+            raise _Damage("cut_member")
         try:
-            parts.append(inflater.decompress(chunk))
+            part = inflater.decompress(chunk)
         except zlib.error:
-            inflated = _inflated_up_to_error(data[start:end], chunk)
-            raise _Damage("corrupt_member", _proved_records(inflated)) from None
+            # zlib drops the output of a call that fails, so the chunk is fed again byte by byte.
+            with suppress(zlib.error):
+                for place in range(len(chunk)):
+                    yield before.decompress(chunk[place : place + 1]), end + place + 1
+            raise _Damage("corrupt_member") from None
         end += len(chunk) - len(inflater.unused_data)
-    inside = list(_salvage(b"".join(parts), _VERSION_LINE))
-    records = [item for item in inside if isinstance(item, Record)]
-    gaps = [item for item in inside if isinstance(item, Gap)]
-    if not records:
-        raise _Damage(gaps[0].reason if gaps else "empty_member")
-    padding = gzip_member(b"")
-    if data.startswith(padding, end):
-        end += len(padding)
-    return [item._replace(start=start, end=end) for item in records + gaps[:1]]
-
-
-def _inflated_up_to_error(sound: bytes, failing: bytes) -> bytes:
-    """zlib drops the output of a call that fails, so the last chunk is fed again byte by byte."""
-    inflater = zlib.decompressobj(_GZIP_FORMAT)
-    parts = [inflater.decompress(sound)]
-    with suppress(zlib.error):
-        for place in range(len(failing)):
-            parts.append(inflater.decompress(failing[place : place + 1]))
-    return b"".join(parts)
-
-
-def _proved_records(inflated: bytes) -> list[Record]:
+        yield part, end
+
+
+def _proved_records(inflated: Sliceable) -> Iterator[Record]:
     """The unbroken run of records at the start of ``inflated`` whose block digests hold."""
-    records, position = [], 0
+    position = 0
     with suppress(_Damage):
         while _algorithm((record := _read_record(inflated, position)).headers):
-            records.append(record)
+            yield record
             position = record.end
-    return records
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _read_record(data: Sliceable, start: int) -> Record:
+    version = _match(data, _VERSION_LINE, start)
     if not version:
         raise _Damage("no_version_line")
-    headers, block_start = _read_headers(data, version.end())
+    headers, block_start = _read_headers(data, start + version.end())
     if any(name not in headers for name in _MANDATORY_FIELDS):
         raise _Damage("missing_field")
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
@@ -160,7 +215,7 @@ def _read_record(data: bytes, start: int) -> Record:
     block_end = block_start + int(headers["content-length"])
     if block_end + len(_BLANK_LINE) > len(data):
         raise _Damage("cut_record")
-    if not data.startswith(_BLANK_LINE, block_end):
+    if data[block_end : block_end + len(_BLANK_LINE)] != _BLANK_LINE:
         raise _Damage("wrong_length")
     block = data[block_start:block_end]
     if not _digest_holds(headers, block):
@@ -168,13 +223,13 @@ def _read_record(data: bytes, start: int) -> Record:
     return Record(start, block_end + len(_BLANK_LINE), headers, block)
 
 
-def _read_headers(data: bytes, position: int) -> tuple[dict[str, str], int]:
+def _read_headers(data: Sliceable, position: int) -> tuple[dict[str, str], int]:
     """The fields by lower-case name, with folded lines and repeats joined, and where they end."""
     headers: dict[str, str] = {}
     name = None
-    while (line_end := data.find(b"\r\n", position)) != position:
-        if line_end < 0:
-            raise _Damage("cut_record")
+    while (line_end := _search(data, _LINE_END, position)) < len(data):
+        if line_end == position:
+            return headers, position + 2
         line = data[position:line_end].decode(errors="replace")
         if name and line[0] in " \t":
             headers[name] += f" {line.strip()}"
@@ -186,7 +241,7 @@ def _read_headers(data: bytes, position: int) -> tuple[dict[str, str], int]:
                 raise _Damage("bad_header")
             headers[name] = f"{headers[name]}, {value}" if name in headers else value
         position = line_end + 2
-    return headers, position + 2
+    raise _Damage("cut_record")
 
 
 def _algorithm(headers: Mapping[str, str]) -> str | None:

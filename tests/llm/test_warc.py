@@ -4,15 +4,17 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
 
-from ridetrace.llm import queries, warc
+from ridetrace.llm import queries, warc, warc_records
+from ridetrace.llm.long_bytes import opened
 from ridetrace.llm.warc_records import Gap, Record, format_record, gzip_member, salvage
-from tests.building import values
+from tests.building import settings, values
 
 PAGES = "page_id bigint, url string, html string, payload string, content string"
 
@@ -90,6 +92,41 @@ def test_an_archive_inside_a_payload_stays_a_payload():
     assert read(b"") == ([], [])
 
 
+def test_a_member_that_is_too_long_to_hold_reads_alike(monkeypatch):
+    records = [record(number, random.Random(number).randbytes(900)) for number in range(80)]
+    records[30] = records[30].replace(b"Length: 900", b"Length: 40000")
+    member = gzip_member(b"".join(records))
+    archives = [member + GZIPPED[1], member[:-4] + member[:50_000] + GZIPPED[1], member[:70_000]]
+    held = [list(salvage(archive)) for archive in archives]
+    assert len(read(archives[0])[0]) == 80 and len(read(archives[1])[1]) == 2
+    monkeypatch.setattr(warc_records, "_HELD_BYTES", 2000)
+    assert [list(salvage(archive)) for archive in archives] == held
+
+
+@pytest.mark.parametrize("write", [open, gzip.open], ids=["plain", "one member"])
+def test_a_long_archive_is_read_in_bounded_memory(tmp_path, monkeypatch, write):
+    path, block = tmp_path / "long.warc", random.Random(0).randbytes(1 << 12) * 16
+    with write(path, "wb") as file:
+        file.writelines(record(number, block) for number in range(1000))
+    monkeypatch.setattr(warc_records, "_HELD_BYTES", 1 << 20)
+    tracemalloc.start()
+    with opened(path.as_uri()) as archive:
+        whole = sum(item.block == block for item in salvage(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert whole == 1000 and peak < 1000 * len(block) / 4
+
+
+def test_streamed_archives_give_the_same_entries_beyond_what_spark_would_read(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(PLAIN[0])
+    (tmp_path / "100% plain.warc").write_bytes(b"junk".join(PLAIN))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(GZIPPED)[:-60])
+    whole = warc.read_archives(spark, str(tmp_path)).collect()
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(PLAIN[0]))}):
+        streamed = warc.read_archives(spark, str(tmp_path), whole_bytes=len(PLAIN[0])).collect()
+    assert len(whole) == 15 and sorted(streamed, key=repr) == sorted(whole, key=repr)
+
+
 def test_odd_pages_come_back_through_their_revisits(spark, tmp_path):
     huge, tricky = "é" * 2**23, "\r\n\r\nWARC/1.1\r\n\x00"
     rows = [(1, "http://a.example/\r\nX: y", tricky), (7, None, tricky), (None, "", tricky)]
