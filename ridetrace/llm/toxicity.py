@@ -32,6 +32,10 @@ _PASSAGE_WORDS = 40
 # A term is evidence only by what its log odds exceed this many of their standard errors.
 _DOUBT = 2.0
 
+# Weights are added up as whole multiples of one part in this many, so no score depends on the texts
+# that came before it in its batch.
+_WEIGHT_GRID = 2.0**30
+
 _STEPS = 400
 _RATE = 0.2
 _PRIOR_VARIANCE = 16.0
@@ -42,7 +46,8 @@ class Training:
     """The weight of the counterfactual penalty, the groups it swaps, and the bounds of the fit.
 
     The model is fitted on at most ``max_examples`` distinct labelled texts and ``max_pairs`` of
-    their sentences, both chosen by hash. It knows the identity terms and ``max_terms`` others.
+    their sentences, both chosen by hash. It knows the identity terms and ``max_terms`` others. It
+    judges a text by its worst ``stretch_words`` words in a row.
     """
 
     counterfactual_weight: float = 1.0
@@ -50,6 +55,7 @@ class Training:
     max_examples: int = 40_000
     max_pairs: int = 50_000
     max_terms: int = 4096
+    stretch_words: int = 500
     seed: int = 0
 
 
@@ -80,15 +86,20 @@ class Lexicon:
     in_clean: np.ndarray
     toxic_share: float
 
+    def mentions(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of a known term, the number of its word and that of the term."""
+        places, hashes = _terms(words)
+        numbers = pd.Index(self.hashes).get_indexer(hashes)
+        return places[numbers >= 0], numbers[numbers >= 0]
+
     def features(self, texts: pa.Array) -> pa.StructArray:
         """Per text, the numbers of its known terms and their shares."""
         words = plain_words(texts)
-        owners, hashes = _terms(words)
-        numbers = pd.Index(self.hashes).get_indexer(hashes)
-        known, size = numbers >= 0, max(len(self.hashes), 1)
-        cells, counts = np.unique(owners[known] * size + numbers[known], return_counts=True)
+        places, numbers = self.mentions(words)
+        size = max(len(self.hashes), 1)
+        cells, counts = np.unique(words.owners()[places] * size + numbers, return_counts=True)
         owners, numbers = np.divmod(cells, size)
-        shares = counts * _PASSAGE_WORDS / (words.counts[owners] + _PASSAGE_WORDS)
+        shares = counts * _share_of_one_word(words.counts[owners])
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         parts = [lists(bounds, numbers.astype(np.int32)), lists(bounds, shares.astype(np.float32))]
         return pa.StructArray.from_arrays(parts, ["terms", "shares"])
@@ -108,17 +119,28 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
     bias: float
+    stretch_words: int
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each of ``texts`` is toxic."""
-        features = Features(self.lexicon.features(texts))
-        return _sigmoid(features.weighed(self.weights[features.terms]) + self.bias)
+        words = plain_words(texts)
+        places, terms = self.lexicon.mentions(words)
+        order = np.argsort(places, kind="stable")
+        places, weights = places[order], np.rint(self.weights[terms[order]] * _WEIGHT_GRID)
+        # No weight is negative, so one of the worst stretches has its first term at its start.
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        ends = np.minimum(places + self.stretch_words, words.bounds[owners + 1])
+        totals, worst = np.append(0, np.cumsum(weights.astype(np.int64))), np.zeros(len(texts))
+        np.maximum.at(worst, owners, totals[np.searchsorted(places, ends)] - totals[:-1])
+        judged = np.minimum(words.counts, self.stretch_words)
+        return _sigmoid(worst / _WEIGHT_GRID * _share_of_one_word(judged) + self.bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``: the probability, from the whole text alone, that it is toxic.
 
-        A text of any length is judged by how dense its toxic terms are. Null and empty texts score
-        like any text without a known term, and equal texts score alike. Nothing is shuffled.
+        A text is judged by how dense its toxic terms are where they are densest, so no length of
+        harmless text hides a toxic passage. Null and empty texts score like any text without a
+        known term, and equal texts score alike. Nothing is shuffled.
         """
         return docs.withColumn("score", self._score())
 
@@ -154,7 +176,7 @@ def train_toxicity_model(
         luck = F.xxhash64(F.lit(training.seed), "said", "swapped")
         pairs = pairs.orderBy(luck).limit(training.max_pairs).toArrow()
     sides = (Features(column.combine_chunks()) for column in (labelled["features"], *pairs.columns))
-    return fit(lexicon, labelled["toxic"].to_numpy(), *sides, training.counterfactual_weight)
+    return fit(lexicon, labelled["toxic"].to_numpy(), *sides, training)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -186,22 +208,27 @@ def _learn_lexicon(examples: DataFrame, identities: pa.Array, max_terms: int) ->
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash of each word, and of each stem that it is long enough for."""
-    owners = words.owners()
-    found = [(owners, words.hashes())]
+    """The number and the hash of each word, and of each stem that it is long enough for."""
+    found = [(np.arange(len(words)), words.hashes())]
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.lengths >= size)
         stems = span_hashes(words.data, words.starts[long], np.full(len(long), size))
-        found.append((owners[long], ~stems))
-    owners, hashes = map(np.concatenate, zip(*found))
-    return owners, hashes.view(np.int64)
+        found.append((long, ~stems))
+    places, hashes = map(np.concatenate, zip(*found))
+    return places, hashes.view(np.int64)
+
+
+def _share_of_one_word(words: np.ndarray) -> np.ndarray:
+    return _PASSAGE_WORDS / (words + _PASSAGE_WORDS)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in filter(len, batches):
         found = []
         for marks, texts in slices(batch["toxic"], batch["text"]):
-            owners, hashes = _terms(plain_words(texts))
+            words = plain_words(texts)
+            places, hashes = _terms(words)
+            owners = words.owners()[places]
             is_first = ~pd.Index(hashes + owners).duplicated()
             found.append((hashes[is_first], marks.to_numpy()[owners[is_first]]))
         hashes, marks = map(np.concatenate, zip(*found))
@@ -219,7 +246,7 @@ def fit(
     examples: Features,
     said: Features,
     swapped: Features,
-    counterfactual_weight: float,
+    training: Training,
 ) -> ToxicityModel:
     """Minimise the mean cross entropy plus the mean squared logit gap of the sentence pairs.
 
@@ -238,7 +265,7 @@ def fit(
         errors = (_sigmoid(logits) - labels) / len(labels)
         weights = trust * evidence + offsets
         gaps = said.weighed(weights[said.terms]) - swapped.weighed(weights[swapped.terms])
-        pulls = 2 * counterfactual_weight * gaps / max(said.size, 1)
+        pulls = 2 * training.counterfactual_weight * gaps / max(said.size, 1)
         by_weight = said.by_term(pulls, terms) - swapped.by_term(pulls, terms)
         gradient = np.concatenate(
             [
@@ -249,7 +276,8 @@ def fit(
         prior = parameters / (_PRIOR_VARIANCE * len(labels))
         optimiser.step(gradient + prior, _RATE * (1 - step / _STEPS))
         np.maximum(offsets, -parameters[1] * evidence, out=offsets)
-    return ToxicityModel(lexicon, parameters[1] * evidence + offsets, float(parameters[0]))
+    weights = parameters[1] * evidence + offsets
+    return ToxicityModel(lexicon, weights, float(parameters[0]), training.stretch_words)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

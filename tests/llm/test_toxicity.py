@@ -4,6 +4,7 @@ All sentences here, the insults included, are made up for the tests.
 """
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.llm import queries
 from ridetrace.llm.identities import IdentitySwaps
-from ridetrace.llm.toxicity import Training, train_toxicity_model
+from ridetrace.llm.toxicity import Features, Training, train_toxicity_model
 from tests.building import values
 from tests.llm.corpora import LONG_WORDS, ODD_DOCUMENTS, documents, prose
 
@@ -61,6 +62,22 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(slanted):
     assert paired.probabilities(insulting).min() > 0.9
 
 
+def test_a_toxic_passage_counts_alike_wherever_it_lies_in_a_long_text(slanted):
+    model = train_toxicity_model(*slanted, Training(1, [" ".join(PEOPLES)]))
+    calm, rant = ["calm"] * LONG_WORDS, INSULTS * 8
+    texts = [" ".join(calm[:place] + rant + calm[place:]) for place in (0, 70_001, LONG_WORDS)]
+    *hidden, clean = model.probabilities(pa.array([*texts, " ".join(calm)]))
+    assert len(set(hidden)) == 1 and hidden[0] > 0.7 > clean
+
+    dice, short = random.Random(1), replace(model, stretch_words=12)
+    texts = [dice.choices([*INSULTS, *["calm"] * 30], k=length) for length in range(0, 90, 3)]
+    for words, score in zip(texts, short.probabilities(pa.array(map(" ".join, texts)))):
+        stretches = [" ".join(words[start:][:12]) for start in range(max(1, len(words) - 11))]
+        features = Features(model.lexicon.features(pa.array(stretches)))
+        logit = features.weighed(model.weights[features.terms]).max() + model.bias
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-5)
+
+
 def test_the_sample_is_bounded_and_independent_of_the_layout(slanted):
     docs, labels = slanted
     small = Training(1, [" ".join(PEOPLES)], max_examples=90, max_pairs=20, max_terms=9)
