@@ -117,12 +117,11 @@ def by_document(docs: DataFrame) -> DataFrame:
         return bucketed(rows, ["doc"], _new_folder(spark, "documents"), compression="zstd")
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
+def join_findings(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     """Each document, packed into ``row`` so that no name can clash, with its row of ``findings``.
 
-    ``findings`` has at most one row per ``doc``, which is matched with ``key`` or the document key.
+    ``findings`` has at most one row per ``doc``, which is matched with ``key``.
     """
-    key = document_key(docs) if key is None else key
     return docs.select(F.struct("*").alias("row"), key.alias("doc")).join(findings, "doc", "left")
 
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ridetrace.llm.fm_index import FMIndex, covered_intervals
 from ridetrace.llm.frames import (
-    join_findings,
-    keyed_texts,
+    by_document,
     look_up,
     stored,
     stores_only_its_result,
@@ -61,10 +60,10 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    spans = _repeated_spans(keyed_texts(docs), window, crowded_passages)
+    rows = by_document(docs)
+    rows = rows.join(_repeated_spans(rows.drop("row"), window, crowded_passages), "doc", "left")
     kind = f"struct<kept: binary, words: bigint, removed: bigint, spans: {_SPANS}>"
-    rows = join_findings(docs, spans)
-    rows = rows.withColumn("cut", batched_column(_without_spans, kind, "row.text", "spans"))
+    rows = rows.withColumn("cut", batched_column(_without_spans, kind, "text", "spans"))
     return unpacked(
         rows,
         text=F.col("cut.kept").cast("string"),
