@@ -7,6 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -130,32 +131,40 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.R
 
 
 def sum_over_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    fan_in: int = 1024,
 ) -> np.ndarray:
     """The sum of the vectors of ``size`` numbers that ``function`` makes of each partition.
 
     The vectors are cut into chunks that executors add up, so only one vector is ever collected.
+    Those of ``fan_in`` partitions are added first, so no task reads a chunk of every partition.
     """
 
     def cut(batches):
         first = next(batches, None)
         if first is not None:
             vector = function(chain([first], batches))
+            group = TaskContext.get().partitionId() // fan_in
             for start in range(0, size, _SUM_CHUNK):
                 chunk = vector[start : start + _SUM_CHUNK]
                 if chunk.any():
-                    yield [start], [chunk.dtype.str], [chunk.tobytes()]
+                    yield [group], [start], [chunk.dtype.str], [chunk.tobytes()]
 
     def add(batches):
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for start, kind, chunk in zip(*batch.columns):
+            for group, start, kind, chunk in zip(*batch.columns):
                 values = np.frombuffer(chunk.as_buffer(), kind.as_py()).astype(np.float64)
-                sums[start.as_py()] = sums.get(start.as_py(), 0) + values
-        yield list(sums), [values.tobytes() for values in sums.values()]
+                place = group.as_py(), start.as_py()
+                sums[place] = sums.get(place, 0) + values
+        for (_, start), values in sums.items():
+            yield [0], [start], [values.dtype.str], [values.tobytes()]
 
-    chunks = map_partitions(rows, cut, "start int, kind string, chunk binary").repartition("start")
+    ddl = "group int, start int, kind string, chunk binary"
+    groups = map_partitions(map_partitions(rows, cut, ddl).repartition("group", "start"), add, ddl)
     total = np.zeros(size)
-    for start, chunk in map_partitions(chunks, add, "start int, chunk binary").collect():
+    for _, start, _, chunk in map_partitions(groups.repartition("start"), add, ddl).collect():
         total[start : start + _SUM_CHUNK] = np.frombuffer(chunk)
     return total
