@@ -78,14 +78,15 @@ class StopLookup(AsOfJoin):
         super().__init__(stops.columns, at_one_stop > crowd_limit(legs))
         self.passed = maybe_with_keys(sightings(stop_events), ends)
         self.needs_tiles = not fits_one_tile(legs, at_one_stop, max(at_one_stop, on_one_trip))
-        self.has_shared_codes = on_one_trip > _trip_limit(legs)
+        self.has_shared_codes = on_one_trip > trip_limit(legs)
 
     def pair(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         """The inner join on a key with a stop and a day, in tiles if any could be hot."""
         return grid_join(left, right, on) if self.needs_tiles else left.join(right, list(on))
 
 
-def _trip_limit(rows: DataFrame) -> int:
+def trip_limit(rows: DataFrame) -> int:
+    """The most passages that a trip may have before its bus code counts as shared."""
     return min(_LONGEST_REAL_TRIP, crowd_limit(rows))
 
 
@@ -152,7 +153,7 @@ def with_nearest_ride(legs: DataFrame, stop_events: DataFrame) -> DataFrame:
     lookup = StopLookup(legs, stop_events)
     if lookup.has_shared_codes:
         trips = lookup.passed.groupBy("route", *_TRIP).count()
-        buses = F.ceil(F.col("count") / _trip_limit(legs)).alias("buses")
+        buses = F.ceil(F.col("count") / trip_limit(legs)).alias("buses")
         if shared := describe_crowds(trips.select(group_hash(_ROUTE_DAY), buses), _ROUTE_DAY):
             is_shared = shared[0].holds_row
             searched = _nearest_searched(legs.where(is_shared), lookup)

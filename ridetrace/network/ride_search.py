@@ -3,6 +3,10 @@
 It adds one ride per pass, as RAPTOR does (Delling, Pajor and Werneck, 2012). A pass boards only
 where the pass before arrived sooner than ever, and only the buses that couldn't be caught there
 until then. Buses may overtake each other, and pairs of calls within a trip are never listed.
+
+Buses that share a code make trips that call all over the network, and nearly every pass would catch
+them again. Where there are such trips, each origin's first boarding of a trip is a label too, as in
+trip-based routing (Witt, 2015), and no origin rides to one call twice.
 """
 
 from collections.abc import Sequence
@@ -12,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
+from ridetrace.matching.rides import trip_limit
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.grid import RepeatedJoin, largest_groups
 from ridetrace.operators.labels import BestLabels, least_per_key
@@ -63,6 +68,7 @@ class RideSearch:
             RepeatedJoin(self.calls, key, most, riders, in_buckets=max_rides is None)
             for key, most in zip(keys, busiest)
         )
+        self._has_shared_codes = busiest[-1] > trip_limit(calls)
 
     def arrivals(self, egress: DataFrame | None = None) -> DataFrame:
         """Each ``LABEL``'s earliest ``time_s`` for every number of ``rides`` that beats fewer.
@@ -78,15 +84,21 @@ class RideSearch:
         caught = self._at_hubs.join(waiting)
         caught = caught.where("stop_id = previous_stop_id AND time_s >= ready_s")
         caught = caught.withColumn("deadline_s", F.lit(None).cast("bigint"))
-        with BestLabels(caught.sparkSession, LABEL, "time_s") as labels:
+        with (
+            BestLabels(caught.sparkSession, LABEL, "time_s") as labels,
+            BestLabels(caught.sparkSession, [*TRIP, "origin"], "boarded_s") as boardings,
+        ):
             under_way = None
             for rides in count(1):
-                reached = self._ride(caught, way_back)
+                reached = self._ride(caught, way_back, boardings, under_way)
                 if rides == self._max_rides:
                     found = [reached.withColumn("pass_num", F.lit(rides))]
                     found += [labels.read()] if rides > 1 else []
                     break
-                if not (improved := labels.merge(reached, under_way)):
+                # Few stored boardings are cheap to ride twice, once to learn which labels to read.
+                is_cheap = self._has_shared_codes and boardings.have_settled
+                among = reached.select(*LABEL) if is_cheap else under_way
+                if not (improved := labels.merge(reached, among)):
                     found = [labels.read()]
                     break
                 under_way = improved.select(*ORIGIN)
@@ -94,11 +106,22 @@ class RideSearch:
                 caught = self._change(improved, at_goal)
         return union_all(found).selectExpr(*LABEL, "time_s", "pass_num AS rides", *way_back)
 
-    def _ride(self, caught: DataFrame, way_back: Sequence[str]) -> DataFrame:
-        """Board each trip at the first of the ``caught`` calls, and reach all its later ones."""
+    def _ride(
+        self,
+        caught: DataFrame,
+        way_back: Sequence[str],
+        boardings: BestLabels,
+        under_way: DataFrame | None,
+    ) -> DataFrame:
+        """Board each trip at the first of the ``caught`` calls, and reach its later ones."""
         caught = caught.withColumnsRenamed({"stop_id": "from_stop_id", "time_s": "boarded_s"})
         boarded = least_per_key(caught, [*TRIP, "origin", "deadline_s"], "boarded_s", way_back[:-1])
-        reached = self._on_trips.join(boarded)
+        if self._has_shared_codes:
+            boardings.merge(boarded, under_way)
+            reached = self._on_trips.join(boardings.latest(), is_stored=True)
+            reached = reached.where("(time_s > before) IS NOT TRUE")
+        else:
+            reached = self._on_trips.join(boarded)
         reached = reached.where("time_s > boarded_s AND (time_s >= deadline_s) IS NOT TRUE")
         return reached.select(*LABEL, "time_s", *HUB, *way_back)
 

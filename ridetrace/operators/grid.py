@@ -72,11 +72,11 @@ class RepeatedJoin:
         elif in_buckets:
             self._parts = [bucketed(rows, on)]
 
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join of ``other`` with the rows."""
+    def join(self, other: DataFrame, is_stored: bool = False) -> DataFrame:
+        """The inner join of ``other`` with the rows. It is computed once, unless ``is_stored``."""
         if self._always_fits:
             return other.join(self._parts[0], self._on)
-        other = checkpointed(other)
+        other = other if is_stored else checkpointed(other)
         return union_all(grid_join(other, part, self._on) for part in self._parts)
 
 
