@@ -11,9 +11,6 @@ from ridetrace.operators.buckets import BucketedTable
 
 _TIE_BITS = 24
 
-# A search has settled once a pass adds less than this share of its labels.
-_SETTLED_SHARE = 0.1
-
 
 def least_per_key(
     rows: DataFrame, key: Sequence[str], value: str, carry: Sequence[str] = ()
@@ -35,13 +32,7 @@ class BestLabels(AbstractContextManager):
     """
 
     def __init__(self, spark: SparkSession, key: Sequence[str], value: str):
-        self._table, self._value = BucketedTable(spark, key), value
-        self.added: list[int] = []
-
-    @property
-    def have_settled(self) -> bool:
-        """Whether the last pass ``added`` few labels beside those that were there."""
-        return sum(self.added[-1:]) < _SETTLED_SHARE * sum(self.added)
+        self._table, self._value, self._passes = BucketedTable(spark, key), value, 0
 
     def merge(self, candidates: DataFrame, among: DataFrame | None = None) -> DataFrame | None:
         """Store and return the candidates that improve their key, or None if there are none.
@@ -52,23 +43,20 @@ class BestLabels(AbstractContextManager):
         key, value = self._table.key, self._value
         carry = [name for name in candidates.columns if name not in (*key, value)]
         best = least_per_key(candidates, key, value, carry)
-        if self.added:
+        if self._passes:
             known = self.read(among).groupBy(*key).agg(F.min(value).alias("before"))
             best = best.join(known.hint("merge"), key, "left")
             best = best.where(f"before IS NULL OR {value} < before")
         else:
             best = best.withColumn("before", F.lit(None).cast("bigint"))
-        written = self._table.append(best.withColumn("pass_num", F.lit(len(self.added) + 1)))
-        self.added.append(written.get["rows"])
-        return self.latest() if self.added[-1] else None
-
-    def latest(self) -> DataFrame:
-        """The labels that the last pass added."""
-        return self._table.read().where(f"pass_num = {len(self.added)}")
+        self._passes += 1
+        if self._table.append(best.withColumn("pass_num", F.lit(self._passes))).get["rows"]:
+            return self._table.read().where(f"pass_num = {self._passes}")
+        return None
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The labels of all passes so far; most are left out that match no row of ``among``."""
-        labels = self._table.read().where(f"pass_num <= {len(self.added)}")
+        labels = self._table.read().where(f"pass_num <= {self._passes}")
         return maybe_with_keys(labels, among) if among else labels
 
     def __exit__(self, *error) -> None:
