@@ -23,7 +23,7 @@ from ridetrace.operators.groups import (
     join_spread,
 )
 from ridetrace.operators.time_joins import AsOfJoin
-from ridetrace.service.runs import run_events
+from ridetrace.service.runs import LONGEST_REAL_TRIP, run_events
 from ridetrace.session import checkpointed
 
 # A bus can serve a leg if it leaves less than this long before or after the planned time.
@@ -37,9 +37,6 @@ RIDE = ["obs_start", "obs_end", "bus_code", "trip_num"]
 _ROUTE_DAY = ["route", "service_date"]
 _TRIP = ["bus_code", "trip_num", "service_date"]
 
-# A trip with more passages than this isn't one bus's: its code is shared.
-_LONGEST_REAL_TRIP = 512
-
 
 def sightings(stop_events: DataFrame) -> DataFrame:
     """The moments at which a known bus and trip passed a stop, by normalised route."""
@@ -86,7 +83,7 @@ class StopLookup(AsOfJoin):
 
 
 def _trip_limit(rows: DataFrame) -> int:
-    return min(_LONGEST_REAL_TRIP, crowd_limit(rows))
+    return min(LONGEST_REAL_TRIP, crowd_limit(rows))
 
 
 def with_first_arrival(departures: DataFrame, lookup: StopLookup) -> DataFrame:

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import day_start, seconds_between, shift
+from ridetrace.network.calls import HUB, LABEL, ORIGIN, TRIP, timed_calls, with_hub
 from ridetrace.network.reachability import Travel
-from ridetrace.network.ride_search import (
-    HUB,
-    LABEL,
-    ORIGIN,
-    TRIP,
-    RideSearch,
-    timed_calls,
-    with_hub,
-)
+from ridetrace.network.ride_search import RideSearch
 from ridetrace.network.stops import LOCATION, WALK_LIMIT_M, with_feed
 from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.proximity import within_radius

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.network.ride_search import HUB, LABEL, RideSearch, timed_calls, with_hub
+from ridetrace.network.calls import HUB, LABEL, timed_calls, with_hub
+from ridetrace.network.ride_search import RideSearch
 from ridetrace.network.stops import LOCATION, stops_on
 from ridetrace.operators.proximity import within_radius
 from ridetrace.session import checkpointed

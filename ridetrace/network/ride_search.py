@@ -6,50 +6,54 @@ until then. Buses may overtake each other, and pairs of calls within a trip are
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.functions.times import seconds_between
+from ridetrace.network.calls import HUB, HUB_DAY, LABEL, ORIGIN, TRIP
+from ridetrace.network.lines import Lines
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.grid import RepeatedJoin, largest_groups
+from ridetrace.operators.groups import crowd_limit, find_crowds
 from ridetrace.operators.labels import BestLabels, least_per_key
-from ridetrace.service.runs import run_events
 from ridetrace.session import checkpointed
 
-ORIGIN = ["origin", "service_date"]
-LABEL = [*ORIGIN, "stop_id"]
-TRIP = ["bus_code", "trip_num", "service_date"]
-
-# Where riders can change buses: a station with all its platforms, or a lone stop.
-HUB = ["hub_id", "is_station"]
-
 # How a label was reached: where the ride before it ended, and where and when its own began.
 WAY_BACK = ["previous_stop_id", "from_stop_id", "boarded_s"]
 
-_HUB_DAY = [*HUB, "service_date"]
+_NO_DEADLINE = "bigint(NULL) AS deadline_s"
 
 
-def with_hub(stops: DataFrame) -> DataFrame:
-    """Add the ``HUB`` columns to rows with a ``stop_id`` and its ``parent_station``."""
-    hub_id = F.coalesce("parent_station", "stop_id")
-    return stops.withColumns({"hub_id": hub_id, "is_station": F.isnotnull("parent_station")})
+@dataclass(frozen=True)
+class _JoinedTrips:
+    """Rides like ``Lines``, but by two joins, which can tile a trip of any size."""
 
+    at_hubs: RepeatedJoin
+    on_trips: RepeatedJoin
+    way_back: Sequence[str]
 
-def timed_calls(stop_events: DataFrame, stops: DataFrame, zero: Column) -> DataFrame:
-    """The calls of known trips, with their hub in ``stops`` and their ``time_s`` since ``zero``."""
-    key = [name for name in ("stop_id", "feed_id") if name in stop_events.columns]
-    platforms = stops.where("parent_station IS NOT NULL").select(*key, "parent_station")
-    calls = with_hub(run_events(stop_events).join(platforms, key, "left"))
-    return calls.select(*TRIP, "stop_id", *HUB, seconds_between(zero, "event_time").alias("time_s"))
+    def ride(self, waiting: DataFrame, is_first: bool) -> DataFrame:
+        """Board each trip at the first call that can be caught, and reach all its later ones."""
+        caught = self.at_hubs.join(waiting.withColumnRenamed("stop_id", "previous_stop_id")).where(
+            "time_s >= ready_s AND (time_s >= least(was_ready_s, deadline_s)) IS NOT TRUE"
+        )
+        if is_first:
+            caught = caught.where("stop_id = previous_stop_id")
+        caught = caught.withColumnsRenamed({"stop_id": "from_stop_id", "time_s": "boarded_s"})
+        on_board = [*TRIP, "origin", "deadline_s"]
+        boarded = least_per_key(caught, on_board, "boarded_s", self.way_back[:-1])
+        reached = self.on_trips.join(boarded)
+        reached = reached.where("time_s > boarded_s AND (time_s >= deadline_s) IS NOT TRUE")
+        return reached.select(*LABEL, "time_s", *HUB, *self.way_back)
 
 
 class RideSearch:
     """Rides ``timed_calls`` from ``access``: each ``ORIGIN``'s stops, with hub and ``time_s``.
 
     The first ride boards at one of those stops. Each further one boards at the hub where the last
-    ended, at least ``transfer_s`` later. ``access`` is read twice.
+    ended, at least ``transfer_s`` later. ``access`` is read several times.
     """
 
     def __init__(
@@ -57,12 +61,6 @@ class RideSearch:
     ):
         self._access, self._transfer_s, self._max_rides = access, transfer_s, max_rides
         self.calls = checkpointed(calls.distinct())
-        days, keys = access.select(*ORIGIN).distinct().drop("origin"), (_HUB_DAY, TRIP)
-        riders, *busiest = largest_groups(days, *(self.calls.select(*key) for key in keys))
-        self._at_hubs, self._on_trips = (
-            RepeatedJoin(self.calls, key, most, riders, in_buckets=max_rides is None)
-            for key, most in zip(keys, busiest)
-        )
 
     def arrivals(self, egress: DataFrame | None = None) -> DataFrame:
         """Each ``LABEL``'s earliest ``time_s`` for every number of ``rides`` that beats fewer.
@@ -72,16 +70,13 @@ class RideSearch:
         nothing is followed that is already too late for the goal.
         """
         way_back = WAY_BACK if egress else []
+        fleets, under_way = self._fleets(way_back), None
         waiting = self._access.selectExpr(
-            *ORIGIN, *HUB, "time_s AS ready_s", "stop_id AS previous_stop_id"
+            *LABEL, *HUB, "time_s AS ready_s", "bigint(NULL) AS was_ready_s", _NO_DEADLINE
         )
-        caught = self._at_hubs.join(waiting)
-        caught = caught.where("stop_id = previous_stop_id AND time_s >= ready_s")
-        caught = caught.withColumn("deadline_s", F.lit(None).cast("bigint"))
-        with BestLabels(caught.sparkSession, LABEL, "time_s") as labels:
-            under_way = None
+        with BestLabels(waiting.sparkSession, LABEL, "time_s") as labels:
             for rides in count(1):
-                reached = self._ride(caught, way_back)
+                reached = union_all(fleet.ride(waiting, is_first=rides == 1) for fleet in fleets)
                 if rides == self._max_rides:
                     found = [reached.withColumn("pass_num", F.lit(rides))]
                     found += [labels.read()] if rides > 1 else []
@@ -91,35 +86,41 @@ class RideSearch:
                     break
                 under_way = improved.select(*ORIGIN)
                 at_goal = egress and labels.read(under_way).join(egress, LABEL)
-                caught = self._change(improved, at_goal)
+                waiting = self._change(improved, at_goal)
         return union_all(found).selectExpr(*LABEL, "time_s", "pass_num AS rides", *way_back)
 
-    def _ride(self, caught: DataFrame, way_back: Sequence[str]) -> DataFrame:
-        """Board each trip at the first of the ``caught`` calls, and reach all its later ones."""
-        caught = caught.withColumnsRenamed({"stop_id": "from_stop_id", "time_s": "boarded_s"})
-        boarded = least_per_key(caught, [*TRIP, "origin", "deadline_s"], "boarded_s", way_back[:-1])
-        reached = self._on_trips.join(boarded)
-        reached = reached.where("time_s > boarded_s AND (time_s >= deadline_s) IS NOT TRUE")
-        return reached.select(*LABEL, "time_s", *HUB, *way_back)
+    def _fleets(self, way_back: Sequence[str]) -> list[Lines | _JoinedTrips]:
+        """Share the trips out between the two ways to ride them, which give the same arrivals.
+
+        With neither a goal nor a last ride, an origin soon meets all calls of its network, and
+        ``Lines`` keeps those pairs out of the shuffle. It can't take the crowded trips.
+        """
+        days, keys = self._access.select(*ORIGIN).distinct().drop("origin"), (HUB_DAY, TRIP)
+        origins, *busiest = largest_groups(days, *(self.calls.select(*key) for key in keys))
+
+        def joined(calls: DataFrame, in_buckets: bool) -> _JoinedTrips:
+            joins = (RepeatedJoin(calls, *key, origins, in_buckets) for key in zip(keys, busiest))
+            return _JoinedTrips(*joins, way_back)
+
+        if way_back or self._max_rides is not None:
+            return [joined(self.calls, in_buckets=self._max_rides is None)]
+        if busiest[-1] <= crowd_limit(self.calls):
+            return [Lines(self.calls, origins)]
+        is_crowded = find_crowds(self.calls, TRIP).holds_row
+        crowded = joined(checkpointed(self.calls.where(is_crowded)), in_buckets=False)
+        return [Lines(self.calls.where(~is_crowded), origins), crowded]
 
     def _change(self, improved: DataFrame, at_goal: DataFrame | None) -> DataFrame:
-        """The calls that can be caught from the ``improved`` labels, and not from earlier ones."""
+        """When each origin is ready at the hubs of its ``improved`` labels, and was before."""
+        times = {"ready_s": "time_s", "was_ready_s": "before"}
         waiting = improved.selectExpr(
-            *ORIGIN,
-            *HUB,
-            "stop_id AS previous_stop_id",
-            f"time_s + {self._transfer_s} AS ready_s",
-            f"before + {self._transfer_s} AS was_ready_s",
-        )
-        waiting = least_per_key(
-            waiting, [*_HUB_DAY, "origin"], "ready_s", ["previous_stop_id", "was_ready_s"]
+            *LABEL, *HUB, *(f"{own} + {self._transfer_s} AS {name}" for name, own in times.items())
         )
-        if at_goal:
-            deadlines = at_goal.groupBy(*ORIGIN).agg(F.expr("min(time_s + walk_s) AS deadline_s"))
-            waiting = waiting.join(deadlines, ORIGIN, "left")
-        else:
-            waiting = waiting.withColumn("deadline_s", F.lit(None).cast("bigint"))
-        waiting = waiting.where("(ready_s >= deadline_s) IS NOT TRUE")
-        return self._at_hubs.join(waiting).where(
-            "time_s >= ready_s AND (time_s >= least(was_ready_s, deadline_s)) IS NOT TRUE"
+        at_stations = least_per_key(
+            waiting.where("is_station"), [*HUB_DAY, "origin"], "ready_s", ["stop_id", "was_ready_s"]
         )
+        waiting = waiting.where("NOT is_station").unionByName(at_stations)
+        if not at_goal:
+            return waiting.selectExpr("*", _NO_DEADLINE)
+        deadlines = at_goal.groupBy(*ORIGIN).agg(F.expr("min(time_s + walk_s) AS deadline_s"))
+        return waiting.join(deadlines, ORIGIN, "left").where("(ready_s >= deadline_s) IS NOT TRUE")

@@ -13,6 +13,9 @@ from ridetrace.schemas import RUN, TRACK
 HOP_SKETCH_SIZE = 2000
 HOP_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
+# A trip with more passages than this isn't one bus's: its code is shared.
+LONGEST_REAL_TRIP = 512
+
 
 def run_events(stop_events: DataFrame) -> DataFrame:
     """The events that say which bus and trip passed, and when."""

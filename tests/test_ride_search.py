@@ -3,6 +3,8 @@
 import random
 from itertools import count
 
+import pytest
+
 from ridetrace.network.ride_search import RideSearch
 from ridetrace.operators.groups import CROWD_SETTING
 from tests.building import frame, settings, values
@@ -45,7 +47,7 @@ def plain_arrivals(calls: list[tuple[str, int, int]], origin: int) -> list[tuple
         found += [(origin, stop, time, rides) for stop, time in improved.items()]
 
 
-def search(spark, calls: list[tuple[str, int, int]], origins: dict[int, int]) -> list[tuple]:
+def search(spark, calls: list[tuple], origins: dict[int, int], crowd_rows="25") -> list[tuple]:
     def at_stop(stop: int, time: int, **others) -> dict:
         return {"stop_id": stop, "hub_id": stop, "is_station": False, "time_s": time, **others}
 
@@ -53,16 +55,17 @@ def search(spark, calls: list[tuple[str, int, int]], origins: dict[int, int]) ->
     rows = [at_stop(stop, time, bus_code=bus, trip_num=1) for bus, stop, time in calls]
     access = frame(spark, {**STOP, "origin": "bigint"}, starts)
     timed = frame(spark, {**STOP, "bus_code": "string", "trip_num": "int"}, rows)
-    with settings(spark, {CROWD_SETTING: "25"}):
+    with settings(spark, {CROWD_SETTING: crowd_rows}):
         arrivals = RideSearch(access, timed, TRANSFER_S).arrivals()
     return values(arrivals, "origin", "stop_id", "time_s", "rides")
 
 
-def test_shared_codes_give_the_plain_arrivals(spark):
+@pytest.mark.parametrize("crowd_rows", ["25", "200000"])
+def test_shared_codes_give_the_plain_arrivals(spark, crowd_rows):
     calls = made_up_calls()
     expected = sorted(row for origin in ORIGINS for row in plain_arrivals(calls, origin))
     assert max(rides for *_, rides in expected) > 3
-    assert search(spark, calls, ORIGINS) == expected
+    assert search(spark, calls, ORIGINS, crowd_rows) == expected
 
 
 def test_an_origin_that_catches_no_bus_arrives_nowhere(spark):
