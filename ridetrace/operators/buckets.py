@@ -28,14 +28,16 @@ class BucketedTable(AbstractContextManager):
         self.key, self._spark, self._name = list(key), spark, f"ridetrace_{uuid.uuid4().hex}"
         self._options = {**options, "path": folder or new_work_folder(spark, "buckets")}
 
-    def append(self, rows: DataFrame) -> Observation:
+    def append(self, rows: DataFrame, in_place: bool = False) -> Observation:
         """Add a file of ``rows`` to each bucket. The result knows their number, as ``rows``.
 
         There is a bucket per shuffle partition, so rows that come from an aggregate or a merge join
-        on the key are written where they are.
+        on the key are written where they are. With ``in_place`` all rows are: a task then writes a
+        file for each bucket that it has rows of, so it should hold only a few keys.
         """
         buckets, written = shuffle_partitions(rows), Observation()
-        placed = rows.repartition(buckets, *self.key).observe(written, F.count("*").alias("rows"))
+        placed = rows if in_place else rows.repartition(buckets, *self.key)
+        placed = placed.observe(written, F.count("*").alias("rows"))
         writer = placed.write.bucketBy(buckets, *self.key).sortBy(*self.key)
         writer.saveAsTable(self._name, "parquet", "append", **self._options)
         return written
@@ -49,9 +51,13 @@ class BucketedTable(AbstractContextManager):
 
 
 def bucketed(
-    rows: DataFrame, key: Sequence[str], folder: str | None = None, **options: str
+    rows: DataFrame,
+    key: Sequence[str],
+    folder: str | None = None,
+    in_place: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Compute ``rows`` once into a ``BucketedTable``, by default in the shared folder."""
     with BucketedTable(rows.sparkSession, key, folder, **options) as table:
-        table.append(rows)
+        table.append(rows, in_place)
         return table.read()

@@ -31,9 +31,13 @@ def shuffled_columns(*frames) -> list[list[str]]:
     return [list(node.schema().fieldNames()) for node in exchanges]
 
 
-def test_a_bucketed_table_is_joined_in_place_and_leaves_no_name_behind(spark):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_bucketed_table_is_joined_in_place_and_leaves_no_name_behind(spark, in_place):
     names = spark.catalog.listTables()
-    table = bucketed(spark.range(100).selectExpr("id % 10 AS key", "id AS wide"), ["key"])
+    rows = spark.range(100).selectExpr("id % 10 AS key", "id AS wide")
+    with stored_frames(spark) as frames:
+        table = bucketed(rows, ["key"], in_place=in_place)
+    assert shuffled_columns(*frames) == ([] if in_place else [rows.columns])
     assert spark.catalog.listTables() == names
     totals = table.join(spark.range(3).toDF("key"), "key").groupBy("key").sum("wide")
     assert values(totals) == [(0, 450), (1, 460), (2, 470)]
