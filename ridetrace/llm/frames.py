@@ -15,6 +15,7 @@ from ridetrace.sources.storage import Location
 
 NO_ID = 2**63 - 1
 
+_BLOCK_ROWS = 4096
 _HOT_KEYS_PER_PARTITION = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -120,9 +121,22 @@ def by_document(docs: DataFrame) -> DataFrame:
 def join_findings(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     """Each document, packed into ``row`` so that no name can clash, with its row of ``findings``.
 
-    ``findings`` has at most one row per ``doc``, which is matched with ``key``.
+    ``findings`` has at most one narrow row per ``doc``, which is matched with ``key``. Documents
+    are never shuffled: each task stores its own, in numbered blocks of a bucketed table. Only their
+    keys travel to the findings, and those come back as one array per block.
     """
-    return docs.select(F.struct("*").alias("row"), key.alias("doc")).join(findings, "doc", "left")
+    spark, number = docs.sparkSession, F.monotonically_increasing_id().alias("number")
+    placed = docs.select(F.struct("*").alias("row"), key.alias("doc"), number).selectExpr(
+        "row", "doc", f"number DIV {_BLOCK_ROWS} AS block", f"int(number % {_BLOCK_ROWS}) AS place"
+    )
+    with _freeing_shuffles(spark):
+        folder = _new_folder(spark, "blocks")
+        placed = bucketed(placed, ["block"], folder, in_place=True, compression="zstd")
+    names = findings.drop("doc").columns
+    in_order = F.sort_array(F.collect_list(F.struct("place", *names))).alias("found")
+    found = placed.drop("row").join(findings, "doc", "left").groupBy("block").agg(in_order)
+    own = (F.expr("found[place]")[name].alias(name) for name in names)
+    return placed.join(found.hint("merge"), "block").select("doc", "row", *own)
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:

@@ -83,7 +83,10 @@ def mix(
     max_repeats: float = 4.0,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` takes it, numbered from 1 as ``copy``."""
+    """The rows of ``docs``, each as often as ``plan_mix`` takes it, numbered from 1 as ``copy``.
+
+    No text is shuffled, however large the corpus. ``docs`` is read twice.
+    """
     draws = _draws(docs, weighting, budget, max_repeats, seed).select("doc", "copies")
     taken = join_findings(docs, draws, _identity()).where("copies > 0")
     copies = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

@@ -6,10 +6,10 @@ from collections import Counter
 
 import pytest
 
-from ridetrace.llm import queries
+from ridetrace.llm import frames, queries
 from ridetrace.llm.mixing import mix, named_weights, plan_mix, repeating_weights
-from tests.building import values
-from tests.comparing import plan_of, stored_plans
+from tests.building import settings, values
+from tests.comparing import operators, plan_of, stored_frames, stored_plans
 from tests.llm.corpora import LONG_WORDS, ODD_DOCUMENTS, documents
 
 
@@ -81,6 +81,23 @@ def test_odd_rows_are_emitted_as_often_as_planned(spark):
     assert Counter(values(mixed, "doc_id", "text", "copies", "copy")) == expected
 
 
+def test_rows_of_many_blocks_get_their_own_copies_and_are_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_BLOCK_ROWS", 16)
+    docs = spark.range(0, 300, numPartitions=3).selectExpr(
+        "id AS doc_id", "repeat('word ', id % 23) AS text", "string(id % 2) AS source"
+    )
+    weights = named_weights({"0": 3, "1": 1})
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), stored_frames(spark) as steps:
+        steps.append(mixed := mix(docs, weights))
+        exchanges = [node for rows in steps for node in operators(rows, "Exchange")]
+    assert exchanges and not [node for node in exchanges if "text" in node.schema().toDDL()]
+    planned = values(plan_mix(docs, weights), "doc_id", "copies")
+    assert {copies for _, copies in planned} == {0, 1, 2}
+    expected = [(number, copy + 1) for number, copies in planned for copy in range(copies)]
+    assert values(mixed, "doc_id", "copy") == expected
+
+
 def test_an_empty_table(spark):
     assert not mix(sized(spark, {}), repeating_weights([1])).collect()
 
