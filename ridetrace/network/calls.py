@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import seconds_between
+from ridetrace.operators.labels import tie_break
 from ridetrace.service.runs import run_events
 
 ORIGIN = ["origin", "service_date"]
@@ -14,6 +15,9 @@ TRIP = ["bus_code", "trip_num", "service_date"]
 HUB = ["hub_id", "is_station"]
 HUB_DAY = [*HUB, "service_date"]
 
+# How a label was reached: where the ride before it ended, and where and when its own began.
+WAY_BACK = ["previous_stop_id", "from_stop_id", "boarded_s"]
+
 
 def with_hub(stops: DataFrame) -> DataFrame:
     """Add the ``HUB`` columns to rows with a ``stop_id`` and its ``parent_station``."""
@@ -21,6 +25,12 @@ def with_hub(stops: DataFrame) -> DataFrame:
     return stops.withColumns({"hub_id": hub_id, "is_station": F.isnotnull("parent_station")})
 
 
+def with_turn(calls: DataFrame) -> DataFrame:
+    """Add ``turn``, which orders the calls of one second alike in every run: by stop, then trip."""
+    of_stop = F.shiftleft(tie_break("time_s", "stop_id", "stop_id").cast("bigint"), 32)
+    return calls.withColumn("turn", of_stop + F.hash(*TRIP))
+
+
 def timed_calls(stop_events: DataFrame, stops: DataFrame, zero: Column) -> DataFrame:
     """The calls of known trips, with their hub in ``stops`` and their ``time_s`` since ``zero``."""
     key = [name for name in ("stop_id", "feed_id") if name in stop_events.columns]

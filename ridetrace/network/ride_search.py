@@ -2,7 +2,7 @@
 
 It adds one ride per pass, as RAPTOR does (Delling, Pajor and Werneck, 2012). A pass boards only
 where the pass before arrived sooner than ever, and only the buses that couldn't be caught there
-until then. Buses may overtake each other, and pairs of calls within a trip are never listed.
+until then. Buses may overtake each other, and pairs of calls within a trip are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,16 +12,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.network.calls import HUB, HUB_DAY, LABEL, ORIGIN, TRIP
+from ridetrace.network.calls import HUB, HUB_DAY, LABEL, ORIGIN, TRIP, WAY_BACK
 from ridetrace.network.lines import Lines
+from ridetrace.network.separate import SeparateNetworks
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.grid import RepeatedJoin, largest_groups
 from ridetrace.operators.groups import crowd_limit, find_crowds
 from ridetrace.operators.labels import BestLabels, least_per_key
-from ridetrace.session import checkpointed
-
-# How a label was reached: where the ride before it ended, and where and when its own began.
-WAY_BACK = ["previous_stop_id", "from_stop_id", "boarded_s"]
+from ridetrace.service.runs import LONGEST_REAL_TRIP
+from ridetrace.session import checkpointed, compressed
 
 _NO_DEADLINE = "bigint(NULL) AS deadline_s"
 
@@ -60,18 +59,27 @@ class RideSearch:
         self, access: DataFrame, calls: DataFrame, transfer_s: int, max_rides: int | None = None
     ):
         self._access, self._transfer_s, self._max_rides = access, transfer_s, max_rides
-        self.calls = checkpointed(calls.distinct())
+        self.calls = compressed(calls.distinct())
 
     def arrivals(self, egress: DataFrame | None = None) -> DataFrame:
         """Each ``LABEL``'s earliest ``time_s`` for every number of ``rides`` that beats fewer.
 
         The last of ``max_rides`` may also give later times. With ``egress``, a bucketed table of
         the ``walk_s`` from some stops to each origin's goal, labels have their ``WAY_BACK``, and
-        nothing is followed that is already too late for the goal.
+        those that lie on no fastest journey to the goal may be left out.
         """
+        if not egress or self._max_rides is not None:
+            return self._pass_by_pass(self._access, self.calls, egress)
+        networks = SeparateNetworks(self.calls, self._access, egress)
+        labels, large = compressed(networks.search_small(self._transfer_s)), networks.large()
+        return labels.unionByName(self._pass_by_pass(*large)) if large else labels
+
+    def _pass_by_pass(
+        self, access: DataFrame, calls: DataFrame, egress: DataFrame | None
+    ) -> DataFrame:
         way_back = WAY_BACK if egress else []
-        fleets, under_way = self._fleets(way_back), None
-        waiting = self._access.selectExpr(
+        fleets, under_way = self._fleets(access, calls, way_back), None
+        waiting = access.selectExpr(
             *LABEL, *HUB, "time_s AS ready_s", "bigint(NULL) AS was_ready_s", _NO_DEADLINE
         )
         with BestLabels(waiting.sparkSession, LABEL, "time_s") as labels:
@@ -89,26 +97,30 @@ class RideSearch:
                 waiting = self._change(improved, at_goal)
         return union_all(found).selectExpr(*LABEL, "time_s", "pass_num AS rides", *way_back)
 
-    def _fleets(self, way_back: Sequence[str]) -> list[Lines | _JoinedTrips]:
+    def _fleets(
+        self, access: DataFrame, calls: DataFrame, way_back: Sequence[str]
+    ) -> list[Lines | _JoinedTrips]:
         """Share the trips out between the two ways to ride them, which give the same arrivals.
 
-        With neither a goal nor a last ride, an origin soon meets all calls of its network, and
-        ``Lines`` keeps those pairs out of the shuffle. It can't take the crowded trips.
+        Without a last ride, an origin soon meets all buses of its network, and ``Lines`` keeps
+        those pairs out of the shuffle. It can't take crowded trips, nor trace very long ones.
         """
-        days, keys = self._access.select(*ORIGIN).distinct().drop("origin"), (HUB_DAY, TRIP)
-        origins, *busiest = largest_groups(days, *(self.calls.select(*key) for key in keys))
+        days, keys = access.select(*ORIGIN).distinct().drop("origin"), (HUB_DAY, TRIP)
+        origins, *busiest = largest_groups(days, *(calls.select(*key) for key in keys))
 
         def joined(calls: DataFrame, in_buckets: bool) -> _JoinedTrips:
             joins = (RepeatedJoin(calls, *key, origins, in_buckets) for key in zip(keys, busiest))
             return _JoinedTrips(*joins, way_back)
 
-        if way_back or self._max_rides is not None:
-            return [joined(self.calls, in_buckets=self._max_rides is None)]
-        if busiest[-1] <= crowd_limit(self.calls):
-            return [Lines(self.calls, origins)]
-        is_crowded = find_crowds(self.calls, TRIP).holds_row
-        crowded = joined(checkpointed(self.calls.where(is_crowded)), in_buckets=False)
-        return [Lines(self.calls.where(~is_crowded), origins), crowded]
+        if self._max_rides is not None:
+            return [joined(calls, in_buckets=False)]
+        traced, limit = bool(way_back), crowd_limit(calls)
+        longest = min(limit, LONGEST_REAL_TRIP) if traced else limit
+        if busiest[-1] <= longest:
+            return [Lines(calls, origins, traced)]
+        is_crowded = find_crowds(calls, TRIP, F.lit(limit / longest)).holds_row
+        crowded = joined(checkpointed(calls.where(is_crowded)), in_buckets=False)
+        return [Lines(calls.where(~is_crowded), origins, traced), crowded]
 
     def _change(self, improved: DataFrame, at_goal: DataFrame | None) -> DataFrame:
         """When each origin is ready at the hubs of its ``improved`` labels, and was before."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetrace.operators.bloom import maybe_with_keys
@@ -12,6 +12,11 @@ from ridetrace.operators.buckets import BucketedTable
 _TIE_BITS = 24
 
 
+def tie_break(*columns: str) -> Column:
+    """A hash of ``columns`` that ranks rows whose values are equal."""
+    return F.pmod(F.hash(*columns), 1 << _TIE_BITS)
+
+
 def least_per_key(
     rows: DataFrame, key: Sequence[str], value: str, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -19,7 +24,7 @@ def least_per_key(
 
     A hash of those columns breaks ties. If they have a fixed width, nothing is sorted.
     """
-    rank = F.shiftleft(value, _TIE_BITS) + F.pmod(F.hash(value, *carry), 1 << _TIE_BITS)
+    rank = F.shiftleft(value, _TIE_BITS) + tie_break(value, *carry)
     carried = (F.min_by(name, rank).alias(name) for name in carry)
     return rows.groupBy(*key).agg(F.min(value).alias(value), *carried)
 

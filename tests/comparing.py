@@ -93,6 +93,13 @@ def rows_out(rows: DataFrame, kind: str, metric: str = "numOutputRows") -> list[
     return [node.metrics().apply(metric).value() for node in operators(rows, kind)]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def _before_storing(spark: SparkSession, note: Callable[[DataFrame], None]) -> Iterator[None]:
     kind = type(spark.range(0))
