@@ -1,5 +1,7 @@
 """Checks on the pings themselves: quality, coverage, detours and missing line codes."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ridetrace.functions.codes import IDLE_LINE, is_idle
 from ridetrace.functions.geo import grid_key
 from ridetrace.functions.times import seconds_between, ten_minute_slot
 from ridetrace.operators.frames import broadcast_if_small
-from ridetrace.operators.groups import find_crowds, first_per_group
+from ridetrace.operators.groups import crowd_limit, find_crowds, first_per_group
 from ridetrace.operators.nearest import with_nearest_vertex
 from ridetrace.operators.proximity import within_radius
 from ridetrace.schemas import TRACK
@@ -18,6 +20,9 @@ from ridetrace.tracking.tracks import PING_ORDER, track_groups, track_route, usa
 OUTAGE_S = 600
 NEAR_ROUTE_M = 100
 
+# The rows of a heat map are narrow, so a task may count this many times the crowd limit.
+_CROWDS_PER_TASK = 2
+
 
 def gps_quality(pings: DataFrame, outage_s: int = OUTAGE_S) -> DataFrame:
     """Per bus and day: incomplete, zero, resent and late reports, and the gaps between them.
@@ -58,12 +63,20 @@ def gps_quality(pings: DataFrame, outage_s: int = OUTAGE_S) -> DataFrame:
 
 
 def grid_counts(pings: DataFrame, width: int = 6) -> DataFrame:
-    """Pings and distinct buses per map cell and ten-minute slot of the day."""
-    cell = grid_key("latitude", "longitude", width).alias("cell")
+    """Pings and distinct buses per map cell and ten-minute slot of the day.
+
+    There are nearly as many groups as pings, and a task holds all of its own in memory. The number
+    of tasks therefore follows the number of pings, and Spark may not merge them.
+    """
+    cell, slot = grid_key("latitude", "longitude", width), ten_minute_slot("ping_time")
+    seen = usable_pings(pings).select(cell.alias("cell"), slot.alias("slot"), "bus_code")
+    needed = ceil(pings.count() / (_CROWDS_PER_TASK * crowd_limit(pings)))
+    tasks = max(needed, pings.sparkSession.sparkContext.defaultParallelism)
+    per_bus = seen.repartition(tasks, *seen.columns).groupBy(*seen.columns).count()
     return (
-        usable_pings(pings)
-        .groupBy(cell, ten_minute_slot("ping_time").alias("slot"))
-        .agg(F.count("*").alias("pings"), F.count_distinct("bus_code").alias("buses"))
+        per_bus.repartition(tasks, "cell", "slot")
+        .groupBy("cell", "slot")
+        .agg(F.sum("count").alias("pings"), F.count("*").alias("buses"))
     )
 
 
