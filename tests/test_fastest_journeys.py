@@ -7,7 +7,7 @@ from ridetrace.network.queries import fastest_real_journeys
 from ridetrace.plans.analysis import find_fastest_journeys
 from ridetrace.transfers.queries import fastest_journey_transfers
 from tests.building import AS_AT_SCALE, MONDAY, at, settings, values, write_tables
-from tests.comparing import assert_matches_spec, run_sql
+from tests.comparing import assert_matches_spec, run_sql, shuffled_bytes
 from tests.test_worked_examples import FEEDS, east, run
 
 # The rides that no bus made, or that the rider couldn't have reached or finished with.
@@ -94,5 +94,20 @@ def test_transfers_are_studied_without_a_planner(spark, town):
     assert values(report, "period", "transfers", "late") == [("2019-05-13", 1, 1), ("all", 1, 1)]
 
 
+def test_transfers_on_busy_lines_are_studied_without_pairing_riders_and_buses(spark, tmp_path):
+    stops, events, taps = [(n, "a", None, 0.0, east(5000 * n), None) for n in (1, 2, 3)], [], []
+    way = {"o_stop_lon": east(5000), "next_o_stop_lon": east(15_000)}
+    way |= {"o_stop_lat": 0.0, "next_o_stop_lat": 0.0}
+    for n in range(1500):
+        events += run(f"in {n}", {1: 7 * n, 2: 7 * n + 900})
+        events += run(f"out {n}", {2: 7 * n + 960, 3: 7 * n + 2000})
+        taps.append({**way, "o_boarding_id": n, "o_boarding_time": at("08:00", 7 * n)})
+    tables = {"bus_stops": stops, "stop_events": events, "boardings": taps, "feed_versions": FEEDS}
+    before = shuffled_bytes(spark)
+    report = fastest_journey_transfers(spark, write_tables(tmp_path, tables))
+    assert values(report, "transfers", "late", "max_mins") == [(1500, 0, 16)] * 2
+    assert shuffled_bytes(spark) - before < 5_000_000
+
+
 def test_no_taps_give_no_journeys(spark, tmp_path):
     assert not fastest_real_journeys(spark, write_tables(tmp_path, {})).collect()
