@@ -3,11 +3,12 @@
 import pytest
 
 from ridetrace.operators.packing import packed, unpacked
+from ridetrace.plans.queries import transfer_study_end_to_end
 from ridetrace.sources.tables import read_table
 from ridetrace.tracking.queries import estimate_stop_events
 from ridetrace.tracking.tracks import usable_pings
 from tests.building import frame, settings, values
-from tests.comparing import operators
+from tests.comparing import operators, stored_frames
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
@@ -30,3 +31,12 @@ def test_pings_are_shuffled_one_by_one_only_once(spark, tiny_dir):
         if "latitude DOUBLE" in node.schema().toDDL()
     ]
     assert sent == [usable_pings(read_table(spark, tiny_dir, "gps_pings")).count()]
+
+
+def test_the_transfer_study_packs_its_tracks_once(spark, tiny_dir):
+    with stored_frames(spark) as frames:
+        transfer_study_end_to_end(spark, tiny_dir)
+    events = next(rows for rows in frames if "snap_m" in rows.columns)
+    assert events.collect()
+    assert len(list(operators(events, "MapInArrow"))) == 1
+    assert len(list(operators(events, "FlatMapCoGroupsInArrow"))) == 1
