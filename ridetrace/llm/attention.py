@@ -66,13 +66,16 @@ class Windows(NamedTuple):
 
     def take(self, numbers: np.ndarray | slice) -> "Windows":
         """Some of the windows."""
-        return Windows(*(part[numbers] for part in self))
+        if isinstance(numbers, slice):
+            return Windows(*(part[numbers] for part in self))
+        return Windows(*(part.take(numbers, axis=0) for part in self))
 
 
 class _Activations(NamedTuple):
     rows: np.ndarray
     seen: np.ndarray
     last: np.ndarray
+    queries: np.ndarray
     attention: np.ndarray
     attention_total: np.ndarray
     inputs: np.ndarray
@@ -93,19 +96,23 @@ class AttentionModel:
         self.architecture, self.end_id = architecture, len(counts) - 1
         self.batch_windows = max(1, _TOKENS_PER_BATCH // architecture.stride)
         shares = (counts + _PRIOR_COUNT) / (counts + _PRIOR_COUNT).sum()
-        self._class_of = np.empty(len(counts), np.intp)
+        self._class_of = np.empty(len(counts), np.min_scalar_type(architecture.classes))
         self._class_of[alphabetical] = _even_runs(shares[alphabetical], architecture.classes)
         class_shares = np.bincount(self._class_of, shares, architecture.classes)
         self._log_share = np.log2(shares / class_shares[self._class_of])
 
         rank, shared = np.argsort(np.argsort(-counts, kind="stable")), architecture.embeddings // 8
         own = architecture.embeddings - shared
-        self._row_of = np.where(rank < own, rank, own + rank % shared)
+        row_of = np.where(rank < own, rank, own + rank % shared)
+        self._row_of = row_of.astype(np.min_scalar_type(architecture.embeddings))
 
         positions = np.arange(architecture.context)
         self._distance = positions[-architecture.stride :] - positions[:, None]
-        cells = np.arange(architecture.embeddings * architecture.width)
-        self._embedding_cells = cells.reshape(architecture.shapes["embedding"])
+        # Adding two floats as one complex number gives the same sums in half the scattered steps.
+        self._cell_type, per_cell = (np.float32, 1) if architecture.width % 2 else (np.complex64, 2)
+        cells = np.arange(architecture.embeddings * architecture.width // per_cell)
+        self._embedding_cells = cells.reshape(architecture.embeddings, -1)
+        self._visible = np.empty((architecture.context, 0), np.float32)
         deviations = {"embedding": 0.5, "query": 0.02, "output": 0.05}
         deviations["hidden"] = architecture.width**-0.5
         self.weights = random_vector(architecture.shapes, deviations, seed).astype(np.float32)
@@ -128,7 +135,7 @@ class AttentionModel:
         done = ranges(np.zeros_like(counts), counts) * stride
         spans = sliding_window_view(stream, context + 1)[np.repeat(slots[:-1], counts) + done]
         real = np.arange(stride) <= (np.repeat(lengths, counts) - done)[:, None]
-        return Windows(spans[:, :-1], spans[:, -stride:], real), bounds_of(counts)
+        return Windows(spans[:, :-1].copy(), spans[:, -stride:].copy(), real), bounds_of(counts)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The log2 of the probability of each target, and zero where it isn't real."""
@@ -146,31 +153,35 @@ class AttentionModel:
         by_logit = slopes(state.odds, out=state.odds)
         by_logit *= real / total
         by_logit.ravel()[cells] -= real * slopes(chosen) / chosen
+        # Each layer's own gradient is taken at once, while its factors are still in the cache.
+        by_output = (state.hidden @ by_logit.T).T
         by_hidden = layers["output"][:, :-1].T @ by_logit
-        by_hidden *= (state.hidden[:-1] > 0).view(np.uint8).astype(by_hidden.dtype)
+        by_hidden *= (state.hidden[:-1] > 0).view(np.uint8)
+        by_hidden_layer = (state.inputs @ by_hidden.T).T
         by_last, by_context = (layers["hidden"][:, :-1].T @ by_hidden).reshape(2, width, -1)
 
         by_context /= state.attention_total
         by_score = self._per_window(state.seen, by_context)
-        by_score -= (by_context * state.inputs[width:-1]).sum(axis=0)
+        attended = state.inputs[width:-1]
+        by_score -= np.multiply(by_context, attended, out=attended).sum(axis=0)
         by_score *= slopes(state.attention)
         by_query = self._per_window(state.seen.transpose(0, 2, 1), by_score)
         by_last += layers["query"].T @ by_query
-        by_seen = self._split(state.attention) @ by_context.T.copy().reshape(-1, stride, width)
-        queries = state.last @ layers["query"].T
-        by_seen += self._split(by_score) @ queries.reshape(-1, stride, width)
+        by_seen = self._split(state.attention) @ self._split(by_context).mT
+        by_seen += self._split(by_score) @ self._split(state.queries).mT
         by_seen[:, -stride:] += by_last.T.copy().reshape(-1, stride, width)
 
-        by_embedding = np.zeros(self._embedding_cells.size, np.float32)
-        np.add.at(by_embedding, self._embedding_cells.take(state.rows, 0).ravel(), by_seen.ravel())
+        by_embedding = np.zeros(self._embedding_cells.size, self._cell_type)
+        by_cell = by_seen.astype(np.float32, copy=False).view(self._cell_type)
+        np.add.at(by_embedding, self._embedding_cells.take(state.rows, 0).ravel(), by_cell.ravel())
         each_window = np.ones(len(by_seen), by_score.dtype)
         by_place = each_window @ by_score.reshape(len(by_score), -1, stride)
         parts = {
-            "embedding": by_embedding,
+            "embedding": by_embedding.view(np.float32),
             "query": by_query @ state.last,
             "distance_bias": np.bincount(np.maximum(self._distance, 0).ravel(), by_place.ravel()),
-            "hidden": by_hidden @ state.inputs.T,
-            "output": by_logit @ state.hidden.T,
+            "hidden": by_hidden_layer,
+            "output": by_output,
         }
         return np.concatenate([parts[name].ravel() for name in layers], dtype=np.float32)
 
@@ -178,7 +189,7 @@ class AttentionModel:
         return named_views(self.weights, self.architecture.shapes)
 
     def _cells_of(self, targets: np.ndarray) -> np.ndarray:
-        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
+        return self._class_of.take(targets) * np.intp(len(targets)) + np.arange(len(targets))
 
     def _forward(self, windows: Windows, layers: dict[str, np.ndarray]) -> _Activations:
         """Each scored token is a column of the activations, which gives numpy long rows to work on.
@@ -188,10 +199,13 @@ class AttentionModel:
         rows, width = self._row_of.take(windows.inputs), self.architecture.width
         seen = layers["embedding"].take(rows, axis=0)
         last = seen[:, -self.architecture.stride :].reshape(-1, width)
-        scores = self._per_window(seen, layers["query"] @ last.T)
-        scores += np.tile(layers["distance_bias"].take(self._distance), len(seen))
+        queries = layers["query"] @ last.T
+        scores = self._per_window(seen, queries)
+        scores += _side_by_side(layers["distance_bias"].take(self._distance), len(seen))
         attention = linear_powers(scores)
-        attention *= np.tile((self._distance >= 0).astype(last.dtype), len(seen))
+        if self._visible.shape != attention.shape:
+            self._visible = _side_by_side((self._distance >= 0).astype(np.float32), len(seen))
+        attention *= self._visible
         attention_total = attention.sum(axis=0)
 
         inputs = np.empty((2 * width + 1, len(last)), last.dtype)
@@ -201,8 +215,11 @@ class AttentionModel:
         np.multiply(attended, 1 / attention_total, out=inputs[width:-1])
         np.matmul(layers["hidden"], inputs, out=hidden[:-1])
         np.maximum(hidden, np.zeros(len(last), last.dtype), out=hidden)
-        odds = linear_powers(layers["output"] @ hidden)
-        return _Activations(rows, seen, last, attention, attention_total, inputs, hidden, odds)
+        # Scaling by a power of two is exact, and the weights are far fewer than their products.
+        odds = _scaled_powers((layers["output"] * _unit(last.dtype)) @ hidden)
+        return _Activations(
+            rows, seen, last, queries, attention, attention_total, inputs, hidden, odds
+        )
 
     def _split(self, columns: np.ndarray) -> np.ndarray:
         """A view of the columns of each window."""
@@ -221,19 +238,40 @@ def linear_powers(exponents: np.ndarray) -> np.ndarray:
     Such a value has its exponent, in fixed point, for its bit pattern (Schraudolph, 1999), so it
     takes a few vector instructions on any processor. ``exponents`` is overwritten.
     """
+    exponents *= _unit(exponents.dtype)
+    return _scaled_powers(exponents)
+
+
+def _unit(kind: np.dtype) -> float:
+    """What a step of one in the exponent adds to the bit pattern of a number of this ``kind``."""
+    return 2.0 ** np.finfo(kind).nmant
+
+
+def _scaled_powers(exponents: np.ndarray) -> np.ndarray:
+    """``linear_powers`` of exponents that have been multiplied by their ``_unit``."""
+    unit, flat = _unit(exponents.dtype), exponents.ravel()
+    limit, rows = _EXPONENT_LIMIT * unit, flat.reshape(-1, exponents.shape[-1])
     # Clipping keeps the powers finite and positive. It is rarely needed, and looking costs less.
-    if max(exponents.max(), -exponents.min()) > _EXPONENT_LIMIT:
-        exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
-    number_format = np.finfo(exponents.dtype)
-    exponents += number_format.maxexp - 1
-    exponents *= 2.0**number_format.nmant
-    return exponents.astype(f"i{exponents.itemsize}").view(exponents.dtype)
+    if flat.max() > limit:
+        np.minimum(flat, limit, out=flat)
+    if len(low := np.flatnonzero(rows.min(axis=1) < -limit)):
+        rows[low] = rows[low].clip(-limit, limit)
+    flat += (np.finfo(flat.dtype).maxexp - 1) * unit
+    np.copyto(flat.view(f"i{flat.itemsize}"), flat, casting="unsafe")
+    return flat.reshape(exponents.shape)
+
+
+def _side_by_side(matrix: np.ndarray, copies: int) -> np.ndarray:
+    return matrix.repeat(copies, axis=0).reshape(len(matrix), -1)
 
 
 def slopes(powers: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """The derivative of ``linear_powers`` at its results: each rounded down to a power of two."""
-    bits, out = f"i{powers.itemsize}", np.empty_like(powers) if out is None else out
-    np.bitwise_and(powers.view(bits), -1 << np.finfo(powers.dtype).nmant, out=out.view(bits))
+    out = np.empty(powers.shape, powers.dtype) if out is None else out
+    masks = np.full(2, -1 << np.finfo(powers.dtype).nmant, f"i{powers.itemsize}")
+    # Masking costs the same per word of any width, so the widest that fits is used.
+    word = masks.dtype if powers.nbytes % 8 else np.int64
+    np.bitwise_and(powers.ravel().view(word), masks.view(word)[0], out=out.ravel().view(word))
     return out
 
 

@@ -1,6 +1,7 @@
 """What the numpy models share: parameters in one flat vector, and the optimiser that moves it."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 from math import prod
 
 import numpy as np
@@ -10,8 +11,7 @@ Shapes = Mapping[str, tuple[int, ...]]
 
 def named_views(vector: np.ndarray, shapes: Shapes) -> dict[str, np.ndarray]:
     """The parts of ``vector`` by name. Writing to a part writes to the vector."""
-    ends = np.cumsum([prod(shape) for shape in shapes.values()])
-    parts = zip(shapes.items(), ends.tolist())
+    parts = zip(shapes.items(), accumulate(map(prod, shapes.values())))
     return {name: vector[end - prod(shape) : end].reshape(shape) for (name, shape), end in parts}
 
 
