@@ -9,6 +9,7 @@ from ridetrace.service.runs import run_events
 
 ORIGIN = ["origin", "service_date"]
 LABEL = [*ORIGIN, "stop_id"]
+STOP_DAY = ["stop_id", "service_date"]
 TRIP = ["bus_code", "trip_num", "service_date"]
 
 # Where riders can change buses: a station with all its platforms, or a lone stop.
@@ -18,6 +19,9 @@ HUB_DAY = [*HUB, "service_date"]
 # How a label was reached: where the ride before it ended, and where and when its own began.
 WAY_BACK = ["previous_stop_id", "from_stop_id", "boarded_s"]
 
+# How a whole journey ends. Of an origin's journeys, the least in this order is the best.
+ENDING = ["arrive_s", "all_rides", "last_stop_id"]
+
 
 def with_hub(stops: DataFrame) -> DataFrame:
     """Add the ``HUB`` columns to rows with a ``stop_id`` and its ``parent_station``."""
@@ -25,15 +29,24 @@ def with_hub(stops: DataFrame) -> DataFrame:
     return stops.withColumns({"hub_id": hub_id, "is_station": F.isnotnull("parent_station")})
 
 
+def turn(time_s: Column, stop_id: Column) -> Column:
+    """What orders the calls of one second alike in every run: by stop, then by the row's trip."""
+    return F.shiftleft(tie_break(time_s, stop_id, stop_id).cast("bigint"), 32) + F.hash(*TRIP)
+
+
 def with_turn(calls: DataFrame) -> DataFrame:
-    """Add ``turn``, which orders the calls of one second alike in every run: by stop, then trip."""
-    of_stop = F.shiftleft(tie_break("time_s", "stop_id", "stop_id").cast("bigint"), 32)
-    return calls.withColumn("turn", of_stop + F.hash(*TRIP))
+    """Add each call's ``turn``."""
+    return calls.withColumn("turn", turn(F.col("time_s"), F.col("stop_id")))
+
+
+def trip_calls(stop_events: DataFrame, zero: Column, *keep: str) -> DataFrame:
+    """The calls of known trips, with their ``time_s`` since ``zero``."""
+    time_s = seconds_between(zero, "event_time").alias("time_s")
+    return run_events(stop_events).select(*TRIP, "stop_id", *keep, time_s)
 
 
 def timed_calls(stop_events: DataFrame, stops: DataFrame, zero: Column) -> DataFrame:
     """The calls of known trips, with their hub in ``stops`` and their ``time_s`` since ``zero``."""
     key = [name for name in ("stop_id", "feed_id") if name in stop_events.columns]
     platforms = stops.where("parent_station IS NOT NULL").select(*key, "parent_station")
-    calls = with_hub(run_events(stop_events).join(platforms, key, "left"))
-    return calls.select(*TRIP, "stop_id", *HUB, seconds_between(zero, "event_time").alias("time_s"))
+    return trip_calls(with_hub(stop_events.join(platforms, key, "left")), zero, *HUB)

@@ -1,14 +1,14 @@
 """Each rider's fastest journey on the buses that really ran, without a trip planner."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetrace.functions.times import day_start, seconds_between, shift
-from ridetrace.network.calls import HUB, LABEL, ORIGIN, TRIP, timed_calls, with_hub
+from ridetrace.network.calls import ENDING, LABEL, ORIGIN, STOP_DAY, TRIP, trip_calls, with_hub
 from ridetrace.network.reachability import Travel
 from ridetrace.network.ride_search import RideSearch
+from ridetrace.network.separate import SeparateNetworks
 from ridetrace.network.stops import LOCATION, WALK_LIMIT_M, with_feed
-from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.proximity import within_radius
 from ridetrace.planning.requests import LEAD_S, NEXT_TAP_PLACE, TAP_PLACE, requested_taps
 from ridetrace.schemas import JOURNEY_RIDES
@@ -19,6 +19,7 @@ RIDER = Travel(max_walk_m=WALK_LIMIT_M)
 
 _STEP = "struct<from_stop_id: bigint, boarded_s: bigint, to_stop_id: bigint, alighted_s: bigint>"
 _STEPS_PER_CHECKPOINT = 8
+_LABEL_AS_STEP = {"rides": "ride_num", "stop_id": "to_stop_id", "time_s": "alighted_s"}
 
 
 def fastest_journeys(
@@ -34,26 +35,24 @@ def fastest_journeys(
     to the goal. The best journey arrives first and, of those that do, has the fewest rides. Walking
     all the way doesn't count, and a tap without a journey has no rows.
     """
+    midnight, listing = day_start("service_date"), ["stop_id", "feed_id"]
+    calls = trip_calls(stop_events, midnight)
+    served = with_feed(calls.select(*STOP_DAY).distinct(), feed_versions)
+    served = served.join(bus_stops.select(*listing, "parent_station", *LOCATION), listing, "left")
+    networks = SeparateNetworks(calls, with_hub(served))
     taps = with_feed(requested_taps(boardings), feed_versions)
-    taps = taps.withColumnRenamed("o_boarding_id", "origin")
-    stops, midnight = with_hub(bus_stops), day_start("service_date")
-
-    def walks(place: tuple[str, str]) -> DataFrame:
-        near = within_radius(taps, place, stops, tuple(LOCATION), travel.max_walk_m, ["feed_id"])
-        return near.withColumn("walk_s", travel.walk_s("distance_m"))
-
-    at_stop_s = seconds_between(midnight, "o_boarding_time") - LEAD_S + F.col("walk_s")
-    access = bucketed(walks(TAP_PLACE).select(*LABEL, *HUB, at_stop_s.alias("time_s")), ORIGIN)
-    egress = bucketed(walks(NEXT_TAP_PLACE).select(*LABEL, "walk_s"), LABEL)
-    calls = timed_calls(with_feed(stop_events, feed_versions), bus_stops, midnight)
-    search = RideSearch(access.join(egress, ORIGIN, "left_semi"), calls, travel.transfer_s)
-    labels = search.arrivals(egress=egress)
-
-    ending = F.expr("min(struct(time_s + walk_s AS arrive_s, rides, stop_id)) AS ending")
-    best = labels.join(egress, LABEL).groupBy(*ORIGIN).agg(ending).select(*ORIGIN, "ending.*")
-    steps = _with_buses(_traced_back(checkpointed(best), labels), search.calls)
+    ends = networks.ends(_walks(taps, networks.stops, travel))
+
+    labels = networks.search_small(ends, travel.transfer_s)
+    steps = labels.drop("previous_stop_id").withColumnsRenamed(_LABEL_AS_STEP)
+    if large := networks.large(ends):
+        steps = steps.unionByName(_pass_by_pass(*large, travel))
+    # A rider within reach of several networks has a journey in each.
+    place = F.rank().over(Window.partitionBy(*ORIGIN).orderBy(*ENDING))
+    best = steps.withColumn("place", place).where("place = 1")
+    counts = {"rides": F.col("all_rides").cast("int"), "ride_num": F.col("ride_num").cast("int")}
     times = {"arrive_time": "arrive_s", "obs_start": "boarded_s", "obs_end": "alighted_s"}
-    timed = steps.withColumns({name: shift(midnight, seconds) for name, seconds in times.items()})
+    timed = best.withColumns(counts | {name: shift(midnight, own) for name, own in times.items()})
     return timed.withColumnRenamed("origin", "request_id").select(*JOURNEY_RIDES)
 
 
@@ -63,6 +62,37 @@ def as_matched_legs(journey_rides: DataFrame) -> DataFrame:
     return legs.withColumns({"itinerary_id": F.lit(1), "leg_mode": F.lit("BUS")})
 
 
+def _walks(taps: DataFrame, stops: DataFrame, travel: Travel) -> DataFrame:
+    """The walks at both ends of each tap's journey, each with the network of its stop that day."""
+    start_s = seconds_between(day_start("service_date"), "o_boarding_time") - LEAD_S
+    both = f"stack(2, start_s, {', '.join(TAP_PLACE)}, NULL, {', '.join(NEXT_TAP_PLACE)})"
+    places = (
+        taps.withColumns({"origin": F.col("o_boarding_id").cast("bigint"), "start_s": start_s})
+        .dropna(subset=["origin", "start_s"])
+        .selectExpr(*ORIGIN, "feed_id", f"{both} AS (start_s, lat, lon)")
+    )
+    by_day = F.expr("map_from_entries(collect_set(struct(service_date, component))) AS networks")
+    located = stops.groupBy("stop_id", "feed_id", *LOCATION).agg(by_day)
+    near = within_radius(
+        places, ("lat", "lon"), located, tuple(LOCATION), travel.max_walk_m, ["feed_id"]
+    )
+    component = F.try_element_at("networks", "service_date")
+    walks = near.withColumns({"component": component, "walk_s": travel.walk_s("distance_m")})
+    return walks.where("component IS NOT NULL")
+
+
+def _pass_by_pass(
+    access: DataFrame, calls: DataFrame, egress: DataFrame, travel: Travel
+) -> DataFrame:
+    """The rides and ``ENDING`` of each origin's best journey, on networks of any size."""
+    search = RideSearch(access, calls, travel.transfer_s)
+    labels = search.arrivals(egress=egress)
+    ending = F.expr("min(struct(time_s + walk_s AS arrive_s, rides, stop_id)) AS ending")
+    best = labels.join(egress, LABEL).groupBy(*ORIGIN).agg(ending).select(*ORIGIN, "ending.*")
+    best = checkpointed(best).selectExpr("*", "rides AS all_rides", "stop_id AS last_stop_id")
+    return _with_buses(_traced_back(best, labels), search.calls)
+
+
 def _traced_back(best: DataFrame, labels: DataFrame) -> DataFrame:
     """Follow the labels from each journey's last stop to its first, one ride at a time."""
     (longest,) = best.agg(F.max("rides")).first()
@@ -78,7 +108,7 @@ def _traced_back(best: DataFrame, labels: DataFrame) -> DataFrame:
         if ride % _STEPS_PER_CHECKPOINT == 0:
             journeys = checkpointed(journeys)
     steps = journeys.selectExpr("*", "posexplode(steps) AS (before, step)")
-    return steps.selectExpr(*ORIGIN, "before + 1 AS ride_num", "rides", "arrive_s", "step.*")
+    return steps.selectExpr(*ORIGIN, "before + 1 AS ride_num", *ENDING, "step.*")
 
 
 def _with_buses(steps: DataFrame, calls: DataFrame) -> DataFrame:

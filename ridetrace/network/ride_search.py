@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ridetrace.network.calls import HUB, HUB_DAY, LABEL, ORIGIN, TRIP, WAY_BACK
 from ridetrace.network.lines import Lines
-from ridetrace.network.separate import SeparateNetworks
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.grid import RepeatedJoin, largest_groups
 from ridetrace.operators.groups import crowd_limit, find_crowds
@@ -68,18 +67,9 @@ class RideSearch:
         the ``walk_s`` from some stops to each origin's goal, labels have their ``WAY_BACK``, and
         those that lie on no fastest journey to the goal may be left out.
         """
-        if not egress or self._max_rides is not None:
-            return self._pass_by_pass(self._access, self.calls, egress)
-        networks = SeparateNetworks(self.calls, self._access, egress)
-        labels, large = compressed(networks.search_small(self._transfer_s)), networks.large()
-        return labels.unionByName(self._pass_by_pass(*large)) if large else labels
-
-    def _pass_by_pass(
-        self, access: DataFrame, calls: DataFrame, egress: DataFrame | None
-    ) -> DataFrame:
         way_back = WAY_BACK if egress else []
-        fleets, under_way = self._fleets(access, calls, way_back), None
-        waiting = access.selectExpr(
+        fleets, under_way = self._fleets(self._access, self.calls, way_back), None
+        waiting = self._access.selectExpr(
             *LABEL, *HUB, "time_s AS ready_s", "bigint(NULL) AS was_ready_s", _NO_DEADLINE
         )
         with BestLabels(waiting.sparkSession, LABEL, "time_s") as labels:

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ridetrace.session import ship_with_tasks
 
@@ -13,6 +14,7 @@ ship_with_tasks(__name__)
 SHORT_TRIP = 32
 
 _LOOKUPS_HELD = 1 << 20
+_PAIRS_HELD = 1 << 18
 
 
 class RideTable:
@@ -20,23 +22,33 @@ class RideTable:
 
     Calls go by their number, in the order of their ``times``. A ride boards a call at its number in
     ``places``, and leaves the same one of ``trips`` at a strictly later call, at one of ``stops``.
+    Rides are listed for a few places at a time, so the beaten ones are never all held at once.
     """
 
     def __init__(self, times: np.ndarray, trips: np.ndarray, places: np.ndarray, stops: np.ndarray):
         size, self._times, self._width = len(times), times, stops.max() + 1
         by_trip = np.sort(trips * size + np.arange(size))
         later = np.searchsorted(by_trip, trips * size + np.searchsorted(times, times, "right"))
-        boarded, left = _ranges(later, np.searchsorted(by_trip, (trips + 1) * size))
-        left = (by_trip % size)[left]
-        links = places[boarded] * self._width + stops[left]
-        order = np.argsort(links.astype(np.min_scalar_type(links.max(initial=0))), kind="stable")
-        links, boarded, left = links[order], boarded[order], left[order]
-        is_new = np.diff(links, prepend=-1) > 0
-        offsets = (np.cumsum(is_new) - 1) * size
-        unbeaten = offsets + left == np.minimum.accumulate((offsets + left)[::-1])[::-1]
-        self._places, self._stops = np.divmod(links[is_new], self._width)
-        self._keys = np.append((offsets + boarded)[unbeaten], len(self._stops) * size)
-        self._rides = (left * size + boarded)[unbeaten]
+        trip_ends, by_trip = np.searchsorted(by_trip, (trips + 1) * size), by_trip % size
+        pairs, by_place = np.bincount(places, trip_ends - later), np.argsort(places, kind="stable")
+        batches = ((np.cumsum(pairs) - pairs) // _PAIRS_HELD)[places[by_place]]
+        known, keys, arrivals, count = [], [], [], 0
+        for own in np.split(by_place, np.flatnonzero(np.diff(batches)) + 1):
+            boarded, left = _ranges(later[own], trip_ends[own])
+            boarded, left = own[boarded], by_trip[left]
+            links = places[boarded] * self._width + stops[left]
+            narrow = links.astype(np.min_scalar_type(links.max(initial=0)))
+            order = np.argsort(narrow, kind="stable")
+            links, boarded, left = links[order], boarded[order], left[order]
+            is_new = np.diff(links, prepend=-1) > 0
+            offsets = (np.cumsum(is_new) + (count - 1)) * size
+            unbeaten = offsets + left == np.minimum.accumulate((offsets + left)[::-1])[::-1]
+            known.append(links[is_new])
+            keys.append((offsets + boarded)[unbeaten])
+            arrivals.append(left[unbeaten].astype(np.int32))
+            count += len(known[-1])
+        self._places, self._stops = np.divmod(np.concatenate(known), self._width)
+        self._keys, self._left = np.concatenate([*keys, [count * size]]), np.concatenate(arrivals)
 
     def shares(self, owners: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Cut ascending ``owners`` into runs that can ask together: the first, and their rows."""
@@ -56,7 +68,8 @@ class RideTable:
         ready = np.searchsorted(self._times, ready_s)
         found = np.searchsorted(self._keys, links * size + ready[rows])
         runs = self._keys[found] < (links + 1) * size
-        rows, links, rides = rows[runs], links[runs], self._rides[found[runs]]
+        rows, links, found = rows[runs], links[runs], found[runs]
+        rides = (self._left[found] - links) * size + self._keys[found]
         cells = owners[rows] * self._width + self._stops[links]
         best, winners = np.full((2, cells.max(initial=0) + 1), [[size * size], [-1]])
         np.minimum.at(best, cells, rides)
@@ -66,6 +79,24 @@ class RideTable:
         return winners[winners >= 0], boarded, left
 
 
+def first_trips(
+    calls: pa.Table, stops: np.ndarray, trip: Sequence[str], boarded: np.ndarray, left: np.ndarray
+) -> np.ndarray:
+    """Per ride, a call of the least ``trip`` that was at both of its ``stops`` at their times."""
+    (trips,), (times,) = numbered(trip, calls), numbered(["time_s"], calls)
+    _, samples, trips = np.unique(trips, return_index=True, return_inverse=True)
+    by_name = [(name, "ascending") for name in trip]
+    order = pc.sort_indices(calls.select(trip).take(samples), by_name).to_numpy()
+    moments = np.unique(times * (stops.max() + 1) + stops, return_inverse=True)[1] * len(order)
+    made = np.sort(moments + np.argsort(order)[trips])
+    bounds = (np.searchsorted(made, moments[boarded] + end) for end in (0, len(order)))
+    rides, leaving = _ranges(*bounds)
+    ranks = made[leaving] % len(order)
+    wanted = moments[left[rides]] + ranks
+    arrives = made.take(np.searchsorted(made, wanted), mode="clip") == wanted
+    return samples[order[ranks[arrives][np.diff(rides[arrives], prepend=-1) > 0]]]
+
+
 def numbered(columns: Sequence[str], *tables: pa.Table) -> list[np.ndarray]:
     """Number equal values of ``columns`` alike in all ``tables``; one column's as they appear."""
     numbers = np.int64(0)

@@ -2,7 +2,10 @@
 
 No journey leaves the stops that trips and stations connect. Where such a network is within the
 crowd limit, its origins are dealt to lanes that take all their passes without a shuffle in between,
-and send back only the labels of the best journeys. Larger networks are searched pass by pass.
+and send back only the rides of the best journeys. Larger networks are searched pass by pass.
+
+A trip travels as one row of arrays, and so do the walks at either end of a journey. Calls are
+shuffled one by one only to make those rows, and walks never are.
 """
 
 from collections.abc import Iterator
@@ -10,15 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetrace.network.calls import HUB, LABEL, TRIP, WAY_BACK, with_turn
-from ridetrace.network.ride_table import SHORT_TRIP, RideTable, numbered
+from ridetrace.network.calls import ENDING, HUB, LABEL, ORIGIN, STOP_DAY, TRIP, WAY_BACK, turn
+from ridetrace.network.ride_table import RideTable, first_trips, numbered
 from ridetrace.operators.buckets import bucketed
 from ridetrace.operators.frames import union_all
 from ridetrace.operators.graphs import connected_components
-from ridetrace.operators.groups import Groups, crowd_limit, find_crowds
+from ridetrace.operators.groups import crowd_limit, find_crowds
+from ridetrace.operators.packing import flattened, packed_stretches, unpacked
 from ridetrace.session import compressed, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -26,79 +31,140 @@ ship_with_tasks(__name__)
 _NETWORK = ["component", "service_date"]
 _LANE = [*_NETWORK, "lane"]
 _NODE = ["node", "service_date"]
-_STOP = ["stop_id", "service_date"]
+_CALL = ["stop_id", "time_s"]
+_WALK = ["stop_id", "walk_s"]
 _NEVER = 1 << 60
 
+# A trip of up to this many calls weighs one row. A longer one weighs more, by its pairs of calls.
+_CALLS_IN_ROW = 16
+
 
 class SeparateNetworks:
-    """The stored ``calls`` and each origin's ``access`` and ``egress`` stops, by their network."""
-
-    def __init__(self, calls: DataFrame, access: DataFrame, egress: DataFrame):
-        self._columns = access.columns, calls.columns, egress.columns
-        trips = Groups.measured(calls, TRIP, F.expr("time_s DIV 600"), F.col("time_s"))
-        self._calls = compressed(trips.with_totals(calls, calls=F.count("*"), node=F.min("hub_id")))
-        load = F.expr(f"sum(greatest(1, calls / {SHORT_TRIP})) AS load")
-        served = compressed(self._calls.dropna().groupBy(*_STOP, "hub_id", "node").agg(load))
+    """The ``trip_calls`` by their network. ``stops`` gives each of their ``STOP_DAY`` its hub.
+
+    The attribute ``stops`` holds those rows again, with the ``component`` that names their network.
+    """
+
+    def __init__(self, calls: DataFrame, stops: DataFrame):
+        self._trips, stops = compressed(_packed_trips(calls.dropna())), compressed(stops)
+        served = self._trips.selectExpr(*_NODE, "explode(stop_id) AS stop_id").distinct()
+        served = compressed(served.join(stops.select(*STOP_DAY, "hub_id"), STOP_DAY))
         hubs = served.groupBy("hub_id", "service_date").agg(F.min("node").alias("other"))
         edges = served.join(hubs, ["hub_id", "service_date"])
-        nodes = served.groupBy(*_NODE).agg(F.sum("load").alias("load"))
-        nodes = compressed(nodes.join(connected_components(nodes, edges, ["service_date"]), _NODE))
+        nodes = self._trips.groupBy(*_NODE).agg(F.sum("load").alias("load"))
+        nodes = nodes.join(connected_components(nodes, edges, ["service_date"]), _NODE)
+        self._nodes = compressed(nodes)
         is_small = (F.sum("load") <= crowd_limit(calls)).alias("is_small")
-        nodes = nodes.join(nodes.groupBy(*_NETWORK).agg(is_small), _NETWORK)
-        self._nodes = compressed(nodes.select(*_NODE, "component", "is_small"))
-        stops = served.join(self._nodes, _NODE).select(*_STOP, "component", "is_small").distinct()
-        ends = union_all([access.where("time_s IS NOT NULL"), egress])
-        self._ends = compressed(ends.join(stops, _STOP))
+        self._large = compressed(self._nodes.groupBy(*_NETWORK).agg(is_small).where("NOT is_small"))
+        self._all_small = self._large.isEmpty()
+        members = self._with_component(served).select(*STOP_DAY, "component").distinct()
+        self.stops = compressed(stops.join(members, STOP_DAY))
 
-    def large(self) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    def ends(self, walks: DataFrame) -> DataFrame:
+        """Store each ``ORIGIN``'s ``walk_s`` to or from some ``stops``, for the two methods below.
+
+        Walks to the first bus have the ``start_s`` at which they begin; those to the goal don't.
+        """
+        key = [*ORIGIN, "component", "start_s"]
+        return compressed(packed_stretches(walks.select(*key, *_WALK), key))
+
+    def large(self, ends: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame] | None:
         """The access, calls and bucketed egress of the networks above the limit, if any."""
-        nodes, ends = self._nodes.where("NOT is_small"), self._ends.where("NOT is_small")
-        if nodes.isEmpty():
+        if self._all_small:
             return None
-        goals = ends.where("time_s IS NULL")
-        starts = ends.where("time_s IS NOT NULL").join(goals, ["origin", *_NETWORK], "left_semi")
-        calls = self._calls.dropna().join(nodes, _NODE, "left_semi")
-        parts = zip((starts, calls, goals), self._columns)
-        starts, calls, goals = (rows.select(*columns) for rows, columns in parts)
-        return compressed(starts), compressed(calls), bucketed(goals, LABEL)
-
-    def search_small(self, transfer_s: int) -> DataFrame:
-        """The labels along each origin's fastest journeys in each of the other networks."""
-        ends = self._ends.where("is_small")
-        calls = self._calls.dropna().join(self._nodes.where("is_small"), _NODE)
-        crowds = find_crowds(ends, _NETWORK)
+        ends, trips = (
+            rows.join(self._large, _NETWORK, "left_semi")
+            for rows in (ends, self._with_component(self._trips))
+        )
+        goals, hubs = ends.where("start_s IS NULL"), self.stops.select(*STOP_DAY, *HUB)
+        starts = ends.where("start_s IS NOT NULL").join(goals, ["origin", *_NETWORK], "left_semi")
+        access = unpacked(starts, _WALK, "place").selectExpr(*LABEL, "start_s + walk_s AS time_s")
+        calls = unpacked(trips, _CALL, "place").select(*TRIP, *_CALL).join(hubs, STOP_DAY)
+        egress = unpacked(goals, _WALK, "place").select(*LABEL, "walk_s")
+        return compressed(access.join(hubs, STOP_DAY)), calls, bucketed(egress, LABEL)
+
+    def search_small(self, ends: DataFrame, transfer_s: int) -> DataFrame:
+        """The ``journey_labels`` of each origin in each of the other networks."""
+        stations = self.stops.where("is_station").groupBy(*_NETWORK, "hub_id")
+        stations = stations.agg(F.collect_set("stop_id").alias("stop_id"))
+        parts = union_all([self._with_component(self._trips), stations])
+        if not self._all_small:
+            ends, parts = (rows.join(self._large, _NETWORK, "left_anti") for rows in (ends, parts))
+        crowds = find_crowds(ends, _NETWORK, F.size("stop_id"))
         lanes = crowds.tasks if crowds else F.lit(1)
         own_lane = F.pmod(F.hash("origin"), lanes).alias("lane")
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
         sides = (
-            ends.select("component", own_lane, *LABEL, "time_s", "walk_s"),
-            calls.select("component", every_lane, *TRIP, "stop_id", *HUB, "time_s"),
+            ends.select("component", own_lane, *ORIGIN, "start_s", *_WALK),
+            parts.select("component", every_lane, *TRIP, *_CALL, "hub_id"),
         )
-        ends, calls = (side.repartition(shuffle_partitions(side), *_LANE) for side in sides)
-        way_back = (f"0L AS {name}" for name in WAY_BACK)
-        schema = ends.selectExpr(*LABEL, "time_s", "0 AS rides", *way_back).schema.toNullable()
-        lanes = ends.groupBy(*_LANE).cogroup(with_turn(calls).groupBy(*_LANE))
-        return lanes.applyInArrow(partial(journey_labels, transfer_s), schema)
+        ends, parts = (side.repartition(shuffle_partitions(side), *_LANE) for side in sides)
+        parts = parts.withColumn("turn", F.zip_with("time_s", "stop_id", turn))
+        numbers = (f"0L AS {name}" for name in ("origin", *_CALL, "rides", *WAY_BACK, *ENDING))
+        schema = parts.selectExpr(*TRIP, *numbers).schema.toNullable()
+        lanes = ends.groupBy(*_LANE).cogroup(parts.groupBy(*_LANE))
+        return lanes.applyInArrow(partial(_search_lane, transfer_s), schema)
+
+    def _with_component(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._nodes.select(*_NODE, "component"), _NODE)
+
+
+def _packed_trips(calls: DataFrame) -> DataFrame:
+    """A row per trip, with its distinct calls as arrays, its ``load`` and a ``node``.
+
+    Trips with the same least stop share a node. A crowded trip takes several rows, which share one.
+    """
+    crowds = find_crowds(calls, TRIP)
+    parts, is_split = (crowds.tasks, crowds.holds_row) if crowds else (F.lit(1), F.lit(False))
+    trips = calls.groupBy(*TRIP, F.pmod(F.hash(*_CALL), parts))
+    trips = trips.agg(F.expr("sort_array(collect_set(struct(time_s, stop_id))) AS calls"))
+    node = F.when(is_split, F.xxhash64(*TRIP)).otherwise(F.array_min("calls.stop_id"))
+    load = F.greatest(F.lit(1), parts * (F.size("calls") / _CALLS_IN_ROW) ** 2)
+    arrays = (f"calls.{name}" for name in _CALL)
+    return trips.select(*TRIP, *arrays, node.alias("node"), load.alias("load"))
+
+
+def _search_lane(transfer_s: int, ends: pa.Table, parts: pa.Table) -> pa.Table:
+    """Unpack one lane. The ``parts`` of its network are trips, and stations with a ``hub_id``."""
+    if not len(ends):
+        return pa.table({})
+    is_trip = parts["hub_id"].is_null()
+    platforms = flattened(parts.select(["hub_id", "stop_id"]).drop_null(), ["stop_id"])
+    calls = flattened(parts.select([*TRIP, *_CALL, "turn"]).filter(is_trip), [*_CALL, "turn"])
+    station = platforms["hub_id"].take(pc.index_in(calls["stop_id"], platforms["stop_id"]))
+    calls = calls.append_column("hub_id", pc.coalesce(station, calls["stop_id"]))
+    calls = calls.append_column("is_station", station.is_valid())
+    ends = flattened(ends.select(["origin", "start_s", *_WALK]), _WALK)
+    at_stop_s = pc.add(ends["start_s"], ends["walk_s"])
+    to_goal_s = pc.if_else(at_stop_s.is_null(), ends["walk_s"], None)
+    ends = ends.drop_columns("walk_s").append_column("walk_s", to_goal_s)
+    return journey_labels(transfer_s, ends.append_column("time_s", at_stop_s), calls)
 
 
 def journey_labels(transfer_s: int, ends: pa.Table, calls: pa.Table) -> pa.Table:
-    """The labels of the fastest ways on ``calls`` from the timed ``ends`` to those with a walk."""
+    """The labels of the fastest ways on ``calls`` from the timed ``ends`` to those with a walk.
+
+    An origin gets the way with the least ``ENDING``, and a label the first bus that made its ride.
+    """
     calls = calls.sort_by([("time_s", "ascending"), ("turn", "ascending")])
     ends = ends.sort_by("origin")
     (owners,), (stops, own_stops) = numbered(["origin"], ends), numbered(["stop_id"], calls, ends)
     start_s, walk_s = (ends[name].fill_null(2 * _NEVER).to_numpy() for name in ("time_s", "walk_s"))
-    passes, found = _Passes(calls, stops, transfer_s), [np.empty((5, 0), np.int64)]
+    passes, found = _Passes(calls, stops, transfer_s), [np.empty((8, 0), np.int64)]
     for first, own in passes.from_stops.shares(owners):
         ways = passes.fastest_ways(owners[own] - first, own_stops[own], start_s[own], walk_s[own])
         found += [np.stack([who + first, *label]) for who, *label in ways]
-    who, rides, previous, boarded, left = np.concatenate(found, axis=1)
+    who, rides, previous, boarded, left, *ending = np.concatenate(found, axis=1)
+    on_bus = first_trips(calls, stops, TRIP, boarded, left)
     labels = {
         "origin": ends["origin"].unique().take(who),
-        **{name: calls[name].take(left) for name in ("service_date", "stop_id", "time_s")},
-        "rides": rides.astype(np.int32),
+        **{name: calls[name].take(on_bus) for name in TRIP},
+        **{name: calls[name].take(left) for name in _CALL},
+        "rides": rides,
         "previous_stop_id": calls["stop_id"].take(previous),
         "from_stop_id": calls["stop_id"].take(boarded),
         "boarded_s": calls["time_s"].take(boarded),
+        **dict(zip(ENDING, ending)),
     }
     return pa.table(labels)
 
@@ -108,6 +174,7 @@ class _Passes:
 
     def __init__(self, calls: pa.Table, stops: np.ndarray, transfer_s: int):
         self._times, self._stops, self._transfer_s = calls["time_s"].to_numpy(), stops, transfer_s
+        self._stop_ids = calls["stop_id"].to_numpy()
         (trips,), (self._hubs,) = numbered(TRIP, calls), numbered(HUB, calls)
         self.from_stops = RideTable(self._times, trips, stops, stops)
         self._from_hubs = RideTable(self._times, trips, self._hubs, stops)
@@ -115,11 +182,12 @@ class _Passes:
     def fastest_ways(
         self, who: np.ndarray, places: np.ndarray, ready_s: np.ndarray, walk_s: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per ride: its owner, its number, the call that ended the one before, and its own two."""
+        """Per ride: owner, number, the call that ended the one before, its own two, the ending."""
         times, stops, hubs = self._times, self._stops, self._hubs
         best, walks = np.full((2, who[-1] + 1, stops.max() + 1), 2 * _NEVER)
         np.minimum.at(walks, (who, places), walk_s)
-        deadlines, waiting, passes = np.full(len(best), _NEVER), np.arange(len(who)), []
+        endings = np.full((len(ENDING), len(best)), _NEVER)
+        deadlines, waiting, passes = endings[0], np.arange(len(who)), []
         table, left = self.from_stops, None
         while len(waiting := waiting[ready_s[waiting] < deadlines[who[waiting]]]):
             rows, boarded, reached = table.earliest(who[waiting], places[waiting], ready_s[waiting])
@@ -128,8 +196,12 @@ class _Passes:
             who, parents, boarded = who[improves], waiting[rows[improves]], boarded[improves]
             previous, left = left[parents] if passes else boarded, reached[improves]
             best[who, stops[left]], at_goal = times[left], times[left] + walks[who, stops[left]]
-            np.minimum.at(deadlines, who, at_goal)
-            passes.append((who, at_goal, parents, previous, boarded, left))
+            sooner, last_stops = np.flatnonzero(at_goal < deadlines[who]), self._stop_ids[left]
+            sooner = sooner[np.lexsort((last_stops[sooner], at_goal[sooner], who[sooner]))]
+            sooner = sooner[np.diff(who[sooner], prepend=-1) > 0]
+            passes.append((who, sooner, parents, previous, boarded, left))
+            rides = np.full(len(sooner), len(passes))
+            endings[:, who[sooner]] = at_goal[sooner], rides, last_stops[sooner]
 
             table, places, ready_s = self._from_hubs, hubs[left], times[left] + self._transfer_s
             at_hub = who * (hubs.max() + 1) + places
@@ -137,7 +209,8 @@ class _Passes:
             waiting = order[np.diff(at_hub[order], prepend=-1) > 0]
 
         on_way = np.empty(0, np.int64)
-        for rides, (who, at_goal, parents, *calls) in reversed(list(enumerate(passes, 1))):
-            on_way = np.union1d(on_way, np.flatnonzero(at_goal == deadlines[who]))
-            yield who[on_way], np.full(len(on_way), rides), *(own[on_way] for own in calls)
+        for rides, (who, sooner, parents, *calls) in reversed(list(enumerate(passes, 1))):
+            on_way = np.append(on_way, sooner[endings[1, who[sooner]] == rides])
+            owners, own_calls = who[on_way], (own[on_way] for own in calls)
+            yield owners, np.full(len(on_way), rides), *own_calls, *endings[:, owners]
             on_way = parents[on_way]

@@ -6,13 +6,14 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetrace.functions import ColumnOrName
 from ridetrace.operators.bloom import maybe_with_keys
 from ridetrace.operators.buckets import BucketedTable
 
 _TIE_BITS = 24
 
 
-def tie_break(*columns: str) -> Column:
+def tie_break(*columns: ColumnOrName) -> Column:
     """A hash of ``columns`` that ranks rows whose values are equal."""
     return F.pmod(F.hash(*columns), 1 << _TIE_BITS)
 
