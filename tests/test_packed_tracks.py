@@ -1,14 +1,20 @@
 """Map matching on tracks that travel as rows of arrays."""
 
+import random
+
 import pytest
 
+from ridetrace.operators.groups import CROWD_SETTING
 from ridetrace.operators.packing import packed, unpacked
 from ridetrace.plans.queries import transfer_study_end_to_end
+from ridetrace.schemas import GPS_PINGS, SHAPE_POINTS
 from ridetrace.sources.tables import read_table
+from ridetrace.tracking.map_matching import MapMatching
 from ridetrace.tracking.queries import estimate_stop_events
-from ridetrace.tracking.tracks import usable_pings
-from tests.building import frame, settings, values
-from tests.comparing import operators, stored_frames
+from ridetrace.tracking.tracks import routed_tracks, usable_pings
+from tests.building import at, frame, settings, values
+from tests.comparing import assert_same_rows, operators, rows_out, stored_frames
+from tests.test_worked_examples import pings, shape, straight
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
@@ -40,3 +46,34 @@ def test_the_transfer_study_packs_its_tracks_once(spark, tiny_dir):
     assert events.collect()
     assert len(list(operators(events, "MapInArrow"))) == 1
     assert len(list(operators(events, "FlatMapCoGroupsInArrow"))) == 1
+
+
+def test_visits_are_found_without_a_row_per_ping_and_shape(spark):
+    dice, fixes = random.Random(0), []
+    for bus in "ABC":
+        clock = 0
+        for _ in range(400):
+            clock += dice.choice([0, 30, 30, 30, 60, 60, 600, 601])
+            spot = dice.choice([0, 170, 170, 940, 2500, 4130, 5000])
+            fixes.append((bus, clock, spot, dice.choice(["001", "001", "001", "REC", None])))
+    loop = [*straight(0, 2000), *straight(1900, 0)]
+    lines = shape("out", "001", straight(0, 5000)) + shape("loop", "001", loop)
+    tables = frame(spark, GPS_PINGS, pings(*fixes)), frame(spark, SHAPE_POINTS, lines)
+    visits = MapMatching(*tables).terminal_visits()
+    assert max(rows_out(visits, "Generate")) < len(fixes)
+    with settings(spark, {CROWD_SETTING: "100"}):
+        assert_same_rows(visits.toArrow(), MapMatching(*tables).terminal_visits().toArrow())
+
+
+def test_a_route_is_the_first_line_by_time_and_then_id(spark):
+    shown = [("tie", 0, 9, "a"), ("tie", 0, 7, "b"), ("tie", 0, 5, "a"), ("tie", 0, 8, "a")]
+    shown += [("wide", 0, 2**62, "a"), ("wide", 0, -(2**62), "b"), ("wide", 0, 0, "c")]
+    shown += [("late", 10**6, 1, "a"), ("late", 1, 2, "b"), ("late", 0, 3, "c")]
+    shown += [("late", -1, 4, "REC"), ("late", -2, 6, None), ("idle", 0, 10, "REC")]
+    rows = [
+        {"bus_code": bus, "ping_time": at("08:00", second), "gps_id": number, "line_code": line}
+        for bus, second, number, line in shown
+    ]
+    routed = routed_tracks(frame(spark, GPS_PINGS, rows, latitude=0.0, longitude=0.0))
+    expected = [("idle", None, 1), ("late", "c", 5), ("tie", "a", 4), ("wide", "b", 3)]
+    assert values(routed, "bus_code", "route", "pings") == expected
